@@ -4,10 +4,14 @@ Those applied to every feature of a wide table are written as SQL text, which re
 instead of one call per operator.
 """
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+from itertools import batched
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
+COLUMNS_PER_STEP = 9
 
 
 def quoted(name: str) -> str:
@@ -20,10 +24,19 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def floating_columns(rows: DataFrame) -> set[str]:
+    """The columns that can hold NaN or an infinity."""
+    return {name for name, kind in rows.dtypes if kind in ("float", "double")}
+
+
+def is_finite_sql(name: str) -> str:
+    """SQL for whether a number is finite. Spark orders NaN above infinity, so one comparison excludes both."""
+    return f"abs(double({quoted(name)})) < double('inf')"
+
+
 def finite_sql(name: str) -> str:
-    """`finite` as SQL text. Spark orders NaN above infinity, so one comparison excludes both."""
-    value = f"double({quoted(name)})"
-    return f"CASE WHEN abs({value}) < double('inf') THEN {value} END"
+    """`finite` as SQL text."""
+    return f"CASE WHEN {is_finite_sql(name)} THEN double({quoted(name)}) END"
 
 
 def finite(name: str) -> Column:
@@ -31,20 +44,42 @@ def finite(name: str) -> Column:
     return F.expr(finite_sql(name))
 
 
+def finite_sqls(rows: DataFrame, names: Sequence[str]) -> dict[str, str]:
+    """`finite_sql` of several columns by name, without the check where the column's type needs none."""
+    floating = floating_columns(rows)
+    return {name: finite_sql(name) if name in floating else f"double({quoted(name)})" for name in names}
+
+
+def finite_array(rows: DataFrame, names: Sequence[str]) -> Column:
+    """The `finite` values of several columns as one array."""
+    return F.expr(f"CAST(array({', '.join(finite_sqls(rows, names).values())}) AS array<double>)")
+
+
 def as_text(name: str) -> Column:
     """The value as a string, the form in which categories and classes of any type are compared."""
     return F.expr(f"string({quoted(name)})")
 
 
 def computed_once(*columns: Column) -> Column:
-    """The named `columns` as one item of a `select`, behind a barrier that later filters cannot pass.
+    """The named `columns` as one item of a `select`, behind a generator that emits a single row.
 
-    Catalyst pushes a filter below a projection by copying the projection's expressions into it, however
-    costly they are. It cannot do that to the output of a generator, here one that emits a single row.
+    Catalyst copies a projection's expressions into later filters, however costly they are, but it cannot copy
+    a generator. A generator also starts a new method in the generated code.
     """
     return F.inline(F.array(F.struct(*columns)))
 
 
+def with_computed(rows: DataFrame, *columns: Column) -> DataFrame:
+    """Add the named `columns` a few at a time, each `computed_once`.
+
+    The JVM interprets any method above 8,000 bytes instead of compiling it, and one projection over all the
+    columns of a wide table passes that size.
+    """
+    for step in batched(columns, COLUMNS_PER_STEP):
+        rows = rows.select("*", computed_once(*step))
+    return rows
+
+
 def floor_log2(value: Column) -> Column:
     """The greatest k with 2^k at most the positive integer `value`, free of rounding error."""
     return F.length(F.bin(value)) - 1

@@ -9,17 +9,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tabletree.functions.columns import as_text
+from tabletree.functions.columns import as_text, column
 
 DEFAULT_SEED = 42
 
 
 def uniform(key: Sequence[str], purpose: str, seed: int = DEFAULT_SEED) -> Column:
-    """A number in [0, 1): the first 32 bits of the MD5 of "<seed>:<purpose>:<key>".
+    """A number in [0, 1) for each key. Draws for different purposes, such as split and fold, are independent.
 
-    Draws for different purposes are independent, so a row's fold says nothing about its side of a split.
+    For a single key column it is the first 32 bits of the MD5 of "<seed>:<purpose>:<key>", which any other
+    tool can reproduce. A key of several columns, such as that of replicated rows, takes `quick_uniform`.
     """
+    if len(key) != 1:
+        return quick_uniform(key, purpose, seed)
+    text = F.concat_ws(":", F.lit(f"{seed}:{purpose}"), as_text(key[0]))
+    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long") / 2**32
+
+
+def quick_uniform(key: Sequence[str], purpose: str, seed: int = DEFAULT_SEED) -> Column:
+    """Like `uniform` at a small fraction of the cost, by Spark's own xxHash64."""
     if not key:
         raise ValueError("a repeatable draw needs key columns; with_row_ids gives a table a key")
-    text = F.concat_ws(":", F.lit(f"{seed}:{purpose}"), *map(as_text, key))
-    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long") / 2**32
+    return F.shiftrightunsigned(F.xxhash64(F.lit(f"{seed}:{purpose}"), *map(column, key)), 11) / 2**53

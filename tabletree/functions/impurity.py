@@ -3,6 +3,8 @@
 In this form the impurities of a split's sides simply add up, and adding rows never lowers one.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,34 +13,19 @@ GAIN_TOLERANCE = 1e-12
 MIN_GAIN = 1e-9
 
 
-def _n_log_n(count: str) -> str:
-    return f"{count} * log2(greatest({count}, 1))"
-
-
-def _sum(counts: str, finish: str = "total") -> str:
-    return f"aggregate({counts}, 0L, (total, n) -> total + n, total -> {finish})"
-
-
-def row_count(counts: str) -> Column:
-    """The number of rows, from the SQL for an array with one count per class."""
-    return F.expr(_sum(counts))
-
-
-def entropy(counts: str) -> Column:
-    """Rows times class entropy in bits, from the SQL for an array with one count per class."""
-    per_class = f"aggregate({counts}, 0D, (bits, n) -> bits + {_n_log_n('n')})"
-    return F.expr(f"{_sum(counts, _n_log_n('total'))} - {per_class}")
-
+@dataclass(frozen=True)
+class Impurity:
+    """SQL templates: the `term` of a class with `n` rows, and the `total` of `n` rows whose `terms` are summed."""
 
-def gini(counts: str) -> Column:
-    """Rows times Gini impurity, from the SQL for an array with one count per class."""
-    squares = f"aggregate({counts}, 0D, (squares, n) -> squares + double(n) * n)"
-    return F.expr(_sum(counts, f"total - {squares} / greatest(total, 1)"))
+    term: str
+    total: str
 
 
-IMPURITIES = {"entropy": entropy, "gini": gini}
+ENTROPY = Impurity(term="({n}) * log2(greatest({n}, 1))", total="({n}) * log2(greatest({n}, 1)) - ({terms})")
+GINI = Impurity(term="double({n}) * ({n})", total="({n}) - ({terms}) / greatest({n}, 1)")
+IMPURITIES = {"entropy": ENTROPY, "gini": GINI}
 
 
 def grouped_entropy(count: str) -> Column:
     """Aggregate: rows times class entropy in bits, over one input row per class."""
-    return F.expr(f"{_n_log_n(f'sum({count})')} - sum({_n_log_n(count)})")
+    return F.expr(ENTROPY.total.format(n=f"sum({count})", terms=f"sum({ENTROPY.term.format(n=count)})"))

@@ -5,28 +5,41 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabletree.functions.columns import column, finite, finite_sql, quoted
+from tabletree.functions.columns import column, finite_sqls, floating_columns, is_finite_sql, quoted
+from tabletree.functions.constants import constant_array
 from tabletree.operators.quantiles import exact_medians
 from tabletree.operators.roles import Roles, numeric_columns
 
 
-def unusable_reason(roles: Roles) -> Column:
+def _has_value(rows: DataFrame, roles: Roles) -> dict[str, str]:
+    """For the target and each feature, SQL for whether a row has a usable value. Parquet scans can apply it."""
+    conditions = {name: f"{quoted(name)} IS NOT NULL" for name in (roles.target, *roles.features)}
+    for name in floating_columns(rows).intersection(roles.numeric):
+        conditions[name] += f" AND {is_finite_sql(name)}"
+    return conditions
+
+
+def is_usable(rows: DataFrame, roles: Roles) -> Column:
+    """Whether a row has a target, every categorical feature and a finite value in every numeric one."""
+    return F.expr(" AND ".join(_has_value(rows, roles).values()))
+
+
+def unusable_reason(rows: DataFrame, roles: Roles) -> Column:
     """Why a row cannot be trained on, naming its first gap. Null for a usable row."""
-    names = (roles.target, *roles.features)
-    values = (finite_sql(name) if name in roles.numeric else quoted(name) for name in names)
-    first_gap = " ".join(f"WHEN {value} IS NULL THEN {place}" for place, value in enumerate(values))
-    return F.get(F.lit([f"no usable {name}" for name in names]), F.expr(f"CASE {first_gap} END"))
+    conditions = _has_value(rows, roles)
+    first_gap = " ".join(f"WHEN NOT ({condition}) THEN {place}" for place, condition in enumerate(conditions.values()))
+    return F.get(constant_array(f"no usable {name}" for name in conditions), F.expr(f"CASE {first_gap} END"))
 
 
 def usable_rows(rows: DataFrame, roles: Roles) -> DataFrame:
-    """The rows that have a target, every categorical feature and a finite value in every numeric one."""
-    return rows.where(unusable_reason(roles).isNull())
+    """The rows that can be trained on as they are."""
+    return rows.where(is_usable(rows, roles.checked(rows)))
 
 
 def refuse_unusable(rows: DataFrame, roles: Roles) -> DataFrame:
-    """The same rows, except that the job which reads an unusable one fails with the reason."""
-    reason = unusable_reason(roles)
-    return rows.where(F.assert_true(reason.isNull(), F.concat(F.lit("a row has "), reason)).isNull())
+    """The same rows, except that the job which reads an unusable one fails."""
+    problem = "a training row has a null, NaN or infinite value; drop such rows or fill their gaps first"
+    return rows.where(F.assert_true(is_usable(rows, roles.checked(rows)), problem).isNull())
 
 
 def labelled_rows(rows: DataFrame, roles: Roles) -> DataFrame:
@@ -36,7 +49,8 @@ def labelled_rows(rows: DataFrame, roles: Roles) -> DataFrame:
 
 def numeric_matrix(rows: DataFrame, key: Sequence[str], drop: Sequence[str] = ()) -> DataFrame:
     """The key, and every other numeric column that is not dropped as a double that is finite or null."""
-    return rows.select(*key, *[finite(name).alias(name) for name in numeric_columns(rows, [*key, *drop])])
+    values = finite_sqls(rows, numeric_columns(rows, [*key, *drop]))
+    return rows.selectExpr(*map(quoted, key), *[f"{value} AS {quoted(name)}" for name, value in values.items()])
 
 
 def fit_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
@@ -46,7 +60,8 @@ def fit_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
 
 def fill_gaps(rows: DataFrame, columns: Sequence[str], medians: Mapping[str, float]) -> DataFrame:
     """Make `columns` doubles whose gaps hold the median, or null without one, and count them in `n_filled`."""
-    filled = {name: finite(name) for name in columns if name not in medians}
-    filled |= {name: F.coalesce(finite(name), F.lit(medians[name])) for name in columns if name in medians}
-    gaps = [f"int({finite_sql(name)} IS NULL)" for name in columns if name in medians]
-    return rows.withColumn("n_filled", F.expr(" + ".join(["0", *gaps]))).withColumns(filled)
+    values = finite_sqls(rows, columns)
+    fillable = [name for name in columns if name in medians]
+    n_filled = " + ".join(["0", *(f"int({values[name]} IS NULL)" for name in fillable)])
+    values |= {name: f"coalesce({values[name]}, double('{medians[name]!r}'))" for name in fillable}
+    return rows.withColumn("n_filled", F.expr(n_filled)).withColumns({name: F.expr(sql) for name, sql in values.items()})

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabletree.functions.columns import as_text
+from tabletree.functions.columns import as_text, with_computed
 from tabletree.operators.joins import lookup, table_bytes
 from tabletree.operators.ordering import with_rank
 from tabletree.sources.tables import checkpoint
@@ -77,7 +77,7 @@ def with_indexes(rows: DataFrame, dictionary: DataFrame, columns: Sequence[str])
     )
     # Every join is against the same table, so that Spark builds and ships it once.
     for name in columns:
-        keyed = rows.withColumns({"_column": F.lit(name), "_category": as_text(name)})
+        keyed = with_computed(rows, F.lit(name).alias("_column"), as_text(name).alias("_category"))
         joined = lookup(keyed, entries, ["_column", "_category"], n_bytes=n_bytes)
         rows = joined.drop("_column", "_category").withColumnRenamed("_index", indexed_name(name))
     return rows

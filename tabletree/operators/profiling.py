@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabletree.functions.columns import as_text, column, commonest, finite_sql, quoted, sum_where
-from tabletree.operators.cleaning import unusable_reason
+from tabletree.operators.cleaning import is_usable
 from tabletree.operators.joins import lookup
 from tabletree.operators.roles import Roles
 from tabletree.sources.tables import checkpoint
@@ -61,7 +61,7 @@ def class_profile(rows: DataFrame, roles: Roles) -> DataFrame:
     classes = checkpoint(
         rows.where(target.isNotNull())
         .groupBy(target)
-        .agg(F.count("*").alias("n_rows"), F.count_if(unusable_reason(roles).isNull()).alias("n_complete"))
+        .agg(F.count("*").alias("n_rows"), F.count_if(is_usable(rows, roles)).alias("n_complete"))
     )
     return classes.select(
         target,
@@ -80,7 +80,7 @@ def dataset_summary(rows: DataFrame, roles: Roles, unknown: str) -> DataFrame:
     """
     features, target = [column(name) for name in roles.features], column(roles.target)
     distinct = rows.where(target.isNotNull()).groupBy(*features, target).agg(F.count("*").alias("_copies"))
-    known = unusable_reason(roles).isNull() & ~F.lit(unknown).isin(*map(as_text, roles.categorical))
+    known = is_usable(rows, roles) & ~F.lit(unknown).isin(*map(as_text, roles.categorical))
     flagged = distinct.select(
         target,
         "_copies",

@@ -7,7 +7,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tabletree.functions.columns import finite
+from tabletree.functions.columns import finite_array
+from tabletree.functions.constants import constant_array
 from tabletree.functions.draws import DEFAULT_SEED
 from tabletree.operators.ordering import with_running_sums
 from tabletree.sources.tables import small_table
@@ -16,19 +17,26 @@ from tabletree.sources.tables import small_table
 SKETCH_ACCURACY = 4_000
 # 2^15 HyperLogLog registers count distinct values with a standard error of 0.6%.
 DISTINCT_SKETCH_BITS = 15
+# How far the band of an exact search reaches to either side, in standard deviations of a sampled rank.
+BAND_DEVIATIONS = 6
 
 
-def _cells(rows: DataFrame, values: Sequence[Column]) -> DataFrame:
-    """One row per non-null value: its column's `slot` and the `value`."""
-    return rows.select(F.posexplode(F.array(*values)).alias("slot", "value")).where(F.isnotnull("value"))
+def _cells(rows: DataFrame, values: Column) -> DataFrame:
+    """One row per non-null element of the array `values`: its `slot` and the `value`."""
+    return rows.select(F.posexplode(values).alias("slot", "value")).where(F.isnotnull("value"))
 
 
-def values_at_fraction(rows: DataFrame, values: Sequence[Column], fraction: float) -> dict[int, Row]:
-    """Exact order statistics of several expressions of one numeric type, without sorting the table.
+def _few_partitions(rows: DataFrame) -> DataFrame:
+    """One task merges a column's sketches, so their number should follow the cores and not the input's size."""
+    return rows.coalesce(4 * rows.sparkSession.sparkContext.defaultParallelism)
 
-    For each expression that has n > 0 non-null values, keyed by its place in `values`: `n_values`; `at`, the
-    value that has floor(fraction * n) values before it in sorted order; and `before`, the value just before
-    that one. Either is None if it lies outside the values.
+
+def values_at_fraction(rows: DataFrame, values: Column, fraction: float) -> dict[int, Row]:
+    """Exact order statistics of each slot of the numeric array `values`, without sorting the table.
+
+    For each slot that has n > 0 non-null values: `n_values`; `at`, the value that has floor(fraction * n)
+    values before it in sorted order; and `before`, the value just before that one. Either is None if it lies
+    outside the values.
 
     A sample gives a narrow band that should hold the answer. The second pass reads every row but shuffles
     only the distinct values inside the band, plus one count for either side. If those counts show that the
@@ -38,9 +46,9 @@ def values_at_fraction(rows: DataFrame, values: Sequence[Column], fraction: floa
     n_sampled = min(n_rows, 4 * n_rows ** (2 / 3))
     if not n_sampled:
         return {}
-    margin = 3 / math.sqrt(n_sampled) + 1 / SKETCH_ACCURACY
+    margin = BAND_DEVIATIONS / (2 * math.sqrt(n_sampled)) + 1 / SKETCH_ACCURACY
     limits = [max(fraction - margin, 0.0), min(fraction + margin, 1.0)]
-    sample = _cells(rows.sample(n_sampled / n_rows, DEFAULT_SEED), values)
+    sample = _cells(_few_partitions(rows.sample(n_sampled / n_rows, DEFAULT_SEED)), values)
     bands = dict(sample.groupBy("slot").agg(F.percentile_approx("value", limits, SKETCH_ACCURACY)).collect())
 
     cells = _cells(rows, values)
@@ -53,7 +61,7 @@ def values_at_fraction(rows: DataFrame, values: Sequence[Column], fraction: floa
 
 def _search_bands(cells: DataFrame, bands: dict[int, list], fraction: float, n_rows: int) -> dict[int, Row]:
     limits = [bands.get(slot, [None, None]) for slot in range(max(bands, default=0) + 1)]
-    low, high = (F.get(F.lit(list(limit)), "slot") for limit in zip(*limits))
+    low, high = (F.get(constant_array(limit, dict(cells.dtypes)["value"]), "slot") for limit in zip(*limits))
     side = F.when(F.col("value") < low, -1).when(F.col("value") > high, 1).otherwise(0)
     counts = (
         cells.withColumn("side", side)
@@ -77,7 +85,7 @@ def _search_bands(cells: DataFrame, bands: dict[int, list], fraction: float, n_r
 def exact_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per `feature`: `n_values` finite values and their `median_value`, the mean of the middle two if even."""
     medians = [{"feature": name, "n_values": 0} for name in columns]
-    for slot, middle in values_at_fraction(rows, [finite(name) for name in columns], 0.5).items():
+    for slot, middle in values_at_fraction(rows, finite_array(rows, columns), 0.5).items():
         median = middle.at if middle.n_values % 2 else float((Fraction(middle.before) + Fraction(middle.at)) / 2)
         medians[slot] |= {"n_values": middle.n_values, "median_value": median}
     return small_table(rows.sparkSession, medians, "feature string, n_values bigint, median_value double")
@@ -85,13 +93,10 @@ def exact_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def _sketch(rows: DataFrame, columns: Sequence[str], estimate: Callable[[Column], Column]) -> DataFrame:
     """Per `feature`, even one without finite values: `n_values`, and the aggregate `estimate` of them."""
-    spark = rows.sparkSession
     names = ({"slot": slot, "feature": name} for slot, name in enumerate(columns))
-    # One task merges a column's sketches, so their number follows the cores rather than the input's size.
-    scan = rows.coalesce(4 * spark.sparkContext.defaultParallelism)
-    cells = _cells(scan, [finite(name) for name in columns])
+    cells = _cells(_few_partitions(rows), finite_array(rows, columns))
     sketched = cells.groupBy("slot").agg(F.count("*").alias("n_values"), estimate(F.col("value")))
-    named = small_table(spark, names, "slot int, feature string").join(sketched, "slot", "left")
+    named = small_table(rows.sparkSession, names, "slot int, feature string").join(sketched, "slot", "left")
     return named.drop("slot").fillna(0, ["n_values"])
 
 

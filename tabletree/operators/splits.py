@@ -42,7 +42,7 @@ def split_in_order(rows: DataFrame, order_by: str, share: float = ORDERED_TRAIN_
 
     Only the value at the border is searched for, so the rows themselves are neither sorted nor shuffled.
     """
-    border = values_at_fraction(rows, [column(order_by)], share).get(0)
+    border = values_at_fraction(rows, F.array(column(order_by)), share).get(0)
     trains = F.lit(True) if border is None or border.at is None else column(order_by) < border.at
     return rows.withColumn("subset", _subset(trains))
 

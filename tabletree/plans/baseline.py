@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tabletree.datasets import Dataset
 from tabletree.functions.draws import DEFAULT_SEED
-from tabletree.operators.cleaning import unusable_reason
 from tabletree.operators.profiling import ALL_FEATURES, largest_magnitudes, missing_counts
 from tabletree.operators.roles import Roles
 from tabletree.operators.splits import split_in_order, train_and_test
@@ -28,8 +27,8 @@ log = logging.getLogger(__name__)
 
 
 def _labelled_records(spark: SparkSession, source: str, output: str, dataset: Dataset) -> DataFrame:
-    no_target = unusable_reason(Roles(dataset.roles.target))
-    return load_records(open_lines(spark, source, dataset.layout), dataset.layout, output, dataset.model_fields, no_target)
+    lines = open_lines(spark, source, dataset.layout)
+    return load_records(lines, dataset.layout, output, dataset.model_fields, required=Roles(dataset.roles.target))
 
 
 def _fill_and_split(records: DataFrame, dataset: Dataset) -> tuple[DataFrame, Roles]:

@@ -7,12 +7,14 @@ three kinds as the `outcome` partitions of one table.
 from collections.abc import Sequence
 from dataclasses import asdict
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabletree.datasets import Dataset
-from tabletree.functions.columns import column, quoted
+from tabletree.functions.columns import column, quoted, with_computed
+from tabletree.operators.cleaning import unusable_reason
 from tabletree.operators.joins import lookup
+from tabletree.operators.roles import Roles
 from tabletree.sources import csv_lines
 from tabletree.sources.csv_lines import RECORD, CsvLayout
 from tabletree.sources.storage import read_json, write_json
@@ -43,30 +45,29 @@ def source_bytes(spark: SparkSession, source: str) -> int:
     return file_sizes(spark, source).agg(F.sum("n_bytes")).first()[0] or 0
 
 
-def sort_lines(
-    lines: DataFrame, layout: CsvLayout, fields: Sequence[str], objection: Column | None = None
-) -> DataFrame:
+def sort_lines(lines: DataFrame, layout: CsvLayout, fields: Sequence[str], required: Roles | None = None) -> DataFrame:
     """Add each line's `outcome`, the `reason` for a quarantine, and the parsed `fields`.
 
-    `objection` gives the reason to quarantine a well-formed record, or null. A loaded line's text is
-    dropped unless `fields` names it.
+    A well-formed record is quarantined too if it lacks a usable value for one of the `required` roles. A loaded
+    line's text is dropped unless `fields` names it.
     """
     parsed = csv_lines.parse_lines(spread(lines), layout)
-    is_record = F.col("status") == RECORD
-    if objection is not None:
-        parsed = parsed.withColumn("reason", F.when(is_record, objection).otherwise(F.col("reason")))
-    outcome = F.when(F.isnotnull("reason"), QUARANTINED).when(is_record, LOADED).otherwise(SKIPPED)
+    is_record, reason = F.col("status") == RECORD, F.col("reason")
+    if required is not None:
+        reason = F.when(is_record, unusable_reason(parsed, required)).otherwise(reason)
+    parsed = with_computed(parsed, reason.alias("_reason"))
+    outcome = F.when(F.isnotnull("_reason"), QUARANTINED).when(is_record, LOADED).otherwise(SKIPPED)
     if "line" not in fields:
         parsed = parsed.withColumn("line", F.when(outcome != LOADED, F.col("line")))
-    kept = dict.fromkeys([*lines.columns, *fields, "reason"])
-    return parsed.select(*map(column, kept), outcome.alias("outcome"))
+    kept = dict.fromkeys([*lines.columns, *fields])
+    return parsed.select(*map(column, kept), F.col("_reason").alias("reason"), outcome.alias("outcome"))
 
 
 def load_records(
-    lines: DataFrame, layout: CsvLayout, output: str, fields: Sequence[str], objection: Column | None = None
+    lines: DataFrame, layout: CsvLayout, output: str, fields: Sequence[str], required: Roles | None = None
 ) -> DataFrame:
     """Write `sort_lines` to `<output>/lines` and return the `line_id` and `fields` of the loaded records."""
-    saved = save_table(sort_lines(lines, layout, fields, objection), f"{output}/lines", ["outcome"])
+    saved = save_table(sort_lines(lines, layout, fields, required), f"{output}/lines", ["outcome"])
     return saved.where(F.col("outcome") == LOADED).select("line_id", *map(column, fields))
 
 

@@ -23,7 +23,7 @@ from tabletree.sources.versions import Versions
 
 def quarantine_unusable(rows: DataFrame, roles: Roles, output: str) -> DataFrame:
     """Write the rows that cannot be trained on to `<output>/quarantine`, with the reason; return the others."""
-    judged = rows.withColumn("reason", unusable_reason(roles.checked(rows)))
+    judged = rows.withColumn("reason", unusable_reason(rows, roles.checked(rows)))
     save_table(judged.where(F.isnotnull("reason")), f"{output}/quarantine")
     return usable_rows(rows, roles)
 

@@ -45,14 +45,3 @@ SELECT flow_id, attack, fold::INT AS fold FROM labelled JOIN quotas USING (attac
 EIGHT_COPIES = """
 SELECT record_id, copy_no::INT AS copy_no, r.* EXCLUDE (record_id) FROM census_records r, range(1, 9) c(copy_no)
 """
-
-REPLICATION_LEAKAGE = f"""
-WITH scales(scale_factor) AS (VALUES (1), (2), (4), (8), (32)),
-copies AS (
-    SELECT scale_factor, record_id, {draw("split", "record_id || ':' || copy_no")} < 0.7 AS trains
-    FROM (SELECT *, unnest(range(1, scale_factor + 1)) AS copy_no FROM scales), census_records),
-seen AS (SELECT *, bool_or(trains) OVER (PARTITION BY scale_factor, record_id) AS is_seen FROM copies)
-SELECT scale_factor, count(record_id) AS n_rows, count(*) FILTER (trains) AS n_train,
-       count(*) FILTER (NOT trains) AS n_test, count(*) FILTER (is_seen AND NOT trains) AS n_test_seen
-FROM scales LEFT JOIN seen USING (scale_factor) GROUP BY scale_factor
-"""

@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabletree.functions.columns import computed_once, quoted
+from tabletree.functions.columns import quoted, with_computed
+from tabletree.functions.constants import constant_array
 
 RECORD, HEADER, BLANK, WRONG_WIDTH, BAD_VALUE = "record", "header", "blank", "wrong_width", "bad_value"
 
@@ -45,7 +46,7 @@ def _typed(text: str, data_type: str) -> str:
 
 
 def _with_fields(lines: DataFrame, layout: CsvLayout) -> DataFrame:
-    return lines.select("*", computed_once(F.split("line", re.escape(layout.separator)).alias("_fields")))
+    return with_computed(lines, F.split("line", re.escape(layout.separator)).alias("_fields"))
 
 
 def _is_header(layout: CsvLayout) -> Column:
@@ -60,24 +61,23 @@ def parse_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     """
     texts = {name: f"get(_fields, {place})" for place, name in enumerate(layout.types)}
     values = [F.expr(f"{_typed(texts[name], kind)} AS {quoted(name)}") for name, kind in layout.types.items()]
-    typed = _with_fields(lines, layout).select("*", computed_once(*values))
-
     first_bad = " ".join(
-        f"WHEN {quoted(name)} IS NULL AND {text} != '' THEN {place}"
-        for place, (name, text) in enumerate(texts.items())
+        f"WHEN {quoted(name)} IS NULL AND {text} != '' THEN {place}" for place, (name, text) in enumerate(texts.items())
     )
-    bad_place = F.expr(f"CASE {first_bad} END")
+    typed = with_computed(_with_fields(lines, layout), *values)
+    checked = with_computed(typed, F.expr(f"CASE {first_bad} END AS _bad_place"))
+
     status = (
         F.when(F.trim("line") == "", BLANK)
         .when(_is_header(layout), HEADER)
         .when(F.size("_fields") != len(texts), WRONG_WIDTH)
-        .when(bad_place.isNotNull(), BAD_VALUE)
+        .when(F.isnotnull("_bad_place"), BAD_VALUE)
         .otherwise(RECORD)
     )
-    reason = F.when(
-        F.col("status") == WRONG_WIDTH, F.concat(F.size("_fields"), F.lit(f" fields instead of {len(texts)}"))
-    ).when(F.col("status") == BAD_VALUE, F.get(F.lit([f"invalid {name}" for name in texts]), bad_place))
-    return typed.withColumn("status", status).withColumn("reason", reason).drop("_fields")
+    width_problem = F.concat(F.size("_fields"), F.lit(f" fields instead of {len(texts)}"))
+    value_problem = F.get(constant_array(f"invalid {name}" for name in texts), "_bad_place")
+    reason = F.when(F.col("status") == WRONG_WIDTH, width_problem).when(F.col("status") == BAD_VALUE, value_problem)
+    return with_computed(checked, status.alias("status")).withColumn("reason", reason).drop("_fields", "_bad_place")
 
 
 def parse_records(lines: DataFrame, layout: CsvLayout) -> DataFrame:

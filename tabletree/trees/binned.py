@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tabletree.functions.draws import DEFAULT_SEED
-from tabletree.operators.cleaning import refuse_unusable
+from tabletree.operators.cleaning import refuse_unusable, usable_rows
 from tabletree.operators.features import as_ml_label, as_ml_vector
 from tabletree.operators.roles import Roles
 from tabletree.operators.sampling import replicate
@@ -26,7 +26,7 @@ from tabletree.trees.model import NODE_SCHEMA, TreeModel
 from tabletree.trees.settings import BINS, TreeSetting
 
 MAX_FITS_AT_ONCE = 16
-MAX_PARTITION_ROWS = 2_000_000
+MAX_PARTITION_ROWS = 1_000_000
 # MLlib builds and merges a set of histograms per partition, at about the cost of scanning this many rows.
 _PARTITION_COST_ROWS = 20_000
 
@@ -94,7 +94,7 @@ def binned_table(
     rows: DataFrame, roles: Roles, bins: int, seed: int, folds: int = 1, merge_copies: bool = True
 ) -> Iterator[BinnedTable]:
     """Bin usable rows, deal them to random folds and keep them cached for the duration of the block."""
-    binning = Binning.fit(rows, roles.checked(rows), bins, seed)
+    binning = Binning.fit(usable_rows(rows, roles), roles, bins, seed)
     binned = binning.binned_roles
     fold = random_fold(roles.key, folds, seed) if folds > 1 else F.lit(0)
     encoded = binning.encode(refuse_unusable(rows, roles), fold.alias("fold"))

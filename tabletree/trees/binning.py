@@ -4,6 +4,7 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import batched
 from typing import Self
 
 import numpy as np
@@ -11,11 +12,13 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabletree.functions.columns import as_text, finite
+from tabletree.functions.columns import COLUMNS_PER_STEP, as_text, computed_once, quoted, with_computed
+from tabletree.functions.constants import place_among
+from tabletree.functions.draws import quick_uniform
 from tabletree.operators.dictionaries import count_categories
 from tabletree.operators.roles import Roles
-from tabletree.operators.sampling import sample_fraction
 
+# MLlib keeps a count per class for every bin of every node, so an id-like target is refused.
 MAX_CLASSES = 500
 EDGE_SAMPLE_ROWS = 10_000
 OTHER_BIN = 0
@@ -31,18 +34,6 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], limit: int) -> dict
     return values
 
 
-def checked_classes(classes: Sequence[str]) -> list[str]:
-    """The classes in UTF-8 byte order. Trees keep a count per class, so an id-like target is refused."""
-    if len(classes) > MAX_CLASSES:
-        raise ValueError(f"the target has more than {MAX_CLASSES} classes")
-    return sorted(classes)
-
-
-def place_among(name: str, values: Sequence[str]) -> Column:
-    """The place of a column's text among `values`, from 1, or 0 if it is not there."""
-    return F.array_position(F.lit(list(values)).cast("array<string>"), as_text(name)).cast("int")
-
-
 def bin_edges(values: np.ndarray, bins: int) -> list[float]:
     """Midpoints between distinct values that cut them into at most `bins` about equally filled bins.
 
@@ -51,7 +42,7 @@ def bin_edges(values: np.ndarray, bins: int) -> list[float]:
     """
     distinct, counts = np.unique(values, return_counts=True)
     if len(distinct) < 2:
-        return distinct.tolist() or [0.0]
+        return [0.0]
     cuts = np.arange(len(distinct) - 1)
     if len(distinct) > bins:
         heaviest = np.sort(counts)[::-1][:bins]
@@ -79,16 +70,19 @@ class Binning:
 
     @classmethod
     def fit(cls, rows: DataFrame, roles: Roles, bins: int, seed: int) -> Self:
-        """Count the categories of all rows, and place the edges by a repeatable sample of fixed size."""
+        """Count the categories of all the usable `rows`, and place the edges by a repeatable sample of fixed size."""
         counts = frequent_values(rows, [*roles.categorical, roles.target], max(bins, MAX_CLASSES + 1))
-        classes = checked_classes(list(counts[roles.target]))
+        if len(counts[roles.target]) > MAX_CLASSES:
+            raise ValueError(f"the target has more than {MAX_CLASSES} classes; only exact trees can take it")
         categories = {name: list(counts[name])[: bins - 1] for name in roles.categorical}
 
-        n_rows = sum(counts[roles.target].values())
-        sample = sample_fraction(rows, EDGE_SAMPLE_ROWS / max(n_rows, EDGE_SAMPLE_ROWS), roles.key, seed, "bins")
-        values = sample.select(*[finite(name).alias(name) for name in roles.numeric]).toArrow()
-        edges = {name: bin_edges(values[name].drop_null().to_numpy(), bins) for name in roles.numeric}
-        return cls(roles, bins, classes, categories, edges)
+        edges = {}
+        if roles.numeric:
+            fraction = EDGE_SAMPLE_ROWS / max(sum(counts[roles.target].values()), 1)
+            sample = rows.where(quick_uniform(roles.key, "bins", seed) < fraction)
+            values = sample.selectExpr(*[f"double({quoted(name)})" for name in roles.numeric]).toArrow()
+            edges = {name: bin_edges(column.to_numpy(), bins) for name, column in zip(roles.numeric, values.columns)}
+        return cls(roles, bins, sorted(counts[roles.target]), categories, edges)
 
     @cached_property
     def binned_roles(self) -> Roles:
@@ -99,23 +93,25 @@ class Binning:
 
     def encode(self, rows: DataFrame, *keep: Column) -> DataFrame:
         """Usable rows as `class_no` and one bin number per feature, plus the `keep` columns."""
-        binned = self.binned_roles
-        numbers = [f"value_of_{name}" for name in binned.numeric]
+        roles, binned = self.roles, self.binned_roles
+        texts = [
+            place_among(as_text(name), self.categories[name]).alias(slot)
+            for name, slot in zip(roles.categorical, binned.categorical)
+        ]
+        numbers = dict(zip(binned.numeric, roles.numeric))
         encoded = rows.select(
             *keep,
-            (place_among(self.roles.target, self.classes) - 1).alias(binned.target),
-            *[
-                place_among(name, self.categories[name]).alias(slot)
-                for name, slot in zip(self.roles.categorical, binned.categorical)
-            ],
-            *[finite(name).alias(number) for name, number in zip(self.roles.numeric, numbers)],
+            *[F.expr(f"double({quoted(name)}) AS value_{slot}") for slot, name in numbers.items()],
+            computed_once((place_among(as_text(roles.target), self.classes) - 1).alias(binned.target), *texts),
         )
-        if not numbers:
-            return encoded
-        # A Bucketizer's buckets include their start, whereas a bin includes its edge.
-        starts = [[-np.inf, *np.nextafter(self.edges[name], np.inf), np.inf] for name in self.roles.numeric]
-        bucketed = Bucketizer(splitsArray=starts, inputCols=numbers, outputCols=binned.numeric).transform(encoded)
-        return bucketed.withColumns({slot: F.expr(f"int({slot}) + 1") for slot in binned.numeric}).drop(*numbers)
+        for slots in batched(numbers, COLUMNS_PER_STEP):
+            # A Bucketizer's buckets include their start, whereas a bin includes its edge.
+            starts = [[-np.inf, *np.nextafter(self.edges[numbers[slot]], np.inf), np.inf] for slot in slots]
+            values, buckets = [f"value_{slot}" for slot in slots], [f"bucket_{slot}" for slot in slots]
+            encoded = Bucketizer(splitsArray=starts, inputCols=values, outputCols=buckets).transform(encoded)
+            bin_numbers = [F.expr(f"int(bucket_{slot}) + 1 AS {slot}") for slot in slots]
+            encoded = with_computed(encoded, *bin_numbers).drop(*values, *buckets)
+        return encoded
 
     def decode(self, node: dict) -> dict:
         """A node that tests bin numbers as one that tests the original values."""

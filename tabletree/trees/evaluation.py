@@ -15,7 +15,7 @@ from tabletree.operators.cleaning import labelled_rows
 from tabletree.operators.roles import Roles
 from tabletree.sources.tables import small_table
 from tabletree.trees.model import TreeModel
-from tabletree.trees.scoring import node_depth, walk
+from tabletree.trees.scoring import ancestor, node_depth, walk
 
 MAX_COMPARED_MODELS = 1_000
 NEGLIGIBLE_BITS = 1e-6
@@ -35,17 +35,12 @@ def count_stops(scored: DataFrame, target: str, by: Sequence[str] = (), weight:
     return scored.groupBy(*by, "node_no", as_text(target).alias("actual")).agg(n_rows.alias("n_rows"))
 
 
-def _ancestor(depth: Column) -> Column:
-    """The node at `depth` on the way to `node_no`, or that node itself if it lies higher."""
-    return F.call_function("shiftright", F.col("node_no"), F.greatest(node_depth() - depth, F.lit(0)))
-
-
 def scores_by_depth(stops: DataFrame, nodes: DataFrame, depths: Sequence[int], by: Sequence[str] = ()) -> DataFrame:
     """From `count_stops`: `n_scored`, `n_at_depth` and `n_correct` if the tree were cut at each `max_depth`."""
     depth = F.col("max_depth")
     cut = (
         stops.withColumn("max_depth", F.explode(F.lit(sorted(set(depths)))))
-        .groupBy(*by, "max_depth", _ancestor(depth).alias("node_no"), "actual")
+        .groupBy(*by, "max_depth", ancestor(depth).alias("node_no"), "actual")
         .agg(F.sum("n_rows").alias("n_rows"))
         .join(nodes.select(*by, "node_no", "prediction"), [*by, "node_no"])
     )
@@ -84,7 +79,7 @@ def class_counts(model: TreeModel, rows: DataFrame) -> DataFrame:
     """`n_rows` per node that labelled rows pass or reach and per `actual` class, and if the node `is_leaf`."""
     passes = _stops(model, rows, ["reached_leaf"]).withColumn("depth", F.explode(F.sequence(F.lit(0), node_depth())))
     is_leaf = F.col("reached_leaf") & (F.col("depth") == node_depth())
-    return passes.groupBy(_ancestor(F.col("depth")).alias("node_no"), is_leaf.alias("is_leaf"), "actual").agg(
+    return passes.groupBy(ancestor(F.col("depth")).alias("node_no"), is_leaf.alias("is_leaf"), "actual").agg(
         F.sum("n_rows").alias("n_rows")
     )
 

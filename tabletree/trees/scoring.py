@@ -1,32 +1,23 @@
-"""Sending rows down trees, one level at a time and without leaving the JVM.
+"""Sending rows down trees without leaving the JVM.
 
-A small tree travels inside the plan as one constant array per level, so scoring is a plain projection.
-A larger one is joined level by level, by broadcast or by shuffle as its measured size allows.
+The upper levels of a tree, which for most trees is all of it, travel inside the plan as constant arrays, so
+scoring is a plain projection that also works on a stream. Any further levels are joined one at a time, by
+broadcast or by shuffle as their measured size allows.
 """
 
-import json
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabletree.functions.columns import as_text, column, computed_once, finite, floor_log2
-from tabletree.operators import joins
+from tabletree.functions.columns import as_text, finite, finite_array, floor_log2, with_computed
+from tabletree.functions.constants import constant_array, place_among
+from tabletree.operators.joins import lookup, row_bytes
 from tabletree.operators.roles import Roles
 
 RESULT_COLUMNS = ("node_no", "predicted", "confidence", "reached_leaf")
-INLINE_BYTES = 2**20
-
-_NODE_TYPE = (
-    "struct<node_no bigint, predicted string, confidence double, reached_leaf boolean,"
-    " number_slot int, threshold double, text_slot int, left_values array<string>, left int, right int>"
-)
-# Null if the row has to stop: the node is a leaf, or the test or the tested value is missing.
-_GOES_LEFT = (
-    "coalesce(get(_numbers, _node.number_slot) <= _node.threshold,"
-    " array_contains(_node.left_values, get(_texts, _node.text_slot)))"
-)
+INLINE_BYTES = 8 * 2**20
 
 
 def node_depth() -> Column:
@@ -34,98 +25,103 @@ def node_depth() -> Column:
     return floor_log2(F.col("node_no"))
 
 
+def ancestor(depth: Column) -> Column:
+    """The node at `depth` on the way to `node_no`, or that node itself if it lies higher."""
+    return F.call_function("shiftright", F.col("node_no"), F.greatest(node_depth() - depth, F.lit(0)))
+
+
 def walk(rows: DataFrame, nodes: DataFrame, roles: Roles, by: str | None = None) -> DataFrame:
     """Add the `node_no` where each row stops, with its `predicted` class, `confidence` and `reached_leaf`.
 
     A row stops early where the tested value, the test or the child is missing. Without a root it gives no
-    result. If `nodes` holds several trees, column `by` of both tables says which tree a row takes.
+    result. If `nodes` holds several trees, column `by` of both tables says which tree a row takes. Only the
+    features that the trees test are read.
     """
     tree = (as_text(by) if by else F.lit("")).alias("_tree")
-    nodes = nodes.where(F.col("node_no") >= 1).select(
+    nodes = nodes.where("node_no >= 1").select(
         tree, "node_no", "feature", "threshold", "left_values", "prediction", "confidence"
     )
-    known = F.when(F.col("feature").isin([name for name in roles.features if name in rows.columns]), F.col("feature"))
-    levels = (
-        nodes.select(node_depth().alias("depth"), joins.row_bytes().alias("n_bytes"), known.alias("feature"))
-        .groupBy("depth")
-        .agg(F.sum("n_bytes").alias("n_bytes"), F.collect_set("feature").alias("features"))
-        .collect()
-    )
-    level_bytes = {level.depth: level.n_bytes for level in levels}
-    tested = {name for level in levels for name in level.features}
+    level_bytes, tested = _measure(nodes, [name for name in roles.features if name in rows.columns])
     numeric = [name for name in roles.numeric if name in tested]
     categorical = [name for name in roles.categorical if name in tested]
-
-    walkers = rows.select(
-        "*",
+    steps = _steps(nodes, numeric, categorical)
+    walkers = with_computed(
+        rows,
         tree,
-        F.array(*map(finite, numeric)).cast("array<double>").alias("_numbers"),
+        finite_array(rows, numeric).alias("_numbers"),
         F.array(*map(as_text, categorical)).cast("array<string>").alias("_texts"),
     )
-    descend = _descend_inline if sum(level_bytes.values()) <= INLINE_BYTES else _descend_by_joins
-    stopped = descend(walkers, _steps(nodes, numeric, categorical), level_bytes)
-    # Without the barrier, a later filter pushed through the levels would grow exponentially.
-    result = computed_once(*[F.col(f"_node.{name}") for name in RESULT_COLUMNS])
-    return stopped.select("*", result).drop("_tree", "_numbers", "_texts", "_node")
 
+    n_inline = max(1, sum(n_bytes <= INLINE_BYTES for n_bytes in accumulate(level_bytes)))
+    walkers = _descend_inline(walkers, steps.where(_on_levels(0, n_inline - 1)), n_inline)
+    for depth in range(n_inline, len(level_bytes)):
+        walkers = _descend_by_join(walkers, steps.where(_on_levels(depth, depth)), level_bytes[depth])
+    results = {name: F.col(f"_node.{name}") for name in RESULT_COLUMNS}
+    return walkers.withColumns(results).drop("_tree", "_numbers", "_texts", "_node")
 
-def _steps(nodes: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> DataFrame:
-    """The nodes keyed by `_tree` and `_node_no`, each as the struct `_step` that a row carries along."""
 
-    def slot(names: Sequence[str]) -> Column:
-        return (F.array_position(F.lit(names).cast("array<string>"), F.col("feature")) - 1).cast("int")
+def _on_levels(first: int, last: int) -> Column:
+    return F.col("node_no").between(2**first, 2 ** (last + 1) - 1)
+
 
-    step = F.struct(
+def _measure(nodes: DataFrame, features: Sequence[str]) -> tuple[list[int], set[str]]:
+    """The size of each level down to the first empty one, and those of `features` that some node tests."""
+    known = F.when(place_among(F.col("feature"), features) > 0, F.col("feature"))
+    levels = (
+        nodes.select(node_depth().alias("depth"), row_bytes().alias("n_bytes"), known.alias("feature"))
+        .groupBy("depth")
+        .agg(F.sum("n_bytes").alias("n_bytes"), F.collect_set("feature").alias("features"))
+        .collect()
+    )
+    reachable = [level for depth, level in enumerate(sorted(levels)) if level.depth == depth]
+    return [level.n_bytes for level in reachable], {name for level in reachable for name in level.features}
+
+
+def _steps(nodes: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> DataFrame:
+    """The nodes with their results, and their tests in terms of a row's `_numbers` and `_texts`."""
+    return nodes.select(
+        "_tree",
         "node_no",
         F.col("prediction").alias("predicted"),
         "confidence",
         F.isnull("feature").alias("reached_leaf"),
-        slot(numeric).alias("number_slot"),
+        (place_among(F.col("feature"), numeric) - 1).alias("number_slot"),
         finite("threshold").alias("threshold"),
-        slot(categorical).alias("text_slot"),
+        (place_among(F.col("feature"), categorical) - 1).alias("text_slot"),
         F.array_compact("left_values").alias("left_values"),
     )
-    return nodes.select("_tree", F.col("node_no").alias("_node_no"), step.alias("_step"))
-
-
-def _descend_inline(walkers: DataFrame, steps: DataFrame, level_bytes: dict[int, int]) -> DataFrame:
-    levels, places = defaultdict(list), {}
-    for tree, node_no, step in steps.collect():
-        level = levels[node_no.bit_length() - 1]
-        places[tree, node_no] = len(level)
-        level.append((tree, step))
-
-    def linked(tree: str, step) -> dict:
-        left = 2 * step.node_no
-        return {**step.asDict(), "left": places.get((tree, left)), "right": places.get((tree, left + 1))}
-
-    def constant(value: object, data_type: str) -> Column:
-        return F.from_json(F.lit(json.dumps(value)), data_type)
-
-    roots = constant({tree: linked(tree, step) for tree, step in levels[0]}, f"map<string, {_NODE_TYPE}>")
-    walkers = walkers.withColumn("_node", F.try_element_at(roots, "_tree")).where(F.isnotnull("_node"))
-    child = F.expr(f"get(array(_node.right, _node.left), int({_GOES_LEFT}))")
-    for depth in range(1, max(level_bytes, default=0) + 1):
-        level = constant([linked(*entry) for entry in levels[depth]], f"array<{_NODE_TYPE}>")
-        walkers = walkers.withColumn("_node", F.coalesce(F.get(level, child), "_node"))
-    return walkers
-
-
-def _descend_by_joins(walkers: DataFrame, steps: DataFrame, level_bytes: dict[int, int]) -> DataFrame:
-    all_bytes = sum(level_bytes.values())
-
-    def fetch(rows: DataFrame, node_no: Column, depth: int, how: str) -> DataFrame:
-        # A tree that fits is broadcast whole, once, and reused by every level.
-        table, n_bytes = steps, all_bytes
-        if all_bytes > joins.BROADCAST_BYTES:
-            table = steps.where(F.col("_node_no").between(2**depth, 2 ** (depth + 1) - 1))
-            n_bytes = level_bytes.get(depth, 0)
-        keyed = rows.withColumn("_node_no", node_no)
-        return joins.lookup(keyed, table, ["_tree", "_node_no"], how, n_bytes).drop("_node_no")
-
-    columns = walkers.columns
-    walkers = fetch(walkers, F.lit(1).cast("long"), 0, "inner").withColumnRenamed("_step", "_node")
-    child = F.expr(f"shiftleft(_node.node_no, 1) + int(NOT {_GOES_LEFT})")
-    for depth in range(1, max(level_bytes) + 1):
-        walkers = fetch(walkers, child, depth, "left").withColumn("_node", F.coalesce("_step", "_node")).drop("_step")
-    return walkers.select(*map(column, columns), "_node")
+
+
+def _side(field: Callable[[str], Column]) -> Column:
+    """0 for left and 1 for right at the node whose fields `field` gives, or null if the row has to stop."""
+    above = F.get("_numbers", field("number_slot")) > field("threshold")
+    unlisted = ~F.array_contains(field("left_values"), F.get("_texts", field("text_slot")))
+    return F.coalesce(above, unlisted).cast("int")
+
+
+def _descend_inline(walkers: DataFrame, steps: DataFrame, n_levels: int) -> DataFrame:
+    """Add the struct `_node`: where each row stops among `steps`, the first `n_levels` of its tree."""
+    fields = steps.toArrow().to_pydict()
+    places = {node: place for place, node in enumerate(zip(fields.pop("_tree"), fields["node_no"]))}
+    arrays = {name: constant_array(fields[name], kind) for name, kind in steps.dtypes if name in fields}
+    children = constant_array((places.get((tree, 2 * n + side)) for tree, n in places for side in (0, 1)), "int")
+    roots = {tree: place for (tree, node_no), place in places.items() if node_no == 1}
+
+    def move(place: Column, _: Column) -> Column:
+        side = _side(lambda name: F.get(arrays[name], place))
+        return F.coalesce(F.get(children, side + 2 * place), place)
+
+    root = F.get(constant_array(roots.values(), "int"), place_among(F.col("_tree"), roots) - 1)
+    last_place = F.aggregate(F.array_repeat(F.lit(0), n_levels - 1), root, move)
+    stopped = walkers.where(root.isNotNull()).withColumn("_place", last_place)
+    node = F.struct(*[F.get(array, "_place").alias(name) for name, array in arrays.items()])
+    return stopped.withColumn("_node", node).drop("_place")
+
+
+def _descend_by_join(walkers: DataFrame, level: DataFrame, n_bytes: int) -> DataFrame:
+    """Move each row's `_node` to its child on `level`, if it has one there."""
+    child = F.shiftleft("_node.node_no", 1) + _side(lambda name: F.col(f"_node.{name}"))
+    fields = [name for name in level.columns if name != "_tree"]
+    keyed = level.select("_tree", F.col("node_no").alias("_child"), F.struct(*fields).alias("_next"))
+    moved = lookup(with_computed(walkers, child.alias("_child")), keyed, ["_tree", "_child"], n_bytes=n_bytes)
+    return moved.withColumn("_node", F.coalesce("_next", "_node")).drop("_child", "_next")
