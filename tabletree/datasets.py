@@ -1,18 +1,39 @@
-"""The two data sets that the library knows by name: network flows and census records."""
+"""What the jobs need to know about a data set, and the two that are built in: network flows and a census."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from typing import Any, Self
 
+from tabletree.functions.columns import quoted
 from tabletree.operators.roles import Roles
 from tabletree.sources.csv_lines import CsvLayout
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """A data set's CSV layout, and the roles of its columns as a typed table."""
+    """A data set's CSV layout, and the roles of its columns as a typed table.
+
+    The table has `table_only` columns, with their types, before those of the files. `unknown` is the text that
+    marks an unknown answer, and a valid value is above its column's entry in `floors`.
+    """
 
     name: str
     layout: CsvLayout
     roles: Roles
+    table_only: Mapping[str, str] = field(default_factory=dict)
+    floors: Mapping[str, float] = field(default_factory=dict)
+    unknown: str = "?"
+
+    @classmethod
+    def from_dict(cls, saved: Mapping[str, Any]) -> Self:
+        """A data set from its JSON form."""
+        parts = {"layout": CsvLayout.from_dict(saved["layout"]), "roles": Roles.from_dict(saved["roles"])}
+        return cls(**{**saved, **parts})
+
+    @property
+    def table_schema(self) -> str:
+        """The schema of the typed table."""
+        return ", ".join(f"{quoted(name)} {kind}" for name, kind in {**self.table_only, **self.layout.types}.items())
 
     @property
     def line_roles(self) -> Roles:
@@ -77,6 +98,7 @@ FLOWS = Dataset(
         numeric=tuple(name for name in _FLOW_TYPES if name not in (*FLOW_DROPPED, "attack")),
         key=("flow_id",),
     ),
+    table_only={"flow_id": "bigint", "flow_start": "timestamp"},
 )
 
 # The fields of a census file, in file order.
@@ -98,10 +120,6 @@ _CENSUS_TYPES = {
     "income": "string",
 }
 
-# The census marks an unknown answer with "?", and only holds people whose values are above these floors.
-CENSUS_UNKNOWN = "?"
-CENSUS_FLOORS = {"age": 16, "fnlwgt": 1, "hours_per_week": 0}
-
 CENSUS = Dataset(
     name="census",
     layout=CsvLayout(
@@ -115,6 +133,9 @@ CENSUS = Dataset(
         categorical=tuple(name for name, kind in _CENSUS_TYPES.items() if kind != "int" and name != "income"),
         key=("record_id",),
     ),
+    table_only={"record_id": "bigint"},
+    # The census only holds people whose values are above these.
+    floors={"age": 16, "fnlwgt": 1, "hours_per_week": 0},
 )
 
 DATASETS = {dataset.name: dataset for dataset in (FLOWS, CENSUS)}

@@ -21,13 +21,13 @@ def uniform(key: Sequence[str], purpose: str, seed: int = DEFAULT_SEED) -> Colum
     tool can reproduce. A key of several columns, such as that of replicated rows, takes `quick_uniform`.
     """
     if len(key) != 1:
-        return quick_uniform(key, purpose, seed)
+        return quick_uniform([*map(column, key)], purpose, seed)
     text = F.concat_ws(":", F.lit(f"{seed}:{purpose}"), as_text(key[0]))
     return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long") / 2**32
 
 
-def quick_uniform(key: Sequence[str], purpose: str, seed: int = DEFAULT_SEED) -> Column:
+def quick_uniform(key: Sequence[Column], purpose: str, seed: int = DEFAULT_SEED) -> Column:
     """Like `uniform` at a small fraction of the cost, by Spark's own xxHash64."""
     if not key:
         raise ValueError("a repeatable draw needs key columns; with_row_ids gives a table a key")
-    return F.shiftrightunsigned(F.xxhash64(F.lit(f"{seed}:{purpose}"), *map(column, key)), 11) / 2**53
+    return F.shiftrightunsigned(F.xxhash64(F.lit(f"{seed}:{purpose}"), *key), 11) / 2**53

@@ -64,4 +64,4 @@ def fill_gaps(rows: DataFrame, columns: Sequence[str], medians: Mapping[str, flo
     fillable = [name for name in columns if name in medians]
     n_filled = " + ".join(["0", *(f"int({values[name]} IS NULL)" for name in fillable)])
     values |= {name: f"coalesce({values[name]}, double('{medians[name]!r}'))" for name in fillable}
-    return rows.withColumn("n_filled", F.expr(n_filled)).withColumns({name: F.expr(sql) for name, sql in values.items()})
+    return rows.withColumns({name: F.expr(sql) for name, sql in {**values, "n_filled": n_filled}.items()})

@@ -21,5 +21,6 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 
 def fingerprint(rows: DataFrame) -> tuple[int, str]:
     """The number of rows and a checksum of their content that does not depend on their order."""
-    n_rows, checksum = rows.select(F.xxhash64("*").cast("decimal(38)").alias("hash")).agg(F.count("*"), F.sum("hash")).first()
+    hashes = rows.select(F.xxhash64("*").cast("decimal(38)").alias("hash"))
+    n_rows, checksum = hashes.agg(F.count("*"), F.sum("hash")).first()
     return n_rows, str(checksum)

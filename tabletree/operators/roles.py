@@ -45,6 +45,18 @@ class Roles:
         """Every column that has a role."""
         return (*self.key, *self.features, self.target)
 
+    @property
+    def coded(self) -> tuple[str, ...]:
+        """The columns that have a dictionary: the categorical features and the target."""
+        return (*self.categorical, self.target)
+
+    @property
+    def row_id(self) -> str:
+        """The key column, for jobs that name a row by a single value."""
+        if len(self.key) != 1:
+            raise ValueError(f"this job needs exactly one key column, not {list(self.key)}")
+        return self.key[0]
+
     def keyed_by(self, *key: str) -> Self:
         """The same roles for rows that other columns identify."""
         return replace(self, key=key)

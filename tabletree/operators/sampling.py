@@ -14,6 +14,8 @@ from tabletree.functions.draws import DEFAULT_SEED, uniform
 BYTES_PER_CORE = 250 * 1024
 BYTES_PER_NODE = 10 * 1024 * 1024
 SMALL_MACHINE_CORES = 2
+# The scale factors of a sweep unless the caller names others.
+DOUBLING_SCALES = (1, 2, 4, 8, 16, 32, 64)
 
 log = logging.getLogger(__name__)
 
@@ -74,8 +76,13 @@ def nested_samples(
     return drawn.where("_draw < sample_fraction").drop("_draw")
 
 
+def check_scales(scales: Sequence[int]) -> None:
+    """Refuse a list of scale factors that is empty or has one below 1."""
+    if not scales or min(scales) < 1:
+        raise ValueError(f"scale factors must be at least 1, not {list(scales)}")
+
+
 def replicate(rows: DataFrame, factor: int) -> DataFrame:
     """`factor` copies of every row, told apart by `copy_no` from 1. The plan's size does not grow with it."""
-    if factor < 1:
-        raise ValueError(f"the factor must be at least 1, not {factor}")
+    check_scales([factor])
     return rows.withColumn("copy_no", F.explode(F.sequence(F.lit(1), F.lit(factor))))

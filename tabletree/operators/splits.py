@@ -6,12 +6,12 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabletree.functions.columns import column, sum_where
-from tabletree.functions.draws import DEFAULT_SEED, uniform
+from tabletree.functions.columns import column, computed_once, sum_where
+from tabletree.functions.draws import DEFAULT_SEED, quick_uniform, uniform
 from tabletree.operators.joins import lookup, table_bytes
 from tabletree.operators.ordering import with_position
 from tabletree.operators.quantiles import values_at_fraction
-from tabletree.operators.sampling import replicate
+from tabletree.operators.sampling import check_scales
 from tabletree.sources.tables import checkpoint
 
 TRAIN, TEST = "train", "test"
@@ -93,13 +93,15 @@ def replication_leakage(
 ) -> DataFrame:
     """Per `scale_factor`: how a replicated table splits, and how many test rows have a copy in training.
 
-    A copy's draw does not depend on the scale, so one pass over the largest scale serves all of them.
+    The split is the one that a sweep makes. Each row draws for its own copies, so none is made or shuffled.
     """
-    copies = split_randomly(replicate(rows.select(*key), max(scales)), [*key, "copy_no"], seed=seed)
-    trains = F.col("subset") == TRAIN
-    per_row = copies.groupBy(*key).agg(
-        *[F.count_if(trains & (F.col("copy_no") <= scale)).alias(f"train_{scale}") for scale in set(scales)]
-    )
+    check_scales(scales)
+
+    def trains(copy_no: Column) -> Column:
+        return quick_uniform([*map(column, key), copy_no], "split", seed) < RANDOM_TRAIN_SHARE
+
+    drawn = rows.select(computed_once(F.transform(F.sequence(F.lit(1), F.lit(max(scales))), trains).alias("trains")))
+    per_row = drawn.selectExpr(*[f"size(array_remove(slice(trains, 1, {n}), false)) AS train_{n}" for n in set(scales)])
     per_row = per_row.withColumns({f"test_{scale}": scale - F.col(f"train_{scale}") for scale in scales})
     totals = [
         F.struct(

@@ -44,7 +44,9 @@ def _fit_and_test_unpruned(split: DataFrame, roles: Roles) -> dict:
     return {"n_train": train.count(), "training_time_seconds": seconds} | timed_test(model, test)
 
 
-def run_baseline(spark: SparkSession, source: str, output: str, dataset: Dataset, seed: int = DEFAULT_SEED) -> DataFrame:
+def run_baseline(
+    spark: SparkSession, source: str, output: str, dataset: Dataset, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Fit the unpruned tree on the first 80% of the records, and save its metrics as `<output>/metrics.json`.
 
     `holdout_accuracy` is that tree's on the other 20%. `cv_accuracy` cross-validates the same kind of tree

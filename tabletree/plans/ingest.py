@@ -4,6 +4,7 @@ Every line is loaded, skipped (headers and blank lines) or quarantined with the
 three kinds as the `outcome` partitions of one table.
 """
 
+import posixpath
 from collections.abc import Sequence
 from dataclasses import asdict
 
@@ -14,8 +15,9 @@ from tabletree.datasets import Dataset
 from tabletree.functions.columns import column, quoted, with_computed
 from tabletree.operators.cleaning import unusable_reason
 from tabletree.operators.joins import lookup
-from tabletree.operators.roles import Roles
+from tabletree.operators.roles import Roles, roles_by_exclusion
 from tabletree.sources import csv_lines
+from tabletree.sources.csv_files import read_csv
 from tabletree.sources.csv_lines import RECORD, CsvLayout
 from tabletree.sources.storage import read_json, write_json
 from tabletree.sources.tables import checkpoint, save_table, spread
@@ -25,6 +27,11 @@ from tabletree.sources.versions import Versions
 LOADED, SKIPPED, QUARANTINED = "loaded", "skipped", "quarantined"
 # Not a line, but the note that a file was part of a load.
 _LISTED = "listed"
+# Columns that the jobs add to parsed records. A CSV column of such a name gets the suffix "_field".
+_RESERVED = frozenset(
+    "line_id file_name line status reason outcome version copy_no subset fold row_pos n_filled features"
+    " node_no predicted confidence reached_leaf".split()
+)
 
 
 def _is_line_table(source: str) -> bool:
@@ -125,5 +132,38 @@ def infer_schema(spark: SparkSession, source: str, output: str, dataset: Dataset
 
 def load_layout(spark: SparkSession, output: str) -> CsvLayout:
     """The layout that `infer_schema` saved in `output`, for later loads."""
-    saved = read_json(spark, f"{output}/layout.json")
-    return CsvLayout(**{**saved, "header": tuple(saved["header"])})
+    return CsvLayout.from_dict(read_json(spark, f"{output}/layout.json"))
+
+
+def describe_csv(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    target: str,
+    drop: Sequence[str] = (),
+    categorical: Sequence[str] = (),
+    separator: str = ",",
+) -> Dataset:
+    """Work out a data set from unquoted CSV files with headers, so that every job can run on them.
+
+    Names come from the header and types from Spark's pass over all values. Text columns and those named
+    `categorical` are unordered features, and every other column that is not dropped is a numeric one. The
+    result is saved as `<output>/dataset.json`.
+    """
+
+    def safe(name: str) -> str:
+        return f"{name}_field" if name.lower() in _RESERVED else name
+
+    def plain(kind: str) -> str:
+        return kind if kind in ("int", "bigint", "double") else "double" if kind.startswith("decimal") else "string"
+
+    headed = read_csv(spark, source, separator=separator)
+    rows = headed.toDF(*map(safe, headed.columns))
+    types, dropped = {name: plain(kind) for name, kind in rows.dtypes}, [safe(name) for name in drop]
+    texts = [name for name, kind in types.items() if kind == "string" and name not in (safe(target), *dropped)]
+    roles = roles_by_exclusion(rows, safe(target), list(dict.fromkeys([*map(safe, categorical), *texts])), dropped)
+    line_end = "\r\n" if read_lines(spark, source).first().line.endswith("\r") else "\n"
+    layout = CsvLayout(types, tuple(headed.columns), separator, line_end)
+    dataset = Dataset(posixpath.basename(source.rstrip("/")), layout, roles)
+    write_json(spark, f"{output}/dataset.json", asdict(dataset))
+    return dataset

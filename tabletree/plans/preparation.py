@@ -1,17 +1,15 @@
 """Jobs that check, clean and encode a table for training, and save what they learned from it."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabletree.datasets import Dataset
 from tabletree.functions.columns import column
-from tabletree.operators import dictionaries
+from tabletree.operators import dictionaries, profiling
 from tabletree.operators.cleaning import fill_gaps, fit_medians, unusable_reason, usable_rows
-from tabletree.operators.features import OK, with_features
+from tabletree.operators.features import OK, as_ml_label, as_ml_vector, with_features
 from tabletree.operators.joins import lookup
-from tabletree.operators.profiling import domain_problems
+from tabletree.operators.quantiles import distinct_counts, exact_medians
 from tabletree.operators.roles import Roles
 from tabletree.operators.splits import split_in_order, train_and_test
 from tabletree.plans.ingest import load_records, open_lines
@@ -28,11 +26,26 @@ def quarantine_unusable(rows: DataFrame, roles: Roles, output: str) -> DataFrame
     return usable_rows(rows, roles)
 
 
-def check_domain(
-    rows: DataFrame, output: str, roles: Roles, code_book: DataFrame, floors: Mapping[str, float], unknown: str
-) -> DataFrame:
+def profile_table(rows: DataFrame, output: str, roles: Roles) -> DataFrame:
+    """Write each numeric feature's gaps, median, distinct values and largest magnitude, and the class balance.
+
+    They go to `<output>/features`, which is returned, and `<output>/classes`.
+    """
+    numeric = roles.checked(rows).numeric
+    save_table(profiling.class_profile(rows, roles), f"{output}/classes")
+    features = (
+        profiling.missing_counts(rows, numeric)
+        .join(exact_medians(rows, numeric).drop("n_values"), "feature")
+        .join(distinct_counts(rows, numeric).drop("n_values"), "feature")
+        .join(profiling.largest_magnitudes(rows, numeric, roles.row_id), "feature")
+    )
+    return save_table(features, f"{output}/features")
+
+
+def check_domain(rows: DataFrame, output: str, dataset: Dataset, code_book: DataFrame) -> DataFrame:
     """Write every offending cell to `<output>/findings`, and their counts by column and problem to `counts`."""
-    findings = save_table(domain_problems(rows, roles, code_book, floors, unknown), f"{output}/findings")
+    problems = profiling.domain_problems(rows, dataset.roles, code_book, dataset.floors, dataset.unknown)
+    findings = save_table(problems, f"{output}/findings")
     save_table(findings.groupBy("column_name", "problem").agg(F.count("*").alias("n_cells")), f"{output}/counts")
     return findings
 
@@ -53,14 +66,10 @@ def impute_from_training(rows: DataFrame, output: str, roles: Roles, order_by: s
     return impute(split, output, roles, learn_from=train_and_test(split)[0])
 
 
-def _coded_columns(roles: Roles) -> list[str]:
-    return [*roles.categorical, roles.target]
-
-
 def save_dictionary(rows: DataFrame, store: str, roles: Roles) -> DataFrame:
     """Fit the dictionaries of the categorical features and the target, as a new version in `store`."""
     no_files = small_table(rows.sparkSession, [], "file_name string")
-    return _publish_dictionary(dictionaries.fit_dictionary(rows, _coded_columns(roles)), no_files, store)
+    return _publish_dictionary(dictionaries.fit_dictionary(rows, roles.coded), no_files, store)
 
 
 def _publish_dictionary(dictionary: DataFrame, merged_files: DataFrame, store: str) -> DataFrame:
@@ -89,7 +98,7 @@ def merge_dictionary(spark: SparkSession, source: str, store: str, dataset: Data
     if new_files.isEmpty():
         return dictionaries.index_moves(old, old)
     records = parse_records(lookup(spread(lines), new_files, ["file_name"], "inner"), dataset.layout)
-    merged = dictionaries.merge_counts(old, dictionaries.count_categories(records, _coded_columns(dataset.roles)))
+    merged = dictionaries.merge_counts(old, dictionaries.count_categories(records, dataset.roles.coded))
     return dictionaries.index_moves(old, _publish_dictionary(merged, merged_files.union(new_files), store))
 
 
@@ -116,6 +125,14 @@ def prepare_features(rows: DataFrame, output: str, roles: Roles) -> DataFrame:
     return save_table(encoded.select(*map(column, kept)), f"{output}/prepared")
 
 
+def read_for_mllib(spark: SparkSession, output: str, target: str) -> DataFrame:
+    """What `prepare_features` wrote, as the `features` vector and `label` that any MLlib estimator takes."""
+    sizes = dict(load_dictionary(spark, f"{output}/dictionaries").groupBy("column_name").count().collect())
+    slots = [slot["feature"] for slot in read_json(spark, f"{output}/slots.json")]
+    label = as_ml_label(column(dictionaries.indexed_name(target)), sizes.get(target, 0))
+    return spark.read.parquet(f"{output}/prepared").select(as_ml_vector(F.col("features"), slots, sizes), label)
+
+
 def encode_new_files(
     spark: SparkSession, source: str, output: str, dataset: Dataset, store: str, strict: bool = False
 ) -> DataFrame:

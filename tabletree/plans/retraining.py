@@ -2,27 +2,27 @@
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabletree.concurrency import in_parallel
-from tabletree.functions.columns import SECONDS_PER_DAY, column, utc_date
-from tabletree.functions.draws import DEFAULT_SEED
+from tabletree.functions.columns import SECONDS_PER_DAY, column, utc_date, with_computed
+from tabletree.functions.draws import DEFAULT_SEED, uniform
 from tabletree.operators.cleaning import usable_rows
 from tabletree.operators.grouping import union_all
 from tabletree.operators.roles import Roles
-from tabletree.operators.sampling import sample_fraction
+from tabletree.operators.sampling import DOUBLING_SCALES, check_scales
 from tabletree.operators.splits import split_randomly, train_and_test
 from tabletree.sources.storage import exists, make_folder
 from tabletree.sources.tables import save_table, small_table
-from tabletree.trees.binned import fit_binned_tree, fits_at_once
+from tabletree.trees.binned import binned_table, fit_binned_tree, fits_at_once
 from tabletree.trees.evaluation import accuracy
 from tabletree.trees.scoring import walk
 from tabletree.trees.settings import TreeSetting
 
-DOUBLING_SCALES = (1, 2, 4, 8, 16, 32, 64)
-_DAILY_METRICS = "n_train bigint, n_test bigint, accuracy double"
+_METRICS = "n_train bigint, n_test bigint, accuracy double"
 
 
 def learning_curve(
@@ -32,29 +32,36 @@ def learning_curve(
     setting: TreeSetting = TreeSetting(),
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Accuracy on one fixed test set of trees fitted on nested samples; the largest scale takes all rows."""
-    spark, scales = rows.sparkSession, sorted(set(scales), reverse=True)
+    """Whether more data gives a better tree: the accuracy, on one test set, of trees fitted on nested samples.
+
+    The largest scale takes all training rows and the others their share of it. The rows are binned only once.
+    """
+    spark, scales = rows.sparkSession, sorted(set(scales))
+    check_scales(scales)
     train, test = train_and_test(split_randomly(usable_rows(rows, roles), roles.key, seed=seed))
+    drawn = with_computed(train, uniform(roles.key, "sample", seed).alias("_draw"))
+    first_sample = sum((F.col("_draw") >= scale / scales[-1]).cast("int") for scale in scales)
+
+    with binned_table(drawn, roles, seed=seed, part=first_sample, n_parts=len(scales)) as table:
+
+        def fit(sample: int) -> DataFrame:
+            return table.fit_model(setting, range(sample + 1)).nodes.withColumn("scale_factor", F.lit(scales[sample]))
 
-    def fit(scale: int) -> DataFrame:
-        sample = sample_fraction(train, scale / scales[0], roles.key, seed)
-        return fit_binned_tree(sample, roles, setting, seed=seed).nodes.withColumn("scale_factor", F.lit(scale))
+        forest = union_all(in_parallel(spark, fit, reversed(range(len(scales))), table.fits_at_once))
 
-    forest = union_all(in_parallel(spark, fit, scales, fits_at_once(spark, rows.count())))
     scored = walk(test.withColumn("scale_factor", F.explode(F.lit(scales))), forest, roles, by="scale_factor")
     scores = {score.scale_factor: score for score in accuracy(scored, roles.target, ["scale_factor"]).collect()}
-    n_train = dict(forest.where("node_no = 1").select("scale_factor", "n_rows").collect())
-    n_test = scores[scales[0]].n_scored if scores else test.count()
+    n_test = scores[scales[-1]].n_scored if scores else test.count()
     curve = (
         {
             "scale_factor": scale,
-            "n_train": n_train.get(scale, 0),
+            "n_train": n_train,
             "n_test": n_test,
             "accuracy": scores[scale].accuracy if scale in scores else None,
         }
-        for scale in reversed(scales)
+        for scale, n_train in zip(scales, accumulate(table.part_sizes))
     )
-    return small_table(spark, curve, "scale_factor int, n_train bigint, n_test bigint, accuracy double")
+    return small_table(spark, curve, f"scale_factor int, {_METRICS}")
 
 
 def retrain_daily(
@@ -84,10 +91,10 @@ def retrain_daily(
         score = accuracy(model.score(dated.where(from_midnight(day) & ~from_midnight(day, 1))), roles.target).first()
         n_train = sum(n_rows for earlier, n_rows in sizes.items() if earlier < day)
         metrics = {"n_train": n_train, "n_test": score.n_scored, "accuracy": score.accuracy}
-        save_table(small_table(spark, [metrics], _DAILY_METRICS), f"{output}/trace/date={day}")
+        save_table(small_table(spark, [metrics], _METRICS), f"{output}/trace/date={day}")
 
     make_folder(spark, f"{output}/trace")
     pending = [day for day in sorted(sizes)[1:] if not exists(spark, f"{output}/trace/date={day}")]
     in_parallel(spark, train_and_test_on, pending, fits_at_once(spark, sum(sizes.values())))
-    trace = spark.read.schema(f"{_DAILY_METRICS}, date date").parquet(f"{output}/trace")
+    trace = spark.read.schema(f"{_METRICS}, date date").parquet(f"{output}/trace")
     return trace.select("date", "n_train", "n_test", "accuracy")

@@ -36,13 +36,12 @@ def score_table(
     return save_table(scored, f"{folder}/predictions")
 
 
-def score_new_files(spark: SparkSession, model_path: str, source: str, output: str, dataset: Dataset) -> DataFrame:
+def score_new_files(spark: SparkSession, model: TreeModel, source: str, output: str, dataset: Dataset) -> DataFrame:
     """Score CSV records with the model that a training job saved, into `<output>/predictions`.
 
     A record is `scorable` if it has every feature and training saw each of its categories. Others get no
     prediction.
     """
-    model = TreeModel.load(spark, model_path)
     records = load_records(open_lines(spark, source, dataset.layout), dataset.layout, output, dataset.model_fields)
     scorable = F.col("outcome") == OK
     predictions = with_features(model.score(records), model.roles, model.dictionary).select(

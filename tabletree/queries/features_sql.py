@@ -1,4 +1,4 @@
-"""Reference SQL for the cleaning and encoding queries."""
+"""DuckDB SQL that restates the cleaning and encoding queries."""
 
 from tabletree.datasets import CENSUS
 from tabletree.queries.inputs_sql import (

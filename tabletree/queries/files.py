@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabletree.concurrency import in_parallel
 from tabletree.datasets import CENSUS, FLOWS, Dataset
 from tabletree.operators.grouping import union_all
 from tabletree.plans import ingest
@@ -16,8 +17,13 @@ from tabletree.sources.storage import scratch_path
 from tabletree.sources.text_files import measure_files
 
 
-def _per_dataset(report: Callable[[Dataset], DataFrame]) -> DataFrame:
-    return union_all(report(dataset).select(F.lit(dataset.name).alias("dataset"), "*") for dataset in (FLOWS, CENSUS))
+def _per_dataset(spark: SparkSession, report: Callable[[Dataset], DataFrame]) -> DataFrame:
+    """A report on the flows and on the census, made side by side and told apart by `dataset`."""
+
+    def labelled(dataset: Dataset) -> DataFrame:
+        return report(dataset).select(F.lit(dataset.name).alias("dataset"), "*")
+
+    return union_all(in_parallel(spark, labelled, (FLOWS, CENSUS), at_once=2))
 
 
 def flow_csv_ingest(spark: SparkSession, tables: str) -> DataFrame:
@@ -32,19 +38,25 @@ def census_csv_ingest(spark: SparkSession, tables: str) -> DataFrame:
 
 def csv_schema_inference(spark: SparkSession, tables: str) -> DataFrame:
     """Each CSV column's inferred type, with the number of values that force a wider one."""
-    output = scratch_path(spark, "schemas")
-    return _per_dataset(lambda data: ingest.infer_schema(spark, line_table(tables, data), f"{output}/{data.name}", data))
+
+    def infer(dataset: Dataset) -> DataFrame:
+        return ingest.infer_schema(spark, line_table(tables, dataset), scratch_path(spark, "schema"), dataset)
+
+    return _per_dataset(spark, infer)
 
 
 def csv_validation_report(spark: SparkSession, tables: str) -> DataFrame:
     """Each CSV file's lines by status, to check before a long training run starts."""
-    output = scratch_path(spark, "validation")
-    return _per_dataset(lambda data: ingest.validate_files(spark, line_table(tables, data), f"{output}/{data.name}", data))
+
+    def validate(dataset: Dataset) -> DataFrame:
+        return ingest.validate_files(spark, line_table(tables, dataset), scratch_path(spark, "validation"), dataset)
+
+    return _per_dataset(spark, validate)
 
 
 def dataset_size(spark: SparkSession, tables: str) -> DataFrame:
     """Each data set's files, lines and bytes on storage, which set an experiment's sampling fraction."""
-    return _per_dataset(lambda dataset: measure_files(spark, csv_folder(spark, tables, dataset)))
+    return _per_dataset(spark, lambda dataset: measure_files(spark, csv_folder(spark, tables, dataset)))
 
 
 def census_csv_export(spark: SparkSession, tables: str) -> DataFrame:

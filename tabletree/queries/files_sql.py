@@ -1,4 +1,4 @@
-"""Reference SQL for the CSV file queries."""
+"""DuckDB SQL that restates the CSV file queries."""
 
 from tabletree.datasets import CENSUS, FLOWS
 from tabletree.queries.inputs_sql import CENSUS_TEXTS, LINE_TABLES, each, parsed_lines, records, split_lines, typed

@@ -51,4 +51,5 @@ def trace_folder(spark: SparkSession, tables: str) -> str:
 def with_trace_ids(rows: DataFrame) -> DataFrame:
     """Replace a `file_name` from `trace_folder` by its `file_id` and `job_id`."""
     ids = F.split("file_name", "[_.]")
-    return rows.select(ids[0].cast("long").alias("file_id"), ids[1].try_cast("long").alias("job_id"), "*").drop("file_name")
+    file_id, job_id = ids[0].cast("long").alias("file_id"), ids[1].try_cast("long").alias("job_id")
+    return rows.select(file_id, job_id, "*").drop("file_name")

@@ -1,4 +1,4 @@
-"""DuckDB fragments that the reference SQL of several queries shares."""
+"""Fragments of DuckDB SQL that several queries' restatements share."""
 
 from collections.abc import Iterable
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabletree.datasets import CENSUS, CENSUS_FLOORS, CENSUS_UNKNOWN, FLOW_DROPPED, FLOWS
+from tabletree.datasets import CENSUS, FLOW_DROPPED, FLOWS
 from tabletree.operators import profiling, quantiles
 from tabletree.operators.grouping import union_all
 from tabletree.operators.roles import describe_roles, roles_by_exclusion
@@ -67,10 +67,10 @@ def flow_class_profile(spark: SparkSession, tables: str) -> DataFrame:
 
 def census_dataset_summary(spark: SparkSession, tables: str) -> DataFrame:
     """The census's class shares with and without unknowns, and its duplicate and conflicting records."""
-    return profiling.dataset_summary(census(spark, tables), CENSUS.roles, CENSUS_UNKNOWN)
+    return profiling.dataset_summary(census(spark, tables), CENSUS.roles, CENSUS.unknown)
 
 
 def census_domain_check(spark: SparkSession, tables: str) -> DataFrame:
     """Every census cell that is missing, unknown, not in the code book or out of range."""
     code_book, output = read_table(spark, tables, "census_codes"), scratch_path(spark, "domain")
-    return check_domain(census(spark, tables), output, CENSUS.roles, code_book, CENSUS_FLOORS, CENSUS_UNKNOWN)
+    return check_domain(census(spark, tables), output, CENSUS, code_book)

@@ -1,4 +1,4 @@
-"""Reference SQL for the profiling queries."""
+"""DuckDB SQL that restates the profiling queries."""
 
 from tabletree.datasets import CENSUS
 from tabletree.queries.inputs_sql import ALL_FINITE, CENSUS_TEXTS, FEATURE_NAMES, FLOW_CELLS, cells, each

@@ -1,4 +1,4 @@
-"""Reference SQL for the reports on recorded experiments."""
+"""DuckDB SQL that restates the reports on recorded experiments."""
 
 from tabletree.queries.inputs_sql import each, finite
 from tabletree.sources.traces import METRICS

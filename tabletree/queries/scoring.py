@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabletree.datasets import CENSUS, FLOWS
 from tabletree.operators.cleaning import usable_rows
+from tabletree.operators.splits import split_randomly, train_and_test
 from tabletree.plans.scoring import refresh_probabilities, score_table
 from tabletree.queries.inputs import census, flow_tree, flows
 from tabletree.sources.storage import scratch_path
@@ -40,6 +41,17 @@ def flow_leaf_probabilities(spark: SparkSession, tables: str) -> DataFrame:
     return refresh_probabilities(flows(spark, tables), scratch_path(spark, "models"), flow_tree(spark, tables))
 
 
+def flow_class_probabilities(spark: SparkSession, tables: str) -> DataFrame:
+    """For each held-out flow, how likely every attack class is, so that alerts can use their own thresholds.
+
+    The probabilities are the class shares of the training flows at the saved tree's node where the flow stops.
+    """
+    model = flow_tree(spark, tables)
+    train, test = train_and_test(split_randomly(flows(spark, tables), FLOWS.roles.key))
+    scored = evaluation.with_class_probabilities(model.score(test), evaluation.class_counts(model, train))
+    return scored.select("flow_id", "node_no", "classes", "class_rows", "probabilities")
+
+
 def flow_accuracy_by_depth(spark: SparkSession, tables: str) -> DataFrame:
     """The deep saved tree's accuracy when cut at each depth, to choose one without refitting."""
     return evaluation.accuracy_by_depth(flow_tree(spark, tables, "flows_deep"), flows(spark, tables), 20)

@@ -1,7 +1,7 @@
-"""Reference SQL for the queries that apply saved trees."""
+"""DuckDB SQL that restates the queries that apply saved trees."""
 
 from tabletree.datasets import CENSUS, FLOWS
-from tabletree.queries.inputs_sql import FEATURE_NAMES, MAIN_FLOW_TREE, SCORED_FLOWS, USABLE_FLOWS, scored, visits
+from tabletree.queries.inputs_sql import FEATURE_NAMES, MAIN_FLOW_TREE, SCORED_FLOWS, USABLE_FLOWS, draw, scored, visits
 
 _PREDICTION = "node_no, prediction AS predicted, confidence, feature IS NULL AS reached_leaf"
 
@@ -36,6 +36,19 @@ SELECT node_no, attack, count(*) AS n_rows, count(*) / sum(count(*)) OVER (PARTI
 FROM {SCORED_FLOWS} WHERE attack IS NOT NULL AND feature IS NULL GROUP BY node_no, attack
 """
 
+CLASS_PROBABILITIES = f"""
+WITH counts AS (
+    SELECT node_no, attack, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY node_no) AS share
+    FROM {visits("net_flows", FLOWS.roles, MAIN_FLOW_TREE)} JOIN net_flows USING (flow_id)
+    WHERE attack IS NOT NULL AND {draw("split", "flow_id")} < 0.7 GROUP BY node_no, attack),
+lists AS (
+    SELECT node_no, list(attack ORDER BY attack) AS classes, list(n ORDER BY attack) AS class_rows,
+           list(share ORDER BY attack) AS probabilities
+    FROM counts GROUP BY node_no)
+SELECT flow_id, node_no, classes, class_rows, probabilities
+FROM {SCORED_FLOWS} LEFT JOIN lists USING (node_no) WHERE {draw("split", "flow_id")} >= 0.7
+"""
+
 ACCURACY_BY_DEPTH = f"""
 WITH stands AS (
     SELECT moves, prediction = attack AS hit, unnest(range(moves, if(is_last, 21, moves + 1))) AS max_depth

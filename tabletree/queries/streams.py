@@ -7,16 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from tabletree.datasets import CENSUS, FLOWS, HARMLESS_CLASS
 from tabletree.operators.cleaning import fit_medians
 from tabletree.queries.inputs import flow_tree, flows, line_table
+from tabletree.sources.csv_lines import LINE_SCHEMA
 from tabletree.sources.storage import scratch_path
 from tabletree.sources.tables import table_path
+from tabletree.sources.traces import SAVE_SCHEMA, TRACE_FILE_SCHEMA
 from tabletree.sources.versions import KeyedTable, Versions
 from tabletree.streaming import lines, monitoring, traces
-from tabletree.streaming.batches import replay_table, start_upserts
+from tabletree.streaming.batches import start_upserts
 from tabletree.streaming.refresh import RefreshingScorer
+from tabletree.streaming.sources import replay_table
 
 
 def _flow_stream(spark: SparkSession, tables: str) -> DataFrame:
-    return replay_table(spark, table_path(tables, "net_flows"))
+    return replay_table(spark, table_path(tables, "net_flows"), FLOWS.table_schema)
 
 
 def _final_rows(aggregate: DataFrame, *key: str) -> DataFrame:
@@ -27,8 +30,8 @@ def _final_rows(aggregate: DataFrame, *key: str) -> DataFrame:
 
 def stream_census_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """The typed census records loaded from a stream of CSV lines."""
-    table = scratch_path(spark, "census")
-    lines.start_ingest(replay_table(spark, line_table(tables, CENSUS)), table, CENSUS).awaitTermination()
+    stream, table = replay_table(spark, line_table(tables, CENSUS), LINE_SCHEMA), scratch_path(spark, "census")
+    lines.start_ingest(stream, table, CENSUS).awaitTermination()
     return lines.read_results(spark, table)
 
 
@@ -36,7 +39,7 @@ def stream_flow_scoring(spark: SparkSession, tables: str) -> DataFrame:
     """The predictions for a stream of raw flow lines, cleaned with the stored flows' medians."""
     medians = fit_medians(flows(spark, tables), FLOWS.roles.numeric)
     model = replace(flow_tree(spark, tables), medians=medians).save(scratch_path(spark, "model"))
-    stream, table = replay_table(spark, line_table(tables, FLOWS)), scratch_path(spark, "predictions")
+    stream, table = replay_table(spark, line_table(tables, FLOWS), LINE_SCHEMA), scratch_path(spark, "predictions")
     lines.start_line_scoring(stream, table, FLOWS, model).awaitTermination()
     return lines.read_results(spark, table).select("line_id", "n_filled", "node_no", "predicted", "attack")
 
@@ -62,24 +65,25 @@ def stream_missing_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 def stream_category_dictionary(spark: SparkSession, tables: str) -> DataFrame:
     """The census dictionaries as last published while the records streamed in."""
-    records = replay_table(spark, table_path(tables, "census_records"))
+    records = replay_table(spark, table_path(tables, "census_records"), CENSUS.table_schema)
     versions = Versions(spark, scratch_path(spark, "dictionaries"))
-    columns = [*CENSUS.roles.categorical, CENSUS.roles.target]
-    monitoring.start_dictionary(records, versions, columns, "record_id").awaitTermination()
+    monitoring.start_dictionary(records, versions, CENSUS.roles).awaitTermination()
     return spark.read.parquet(versions.folders()[-1]).withColumnRenamed("first_id", "first_record_id")
 
 
 def stream_trace_merge(spark: SparkSession, tables: str) -> DataFrame:
     """The current record of each job's steps, from a stream of overlapping trace snapshots."""
     output = scratch_path(spark, "jobs")
-    traces.start_trace_merge(replay_table(spark, table_path(tables, "trace_files")), output).awaitTermination()
+    files = replay_table(spark, table_path(tables, "trace_files"), TRACE_FILE_SCHEMA)
+    traces.start_trace_merge(files, output).awaitTermination()
     return traces.job_steps(spark, output).read()
 
 
 def stream_run_progress(spark: SparkSession, tables: str) -> DataFrame:
     """Each sweep's progress and growth in training time, from a stream of step metrics."""
     output = scratch_path(spark, "progress")
-    traces.start_run_progress(replay_table(spark, table_path(tables, "run_steps")), output).awaitTermination()
+    saves = replay_table(spark, table_path(tables, "run_steps"), SAVE_SCHEMA)
+    traces.start_run_progress(saves, output).awaitTermination()
     return traces.progress_table(spark, output).read()
 
 

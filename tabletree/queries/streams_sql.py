@@ -1,4 +1,4 @@
-"""Reference SQL for the streaming queries: what each must equal once all rows have arrived."""
+"""DuckDB SQL that restates the streaming queries: what each must equal once all rows have arrived."""
 
 from tabletree.datasets import CENSUS, FLOWS
 from tabletree.queries.features_sql import filled

@@ -1,4 +1,4 @@
-"""Reference SQL for the sampling and splitting queries."""
+"""DuckDB SQL that restates the sampling and splitting queries."""
 
 from tabletree.datasets import CENSUS, FLOWS, Dataset
 from tabletree.queries.inputs_sql import LINE_TABLES, draw, records
@@ -19,7 +19,9 @@ SAMPLES_PER_CORE = _base_samples(CENSUS, "cores", "(1, 256000), (2, 256000), (3,
 
 SAMPLES_PER_NODE = _base_samples(FLOWS, "nodes", "(2, 20971520), (3, 31457280), (4, 41943040)")
 
-HOLDOUT_SPLIT = f"SELECT flow_id, if({draw('split', 'flow_id')} < 0.7, 'train', 'test') AS subset, attack FROM net_flows"
+HOLDOUT_SPLIT = f"""
+SELECT flow_id, if({draw("split", "flow_id")} < 0.7, 'train', 'test') AS subset, attack FROM net_flows
+"""
 
 ORDERED_SPLIT = """
 SELECT flow_id, row_number() OVER (ORDER BY flow_id) - 1 AS row_pos,

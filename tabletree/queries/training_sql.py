@@ -1,4 +1,4 @@
-"""Reference SQL for the trees that are fully determined by their rows. It tries every candidate split."""
+"""DuckDB SQL that restates the trees that are fully determined by their rows. It tries every candidate split."""
 
 from tabletree.datasets import CENSUS
 from tabletree.queries.inputs_sql import CENSUS_TEXTS, FLOW_FEATURES, USABLE_FLOWS, cells, each

@@ -8,6 +8,7 @@ on its own and none is lost or half read.
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from tabletree.functions.columns import quoted, with_computed
 from tabletree.functions.constants import constant_array
 
+LINE_SCHEMA = "line_id bigint, file_name string, line string"
 RECORD, HEADER, BLANK, WRONG_WIDTH, BAD_VALUE = "record", "header", "blank", "wrong_width", "bad_value"
 
 # The texts that are valid numbers.
@@ -31,6 +33,11 @@ class CsvLayout:
     separator: str = ","
     line_end: str = "\n"
 
+    @classmethod
+    def from_dict(cls, saved: Mapping[str, Any]) -> Self:
+        """A layout from its JSON form."""
+        return cls(**{**saved, "header": tuple(saved["header"])})
+
     @property
     def header_line(self) -> str:
         """The header as it stands in a file."""

@@ -25,7 +25,7 @@ def _unescape(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def _file_name(spark: SparkSession, root: str, uri: str) -> Column:
+def name_below(spark: SparkSession, root: str, uri: str) -> Column:
     """The name below `root` of the file whose URI is in column `uri`. A missing root is an error."""
     depth = urlsplit(qualified_uri(spark, root)).path.rstrip("/").count("/")
     if not is_folder(spark, root):
@@ -38,32 +38,32 @@ def _file_name(spark: SparkSession, root: str, uri: str) -> Column:
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """The `file_name` of every file under `path`, including empty files, which Spark's scans skip."""
-    name = _file_name(spark, path, "uri")
+    name = name_below(spark, path, "uri")
     uris = input_files(_reader(spark).format("binaryFile").load(path))
     return small_table(spark, ({"uri": uri} for uri in uris), "uri string").select(name).distinct()
 
 
 def file_sizes(spark: SparkSession, path: str) -> DataFrame:
     """`file_name` and `n_bytes` of the non-empty files, from metadata. Markers and checksums don't count."""
-    name = _file_name(spark, path, "_metadata.file_path")
+    name = name_below(spark, path, "_metadata.file_path")
     parts = _reader(spark).format("binaryFile").load(path).select(name, "length")
     return parts.groupBy("file_name").agg(F.sum("length").alias("n_bytes"))
 
 
-def measure_files(spark: SparkSession, path: str) -> DataFrame:
+def measure_files(spark: SparkSession, source: str) -> DataFrame:
     """One row with the `n_files`, `n_lines`, `n_bytes` and `largest_file_bytes` of a data set on storage."""
-    sizes = file_sizes(spark, path).agg(
+    sizes = file_sizes(spark, source).agg(
         F.count("*").alias("n_files"),
         F.zeroifnull(F.sum("n_bytes")).alias("n_bytes"),
         F.zeroifnull(F.max("n_bytes")).alias("largest_file_bytes"),
     )
-    n_lines = read_lines(spark, path).agg(F.count("*")).scalar()
+    n_lines = read_lines(spark, source).agg(F.count("*")).scalar()
     return sizes.select("n_files", n_lines.alias("n_lines"), "n_bytes", "largest_file_bytes")
 
 
 def read_lines(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
     """The `file_name` and `line` of every line under `path`."""
-    name = _file_name(spark, path, "_metadata.file_path")
+    name = name_below(spark, path, "_metadata.file_path")
     return _reader(spark).text(path, lineSep=line_end).select(name, F.col("value").alias("line"))
 
 
@@ -73,7 +73,7 @@ def read_numbered_lines(spark: SparkSession, path: str, line_end: str = "\n") ->
     Spark may split the files differently on each scan, so the lines are stored once with their place in
     their split. The offsets come from one count per split, a list no longer than Spark's own list of splits.
     """
-    name = _file_name(spark, path, "uri")
+    name = name_below(spark, path, "uri")
     scan = _reader(spark).text(path, lineSep=line_end)
     lines = materialize(
         scan.select(
@@ -103,7 +103,7 @@ def write_lines(lines: DataFrame, folder: str) -> None:
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     """The `file_name` and UTF-8 `body` of every file under `path`. An empty file has a null body."""
-    name = _file_name(spark, path, "_metadata.file_path")
+    name = name_below(spark, path, "_metadata.file_path")
     files = _reader(spark).format("binaryFile").load(path)
     bodies = files.select(name, F.col("content").cast("string").alias("body"))
     return list_files(spark, path).join(bodies.hint("shuffle_hash"), "file_name", "left")

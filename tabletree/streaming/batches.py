@@ -1,16 +1,14 @@
-"""What all streaming jobs share: exactly-once output, and the replay of a stored table as a stream.
+"""What all streaming jobs share: output that is written exactly once.
 
 A job publishes each micro-batch as the version with the batch's number. After a stop Spark delivers the
 unfinished batch again under that number, so it is either written then or found already complete.
 """
 
-import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tabletree.sources.storage import input_files, scratch_path
 from tabletree.sources.versions import KeyedTable, Versions
 
 
@@ -42,16 +40,3 @@ def start_batches(
 def start_upserts(aggregate: DataFrame, table: KeyedTable, interval: str | None = None) -> StreamingQuery:
     """Keep a streaming aggregate in `table`, writing only the keys that each batch changed."""
     return start_batches(aggregate, table.versions, table.upsert, interval, mode="update")
-
-
-def replay_table(spark: SparkSession, path: str, batches: int = 3) -> DataFrame:
-    """A stored Parquet table as a stream of about `batches` batches, for backfills.
-
-    The stream reads the table's own files. Only a table with too few files is first copied into more.
-    """
-    table = spark.read.parquet(path)
-    n_files = len(input_files(table))
-    if n_files < batches:
-        n_files, path = batches * math.ceil(spark.sparkContext.defaultParallelism / 2), scratch_path(spark, "replay")
-        table.repartition(n_files).write.parquet(path)
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", math.ceil(n_files / batches)).parquet(path)

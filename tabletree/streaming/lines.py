@@ -1,4 +1,4 @@
-"""Streams of raw CSV lines (`line_id`, `file_name`, `line`), loaded or classified as they arrive.
+"""Streams of raw CSV lines (`file_name`, `line` and perhaps `line_id`), loaded or classified as they arrive.
 
 Each job appends to one table, in which the `outcome` partitions hold the results and the quarantine.
 """
@@ -55,4 +55,5 @@ def read_results(spark: SparkSession, table: str) -> DataFrame:
 
 def read_quarantine(spark: SparkSession, table: str) -> DataFrame:
     """The lines that a job has set aside so far, with the reason."""
-    return _read_lines(spark, table, QUARANTINED).select("line_id", "file_name", "line", "reason")
+    lines = _read_lines(spark, table, QUARANTINED)
+    return lines.select(*[name for name in ("line_id", "file_name", "line", "reason") if name in lines.columns])

@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tabletree.functions.columns import column, finite, utc_date
+from tabletree.functions.columns import column, finite_array, utc_date
+from tabletree.functions.constants import constant_array
 from tabletree.operators.cleaning import labelled_rows
 from tabletree.operators.dictionaries import ENTRY, category_cells, index_categories
+from tabletree.operators.roles import Roles
 from tabletree.sources.versions import Versions
 from tabletree.streaming.batches import start_batches
 from tabletree.trees.evaluation import accuracy
@@ -45,22 +47,21 @@ def flags_by_source(rows: DataFrame, model: TreeModel, source: str, time_column:
 def daily_gaps(rows: DataFrame, columns: Sequence[str], time_column: str) -> DataFrame:
     """Per UTC `date` and `feature`: the rows, the missing cells and the largest finite magnitude."""
     cells = rows.where(column(time_column).isNotNull()).select(
-        utc_date(time_column).alias("date"), F.posexplode(F.array(*map(finite, columns))).alias("slot", "value")
+        utc_date(time_column).alias("date"), F.posexplode(finite_array(rows, columns)).alias("slot", "value")
     )
     counts = cells.groupBy("date", "slot").agg(
         F.count("*").alias("n_rows"),
         F.count_if(F.isnull("value")).alias("n_missing"),
         F.max(F.abs("value")).alias("max_abs"),
     )
-    return counts.select("date", F.get(F.lit(list(columns)), "slot").alias("feature"), "n_rows", "n_missing", "max_abs")
+    feature = F.get(constant_array(columns), "slot").alias("feature")
+    return counts.select("date", feature, "n_rows", "n_missing", "max_abs")
 
 
-def start_dictionary(
-    rows: DataFrame, versions: Versions, columns: Sequence[str], row_id: str, interval: str | None = None
-) -> StreamingQuery:
-    """Publish the complete dictionary of `columns` after each batch, with each category's `first_id`."""
-    cells = category_cells(rows, columns, keep=[row_id])
-    counts = cells.groupBy(*ENTRY).agg(F.count("*").alias("n_rows"), F.min(row_id).alias("first_id"))
+def start_dictionary(rows: DataFrame, versions: Versions, roles: Roles, interval: str | None = None) -> StreamingQuery:
+    """Publish the complete dictionaries after each batch, with the `first_id` that holds each category."""
+    cells = category_cells(rows, roles.coded, keep=[roles.row_id])
+    counts = cells.groupBy(*ENTRY).agg(F.count("*").alias("n_rows"), F.min(roles.row_id).alias("first_id"))
 
     def publish(batch: DataFrame, number: int) -> None:
         with versions.adding(number) as draft:

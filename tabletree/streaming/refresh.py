@@ -18,11 +18,13 @@ from tabletree.operators.roles import Roles
 from tabletree.sources.storage import make_folder, write_json
 from tabletree.sources.versions import Versions
 from tabletree.streaming.batches import start_batches
+from tabletree.streaming.sources import watch_table
 from tabletree.trees.model import TreeModel
 from tabletree.trees.settings import Grid
 from tabletree.trees.tuning import tune_tree
 
 _POLL_INTERVAL = "200 milliseconds"
+_ALL_FILES = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -71,21 +73,21 @@ class RefreshingScorer:
 
         Growing by a factor keeps the cost of all retunings within a constant multiple of the last one's.
         """
-        reviews = Versions(self.spark, f"{self.output}/reviews")
+        decisions = Versions(self.spark, f"{self.output}/decisions")
 
-        def review(_: DataFrame, number: int) -> None:
+        def decide(_: DataFrame, number: int) -> None:
             seen = usable_rows(self.predictions().select(*map(column, self.roles.columns)), self.roles)
             current = TreeModel.load(self.spark, self.models.folders()[-1])
             n_seen, n_trained = seen.count(), current.nodes.agg(F.max("n_rows")).first()[0] or 0
             due = n_seen > n_trained and n_seen >= max(growth * n_trained, 2 * max(grid.min_rows))
             if due:
                 self.publish(tune_tree(seen, self.roles, grid, seed).model)
-            with reviews.adding(number) as draft:
-                write_json(self.spark, f"{draft}/review.json", {"n_rows": n_seen, "retuned": due})
+            with decisions.adding(number) as draft:
+                write_json(self.spark, f"{draft}/decision.json", {"n_rows": n_seen, "retuned": due})
 
         make_folder(self.spark, self.scored.path)
-        arrivals = self.spark.readStream.schema("model_version int").option("recursiveFileLookup", True)
-        return start_batches(arrivals.parquet(self.scored.path), reviews, review, interval)
+        arrivals = watch_table(self.spark, self.scored.path, "model_version int", _ALL_FILES)
+        return start_batches(arrivals, decisions, decide, interval)
 
     def backfill(self, rows: DataFrame, order_by: str, waves: int, grid: Grid = Grid()) -> DataFrame:
         """Feed stored rows to both running queries in `waves` of about equal size, and return `predictions`.
@@ -96,7 +98,7 @@ class RefreshingScorer:
         borders = sorted(set(rows.approxQuantile(order_by, [wave / waves for wave in range(1, waves)], 0.001)))
         wave_of_row = sum(((column(order_by) > border).cast("int") for border in borders), F.lit(0))
         make_folder(self.spark, inbox.path)
-        stream = self.spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(inbox.path)
+        stream = watch_table(self.spark, inbox.path, rows.schema, _ALL_FILES)
         with ExitStack() as running:
             scoring = self.start_scoring(stream, _POLL_INTERVAL)
             running.callback(scoring.stop)

@@ -5,12 +5,12 @@ many passes then cost in proportion to the distinct rows rather than to all of t
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabletree.functions.draws import DEFAULT_SEED
@@ -18,7 +18,6 @@ from tabletree.operators.cleaning import refuse_unusable, usable_rows
 from tabletree.operators.features import as_ml_label, as_ml_vector
 from tabletree.operators.roles import Roles
 from tabletree.operators.sampling import replicate
-from tabletree.operators.splits import random_fold
 from tabletree.sources.storage import shared_folder, temporary_folder
 from tabletree.sources.tables import checkpoint, small_table
 from tabletree.trees.binning import OTHER_BIN, Binning
@@ -44,28 +43,30 @@ def _partitions(n_rows: int) -> int:
 
 def fits_at_once(spark: SparkSession, n_rows: int) -> int:
     """How many fits it takes to keep the cores busy. More would waste memory, as each caches its rows."""
-    return max(1, min(MAX_FITS_AT_ONCE, 4 * spark.sparkContext.defaultParallelism // _partitions(n_rows)))
+    return max(1, min(MAX_FITS_AT_ONCE, 6 * spark.sparkContext.defaultParallelism // _partitions(n_rows)))
 
 
 @dataclass(frozen=True)
 class BinnedTable:
-    """Training rows ready for any number of fits.
+    """Training rows in numbered parts, such as folds, ready for a fit on any choice of parts.
 
-    `rows` has the bin numbers and `fold_rows`, the number of original rows that each stands for in every
-    fold. `vectors` is the same in MLlib's form, cached. `fold_sizes` sums `fold_rows`.
+    `rows` has the bin numbers and `part_rows`, the number of original rows that each stands for in every
+    part. `vectors` is the same in MLlib's form, cached. Per part, `part_sizes` counts the original rows and
+    `merged_sizes` the merged ones.
     """
 
     binning: Binning
     rows: DataFrame
     vectors: DataFrame
-    fold_sizes: Sequence[int]
-    n_distinct: int
+    part_sizes: Sequence[int]
+    merged_sizes: Sequence[int]
+    fits_at_once: int
     seed: int
 
-    def fit(self, setting: TreeSetting, without_fold: int | None = None) -> list[dict]:
-        """The nodes, in terms of bin numbers, of a tree grown on all rows or on all but one fold."""
-        folds = [fold for fold in range(len(self.fold_sizes)) if fold != without_fold]
-        n_rows = sum(self.fold_sizes[fold] for fold in folds)
+    def fit(self, setting: TreeSetting, parts: Iterable[int] | None = None) -> list[dict]:
+        """The nodes, in terms of bin numbers, of a tree grown on some parts or on all. No rows give no nodes."""
+        parts = range(len(self.part_sizes)) if parts is None else list(parts)
+        n_rows = sum(self.part_sizes[part] for part in parts)
         if not n_rows:
             return []
         can_split = n_rows >= 2 * setting.min_rows
@@ -79,102 +80,104 @@ class BinnedTable:
             weightCol="weight",
             seed=self.seed,
         )
-        weight = F.expr(" + ".join(f"fold_rows[{fold}]" for fold in folds))
-        model = learner.fit(self.vectors.withColumn("weight", weight))
+        model = learner.fit(self._weighted(parts))
         return _numbered_nodes(_saved_nodes(self.rows.sparkSession, model), self.binning.binned_roles)
 
-    def fit_model(self, setting: TreeSetting) -> TreeModel:
-        """A tree grown on all rows, in terms of the original values."""
-        nodes = map(self.binning.decode, self.fit(setting))
+    def fit_model(self, setting: TreeSetting, parts: Iterable[int] | None = None) -> TreeModel:
+        """`fit`, as a model in terms of the original values."""
+        nodes = map(self.binning.decode, self.fit(setting, parts))
         return TreeModel(small_table(self.rows.sparkSession, nodes, NODE_SCHEMA), self.binning.roles)
 
+    def _weighted(self, parts: Sequence[int]) -> DataFrame:
+        weight = F.expr(" + ".join(f"part_rows[{part}]" for part in parts))
+        weighted = self.vectors.withColumn("weight", weight).where("weight > 0")
+        if max(self.merged_sizes[part] for part in parts) > self.binning.bins:
+            return weighted
+        # MLlib refuses a table with fewer rows than categories, so a tiny one gets weightless copies.
+        return replicate(weighted, self.binning.bins + 1).withColumn("weight", F.expr("if(copy_no = 1, weight, 0)"))
+
 
 @contextmanager
 def binned_table(
-    rows: DataFrame, roles: Roles, bins: int, seed: int, folds: int = 1, merge_copies: bool = True
+    rows: DataFrame,
+    roles: Roles,
+    bins: int = BINS,
+    seed: int = DEFAULT_SEED,
+    part: Column | None = None,
+    n_parts: int = 1,
+    merge_copies: bool = True,
 ) -> Iterator[BinnedTable]:
-    """Bin usable rows, deal them to random folds and keep them cached for the duration of the block."""
+    """Bin usable rows, whose `part` is from 0 to `n_parts` - 1, and cache them for the duration of the block."""
     binning = Binning.fit(usable_rows(rows, roles), roles, bins, seed)
     binned = binning.binned_roles
-    fold = random_fold(roles.key, folds, seed) if folds > 1 else F.lit(0)
-    encoded = binning.encode(refuse_unusable(rows, roles), fold.alias("fold"))
-    in_folds = [(F.col("fold") == number).cast("long") for number in range(folds)]
+    encoded = binning.encode(refuse_unusable(rows, roles), (F.lit(0) if part is None else part).alias("part"))
+    per_part = "count_if(part = {})" if merge_copies else "bigint(part = {})"
+    part_rows = F.expr(f"array({', '.join(map(per_part.format, range(n_parts)))}) AS part_rows")
     if merge_copies:
-        weighted = encoded.groupBy(*binned.columns).agg(F.array(*map(F.sum, in_folds)).alias("fold_rows"))
+        merged = checkpoint(encoded.groupBy(*binned.columns).agg(part_rows))
     else:
-        weighted = encoded.select(*binned.columns, F.array(*in_folds).alias("fold_rows"))
-    weighted = checkpoint(weighted)
-    sizes = [F.zeroifnull(F.sum(F.col("fold_rows")[number])) for number in range(folds)]
-    n_distinct, *fold_sizes = weighted.agg(F.count("*"), *sizes).first()
-
-    laid_out = _padded(weighted, n_distinct, bins).repartition(_partitions(n_distinct), *weighted.columns)
+        merged = checkpoint(encoded.select(*binned.columns, part_rows))
+    n_merged, part_sizes, merged_sizes = merged.agg(
+        F.count("*"),
+        F.array(*[F.expr(f"zeroifnull(sum(part_rows[{number}]))") for number in range(n_parts)]),
+        F.array(*[F.expr(f"count_if(part_rows[{number}] > 0)") for number in range(n_parts)]),
+    ).first()
+
+    laid_out = merged.repartition(_partitions(n_merged), *merged.columns).sortWithinPartitions(*merged.columns)
     n_categories = {slot: len(values) + 1 for slot, values in zip(binned.categorical, binning.categories.values())}
-    vectors = laid_out.sortWithinPartitions(*weighted.columns).select(
+    vectors = laid_out.select(
         as_ml_vector(F.array(*binned.features), binned.features, n_categories),
         as_ml_label(F.col(binned.target), len(binning.classes)),
-        "fold_rows",
-    )
-    vectors.persist()
+        "part_rows",
+    ).persist()
     try:
         vectors.count()
-        yield BinnedTable(binning, weighted, vectors, fold_sizes, n_distinct, seed)
+        at_once = fits_at_once(rows.sparkSession, n_merged)
+        yield BinnedTable(binning, merged, vectors, part_sizes, merged_sizes, at_once, seed)
     finally:
         vectors.unpersist()
 
 
-def _padded(weighted: DataFrame, n_distinct: int, bins: int) -> DataFrame:
-    """MLlib refuses a table with fewer rows than categories, so a tiny one gets weightless copies."""
-    if n_distinct > bins:
-        return weighted
-    first_copy = (F.col("copy_no") == 1).cast("long")
-    weights = F.transform("fold_rows", lambda n_rows: n_rows * first_copy)
-    return replicate(weighted, bins + 1).withColumn("fold_rows", weights).drop("copy_no")
+def fit_binned_tree(
+    rows: DataFrame, roles: Roles, setting: TreeSetting = TreeSetting(), bins: int = BINS, seed: int = DEFAULT_SEED
+) -> TreeModel:
+    """Grow one tree on usable rows. Categorical features are unordered and may have any number of values."""
+    with binned_table(rows, roles, bins, seed) as table:
+        return table.fit_model(setting)
 
 
-def _saved_nodes(spark: SparkSession, model: DecisionTreeClassificationModel) -> dict[int, Row]:
+def _saved_nodes(spark: SparkSession, model: DecisionTreeClassificationModel) -> dict[int, dict]:
     """A fitted tree's nodes by id. Saving is the only public way to them; the depth limit bounds them."""
     with temporary_folder(spark, shared_folder(spark)) as folder:
         model.write().session(spark).save(f"{folder}/tree")
         saved = spark.read.schema(_SAVED_NODE_SCHEMA).parquet(f"{folder}/tree/data")
-        return {node.id: node for node in saved.collect()}
+        return {node["id"]: node for node in saved.toArrow().to_pylist()}
 
 
-def _numbered_nodes(saved: dict[int, Row], binned: Roles) -> list[dict]:
+def _numbered_nodes(saved: dict[int, dict], binned: Roles) -> list[dict]:
+    """MLlib's linked nodes in the form of `NODE_SCHEMA`."""
     nodes, pending = [], [(1, saved[0])]
     while pending:
         node_no, source = pending.pop()
-        n_rows, n_correct = round(sum(source.impurityStats)), round(max(source.impurityStats))
+        n_rows, n_correct = round(sum(source["impurityStats"])), round(max(source["impurityStats"]))
         node = {
             "node_no": node_no,
-            "prediction": str(int(source.prediction)),
+            "prediction": str(int(source["prediction"])),
             "confidence": n_correct / n_rows,
             "n_rows": n_rows,
             "n_correct": n_correct,
         }
         nodes.append(node)
-        if source.leftChild < 0:
+        if source["leftChild"] < 0:
             continue
-        left, right = saved[source.leftChild], saved[source.rightChild]
-        node["feature"] = binned.features[source.split.featureIndex]
-        test = source.split.leftCategoriesOrThreshold
+        left, right, split = saved[source["leftChild"]], saved[source["rightChild"]], source["split"]
+        node["feature"], test = binned.features[split["featureIndex"]], split["leftCategoriesOrThreshold"]
         if node["feature"] in binned.numeric:
             node["threshold"] = test[0]
         else:
             # Rare and unseen values cannot be listed, so their bin has to be on the right.
             if OTHER_BIN in test:
-                left, right, test = right, left, set(range(source.split.numCategories)) - set(test)
+                left, right, test = right, left, set(range(split["numCategories"])) - set(test)
             node["left_values"] = [str(int(number)) for number in test]
         pending += [(2 * node_no, left), (2 * node_no + 1, right)]
     return nodes
-
-
-def fit_binned_tree(
-    rows: DataFrame,
-    roles: Roles,
-    setting: TreeSetting = TreeSetting(),
-    bins: int = BINS,
-    seed: int = DEFAULT_SEED,
-) -> TreeModel:
-    """Grow one tree on usable rows. Categorical features are unordered and may have any number of values."""
-    with binned_table(rows, roles, bins, seed) as table:
-        return table.fit_model(setting)

@@ -12,7 +12,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabletree.functions.columns import COLUMNS_PER_STEP, as_text, computed_once, quoted, with_computed
+from tabletree.functions.columns import COLUMNS_PER_STEP, as_text, column, computed_once, quoted, with_computed
 from tabletree.functions.constants import place_among
 from tabletree.functions.draws import quick_uniform
 from tabletree.operators.dictionaries import count_categories
@@ -79,9 +79,9 @@ class Binning:
         edges = {}
         if roles.numeric:
             fraction = EDGE_SAMPLE_ROWS / max(sum(counts[roles.target].values()), 1)
-            sample = rows.where(quick_uniform(roles.key, "bins", seed) < fraction)
+            sample = rows.where(quick_uniform([*map(column, roles.key)], "bins", seed) < fraction)
             values = sample.selectExpr(*[f"double({quoted(name)})" for name in roles.numeric]).toArrow()
-            edges = {name: bin_edges(column.to_numpy(), bins) for name, column in zip(roles.numeric, values.columns)}
+            edges = {name: bin_edges(values[place].to_numpy(), bins) for place, name in enumerate(roles.numeric)}
         return cls(roles, bins, sorted(counts[roles.target]), categories, edges)
 
     @cached_property

@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 from tabletree.functions.columns import as_text, commonest, sum_where
 from tabletree.functions.impurity import grouped_entropy
 from tabletree.operators.cleaning import labelled_rows
+from tabletree.operators.joins import lookup
 from tabletree.operators.roles import Roles
-from tabletree.sources.tables import small_table
+from tabletree.sources.tables import checkpoint, small_table
 from tabletree.trees.model import TreeModel
 from tabletree.trees.scoring import ancestor, node_depth, walk
 
 MAX_COMPARED_MODELS = 1_000
 NEGLIGIBLE_BITS = 1e-6
+_IMPORTANCE_SCHEMA = "feature string, n_splits bigint, total_gain double, importance double"
 
 
 def accuracy(scored: DataFrame, target: str, by: Sequence[str] = ()) -> DataFrame:
@@ -57,7 +59,7 @@ def _stops(model: TreeModel, rows: DataFrame, by: Sequence[str] = ()) -> DataFra
 
 def accuracy_by_depth(model: TreeModel, rows: DataFrame, max_depth: int) -> DataFrame:
     """The tree's accuracy when cut at each depth from 0 to `max_depth`, from a single scoring pass."""
-    depths = rows.sparkSession.range(max_depth + 1, numPartitions=1).select(F.col("id").cast("int").alias("max_depth"))
+    depths = small_table(rows.sparkSession, ({"max_depth": depth} for depth in range(max_depth + 1)), "max_depth int")
     scores = scores_by_depth(_stops(model, rows), model.nodes, range(max_depth + 1))
     listed = depths.join(scores, "max_depth", "left").fillna(0)
     return listed.withColumn("accuracy", F.try_divide("n_correct", "n_scored"))
@@ -96,6 +98,23 @@ def leaf_probabilities(counts: DataFrame) -> DataFrame:
     )
 
 
+def with_class_probabilities(scored: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add the class distribution of the node where each scored row stopped, from `class_counts`.
+
+    `classes` lists the classes that occur there in byte order, and `class_rows` and `probabilities` give each
+    one's count and share. All are null at a node that no counted row reached.
+    """
+    ordered = F.sort_array(F.collect_list(F.struct("actual", "n_rows")))
+    per_node = counts.groupBy("node_no").agg(ordered.alias("entries"), F.sum("n_rows").alias("total"))
+    distributions = per_node.selectExpr(
+        "node_no",
+        "entries.actual AS classes",
+        "entries.n_rows AS class_rows",
+        "transform(entries.n_rows, n -> n / total) AS probabilities",
+    )
+    return lookup(scored, checkpoint(distributions), ["node_no"])
+
+
 def refreshed_nodes(nodes: DataFrame, counts: DataFrame) -> DataFrame:
     """The same splits with the predictions of `class_counts`. A node that no row reached keeps its own."""
     current = counts.groupBy("node_no").agg(
@@ -119,7 +138,7 @@ def feature_importance(model: TreeModel, rows: DataFrame) -> DataFrame:
     sides = (
         class_counts(model, rows)
         .where("node_no > 1")
-        .select(F.shiftright("node_no", 1).alias("node_no"), F.expr("explode(array(0, node_no)) AS side"), "actual", "n_rows")
+        .selectExpr("shiftright(node_no, 1) AS node_no", "explode(array(0, node_no)) AS side", "actual", "n_rows")
         .groupBy("node_no", "side", "actual")
         .agg(F.sum("n_rows").alias("n_rows"))
         .groupBy("node_no", "side")
@@ -136,7 +155,7 @@ def feature_importance(model: TreeModel, rows: DataFrame) -> DataFrame:
     report |= {row.feature: row.asDict() for row in per_feature.collect()}
     all_gain = sum(entry["total_gain"] for entry in report.values()) or 1.0
     shares = ({**entry, "importance": entry["total_gain"] / all_gain} for entry in report.values())
-    return small_table(rows.sparkSession, shares, "feature string, n_splits bigint, total_gain double, importance double")
+    return small_table(rows.sparkSession, shares, _IMPORTANCE_SCHEMA)
 
 
 def compare_models(catalog: DataFrame, dataset: str, rows: DataFrame, roles: Roles) -> DataFrame:

@@ -24,7 +24,9 @@ def fit_id3_tree(rows: DataFrame, roles: Roles, max_depth: int = 5, min_rows: in
     greatest information gain. It is identified by `node_depth` and `first_id`, the lowest key among its rows,
     and has `parent_id`, `branch_value`, `feature`, `n_rows` and `prediction`.
     """
-    (key,) = roles.checked(rows).key
+    if max_depth < 1:
+        raise ValueError(f"the depth must be at least 1, not {max_depth}")
+    key = roles.checked(rows).row_id
     names = [f"value_{slot}" for slot in range(len(roles.categorical))]
     complete = rows.select(column(key), as_text(roles.target), *map(as_text, roles.categorical))
     merged = checkpoint(
@@ -46,7 +48,7 @@ def fit_id3_tree(rows: DataFrame, roles: Roles, max_depth: int = 5, min_rows: in
             break
         merged = checkpoint(_descend(merged, branches.where(F.col("n_rows") >= min_rows), n_bytes))
 
-    children = union_all(levels or [_best_branches(merged, min_rows).limit(0).withColumn("node_depth", F.lit(1))])
+    children = union_all(levels)
     nodes = children.unionByName(root.withColumn("node_depth", F.lit(0)), allowMissingColumns=True)
     tests = children.select(
         (F.col("node_depth") - 1).alias("node_depth"),

@@ -2,21 +2,30 @@
 
 from dataclasses import dataclass
 
-from tabletree.functions.impurity import MIN_GAIN
+from tabletree.functions.impurity import IMPURITIES, MIN_GAIN
 from tabletree.operators.splits import FOLDS
 
 BINS = 70
+MAX_DEPTH = 30
 
 
 @dataclass(frozen=True)
 class TreeSetting:
-    """A node above `max_depth` splits if both children get `min_rows` rows and the gain reaches `min_gain`."""
+    """A node above `max_depth` splits if both children get `min_rows` rows and the gain passes `min_gain`."""
 
     max_depth: int = 10
     min_rows: int = 100
     impurity: str = "entropy"
     min_gain: float = MIN_GAIN
 
+    def __post_init__(self) -> None:
+        if not 0 <= self.max_depth <= MAX_DEPTH:
+            raise ValueError(f"the depth must be from 0 to {MAX_DEPTH}, not {self.max_depth}")
+        if self.min_rows < 1:
+            raise ValueError(f"a leaf needs at least one row, not {self.min_rows}")
+        if self.impurity not in IMPURITIES:
+            raise ValueError(f"the impurity must be one of {sorted(IMPURITIES)}, not {self.impurity!r}")
+
 
 @dataclass(frozen=True)
 class Grid:
@@ -32,3 +41,7 @@ class Grid:
     bins: int = BINS
     folds: int = FOLDS
     merge_copies: bool = True
+
+    def __post_init__(self) -> None:
+        if not self.max_depths or not self.min_rows or self.bins < 2 or self.folds < 2:
+            raise ValueError("a grid needs a depth, a leaf size, two bins and two folds at least")
