@@ -6,6 +6,8 @@ from tabletree.sources.traces import METRICS
 LATEST_SAVES = """(
     SELECT * FROM run_steps QUALIFY row_number() OVER (PARTITION BY run_id, step ORDER BY saved_at DESC) = 1)"""
 TIMED = "(isfinite(training_time_seconds) AND training_time_seconds > 0)"
+# DuckDB settles a range test from Parquet statistics, which leave NaN out, so NaN needs a test of its own.
+_SCORED = "(isfinite(accuracy) AND accuracy BETWEEN 0 AND 1)"
 
 
 def _metric(name: str, kind: str) -> str:
@@ -70,7 +72,7 @@ SELECT dataset, (length(bin(dataset_size_bytes)) - 1)::INT AS size_band, count(*
        count(DISTINCT run_id) AS n_runs, avg(accuracy) AS mean_accuracy, min(accuracy) AS min_accuracy,
        max(accuracy) AS max_accuracy
 FROM {LATEST_SAVES} JOIN experiment_runs USING (run_id)
-WHERE dataset IS NOT NULL AND dataset_size_bytes > 0 AND accuracy BETWEEN 0 AND 1 GROUP BY ALL
+WHERE dataset IS NOT NULL AND dataset_size_bytes > 0 AND {_SCORED} GROUP BY ALL
 """
 
 _PLANNED = "(SELECT *, unnest(range(len(scales)))::INT AS step, unnest(scales) AS planned_scale FROM experiment_runs)"
@@ -99,7 +101,7 @@ SELECT run_id, run_id IN (SELECT run_id FROM experiment_runs) AS is_listed,
        (SELECT count(*) FROM redone WHERE run_id = r.run_id) AS n_redone,
        (SELECT count(*) FROM matched WHERE run_id = r.run_id AND (planned_scale = scale_factor) IS NOT TRUE)
            AS n_wrong_scale,
-       (SELECT count(*) FROM saved WHERE run_id = r.run_id AND (accuracy BETWEEN 0 AND 1 AND {TIMED}) IS NOT TRUE)
+       (SELECT count(*) FROM saved WHERE run_id = r.run_id AND ({_SCORED} AND {TIMED}) IS NOT TRUE)
            AS n_bad_metrics
 FROM (SELECT run_id FROM experiment_runs UNION SELECT run_id FROM run_steps) r
 """

@@ -102,7 +102,7 @@ def test_distinct_counts_are_close(spark, odd_tables, finite_values):
     assert tuples(profiles.flow_feature_cardinality(spark, odd_tables)) == expected
 
 
-@pytest.mark.parametrize(("n_rows", "share", "n_train"), [(0, 0.8, 0), (1, 0.8, 0), (7, 0.8, 5), (7, 0.5, 3), (3, 1, 3)])
+@pytest.mark.parametrize("n_rows, share, n_train", [(0, 0.8, 0), (1, 0.8, 0), (7, 0.8, 5), (7, 0.5, 3), (3, 1, 3)])
 def test_ordered_split_rounds_down(spark, n_rows, share, n_train):
     ids = [2**62 + 3 * n for n in range(n_rows)]
     rows = small_table(spark, ({"id": n} for n in reversed(ids)), "id bigint")

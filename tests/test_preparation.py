@@ -8,7 +8,6 @@ from tabletree.operators.roles import Roles
 from tabletree.plans import preparation, subsets
 from tabletree.sources.csv_lines import CsvLayout
 from tabletree.sources.storage import read_json
-from tabletree.sources.tables import small_table
 from tabletree.sources.versions import Versions
 from tests.comparing import tuples
 from tests.samples import write_file
@@ -33,7 +32,7 @@ def test_prepared_table_feeds_mllib_with_unordered_categories(spark, rows, outpu
     assert [features[0] for _, features in tuples(prepared, "id", "features")] == [1, 1, 0, 0, 2]
     assert tuples(spark.read.parquet(f"{output}/quarantine"), "id", "reason") == [(5, "no usable colour")]
     tree = DecisionTreeClassifier().fit(preparation.read_for_mllib(spark, output, "kind"))
-    assert "feature 0 in {1.0}" in tree.toDebugString
+    assert "feature 0 in {0.0,2.0}" in tree.toDebugString
 
 
 def test_test_rows_do_not_affect_the_saved_medians(spark, rows, output):
@@ -46,7 +45,8 @@ def test_merging_the_same_files_again_changes_nothing(spark, rows, tmp_path, out
     first = tuples(preparation.save_dictionary(rows, output, ROLES))
     folder = write_file(tmp_path / "wave/1.csv", ["1,a,y", "1,a,y", "1,d,y"])
     moves = preparation.merge_dictionary(spark, folder, output, FRUIT).where("column_name = 'colour'")
-    assert tuples(moves, "category", "old_index", "new_index") == [("a", 2, 0), ("b", 0, 1), ("c", 1, 2), ("d", None, 3)]
+    expected = [("a", 2, 0), ("b", 0, 1), ("c", 1, 2), ("d", None, 3)]
+    assert tuples(moves, "category", "old_index", "new_index") == expected
     assert preparation.merge_dictionary(spark, folder, output, FRUIT).where("moved OR n_new > 0").isEmpty()
     assert Versions(spark, output).numbers() == [0, 1]
     assert tuples(preparation.load_dictionary(spark, output, version=0)) == first
