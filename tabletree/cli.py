@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tabletree.datasets import DATASETS, Dataset
 from tabletree.operators import profiling, run_reports
+from tabletree.operators.ordering import with_row_ids
 from tabletree.operators.roles import Roles, describe_roles
 from tabletree.plans import baseline, experiments, ingest, preparation, retraining, scoring, subsets, traces, training
 from tabletree.sources.csv_files import export_csv
@@ -39,6 +40,7 @@ JOBS: dict[str, Callable[..., Any]] = {
     "export": export_csv,
     # Checking and preparing tables
     "preview": profiling.preview,
+    "add-row-ids": with_row_ids,
     "roles": describe_roles,
     "profile": preparation.profile_table,
     "check-domain": preparation.check_domain,
@@ -117,6 +119,14 @@ _HELP = {
     "model": "the folder of a saved model",
     "dataset": f"{', '.join(DATASETS)} or a dataset.json written by describe-csv",
     "roles": f"{', '.join(DATASETS)} or a JSON file with target, numeric, categorical and key",
+    "table": "the folder of the stored table",
+    "target": "the column to predict",
+    "drop": "columns that must not reach a model",
+    "time_column": "the timestamp that says when a row happened",
+    "cores": "the number of cores that the sample is sized for",
+    "seed": "fixes every random draw",
+    "step_seconds": "how long tuning may take at one size",
+    "strict": "fail on a missing or unseen value",
     "order_by": "the unique column that orders the rows",
     "scales": "how many copies of the base sample each step trains on",
     "full_dataset": "take all records as the base instead of a sample",

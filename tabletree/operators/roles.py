@@ -15,18 +15,20 @@ from tabletree.sources.tables import small_table
 class Roles:
     """The part that each column plays in training. Columns not named here are dropped.
 
-    `key` columns identify a row. They make samples, splits and folds repeatable and never reach a model.
+    `key` columns identify a row. They make samples, splits and folds repeatable and never reach a model. Rows
+    that agree in the `group` columns, if any are named, stay together in random splits and folds.
     """
 
     target: str
     numeric: tuple[str, ...] = ()
     categorical: tuple[str, ...] = ()
     key: tuple[str, ...] = ()
+    group: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if self.target in self.features:
             raise ValueError(f"the target {self.target!r} cannot also be a feature")
-        repeated = [name for name, count in Counter(self.columns).items() if count > 1]
+        repeated = [name for name, count in Counter((*self.key, *self.features, self.target)).items() if count > 1]
         if repeated:
             raise ValueError(f"columns have more than one role: {repeated}")
 
@@ -43,7 +45,12 @@ class Roles:
     @property
     def columns(self) -> tuple[str, ...]:
         """Every column that has a role."""
-        return (*self.key, *self.features, self.target)
+        return tuple(dict.fromkeys((*self.key, *self.group, *self.features, self.target)))
+
+    @property
+    def split_key(self) -> tuple[str, ...]:
+        """The columns that decide a row's side of a random split, and its random fold."""
+        return self.group or self.key
 
     @property
     def coded(self) -> tuple[str, ...]:

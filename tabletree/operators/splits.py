@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabletree.functions.columns import column, computed_once, sum_where
+from tabletree.functions.columns import column, computed_once, sum_where, with_computed
 from tabletree.functions.draws import DEFAULT_SEED, quick_uniform, uniform
 from tabletree.operators.joins import lookup, table_bytes
 from tabletree.operators.ordering import with_position
@@ -68,7 +68,7 @@ def with_stratified_folds(rows: DataFrame, target: str, order_by: str, folds: in
     The runs' lengths come from lining the rows up class after class, in order of first appearance, and
     dealing them to the folds in turn. Fold sizes thus differ by at most one, overall and within each class.
     """
-    labelled = rows.withColumn("_class", column(target)).where(F.isnotnull("_class"))
+    labelled = with_computed(rows.where(column(target).isNotNull()), column(target).alias("_class"))
     classes = checkpoint(labelled.groupBy("_class").agg(F.min(column(order_by)).alias("_first")))
     n_bytes = table_bytes(classes)
     lined_up, _ = with_position(

@@ -21,7 +21,7 @@ from tabletree.sources.csv_files import read_csv
 from tabletree.sources.csv_lines import RECORD, CsvLayout
 from tabletree.sources.storage import read_json, write_json
 from tabletree.sources.tables import checkpoint, save_table, spread
-from tabletree.sources.text_files import file_sizes, list_files, read_lines, read_numbered_lines
+from tabletree.sources.text_files import file_sizes, listed_files, read_lines, read_numbered_lines
 from tabletree.sources.versions import Versions
 
 LOADED, SKIPPED, QUARANTINED = "loaded", "skipped", "quarantined"
@@ -93,8 +93,9 @@ def ingest_files(spark: SparkSession, source: str, table: str, dataset: Dataset)
 
     A load is published whole or not at all. Loading a file of the same name again replaces its rows.
     """
-    lines = sort_lines(read_lines(spark, source, dataset.layout.line_end), dataset.layout, dataset.model_fields)
-    files = list_files(spark, source).withColumn("outcome", F.lit(_LISTED))
+    scan = read_lines(spark, source, dataset.layout.line_end)
+    lines = sort_lines(scan, dataset.layout, dataset.model_fields)
+    files = listed_files(scan, source).withColumn("outcome", F.lit(_LISTED))
     with Versions(spark, table).adding() as draft:
         lines.unionByName(files, allowMissingColumns=True).write.parquet(draft, partitionBy="outcome")
     return read_ingested(spark, table, dataset)

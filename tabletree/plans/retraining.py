@@ -38,7 +38,7 @@ def learning_curve(
     """
     spark, scales = rows.sparkSession, sorted(set(scales))
     check_scales(scales)
-    train, test = train_and_test(split_randomly(usable_rows(rows, roles), roles.key, seed=seed))
+    train, test = train_and_test(split_randomly(usable_rows(rows, roles), roles.split_key, seed=seed))
     drawn = with_computed(train, uniform(roles.key, "sample", seed).alias("_draw"))
     first_sample = sum((F.col("_draw") >= scale / scales[-1]).cast("int") for scale in scales)
 

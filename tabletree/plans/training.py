@@ -53,7 +53,7 @@ def search_settings(
     rows: DataFrame, output: str, roles: Roles, grid: Grid = Grid(), seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Cross-validate every setting on the training side of the random split, into `<output>/scores`."""
-    train, _ = train_and_test(split_randomly(usable_rows(rows, roles), roles.key, seed=seed))
+    train, _ = train_and_test(split_randomly(usable_rows(rows, roles), roles.split_key, seed=seed))
     return save_table(grid_search(train, roles, grid, seed), f"{output}/scores")
 
 
@@ -64,7 +64,7 @@ def tune_and_predict(
 
     `probability` is the predicted class's share of its leaf. The settings' scores go to `<output>/scores`.
     """
-    train, test = train_and_test(split_randomly(usable_rows(rows, roles), roles.key, seed=seed))
+    train, test = train_and_test(split_randomly(usable_rows(rows, roles), roles.split_key, seed=seed))
     tuned = tune_tree(train, roles, grid, seed)
     save_table(tuned.scores, f"{output}/scores")
     predictions = tuned.model.save(f"{output}/model").score(test).select(

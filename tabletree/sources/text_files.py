@@ -36,17 +36,20 @@ def name_below(spark: SparkSession, root: str, uri: str) -> Column:
     return name.alias("file_name")
 
 
-def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The `file_name` of every file under `path`, including empty files, which Spark's scans skip."""
-    name = name_below(spark, path, "uri")
-    uris = input_files(_reader(spark).format("binaryFile").load(path))
-    return small_table(spark, ({"uri": uri} for uri in uris), "uri string").select(name).distinct()
+def _binary_files(spark: SparkSession, path: str) -> DataFrame:
+    return _reader(spark).format("binaryFile").load(path)
+
+
+def listed_files(scan: DataFrame, path: str) -> DataFrame:
+    """The `file_name` of every file that a scan of `path` has listed, including the empty ones that it skips."""
+    uris = small_table(scan.sparkSession, ({"uri": uri} for uri in input_files(scan)), "uri string")
+    return uris.select(name_below(scan.sparkSession, path, "uri")).distinct()
 
 
 def file_sizes(spark: SparkSession, path: str) -> DataFrame:
     """`file_name` and `n_bytes` of the non-empty files, from metadata. Markers and checksums don't count."""
     name = name_below(spark, path, "_metadata.file_path")
-    parts = _reader(spark).format("binaryFile").load(path).select(name, "length")
+    parts = _binary_files(spark, path).select(name, "length")
     return parts.groupBy("file_name").agg(F.sum("length").alias("n_bytes"))
 
 
@@ -104,6 +107,5 @@ def write_lines(lines: DataFrame, folder: str) -> None:
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     """The `file_name` and UTF-8 `body` of every file under `path`. An empty file has a null body."""
     name = name_below(spark, path, "_metadata.file_path")
-    files = _reader(spark).format("binaryFile").load(path)
-    bodies = files.select(name, F.col("content").cast("string").alias("body"))
-    return list_files(spark, path).join(bodies.hint("shuffle_hash"), "file_name", "left")
+    bodies = _binary_files(spark, path).select(name, F.col("content").cast("string").alias("body"))
+    return listed_files(bodies, path).join(bodies.hint("shuffle_hash"), "file_name", "left")

@@ -123,7 +123,9 @@ def binned_table(
         F.array(*[F.expr(f"count_if(part_rows[{number}] > 0)") for number in range(n_parts)]),
     ).first()
 
-    laid_out = merged.repartition(_partitions(n_merged), *merged.columns).sortWithinPartitions(*merged.columns)
+    # Merged rows are distinct and can be placed by content. Unmerged copies would crowd into one partition.
+    placed_by = merged.columns if merge_copies else []
+    laid_out = merged.repartition(_partitions(n_merged), *placed_by).sortWithinPartitions(*merged.columns)
     n_categories = {slot: len(values) + 1 for slot, values in zip(binned.categorical, binning.categories.values())}
     vectors = laid_out.select(
         as_ml_vector(F.array(*binned.features), binned.features, n_categories),

@@ -5,20 +5,23 @@ size depends on the tree and the classes, not on the number of rows.
 """
 
 from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabletree.functions.columns import as_text, commonest, sum_where
+from tabletree.functions.columns import as_text, commonest, quoted, sum_where
+from tabletree.functions.constants import constant_array
 from tabletree.functions.impurity import grouped_entropy
 from tabletree.operators.cleaning import labelled_rows
+from tabletree.operators.grouping import union_all
 from tabletree.operators.joins import lookup
 from tabletree.operators.roles import Roles
 from tabletree.sources.tables import checkpoint, small_table
 from tabletree.trees.model import TreeModel
 from tabletree.trees.scoring import ancestor, node_depth, walk
 
-MAX_COMPARED_MODELS = 1_000
+MODELS_PER_PASS = 64
 NEGLIGIBLE_BITS = 1e-6
 _IMPORTANCE_SCHEMA = "feature string, n_splits bigint, total_gain double, importance double"
 
@@ -159,15 +162,17 @@ def feature_importance(model: TreeModel, rows: DataFrame) -> DataFrame:
 
 
 def compare_models(catalog: DataFrame, dataset: str, rows: DataFrame, roles: Roles) -> DataFrame:
-    """Score all of a catalog's trees for one data set in one pass, beside always guessing the majority."""
+    """Score all of a catalog's trees for one data set, many per pass, beside always guessing the majority."""
     roots = catalog.where((F.col("node_no") == 1) & (F.col("dataset") == dataset)).select("model_name", "dataset")
-    names = [root.model_name for root in roots.limit(MAX_COMPARED_MODELS + 1).collect()]
-    if len(names) > MAX_COMPARED_MODELS:
-        raise ValueError(f"compare at most {MAX_COMPARED_MODELS} models at a time")
-    per_model = labelled_rows(rows, roles).withColumn("model_name", F.explode(F.lit(names).cast("array<string>")))
-    scored = walk(per_model, catalog.where(F.col("model_name").isin(names)), roles, by="model_name")
+
+    def per_class(names: Sequence[str]) -> DataFrame:
+        per_model = labelled_rows(rows, roles).withColumn("model_name", F.explode(constant_array(names)))
+        scored = walk(per_model, catalog.where(F.col("model_name").isin(list(names))), roles, by="model_name")
+        return accuracy(scored, roles.target, ["model_name", quoted(roles.target)])
+
+    passes = [*batched((root.model_name for root in roots.collect()), MODELS_PER_PASS)] or [()]
     totals = (
-        accuracy(scored, roles.target, ["model_name", roles.target])
+        union_all(map(per_class, passes))
         .groupBy("model_name")
         .agg(
             F.sum("n_scored").alias("n_scored"),

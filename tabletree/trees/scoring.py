@@ -108,11 +108,13 @@ def _descend_inline(walkers: DataFrame, steps: DataFrame, n_levels: int) -> Data
     roots = {tree: place for (tree, node_no), place in places.items() if node_no == 1}
 
     def move(place: Column, _: Column) -> Column:
-        side = _side(lambda name: F.get(arrays[name], place))
-        return F.coalesce(F.get(children, side + 2 * place), place)
+        """A row that cannot move on keeps the complement of its place, and so skips the remaining levels."""
+        child = F.get(children, _side(lambda name: F.get(arrays[name], place)) + 2 * place)
+        return F.when(place < 0, place).otherwise(F.coalesce(child, F.bitwise_not(place)))
 
     root = F.get(constant_array(roots.values(), "int"), place_among(F.col("_tree"), roots) - 1)
-    last_place = F.aggregate(F.array_repeat(F.lit(0), n_levels - 1), root, move)
+    moves = F.array_repeat(F.lit(0), n_levels - 1)
+    last_place = F.aggregate(moves, root, move, lambda place: F.greatest(place, F.bitwise_not(place)))
     stopped = walkers.where(root.isNotNull()).withColumn("_place", last_place)
     node = F.struct(*[F.get(array, "_place").alias(name) for name, array in arrays.items()])
     return stopped.withColumn("_node", node).drop("_place")

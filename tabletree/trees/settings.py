@@ -31,8 +31,8 @@ class TreeSetting:
 class Grid:
     """The settings that cross-validation compares.
 
-    With `merge_copies` off, equal rows are not merged before fitting. The result is the same, but replicated
-    data then loads the learner like distinct data of that size would.
+    With `merge_copies` off, equal rows are not merged before fitting, so replicated data loads the learner like
+    distinct data of that size would. That is for load tests only.
     """
 
     max_depths: tuple[int, ...] = (5, 10, 15, 20)

@@ -7,8 +7,8 @@ from pyspark.sql import SparkSession
 
 from tests.odd_tables import write_odd_tables
 
-# The tests run many tiny jobs, so the JVM is set up to start quickly rather than to reach top speed.
-_JVM_OPTIONS = "-XX:+UseParallelGC -Xmn500m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+# Thousands of tiny jobs need little heap but generate a lot of code.
+_JVM_OPTIONS = "-XX:+UseParallelGC -Xmn600m -Xms2g -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")

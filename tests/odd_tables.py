@@ -26,7 +26,7 @@ _FLOWS = [
 _CENSUS = [
     {"workclass": "", "income": ""},
     {"workclass": ' a "quoted", \\ value\\', "occupation": "two\nlines", "race": "carriage\rreturn"},
-    {"native_country": "México", "sex": "#note", "income": "?"},
+    {"native_country": "Me\u0301xico", "sex": "#note", "income": "?"},
     {"native_country": "México", "age": 16, "fnlwgt": 1, "hours_per_week": 0},
     {"income": ">50K"},
     {"income": "<=50K"},
