@@ -6,10 +6,19 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A quote would end the SQL string, and a dollar sign could start a variable substitution.
+_JSON_ESCAPES = {ord(character): rf"\u{ord(character):04x}" for character in "'$"}
+
+
+def constant_sql(values: Iterable[object], element_type: str = "string") -> str:
+    """`constant_array` as SQL text."""
+    text = json.dumps(list(values), separators=(",", ":")).translate(_JSON_ESCAPES)
+    return f"from_json(r'{text}', 'array<{element_type}>')"
+
 
 def constant_array(values: Iterable[object], element_type: str = "string") -> Column:
     """`values` as an array literal. `lit` would send them to the JVM one by one; Catalyst parses this once."""
-    return F.from_json(F.lit(json.dumps(list(values), separators=(",", ":"))), f"array<{element_type}>")
+    return F.expr(constant_sql(values, element_type))
 
 
 def place_among(text: Column, values: Iterable[str]) -> Column:

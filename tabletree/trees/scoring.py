@@ -5,20 +5,27 @@ scoring is a plain projection that also works on a stream. Any further levels ar
 broadcast or by shuffle as their measured size allows.
 """
 
-from collections.abc import Callable, Sequence
-from itertools import accumulate
+from collections.abc import Sequence
+from itertools import accumulate, groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabletree.functions.columns import as_text, finite, finite_array, floor_log2, with_computed
-from tabletree.functions.constants import constant_array, place_among
+from tabletree.functions.constants import constant_sql, place_among
 from tabletree.operators.joins import lookup, row_bytes
 from tabletree.operators.roles import Roles
 
 RESULT_COLUMNS = ("node_no", "predicted", "confidence", "reached_leaf")
 INLINE_BYTES = 8 * 2**20
 
+_TEST_FIELDS = ("number_slot", "threshold", "text_slot", "left_values")
+# 0 for left and 1 for right. Null if the row has to stop: at a leaf, or where the test or the value is missing.
+_SIDE = (
+    "int(coalesce(get(_numbers, {number_slot}) > {threshold},"
+    " NOT array_contains({left_values}, get(_texts, {text_slot}))))"
+)
+
 
 def node_depth() -> Column:
     """The number of moves from the root to `node_no`."""
@@ -53,8 +60,10 @@ def walk(rows: DataFrame, nodes: DataFrame, roles: Roles, by: str | None = None)
     )
 
     n_inline = max(1, sum(n_bytes <= INLINE_BYTES for n_bytes in accumulate(level_bytes)))
-    walkers = _descend_inline(walkers, steps.where(_on_levels(0, n_inline - 1)), n_inline)
-    for depth in range(n_inline, len(level_bytes)):
+    joined = range(n_inline, len(level_bytes))
+    kept = (*RESULT_COLUMNS, *_TEST_FIELDS) if joined else RESULT_COLUMNS
+    walkers = _descend_inline(walkers, steps.where(_on_levels(0, n_inline - 1)), kept)
+    for depth in joined:
         walkers = _descend_by_join(walkers, steps.where(_on_levels(depth, depth)), level_bytes[depth])
     results = {name: F.col(f"_node.{name}") for name in RESULT_COLUMNS}
     return walkers.withColumns(results).drop("_tree", "_numbers", "_texts", "_node")
@@ -92,38 +101,33 @@ def _steps(nodes: DataFrame, numeric: Sequence[str], categorical: Sequence[str])
     )
 
 
-def _side(field: Callable[[str], Column]) -> Column:
-    """0 for left and 1 for right at the node whose fields `field` gives, or null if the row has to stop."""
-    above = F.get("_numbers", field("number_slot")) > field("threshold")
-    unlisted = ~F.array_contains(field("left_values"), F.get("_texts", field("text_slot")))
-    return F.coalesce(above, unlisted).cast("int")
-
-
-def _descend_inline(walkers: DataFrame, steps: DataFrame, n_levels: int) -> DataFrame:
-    """Add the struct `_node`: where each row stops among `steps`, the first `n_levels` of its tree."""
-    fields = steps.toArrow().to_pydict()
-    places = {node: place for place, node in enumerate(zip(fields.pop("_tree"), fields["node_no"]))}
-    arrays = {name: constant_array(fields[name], kind) for name, kind in steps.dtypes if name in fields}
-    children = constant_array((places.get((tree, 2 * n + side)) for tree, n in places for side in (0, 1)), "int")
-    roots = {tree: place for (tree, node_no), place in places.items() if node_no == 1}
+def _descend_inline(walkers: DataFrame, steps: DataFrame, kept: Sequence[str]) -> DataFrame:
+    """Add the struct `_node`, with the `kept` fields of the node among `steps` where each row stops."""
+    types, nodes = dict(steps.dtypes), steps.toArrow().sort_by("node_no").to_pylist()
+    places = {(node["_tree"], node["node_no"]): place for place, node in enumerate(nodes)}
+    roots = [node["_tree"] for node in nodes if node["node_no"] == 1]
+    levels = [list(level) for _, level in groupby(nodes, lambda node: node["node_no"].bit_length())]
 
-    def move(place: Column, _: Column) -> Column:
-        """A row that cannot move on keeps the complement of its place, and so skips the remaining levels."""
-        child = F.get(children, _side(lambda name: F.get(arrays[name], place)) + 2 * place)
-        return F.when(place < 0, place).otherwise(F.coalesce(child, F.bitwise_not(place)))
+    def field(name: str, among: list[dict], first: int = 0) -> str:
+        """SQL for a field of the row's node, null unless that is `among` the nodes that start at `first`."""
+        return f"get({constant_sql((node[name] for node in among), types[name])}, _place - {first})"
 
-    root = F.get(constant_array(roots.values(), "int"), place_among(F.col("_tree"), roots) - 1)
-    moves = F.array_repeat(F.lit(0), n_levels - 1)
-    last_place = F.aggregate(moves, root, move, lambda place: F.greatest(place, F.bitwise_not(place)))
-    stopped = walkers.where(root.isNotNull()).withColumn("_place", last_place)
-    node = F.struct(*[F.get(array, "_place").alias(name) for name, array in arrays.items()])
-    return stopped.withColumn("_node", node).drop("_place")
+    walkers = walkers.withColumn("_place", place_among(F.col("_tree"), roots) - 1).where("_place >= 0")
+    for level, first in zip(levels[:-1], accumulate(map(len, levels), initial=0)):
+        children = (places.get((node["_tree"], 2 * node["node_no"] + side)) for node in level for side in (0, 1))
+        side = _SIDE.format(**{name: field(name, level, first) for name in _TEST_FIELDS})
+        child = f"get({constant_sql(children, 'int')}, 2 * (_place - {first}) + {side})"
+        # As in `computed_once`, the generator keeps each level's code and expression apart from the next.
+        walkers = walkers.selectExpr("* EXCEPT (_place)", f"explode(array(coalesce({child}, _place))) AS _place")
+    node = ", ".join(f"{field(name, nodes)} AS {name}" for name in kept)
+    return walkers.selectExpr("* EXCEPT (_place)", f"struct({node}) AS _node")
 
 
 def _descend_by_join(walkers: DataFrame, level: DataFrame, n_bytes: int) -> DataFrame:
     """Move each row's `_node` to its child on `level`, if it has one there."""
-    child = F.shiftleft("_node.node_no", 1) + _side(lambda name: F.col(f"_node.{name}"))
-    fields = [name for name in level.columns if name != "_tree"]
-    keyed = level.select("_tree", F.col("node_no").alias("_child"), F.struct(*fields).alias("_next"))
-    moved = lookup(with_computed(walkers, child.alias("_child")), keyed, ["_tree", "_child"], n_bytes=n_bytes)
+    side = _SIDE.format(**{name: f"_node.{name}" for name in _TEST_FIELDS})
+    asking = with_computed(walkers, F.expr(f"shiftleft(_node.node_no, 1) + {side} AS _child"))
+    fields = F.struct(*RESULT_COLUMNS, *_TEST_FIELDS)
+    children = level.select("_tree", F.col("node_no").alias("_child"), fields.alias("_next"))
+    moved = lookup(asking, children, ["_tree", "_child"], n_bytes=n_bytes)
     return moved.withColumn("_node", F.coalesce("_next", "_node")).drop("_child", "_next")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tabletree.concurrency import time_limit
 from tabletree.datasets import FLOWS
+from tabletree.functions.constants import constant_array
 from tabletree.operators import quantiles, sampling, splits
 from tabletree.operators.cleaning import fit_medians, usable_rows
 from tabletree.operators.joins import lookup
@@ -30,6 +31,11 @@ def finite_values(odd_tables):
     return {name: np.sort(column[np.isfinite(column)]) for name, column in values.items()}
 
 
+def test_constants_reach_the_plan_unchanged(spark):
+    texts, numbers = ["it's", '"\\"', "${env:HOME}", ":name ?", "\U0001f333\n", None], [0.1, 5e-324, -1.7e308, None]
+    assert spark.range(1).select(constant_array(texts), constant_array(numbers, "double")).first() == (texts, numbers)
+
+
 def test_lookup_keeps_hot_null_and_unmatched_keys(spark, any_size):
     keys = ["hot"] * 50 + [None, "other", "absent"]
     rows = small_table(spark, ({"id": n, "key": key} for n, key in enumerate(keys)), "id int, key string")
