@@ -39,12 +39,14 @@ def score_table(
 def score_new_files(spark: SparkSession, model: TreeModel, source: str, output: str, dataset: Dataset) -> DataFrame:
     """Score CSV records with the model that a training job saved, into `<output>/predictions`.
 
-    A record is `scorable` if it has every feature and training saw each of its categories. Others get no
-    prediction.
+    A record is `scorable` if it has every feature and training saw each of its categories; for a model saved
+    without dictionaries, if it reaches a leaf. Others get no prediction.
     """
     records = load_records(open_lines(spark, source, dataset.layout), dataset.layout, output, dataset.model_fields)
-    scorable = F.col("outcome") == OK
-    predictions = with_features(model.score(records), model.roles, model.dictionary).select(
+    scored, scorable = model.score(records), F.col("reached_leaf")
+    if model.dictionary is not None:
+        scored, scorable = with_features(scored, model.roles, model.dictionary), F.col("outcome") == OK
+    predictions = scored.select(
         "line_id",
         column(model.roles.target),
         scorable.alias("scorable"),

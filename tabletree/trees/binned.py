@@ -25,9 +25,10 @@ from tabletree.trees.model import NODE_SCHEMA, TreeModel
 from tabletree.trees.settings import BINS, TreeSetting
 
 MAX_FITS_AT_ONCE = 16
-MAX_PARTITION_ROWS = 1_000_000
-# MLlib builds and merges a set of histograms per partition, at about the cost of scanning this many rows.
-_PARTITION_COST_ROWS = 20_000
+# Each running fit caches its rows, at about 200 bytes a row for 20 features.
+MAX_PARTITION_ROWS = 3_000_000
+CACHED_ROWS_PER_CORE = 4_500_000
+_SMALL_TABLE_ROWS = 150_000
 
 # The fields that are needed of the node table in a saved MLlib tree.
 _SAVED_NODE_SCHEMA = (
@@ -37,13 +38,18 @@ _SAVED_NODE_SCHEMA = (
 
 
 def _partitions(n_rows: int) -> int:
-    """This depends on the rows alone, so that MLlib's own sampling is the same on any cluster."""
-    return max(2, math.isqrt(n_rows // _PARTITION_COST_ROWS), n_rows // MAX_PARTITION_ROWS)
+    """As few as memory allows, because MLlib builds and shuffles a histogram per partition and tree node.
+
+    On deep trees those cost more than reading the rows, so cores are better filled with further fits. The number
+    depends on the rows alone, which keeps MLlib's own sampling the same on any cluster.
+    """
+    return max(2 if n_rows < _SMALL_TABLE_ROWS else 4, math.ceil(n_rows / MAX_PARTITION_ROWS))
 
 
 def fits_at_once(spark: SparkSession, n_rows: int) -> int:
-    """How many fits it takes to keep the cores busy. More would waste memory, as each caches its rows."""
-    return max(1, min(MAX_FITS_AT_ONCE, 6 * spark.sparkContext.defaultParallelism // _partitions(n_rows)))
+    """How many fits on this many rows the cluster has room for."""
+    room = CACHED_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
+    return max(1, min(MAX_FITS_AT_ONCE, room // max(n_rows, 1)))
 
 
 @dataclass(frozen=True)
