@@ -10,6 +10,12 @@ from pyspark.sql.types import NumericType
 
 from tabletree.sources.tables import small_table
 
+# Columns that jobs add to a table. They would overwrite a feature or a target of the same name.
+RESERVED_NAMES = frozenset(
+    "line_id file_name line status reason outcome version copy_no scale_factor subset fold row_pos n_filled features"
+    " model_name node_no predicted confidence reached_leaf".split()
+)
+
 
 @dataclass(frozen=True)
 class Roles:
@@ -31,6 +37,9 @@ class Roles:
         repeated = [name for name, count in Counter((*self.key, *self.features, self.target)).items() if count > 1]
         if repeated:
             raise ValueError(f"columns have more than one role: {repeated}")
+        reserved = [name for name in (*self.features, self.target) if name.lower() in RESERVED_NAMES]
+        if reserved:
+            raise ValueError(f"jobs add columns named {reserved} themselves; rename yours")
 
     @classmethod
     def from_dict(cls, declared: Mapping[str, Any]) -> Self:

@@ -15,7 +15,7 @@ from tabletree.datasets import Dataset
 from tabletree.functions.columns import column, quoted, with_computed
 from tabletree.operators.cleaning import unusable_reason
 from tabletree.operators.joins import lookup
-from tabletree.operators.roles import Roles, roles_by_exclusion
+from tabletree.operators.roles import RESERVED_NAMES, Roles, roles_by_exclusion
 from tabletree.sources import csv_lines
 from tabletree.sources.csv_files import read_csv
 from tabletree.sources.csv_lines import RECORD, CsvLayout
@@ -27,11 +27,6 @@ from tabletree.sources.versions import Versions
 LOADED, SKIPPED, QUARANTINED = "loaded", "skipped", "quarantined"
 # Not a line, but the note that a file was part of a load.
 _LISTED = "listed"
-# Columns that the jobs add to parsed records. A CSV column of such a name gets the suffix "_field".
-_RESERVED = frozenset(
-    "line_id file_name line status reason outcome version copy_no subset fold row_pos n_filled features"
-    " node_no predicted confidence reached_leaf".split()
-)
 
 
 def _is_line_table(source: str) -> bool:
@@ -148,12 +143,12 @@ def describe_csv(
     """Work out a data set from unquoted CSV files with headers, so that every job can run on them.
 
     Names come from the header and types from Spark's pass over all values. Text columns and those named
-    `categorical` are unordered features, and every other column that is not dropped is a numeric one. The
-    result is saved as `<output>/dataset.json`.
+    `categorical` are unordered features, and every other column that is not dropped is a numeric one. A name
+    that the jobs use themselves gets the suffix `_field`. The result is saved as `<output>/dataset.json`.
     """
 
     def safe(name: str) -> str:
-        return f"{name}_field" if name.lower() in _RESERVED else name
+        return f"{name}_field" if name.lower() in RESERVED_NAMES else name
 
     def plain(kind: str) -> str:
         return kind if kind in ("int", "bigint", "double") else "double" if kind.startswith("decimal") else "string"

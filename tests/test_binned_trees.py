@@ -91,10 +91,11 @@ def test_tuning_takes_the_simplest_of_the_best_settings_and_frees_its_cache(spar
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
 
 
-def test_tuning_does_not_depend_on_partitioning(spark):
+def test_tuning_depends_neither_on_partitioning_nor_on_how_many_fits_run_at_once(spark, monkeypatch):
     rows = small_table(spark, points(400, noise=0.4), POINT_SCHEMA)
-    one, other = (tuples(grid_search(table, POINT_ROLES, SMALL_GRID)) for table in (rows, rows.repartition(7, "y")))
-    assert one == other
+    expected = tuples(grid_search(rows, POINT_ROLES, SMALL_GRID))
+    monkeypatch.setattr("tabletree.trees.binned.MAX_FITS_AT_ONCE", 1)
+    assert tuples(grid_search(rows.repartition(7, "y"), POINT_ROLES, SMALL_GRID)) == expected
 
 
 @pytest.mark.parametrize("fields", [{"max_depth": 31}, {"min_rows": 0}, {"impurity": "variance"}])

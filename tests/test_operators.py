@@ -152,6 +152,8 @@ def test_roles_are_checked_against_the_schema(spark):
         Roles("absent", ("x",)).checked(rows)
     with pytest.raises(ValueError, match="cannot also be a feature"):
         Roles("x", ("x", "y"))
+    with pytest.raises(ValueError, match="rename"):
+        Roles("kind", ("x", "Confidence"))
 
 
 def test_feature_slots_put_categories_first(spark, odd_tables):
