@@ -7,8 +7,18 @@ from pyspark.sql import SparkSession
 
 from tests.odd_tables import write_odd_tables
 
-# Thousands of tiny jobs need little heap but generate a lot of code.
-_JVM_OPTIONS = "-XX:+UseParallelGC -Xmn600m -Xms2g -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+# The tests run thousands of tiny jobs. These settings cut the fixed cost of each and leave the plans as they are.
+_TINY_JOBS = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn600m -Xms2g -XX:ReservedCodeCacheSize=512m",
+    "spark.default.parallelism": "4",
+    "spark.buffer.pageSize": "1m",
+    "spark.broadcast.blockSize": "256k",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "3000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 @pytest.fixture(scope="session")
@@ -16,12 +26,9 @@ def spark():
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.default.parallelism", "4")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", _JVM_OPTIONS)
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=_TINY_JOBS)
         # Results are defined in UTC, so an awkward session zone must not change them.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .getOrCreate()
