@@ -28,7 +28,7 @@ def train_tree(
     usable = quarantine_unusable(rows, roles, output)
     model = fit_binned_tree(usable, roles, setting, seed=seed)
     if roles.categorical:
-        model = replace(model, dictionary=fit_dictionary(usable, [*roles.categorical, roles.target]))
+        model = replace(model, dictionary=fit_dictionary(usable, roles.coded))
     return model.save(f"{output}/model")
 
 

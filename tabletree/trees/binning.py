@@ -26,6 +26,7 @@ OTHER_BIN = 0
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], limit: int) -> dict[str, dict[str, int]]:
     """For each column its `limit` most frequent values, as text and in that order, with their row counts."""
+    # Spark applies a rank limit in each partition before the shuffle, so no task gets a whole dictionary.
     order = Window.partitionBy("column_name").orderBy(F.desc("n_rows"), "category")
     ranked = count_categories(rows, columns).withColumn("rank", F.row_number().over(order))
     values = defaultdict(dict)
@@ -71,7 +72,7 @@ class Binning:
     @classmethod
     def fit(cls, rows: DataFrame, roles: Roles, bins: int, seed: int) -> Self:
         """Count the categories of all the usable `rows`, and place the edges by a repeatable sample of fixed size."""
-        counts = frequent_values(rows, [*roles.categorical, roles.target], max(bins, MAX_CLASSES + 1))
+        counts = frequent_values(rows, roles.coded, max(bins, MAX_CLASSES + 1))
         if len(counts[roles.target]) > MAX_CLASSES:
             raise ValueError(f"the target has more than {MAX_CLASSES} classes; only exact trees can take it")
         categories = {name: list(counts[name])[: bins - 1] for name in roles.categorical}
