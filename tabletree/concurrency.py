@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -22,7 +23,7 @@ def in_parallel(
     """Apply `work` to the items from several threads, so that their jobs share the cluster."""
     with ThreadPoolExecutor(at_once) as pool:
         # Each thread needs its own copy of the caller's job properties, because Spark changes them per query.
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
         try:
             return [future.result() for future in futures]
         finally:

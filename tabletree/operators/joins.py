@@ -20,6 +20,11 @@ def table_bytes(table: DataFrame) -> int:
     return table.select(row_bytes().alias("n_bytes")).agg(F.sum("n_bytes")).first()[0] or 0
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Measure `table` and mark it for broadcast if it is small. For joins whose other side has no hot key."""
+    return F.broadcast(table) if table_bytes(table) <= BROADCAST_BYTES else table
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", n_bytes: int | None = None
 ) -> DataFrame:

@@ -3,20 +3,25 @@
 Outputs are written under a temporary name and renamed when complete, so a reader never sees half of one.
 An output that is replaced moves to a `_replaced` folder beside it; expiring those is left to the owner of
 the storage. One job at a time may write to a given path.
+
+Intermediate data lives under new names in the shared folder. It is removed at the end of the `scratch_scope` in
+which it was made, and otherwise when the application ends.
 """
 
 import json
 import posixpath
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope_paths: ContextVar[list[str] | None] = ContextVar("scope_paths", default=None)
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -67,22 +72,59 @@ def input_files(rows: DataFrame) -> list[str]:
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data that every executor can reach.
 
-    It is the session's `spark.checkpoint.dir`. Only a local session gets a temporary folder instead.
+    It is the session's `spark.checkpoint.dir`, or a folder in the session's warehouse where that is not set.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tabletree-")
+        folder = posixpath.join(spark.conf.get("spark.sql.warehouse.dir"), f"tabletree-scratch-{uuid.uuid4().hex}")
+        _remove_at_exit(spark, folder)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
+def _remove_at_exit(spark: SparkSession, new_folder: str) -> None:
+    file_system, location = _locate(spark, new_folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+
+
+def _own(spark: SparkSession, new_folder: str) -> None:
+    paths = _scope_paths.get()
+    if paths is None:
+        _remove_at_exit(spark, new_folder)
+    else:
+        paths.append(new_folder)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/tabletree-{label}-{uuid.uuid4().hex}"
+    """A path for intermediate data in the shared folder that nothing else uses."""
+    folder = f"{shared_folder(spark)}/tabletree-{uuid.uuid4().hex}"
+    _own(spark, folder)
+    return f"{folder}/{label}"
+
+
+def scratch_checkpoint(rows: DataFrame) -> DataFrame:
+    """`rows.checkpoint()`, with files that are removed like any other intermediate data."""
+    shared_folder(rows.sparkSession)
+    stored = rows.checkpoint()
+    _own(rows.sparkSession, stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return stored
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, after the block, the intermediate data made in it. Results have to be written inside the block."""
+    paths: list[str] = []
+    outer = _scope_paths.set(paths)
+    try:
+        yield
+    finally:
+        _scope_paths.reset(outer)
+        for path in paths:
+            file_system, location = _locate(spark, path)
+            file_system.delete(location, True)
 
 
 @contextmanager
@@ -131,18 +173,23 @@ def write_json(spark: SparkSession, path: str, document: Any, replace: bool = Tr
             stream.close()
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
-    """Read back a document saved by `write_json`."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         raise FileNotFoundError(path)
     stream = file_system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def read_json(spark: SparkSession, path: str) -> Any:
+    """Read back a document saved by `write_json`."""
+    return json.loads(read_bytes(spark, path))
+
+
 def pin_arguments(spark: SparkSession, folder: str, arguments: dict[str, Any]) -> None:
     """Record what a restartable job in `folder` was started with, and refuse a restart with anything else."""
     path = f"{folder}/arguments.json"

@@ -1,6 +1,6 @@
 """Parquet tables, and the two ways in which jobs cut lineage without depending on any one executor."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tabletree.functions.columns import quoted
-from tabletree.sources.storage import publishing, scratch_path, shared_folder
+from tabletree.sources.storage import publishing, scratch_checkpoint, scratch_path, scratch_scope
 
 
 def table_path(folder: str, name: str) -> str:
@@ -35,15 +35,21 @@ def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute a large intermediate result once, as a columnar table in the shared folder."""
-    path = scratch_path(rows.sparkSession, "rows")
-    rows.write.parquet(path)
+    return materialize_result(rows.sparkSession, lambda: rows)
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what `compute` returns, and remove the intermediate data that it needed on the way."""
+    path = scratch_path(spark, "rows")
+    with scratch_scope(spark):
+        rows = compute()
+        rows.write.parquet(path)
     return _read_back(rows, path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, keeping their partitions and their order."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    return scratch_checkpoint(rows)
 
 
 def small_table(spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
