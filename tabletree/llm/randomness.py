@@ -12,8 +12,9 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 _DIGITS, _LOWER, _UPPER = string.digits, string.ascii_lowercase, string.ascii_uppercase
-# What each character of an identifier such as "parseHttp2Header" adds, at the least, to the sum of the statistics.
-STRUCTURE_PER_CHAR = 0.7
+# What each character of an identifier such as "parseHttp2Header" adds to the sum of the statistics. Of the names in
+# real source code three quarters add more than this at 16 characters, and nearly all do at 32.
+STRUCTURE_PER_CHAR = 1.0
 
 
 @dataclass(frozen=True)
