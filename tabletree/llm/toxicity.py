@@ -5,6 +5,7 @@ odds of a document are a bias plus the weights of its clauses. Training finds th
 labelled documents, and fits their strengths through the same grammar.
 """
 
+import math
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
@@ -31,7 +32,8 @@ SEED_INSULTS = "asshole bastard bitch cretin dumbass idiot idiots imbecile jerk
 _SEED_STRENGTH = 5.0
 _SEED_BIAS = -4.0
 
-_MIN_EXAMPLES_PER_TERM = 3
+# About how many candidate terms each example brings. So many chances at a coincidence have to be ruled out.
+_TERMS_PER_EXAMPLE = 20
 _CONFIDENCE = 2.0
 _RIDGE = 0.02
 _STEPS = 600
@@ -69,19 +71,19 @@ def train_toxicity(
     """Extend and refit `prior` on the documents that `labels` (`doc_id`, `toxic` 0 or 1) marks.
 
     At most `max_examples` labels are used, drawn by a hash of the id, and at most `max_terms` terms are added. These
-    two bound all that is broadcast or gathered. Null labels are ignored, and an id with both labels is toxic. Without
-    examples of both kinds the result is `prior`.
+    two bound all that is broadcast or gathered. Null labels are ignored, an id with both labels is toxic, and equal
+    examples count once. Without examples of both kinds the result is `prior`.
     """
     marked = labels.select(F.col("doc_id").cast("long").alias("doc_id"), (F.col("toxic").cast("int") > 0).alias("toxic"))
     marked = marked.dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sample = materialize(marked.orderBy(F.xxhash64("doc_id")).limit(max_examples))
-    examples = materialize(docs.select("doc_id", text_of().alias("text")).join(F.broadcast(sample), "doc_id").drop("doc_id"))
+    labelled = docs.select("doc_id", text_of().alias("text")).join(F.broadcast(sample), "doc_id")
+    examples = spread(materialize(labelled.select("text", "toxic").distinct()))
     sizes = dict(examples.groupBy("toxic").count().collect())
     if len(sizes) < 2:
         return prior
 
-    examples = spread(examples)
-    terms = list(dict.fromkeys([*prior.strengths, *_telling_terms(examples, sizes[True] / sum(sizes.values()), max_terms)]))
+    terms = list(dict.fromkeys([*prior.strengths, *_telling_terms(examples, sizes, max_terms)]))
     schema = "toxic boolean, terms array<int>, weights array<double>"
     matched = examples.mapInArrow(partial(_match_examples, terms, prior.grammar.compile()), schema)
     start = np.array([prior.strengths.get(term, 0.0) for term in terms])
@@ -89,13 +91,17 @@ def train_toxicity(
     return ToxicityModel(dict(zip(terms, strengths.tolist())), bias, prior.grammar)
 
 
-def _telling_terms(examples: DataFrame, toxic_share: float, limit: int) -> list[str]:
-    """The terms whose documents are mostly toxic, best first by the lower Wilson bound of that share."""
+def _telling_terms(examples: DataFrame, sizes: Mapping[bool, int], limit: int) -> list[str]:
+    """The terms whose examples are mostly toxic, and not by chance. The best by the lower Wilson bound come first."""
     counts = examples.mapInArrow(_count_terms, "term string, n_docs long, n_toxic long").groupBy("term").sum()
     n_docs, n_toxic, margin = F.col("sum(n_docs)"), F.col("sum(n_toxic)"), _CONFIDENCE**2
-    spread_of_share = _CONFIDENCE * F.sqrt(n_toxic * (1 - n_toxic / n_docs) + margin / 4)
-    bound = (n_toxic + margin / 2 - spread_of_share) / (n_docs + margin)
-    telling = counts.where((n_toxic >= _MIN_EXAMPLES_PER_TERM) & (bound > toxic_share + (1 - toxic_share) / 3))
+    doubt = _CONFIDENCE * F.sqrt(n_toxic * (1 - n_toxic / n_docs) + margin / 4)
+    bound = (n_toxic + margin / 2 - doubt) / (n_docs + margin)
+
+    n_examples, sides = sum(sizes.values()), {True: n_toxic, False: n_docs - n_toxic}
+    surprise = sum(n * F.log(F.greatest(n, F.lit(1)) / n_docs * n_examples / sizes[side]) for side, n in sides.items())
+    is_mostly_toxic = bound > (1 + 2 * sizes[True] / n_examples) / 3
+    telling = counts.where(is_mostly_toxic & (surprise > math.log(_TERMS_PER_EXAMPLE * n_examples)))
     return [row.term for row in telling.orderBy(bound.desc(), "term").limit(limit).collect()]
 
 
