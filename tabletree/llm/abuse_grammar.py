@@ -58,7 +58,7 @@ _ATTACKS = (Symbol.INSULT, Symbol.AIMED_INSULT, Symbol.THREAT)
 
 @dataclass(frozen=True)
 class Grammar:
-    """The factors for attacks that are `aimed` at someone, `negated` or `reported`, and how many tokens a cue reaches."""
+    """The factors for attacks that are `aimed` at someone, `negated` or `reported`, and a cue's `reach` in tokens."""
 
     aimed: float = 1.5
     negated: float = 0.15
@@ -86,7 +86,8 @@ def _threat(grammar: Grammar, state: tuple[int, int], symbol: Symbol) -> Arc:
     if symbol == Symbol.HARM and intent:
         return Arc((0, grammar.reach - 1), symbol)
     fading = max(intent - 1, 0), max(harm - 1, 0)
-    return Arc({Symbol.INTENT: (grammar.reach, 0), Symbol.PAUSE: (0, 0), Symbol.STOP: (0, 0)}.get(symbol, fading), symbol)
+    resets = {Symbol.INTENT: (grammar.reach, 0), Symbol.PAUSE: (0, 0), Symbol.STOP: (0, 0)}
+    return Arc(resets.get(symbol, fading), symbol)
 
 
 def _negation(grammar: Grammar, reach: int, symbol: Symbol) -> Arc:
@@ -106,7 +107,8 @@ def _reported_speech(grammar: Grammar, state: tuple[bool, bool], symbol: Symbol)
 
 def _insult(grammar: Grammar, state: int, symbol: Symbol) -> Arc:
     """Every attack is a match, and an aimed insult a stronger one."""
-    return Arc(state, Symbol.MATCH if symbol in _ATTACKS else symbol, grammar.aimed if symbol == Symbol.AIMED_INSULT else 1.0)
+    weight = grammar.aimed if symbol == Symbol.AIMED_INSULT else 1.0
+    return Arc(state, Symbol.MATCH if symbol in _ATTACKS else symbol, weight)
 
 
 class Clause(NamedTuple):
@@ -134,7 +136,7 @@ def term_forms(entries: pa.Array) -> list[pa.Array]:
 
 
 def matched_clauses(tokens: Words, terms: Sequence[str], machine: Transducer) -> Iterator[Clause]:
-    """The clauses in which the grammar finds attacks. A token that several `terms` match counts as the first of them."""
+    """The clauses in which the grammar finds attacks. A token that matches several `terms` counts as the first."""
     known = pa.array(terms, tokens.vocabulary.type)
     numbers = np.min([pc.index_in(form, known).fill_null(len(terms)) for form in term_forms(tokens.vocabulary)], axis=0)
     classes = np.where(numbers < len(terms), Symbol.INSULT, Symbol.OTHER).astype(np.int8)
@@ -144,7 +146,8 @@ def matched_clauses(tokens: Words, terms: Sequence[str], machine: Transducer) ->
 
     # Every stop returns the machine to its start, so only clauses with a word of abuse or harm need to be read.
     borders = np.sort(np.append(tokens.offsets, np.flatnonzero(symbols == Symbol.STOP) + 1))
-    suspects = np.unique(np.searchsorted(borders, np.flatnonzero(np.isin(symbols, [Symbol.INSULT, Symbol.HARM])), "right"))
+    triggers = np.flatnonzero(np.isin(symbols, [Symbol.INSULT, Symbol.HARM]))
+    suspects = np.unique(np.searchsorted(borders, triggers, "right"))
     rows = np.searchsorted(tokens.offsets, borders[suspects - 1], "right") - 1
     for row, start, end in zip(rows.tolist(), borders[suspects - 1].tolist(), borders[suspects].tolist()):
         matches = [

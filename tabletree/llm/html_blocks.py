@@ -46,7 +46,9 @@ _FURNITURE_WORDS = {
 
 _ATTRIBUTES = r"""(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+"""
 _MARKUP = re.compile(
-    rf"<(?:!--.*?(?:-->|\Z)|[!?][^>]*>?|({_RAW_TEXT})(?=[\s/>]).*?(?:</\1\s*>|\Z)|(/?)([a-z][^\s/>]*)({_ATTRIBUTES})>?)",
+    r"<(?:!--.*?(?:-->|\Z)|[!?][^>]*>?"
+    rf"|({_RAW_TEXT})(?=[\s/>]).*?(?:</\1\s*>|\Z)"
+    rf"|(/?)([a-z][^\s/>]*)({_ATTRIBUTES})>?)",
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")

@@ -180,7 +180,8 @@ def _answers(asked: DataFrame, stored: DataFrame, look_up: Callable, topic: str)
         values, offsets = look_up(parcels, shard)
         return parcels.select(["block", "shard"]).append_column("answer", to_binary(values, offsets))
 
-    answers = asked.groupBy("shard").cogroup(stored.groupBy("shard")).applyInArrow(answer, "block long, shard long, answer binary")
+    delivered = asked.groupBy("shard").cogroup(stored.groupBy("shard"))
+    answers = delivered.applyInArrow(answer, "block long, shard long, answer binary")
     return answers.withColumn("topic", F.lit(topic))
 
 
@@ -194,7 +195,9 @@ def _gram_levels(parcels: pa.Table, shard: pa.Table) -> tuple[np.ndarray, np.nda
     return CountFilter(bits, np.array([0, len(bits)])).levels(keys.astype(np.uint64)), offsets
 
 
-def _score_block(order: int, shards: int, total: float, shared: Broadcast | None, block: pa.Table, replies: pa.Table) -> pa.Table:
+def _score_block(
+    order: int, shards: int, total: float, shared: Broadcast | None, block: pa.Table, replies: pa.Table
+) -> pa.Table:
     def answered(topic: str, dtype: type) -> np.ndarray:
         return unpack(replies.filter(pc.equal(replies["topic"], topic)).sort_by("shard"), "answer", dtype)
 

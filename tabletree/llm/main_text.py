@@ -39,7 +39,7 @@ _RESULT = "page_id long, url string, text string, n_template_words long"
 
 @dataclass(frozen=True)
 class Template:
-    """What counts as a host's template: a passage of `words` words on at least so many, and such a share, of its pages."""
+    """A host's template is its passages of `words` words that are on so many of its `pages`, and on such a `share`."""
 
     words: int = 8
     pages: int = 2
@@ -74,11 +74,11 @@ def extract_main_text(pages: DataFrame, template: Template = Template()) -> Data
     placed = spread(lookup(rows, large, ["host"])).fillna({"parts": 1, "host_pages": 0})
     parsed = placed.withColumn("parsed", sliced_udf(_parse, "text string, zones binary")("html"))
     grouped = _in_groups(parsed.withColumn("part", F.pmod(F.xxhash64("page_id", "url"), "parts")), groups)
-    grouped = grouped.select("group", "page_id", "url", "host", "has_host", "parts", "host_pages", "parsed.*").groupBy("group")
+    grouped = grouped.select("*", "parsed.*").drop("html", "parsed", "part").groupBy("group")
 
     counts = grouped.applyInArrow(lambda group: _count_passages(template, group), _PASSAGES)
     totals = counts.groupBy("host", "parts", "host_pages", "passage").agg(F.sum("n_pages").alias("n_pages"))
-    common = totals.where((F.col("n_pages") >= template.pages) & (F.col("n_pages") >= template.share * F.col("host_pages")))
+    common = totals.where(f"n_pages >= greatest({template.pages}, {template.share}D * host_pages)")
     verdicts = _in_groups(common.selectExpr("*", "explode(sequence(0L, parts - 1)) AS part"), groups)
     return grouped.cogroup(verdicts.groupBy("group")).applyInArrow(partial(_keep_unique_runs, template), _RESULT)
 
@@ -96,7 +96,8 @@ def _parse(pages: pa.Array) -> pa.StructArray:
 
 def _passages(words: Words, group: pa.Table, length: int) -> np.ndarray:
     """A name for the passage that starts at each word, which is the same in every group of the same host."""
-    return chain(words.window_hashes(length), np.repeat(group["host"].to_numpy().view(np.uint64), words.counts)).view(np.int64)
+    hosts = np.repeat(group["host"].to_numpy().view(np.uint64), words.counts)
+    return chain(words.window_hashes(length), hosts).view(np.int64)
 
 
 def _count_passages(template: Template, group: pa.Table) -> pa.Table:
@@ -120,7 +121,8 @@ def _count_passages(template: Template, group: pa.Table) -> pa.Table:
         "passage": _passages(words, group, template.words)[start - page],
         "n_pages": n_pages,
     }
-    return pa.table(found).filter((n_pages > 1) & ((found["parts"].to_numpy() > 1) | (n_pages >= template.share * here)))
+    may_be_common = (found["parts"].to_numpy() > 1) | (n_pages >= template.share * here)
+    return pa.table(found).filter((n_pages > 1) & may_be_common)
 
 
 def _keep_unique_runs(template: Template, group: pa.Table, verdicts: pa.Table) -> pa.Table:
@@ -142,11 +144,13 @@ def _keep_unique_runs(template: Template, group: pa.Table, verdicts: pa.Table) -
     def on_page(chosen: np.ndarray) -> np.ndarray:
         return (row_sums(chosen, block_offsets) > 0)[page_of]
 
-    content = np.select([on_page(zones == Zone.ARTICLE), on_page(zones == Zone.MAIN)], [Zone.ARTICLE, Zone.MAIN], Zone.UNMARKED)
+    declared = [Zone.ARTICLE, Zone.MAIN]
+    content = np.select([on_page(zones == zone) for zone in declared], declared, Zone.UNMARKED)
     eligible = zones == content
     kept = eligible & (block_grades < np.where(content == Zone.UNMARKED, 1, 2))
     for grade in (1, 2):
         kept |= eligible & (block_grades == grade) & ~on_page(kept)
 
     texts = pc.binary_join(to_lists(lines.filter(kept), offsets_of(row_sums(kept, block_offsets))), "\n")
-    return pa.table({"page_id": group["page_id"], "url": group["url"], "text": texts, "n_template_words": row_sums(coverage[0], by_page.offsets)})
+    columns = {"text": texts, "n_template_words": row_sums(coverage[0], by_page.offsets)}
+    return pa.table({"page_id": group["page_id"], "url": group["url"], **columns})

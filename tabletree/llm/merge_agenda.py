@@ -57,7 +57,13 @@ def _is_skipped(keys: np.ndarray, merged: np.ndarray, dropout: float) -> np.ndar
 
 
 def _merge_in_lockstep(
-    table: MergeTable, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, width: int, keys: np.ndarray, dropout: float
+    table: MergeTable,
+    symbols: np.ndarray,
+    starts: np.ndarray,
+    lengths: np.ndarray,
+    width: int,
+    keys: np.ndarray,
+    dropout: float,
 ) -> None:
     # A spare column of `NO_SYMBOL` parts the rows, so that neighbours need no check for the ends of a run.
     width += 1
@@ -101,7 +107,8 @@ def _merge_by_heap(table: MergeTable, run: list[int], keys: np.ndarray, dropout:
         propose(place, place + 1)
     while agenda:
         _, left, right, *pair, merged = heapq.heappop(agenda)
-        if pair == [cells[left], cells[right]] and not _is_skipped(keys[left : left + 1], np.array([merged]), dropout)[0]:
+        is_current = pair == [cells[left], cells[right]]
+        if is_current and not _is_skipped(keys[left : left + 1], np.array([merged]), dropout)[0]:
             cells[left], cells[right] = merged, NO_SYMBOL
             after[left], before[after[right]] = after[right], left
             propose(before[left], left)

@@ -5,7 +5,7 @@
 2. Documents of equal size whose shared shingles are equal form a *class*, which one set stands for. That folds up
    exact copies, and also copies that differ in a serial number or a date.
 3. Similar sets share a token among the first few of each, their *prefixes*. Each such token has an *anchor*, the first
-   class with it in its prefix, and a set goes to the anchors of its prefix. These are few, as near copies agree on them.
+   class with it in its prefix, and a set goes to the anchors of its prefix. Near copies agree on these few.
 4. The sets at an anchor are dealt into tiles of bounded size. A task stores one tile in a trie and traverses it with
    another. It returns a spanning forest of the links and their number per set, never the pairs.
 
@@ -61,7 +61,9 @@ def similarity_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, simil
     return materialize_result(docs.sparkSession, compute)
 
 
-def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: float = SIMILARITY) -> DataFrame:
+def keep_one_per_group(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: float = SIMILARITY
+) -> DataFrame:
     """Of each of the `similarity_groups` the document with the smallest id, with all its columns.
 
     Links need not be counted for this, so sets that are known to be connected are not compared with each other. A
@@ -176,7 +178,8 @@ def _tiled(members: DataFrame, is_leading: Column, probe_all: bool = True) -> Da
     The leading members of an anchor fill its first tiles, which meet every tile. Without `probe_all` only tile 0 does.
     """
     members = members.withColumn("leads", is_leading)
-    sizes = members.groupBy("anchor").agg(_tiles_for(F.col("leads")).alias("front"), _tiles_for(~F.col("leads")).alias("back"))
+    front, back = _tiles_for(F.col("leads")).alias("front"), _tiles_for(~F.col("leads")).alias("back")
+    sizes = members.groupBy("anchor").agg(front, back)
     sized = lookup(members, materialize(sizes.where("front > 0")), ["anchor"], "inner")
     tile = F.expr("if(leads, pmod(xxhash64(node), front), front + pmod(xxhash64(node), back))")
     probing = F.col("front") if probe_all else F.lit(1)
@@ -198,7 +201,8 @@ def _join_tiles(tiled: DataFrame, sets: DataFrame, threshold: Fraction) -> DataF
     """`node`, a `peer` that it is connected to, and the `n_links` that one pair of tiles gives each of its copies."""
     wanted = materialize(tiled.select("anchor", "node", "tile", "last_partner", "n_shingles", "copies", "owned"))
     tokens = sets.select(F.col("row_no").alias("node"), "tokens").where("tokens IS NOT NULL")
-    members = tokens.join(broadcast_if_small(wanted), "node").selectExpr("*", "explode(sequence(0L, last_partner)) AS other")
+    members = tokens.join(broadcast_if_small(wanted), "node")
+    members = members.selectExpr("*", "explode(sequence(0L, last_partner)) AS other")
     cell = ["anchor", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high")]
     member = F.struct("node", "tile", "n_shingles", "copies", "owned", "tokens").alias("member")
     # Cells are small for the work in them, so their number of tasks is fixed rather than chosen by bytes.

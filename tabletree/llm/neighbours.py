@@ -51,7 +51,9 @@ class VectorIndex:
         return len(self.router.weights)
 
 
-def build_index(vectors: DataFrame, parts: int | None = None, sample_rows: int = SAMPLE_ROWS, seed: int = DEFAULT_SEED) -> VectorIndex:
+def build_index(
+    vectors: DataFrame, parts: int | None = None, sample_rows: int = SAMPLE_ROWS, seed: int = DEFAULT_SEED
+) -> VectorIndex:
     """Index every usable row of `vec_id` and `embedding`, with a router learned from at most `sample_rows` of them.
 
     By default the number of parts grows with the square root of the number of rows, as far as the sample supports.
@@ -72,12 +74,15 @@ def build_index(vectors: DataFrame, parts: int | None = None, sample_rows: int =
     graph = spark.range(len(points)).mapInArrow(partial(_graph_rows, shared), "neighbours array<int>").toArrow()
     shared.destroy()
 
-    neighbours, random = whole(graph["neighbours"]).flatten().to_numpy().reshape(len(points), -1), np.random.default_rng(seed)
+    neighbours = whole(graph["neighbours"]).flatten().to_numpy().reshape(len(points), -1)
+    random = np.random.default_rng(seed)
     router = Router.fit(points, partition_graph(points, neighbours, parts, random)[neighbours], parts, random)
     return VectorIndex(materialize(rows.withColumn("part", _routes(router, 1)[0])), router)
 
 
-def recall_by_probes(index: VectorIndex, queries: DataFrame, count: int = NEIGHBOURS, trials: int = TRIAL_QUERIES) -> list[float]:
+def recall_by_probes(
+    index: VectorIndex, queries: DataFrame, count: int = NEIGHBOURS, trials: int = TRIAL_QUERIES
+) -> list[float]:
     """The share of the true neighbours that lie in the first 1, 2, ... parts that a query probes.
 
     It is measured on at most `trials` of the queries, by brute force over the whole index.
@@ -107,22 +112,27 @@ def search(index: VectorIndex, queries: DataFrame, probes: int, count: int = NEI
     return found.join(served, "query_id", "semi").union(search(index, wanting, index.router.parts, count))
 
 
-def search_with_recall(index: VectorIndex, queries: DataFrame, recall: float = RECALL, count: int = NEIGHBOURS) -> DataFrame:
+def search_with_recall(
+    index: VectorIndex, queries: DataFrame, recall: float = RECALL, count: int = NEIGHBOURS
+) -> DataFrame:
     """`search` with the fewest `probes` that reach `recall`. Those and the `measured_recall` are added as columns."""
     if not 0 <= recall <= 1:
         raise ValueError("the recall must be from 0 to 1")
     probes, measured = next(pair for pair in enumerate(recall_by_probes(index, queries, count), 1) if pair[1] >= recall)
-    return search(index, queries, probes, count).withColumns({"probes": F.lit(probes), "measured_recall": F.lit(measured)})
+    found = search(index, queries, probes, count)
+    return found.withColumns({"probes": F.lit(probes), "measured_recall": F.lit(measured)})
 
 
 def _usable(vectors: DataFrame, dimensions: int | None = None) -> DataFrame:
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
     # Spark orders NaN above infinity, and array_contains is null rather than false for an array that holds a null.
     largest = "greatest(double(array_max(embedding)), -double(array_min(embedding)))"
-    usable = f"vec_id IS NOT NULL AND {largest} > 0 AND {largest} < double('inf') AND NOT array_contains(embedding, double('inf'))"
+    has_no_null = "NOT array_contains(embedding, double('inf'))"
+    usable = f"vec_id IS NOT NULL AND {largest} > 0 AND {largest} < double('inf') AND {has_no_null}"
     if dimensions is None:
         return rows.where(usable)
-    return rows.where(f"{usable} AND size(embedding) = {dimensions}").groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    fitting = rows.where(f"{usable} AND size(embedding) = {dimensions}")
+    return fitting.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
@@ -173,7 +183,8 @@ def _nearest(index: VectorIndex, routed: DataFrame, count: int) -> DataFrame:
 
 def _rank_cell(rows: pa.Table, queries: pa.Table, count: int) -> pa.Table:
     """For each query, the `count` best of the rows."""
-    found = [pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64(), "part": pa.int32()}).empty_table()]
+    schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64(), "part": pa.int32()})
+    found = [schema.empty_table()]
     if not len(rows) or not len(queries):
         return found[0]
     rows, dimensions = rows.sort_by("vec_id"), len(rows["embedding"][0])
@@ -191,7 +202,9 @@ def _rank_cell(rows: pa.Table, queries: pa.Table, count: int) -> pa.Table:
     return pa.concat_tables(found)
 
 
-def _best_products(queries: np.ndarray, vectors: np.ndarray, excluded: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
+def _best_products(
+    queries: np.ndarray, vectors: np.ndarray, excluded: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The numbers of the query and the vector, and the product, of each query's `count` largest inner products.
 
     A matrix product may round the same pair differently from one call to the next. It only makes a shortlist, with

@@ -32,7 +32,9 @@ _CALL_BYTES = 2**16
 _SPACE = ord(" ")
 
 
-def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS, end_id: int = 0) -> DataFrame:
+def cut_into_pieces(
+    docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS, end_id: int = 0
+) -> DataFrame:
     """Tokenize each text, append `end_id`, and return its pieces: `doc_id`, `piece`, `start`, `length` and `ids`.
 
     A document of at most `capacity` tokens is one piece. A longer one is cut into full pieces, after a first one that
@@ -71,7 +73,8 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per `sequence_id` with its `ids`, and the `doc_ids` and `offsets` of its pieces for attention masks."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     ids = "aggregate(parts.ids, X'', (ids, part) -> concat(ids, part)) AS ids"
-    return packed.groupBy("sequence_id").agg(parts).selectExpr("sequence_id", ids, "parts.doc_id AS doc_ids", "parts.offset AS offsets")
+    sequences = packed.groupBy("sequence_id").agg(parts)
+    return sequences.selectExpr("sequence_id", ids, "parts.doc_id AS doc_ids", "parts.offset AS offsets")
 
 
 def _places(plan: Sequence[Pattern]) -> list[dict[str, int]]:
@@ -119,7 +122,7 @@ class _Encoder:
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         offsets = from_binary(words, np.uint8)[1]
-        calls = (words[rows].cast(pa.string()).to_numpy(False).tolist() for rows in slices(np.diff(offsets), _CALL_BYTES))
+        calls = (words[rows].cast(pa.string()).to_pylist() for rows in slices(np.diff(offsets), _CALL_BYTES))
         ids = np.fromiter(chain.from_iterable(self._ids(call, is_pretokenized=True) for call in calls), np.uint32)
         return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
 
@@ -151,7 +154,9 @@ def _word_borders(data: np.ndarray) -> np.ndarray:
     return spaces[~may_be_blank[data[spaces + 1]]]
 
 
-def _cut(definition: Broadcast, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(
+    definition: Broadcast, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     encoder = None
     for batch in text_slices(batches, _SLICE_BYTES):
         encoder = encoder or _Encoder(definition.value)
@@ -163,4 +168,5 @@ def _cut(definition: Broadcast, capacity: int, end_id: int, batches: Iterator[pa
         end = (sizes[rows] - 1) % capacity + 1 + piece * capacity
         start = np.maximum(end - capacity, 0)
         columns = [batch["doc_id"].take(rows), piece.astype(np.int32), start, end - start]
-        yield pa.record_batch([*columns, to_binary(ids, offsets_of(end - start))], ["doc_id", "piece", "start", "length", "ids"])
+        columns.append(to_binary(ids, offsets_of(end - start)))
+        yield pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids"])

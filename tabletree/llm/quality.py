@@ -94,7 +94,7 @@ def build_ledger(docs: DataFrame, path: str | None = None) -> DataFrame:
     Rows are judged one by one and whole, so repeated rows and null ids each get their entry. A null or empty text
     measures 0 throughout and fails `too_short` alone.
     """
-    ledger = _with_failures(spread(docs.select("doc_id", "text")), "text").select("doc_id", *MEASUREMENTS, "failed_rules")
+    ledger = _with_failures(spread(docs.select("doc_id", "text")), "text").drop("text")
     return materialize(ledger) if path is None else save_table(ledger, path)
 
 

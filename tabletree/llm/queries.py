@@ -59,14 +59,16 @@ def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
     docs, held_out = read_table(spark, tables, "documents"), _in_fold(1).alias("held_out")
     model = train_model(docs.where(~held_out))
     train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
-    return score_texts(docs, model).select("doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score")
+    scored = score_texts(docs, model)
+    return scored.select("doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
 def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """The ledger of every document, with the verdicts of the basic policy and of the current one."""
     ledger = quality.build_ledger(read_table(spark, tables, "documents"))
     verdicts = (~quality.BASIC.keeps()).alias("base_failed"), quality.CURRENT.keeps().alias("kept")
-    return ledger.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", *verdicts, "failed_rules")
+    figures = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    return ledger.select("doc_id", *figures, *verdicts, "failed_rules")
 
 
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:

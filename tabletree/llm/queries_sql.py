@@ -10,7 +10,9 @@ triples AS (
     FROM placed WINDOW reading AS (PARTITION BY doc_id ORDER BY place)
 ),
 counted AS (SELECT *, count(triple) OVER (PARTITION BY doc_id, triple) > 1 AS repeats FROM triples),
-marked AS (SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 2 PRECEDING) AS inside FROM counted),
+marked AS (
+    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 2 PRECEDING) AS inside FROM counted
+),
 by_words AS (
     SELECT doc_id, count(word) AS n_words, coalesce(sum(length(word)), 0)::BIGINT AS word_chars,
         coalesce(sum(len(regexp_extract_all(word, '[#*$%&|<>]'))), 0)::BIGINT AS n_symbols,
@@ -25,7 +27,8 @@ distinct_lines AS (
     FROM (SELECT doc_id, unnest(lines) AS line FROM split) GROUP BY doc_id, line
 ),
 by_lines AS (
-    SELECT doc_id, sum(if(trimmed = '', 0, times)) AS n_lines, sum(if(trimmed = '', 0, times - 1))::BIGINT AS n_dup_lines,
+    SELECT doc_id, sum(if(trimmed = '', 0, times)) AS n_lines,
+        sum(if(trimmed = '', 0, times - 1))::BIGINT AS n_dup_lines,
         sum(length(trimmed) * (times - 1)) AS dup_chars,
         sum(if(regexp_matches(trimmed, '^[-*•‣◦] '), times, 0)) AS bullets,
         sum(if(regexp_matches(trimmed, '(\.\.\.|…)$'), times, 0)) AS ellipses

@@ -59,9 +59,10 @@ def battery(token: str, encoding: Encoding) -> dict[str, float]:
     class_of = {character: place for place, members in enumerate(encoding.classes) for character in members}
     classes = [class_of[character] for character in token]
     shares = [len(members) / len(alphabet) for members in encoding.classes]
+    class_sizes = map(classes.count, range(len(shares)))
     return {
         "uniformity": max(0.0, _uniformity(token, len(alphabet))) ** 2,
-        "balance": sum((classes.count(place) - size * share) ** 2 / (size * share) for place, share in enumerate(shares)),
+        "balance": sum((seen - size * share) ** 2 / (size * share) for seen, share in zip(class_sizes, shares)),
         "runs": _runs(classes, shares) ** 2,
         "serial": _serial_correlation([*map(alphabet.index, token)], len(alphabet)) ** 2,
     }

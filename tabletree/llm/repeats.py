@@ -92,7 +92,7 @@ def find_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """The documents, with all their columns, and the texts that `find_repeats` keeps. One that loses every word goes."""
+    """The documents, with all their columns, and the texts that `find_repeats` keeps. One that loses all words goes."""
     blocks = Blocks.store(docs)
     rows = _without_repeats(blocks, window, originals=True)
     return blocks.restore(rows.where("n_removed = 0 OR n_removed < n_words"), F.col("kept_text"))

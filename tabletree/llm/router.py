@@ -12,8 +12,8 @@ from tabletree.llm.arrays import run_offsets
 
 IMBALANCE = 0.1
 
-_SEEDING_ROUNDS = 6
-_REFINING_ROUNDS = 20
+_SEEDING_PASSES = 6
+_REFINING_PASSES = 20
 _TRAINING_STEPS = 400
 _BATCH_ROWS = 1024
 
@@ -27,18 +27,18 @@ def directions(vectors: np.ndarray) -> np.ndarray:
 def partition_graph(points: np.ndarray, neighbours: np.ndarray, parts: int, random: np.random.Generator) -> np.ndarray:
     """The part of each point, by label propagation under a limit on the size of a part.
 
-    It starts from balanced clusters. In each round half of the points may move to where most of their edges lead.
+    It starts from balanced clusters. In each pass half of the points may move to where most of their edges lead.
     """
     capacity = int(np.ceil((1 + IMBALANCE) * len(points) / parts))
     centres = points[random.choice(len(points), parts, replace=False)]
-    for _ in range(_SEEDING_ROUNDS):
+    for _ in range(_SEEDING_PASSES):
         labels = _assign(points @ centres.T, np.full(parts, capacity))
         np.add.at(centres, labels, points)
         centres /= np.linalg.norm(centres, axis=1, keepdims=True) + 1e-12
 
     sources, targets = np.repeat(np.arange(len(points)), neighbours.shape[1]), neighbours.ravel()
     sources, targets = np.append(sources, targets), np.append(targets, sources)
-    for _ in range(_REFINING_ROUNDS):
+    for _ in range(_REFINING_PASSES):
         edges = np.zeros((len(points), parts), np.float32)
         np.add.at(edges.ravel(), sources * parts + labels[targets], np.float32(1))
         edges[np.arange(len(points)), labels] += 0.5

@@ -7,7 +7,7 @@ from itertools import groupby
 
 import numpy as np
 
-from tabletree.llm.arrays import offsets_of, row_numbers, run_offsets
+from tabletree.llm.arrays import row_numbers, run_offsets
 
 
 @dataclass

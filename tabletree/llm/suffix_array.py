@@ -6,7 +6,7 @@ from tabletree.llm.arrays import run_offsets
 
 
 def suffix_array(tokens: np.ndarray) -> np.ndarray:
-    """The starts of all suffixes in ascending order, by prefix doubling. Each round sorts only the suffixes still tied."""
+    """The starts of all suffixes in ascending order, by prefix doubling. Each step sorts only those still tied."""
     size = len(tokens)
     order, ranks = np.arange(size), np.zeros(size + 1, np.int64)
     tied, keys, known = np.arange(size), tokens, 1

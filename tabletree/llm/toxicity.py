@@ -42,7 +42,7 @@ _COUNTING_BYTES = 8 * 2**20
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The `strengths` of terms in log odds, in order of precedence, the `bias` of a text without any, and the `grammar`."""
+    """The `strengths` of terms in log odds, in order of precedence, and the `bias` of a text without any."""
 
     strengths: Mapping[str, float] = field(
         default_factory=lambda: dict.fromkeys([THREAT_TERM, *SEED_INSULTS.split()], _SEED_STRENGTH)
@@ -57,7 +57,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> D
     Texts are read whole and one by one, without a shuffle, so repeated rows and null ids each get their own result.
     A null or empty text has the score of the bias and no worst clause. Of equally bad clauses the first is shown.
     """
-    judge = sliced_udf(partial(_judge, model, model.grammar.compile()), "score double, n_clauses long, worst_clause string")
+    returns = "score double, n_clauses long, worst_clause string"
+    judge = sliced_udf(partial(_judge, model, model.grammar.compile()), returns)
     return ids_and_texts(docs).select("doc_id", judge("text").alias("verdict")).select("doc_id", "verdict.*")
 
 
@@ -74,7 +75,7 @@ def train_toxicity(
     two bound all that is broadcast or gathered. Null labels are ignored, an id with both labels is toxic, and equal
     examples count once. Without examples of both kinds the result is `prior`.
     """
-    marked = labels.select(F.col("doc_id").cast("long").alias("doc_id"), (F.col("toxic").cast("int") > 0).alias("toxic"))
+    marked = labels.selectExpr("bigint(doc_id) AS doc_id", "int(toxic) > 0 AS toxic")
     marked = marked.dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sample = materialize(marked.orderBy(F.xxhash64("doc_id")).limit(max_examples))
     labelled = docs.select("doc_id", text_of().alias("text")).join(F.broadcast(sample), "doc_id")
@@ -87,7 +88,8 @@ def train_toxicity(
     schema = "toxic boolean, terms array<int>, weights array<double>"
     matched = examples.mapInArrow(partial(_match_examples, terms, prior.grammar.compile()), schema)
     start = np.array([prior.strengths.get(term, 0.0) for term in terms])
-    strengths, bias = _fit(matched.groupBy(matched.columns).count().orderBy(matched.columns).toArrow(), start, prior.bias)
+    patterns = matched.groupBy(matched.columns).count().orderBy(matched.columns)
+    strengths, bias = _fit(patterns.toArrow(), start, prior.bias)
     return ToxicityModel(dict(zip(terms, strengths.tolist())), bias, prior.grammar)
 
 
@@ -114,11 +116,14 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             present = pd.unique(pairs >> 32 << 32 | terms.indices.to_numpy()[pairs & 0xFFFFFFFF])
             count = partial(np.bincount, minlength=len(terms.dictionary))
             codes = present & 0xFFFFFFFF
-            counts = pa.record_batch([terms.dictionary, count(codes), count(codes[is_toxic[present >> 32]])], ["term", "n_docs", "n_toxic"])
+            n_docs, n_toxic = count(codes), count(codes[is_toxic[present >> 32]])
+            counts = pa.record_batch({"term": terms.dictionary, "n_docs": n_docs, "n_toxic": n_toxic})
             yield counts.filter(pc.match_substring_regex(terms.dictionary, r"\pL"))
 
 
-def _match_examples(terms: list[str], machine: Transducer, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _match_examples(
+    terms: list[str], machine: Transducer, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         totals = [Counter() for _ in range(len(batch))]
         for clause in matched_clauses(tokenize(batch["text"]), terms, machine):
@@ -138,7 +143,8 @@ def _fit(examples: pa.Table, start: np.ndarray, bias: float) -> tuple[np.ndarray
     values, squares = centre.copy(), np.full(len(centre), 1.0)
     for _ in range(_STEPS):
         errors = counts * (_sigmoid(np.bincount(rows, values[terms] * weights, len(counts)) + values[-1]) - is_toxic)
-        gradient = np.append(np.bincount(terms, errors[rows] * weights, len(start)), errors.sum()) + _RIDGE * (values - centre)
+        gradient = np.append(np.bincount(terms, errors[rows] * weights, len(start)), errors.sum())
+        gradient += _RIDGE * (values - centre)
         squares += gradient**2
         values -= gradient / np.sqrt(squares)
         values[:-1] = np.maximum(values[:-1], 0)
@@ -160,6 +166,6 @@ def _judge(model: ToxicityModel, machine: Transducer, texts: pa.Array) -> pa.Str
         n_clauses[clause.row] += weight > 0
         if weight > worst.get(clause.row, (0,))[0]:
             worst[clause.row] = weight, clause.tokens
-    shown = {row: " ".join(tokens.vocabulary.take(tokens.codes[place]).to_pylist()) for row, (_, place) in worst.items()}
+    shown = {row: " ".join(tokens.vocabulary.take(tokens.codes[span]).to_pylist()) for row, (_, span) in worst.items()}
     columns = [_sigmoid(log_odds), n_clauses, pa.array(map(shown.get, range(len(texts))), pa.string())]
     return pa.StructArray.from_arrays(columns, ["score", "n_clauses", "worst_clause"])

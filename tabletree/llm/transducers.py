@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Hashable, Iterable, Mapping
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 
 class Arc(NamedTuple):
@@ -20,7 +20,7 @@ class Transducer:
     arcs: tuple[Mapping[Hashable, Arc], ...]
 
     @classmethod
-    def build(cls, start: Hashable, step: Callable[[Hashable, Hashable], Arc], alphabet: Iterable[Hashable]) -> "Transducer":
+    def build(cls, start: Hashable, step: Callable[[Hashable, Hashable], Arc], alphabet: Iterable[Hashable]) -> Self:
         """Tabulate the states that `step` can reach from `start`."""
         alphabet, numbers, states, arcs = list(alphabet), {start: 0}, [start], []
         for state in states:
@@ -31,7 +31,7 @@ class Transducer:
             arcs.append({symbol: arc._replace(state=numbers[arc.state]) for symbol, arc in leaving.items()})
         return cls(tuple(arcs))
 
-    def then(self, other: "Transducer") -> "Transducer":
+    def then(self, other: Self) -> Self:
         """The composition: one transducer that does what `other` would do with the output of this one."""
 
         def step(states: tuple[int, int], symbol: Hashable) -> Arc:
@@ -39,7 +39,7 @@ class Transducer:
             second = other.arcs[states[1]][first.output]
             return Arc((first.state, second.state), second.output, first.weight * second.weight)
 
-        return Transducer.build((0, 0), step, self.arcs[0])
+        return self.build((0, 0), step, self.arcs[0])
 
     def path(self, symbols: Iterable[Hashable]) -> list[Arc]:
         """The arcs that reading `symbols` takes."""
