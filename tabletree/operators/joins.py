@@ -20,9 +20,14 @@ def table_bytes(table: DataFrame) -> int:
     return table.select(row_bytes().alias("n_bytes")).agg(F.sum("n_bytes")).first()[0] or 0
 
 
+def is_broadcast_size(n_bytes: int) -> bool:
+    """Whether a table of this size may be broadcast."""
+    return n_bytes <= BROADCAST_BYTES
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Measure `table` and mark it for broadcast if it is small. For joins whose other side has no hot key."""
-    return F.broadcast(table) if table_bytes(table) <= BROADCAST_BYTES else table
+    return F.broadcast(table) if is_broadcast_size(table_bytes(table)) else table
 
 
 def lookup(
@@ -33,7 +38,7 @@ def lookup(
     A small table is broadcast. A large one is joined by shuffle with salted keys: a hot key is spread over
     `SALTS` partitions, which adaptive execution splits further, and rows with a null key over all of them.
     """
-    if (table_bytes(table) if n_bytes is None else n_bytes) <= BROADCAST_BYTES:
+    if is_broadcast_size(table_bytes(table) if n_bytes is None else n_bytes):
         return rows.join(F.broadcast(table), list(on), how)
     row_hash = F.xxhash64("*")
     has_key = F.least(F.lit(True), *map(F.isnotnull, on))

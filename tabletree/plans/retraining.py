@@ -4,20 +4,19 @@ from collections.abc import Sequence
 from datetime import date
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabletree.concurrency import in_parallel
-from tabletree.functions.columns import SECONDS_PER_DAY, column, utc_date, with_computed
+from tabletree.functions.columns import column, utc_date, with_computed
 from tabletree.functions.draws import DEFAULT_SEED, uniform
 from tabletree.operators.cleaning import usable_rows
-from tabletree.operators.grouping import union_all
 from tabletree.operators.roles import Roles
 from tabletree.operators.sampling import DOUBLING_SCALES, check_scales
 from tabletree.operators.splits import split_randomly, train_and_test
-from tabletree.sources.storage import exists, make_folder
-from tabletree.sources.tables import save_table, small_table
-from tabletree.trees.binned import binned_table, fit_binned_tree, fits_at_once
+from tabletree.sources.storage import exists, make_folder, scratch_path, scratch_scope
+from tabletree.sources.tables import materialize, save_table, small_table
+from tabletree.trees.binned import Fit, binned_table, fit_binned_tree, fits_at_once
 from tabletree.trees.evaluation import accuracy
 from tabletree.trees.scoring import walk
 from tabletree.trees.settings import TreeSetting
@@ -42,15 +41,12 @@ def learning_curve(
     drawn = with_computed(train, uniform(roles.key, "sample", seed).alias("_draw"))
     first_sample = sum((F.col("_draw") >= scale / scales[-1]).cast("int") for scale in scales)
 
-    with binned_table(drawn, roles, seed=seed, part=first_sample, n_parts=len(scales)) as table:
+    with scratch_scope(spark), binned_table(drawn, roles, part=first_sample, n_parts=len(scales)) as table:
+        forest = table.fit_forest([Fit(setting, range(sample + 1)) for sample in range(len(scales))])
+        forest = materialize(forest.withColumn("scale_factor", F.get(F.lit(scales), "tree")))
+        scored = walk(test.withColumn("scale_factor", F.explode(F.lit(scales))), forest, roles, by="scale_factor")
+        scores = {score.scale_factor: score for score in accuracy(scored, roles.target, ["scale_factor"]).collect()}
 
-        def fit(sample: int) -> DataFrame:
-            return table.fit_model(setting, range(sample + 1)).nodes.withColumn("scale_factor", F.lit(scales[sample]))
-
-        forest = union_all(in_parallel(spark, fit, reversed(range(len(scales))), table.fits_at_once))
-
-    scored = walk(test.withColumn("scale_factor", F.explode(F.lit(scales))), forest, roles, by="scale_factor")
-    scores = {score.scale_factor: score for score in accuracy(scored, roles.target, ["scale_factor"]).collect()}
     n_test = scores[scales[-1]].n_scored if scores else test.count()
     curve = (
         {
@@ -65,36 +61,31 @@ def learning_curve(
 
 
 def retrain_daily(
-    rows: DataFrame,
-    output: str,
-    roles: Roles,
-    time_column: str,
-    setting: TreeSetting = TreeSetting(),
-    seed: int = DEFAULT_SEED,
+    rows: DataFrame, output: str, roles: Roles, time_column: str, setting: TreeSetting = TreeSetting()
 ) -> DataFrame:
     """For each UTC `date` but the first, fit a tree on all earlier dates and test it on that one.
 
     Each date adds a model to `<output>/models` and then a partition to the table `<output>/trace`, which is
-    returned. Dates that the trace already has are skipped, so the job can run again as data accumulates.
+    returned. Dates that the trace already has are skipped, so the job can run again as data accumulates. The
+    input is read once; the fits read a copy of the needed columns that is partitioned by date.
     """
     spark = rows.sparkSession
-    dated = usable_rows(rows.where(column(time_column).isNotNull()), roles)
-    sizes = dict(dated.groupBy(utc_date(time_column)).count().collect())
-
-    def from_midnight(day: date, days_later: int = 0) -> Column:
-        seconds = ((day - date(1970, 1, 1)).days + days_later) * SECONDS_PER_DAY
-        return column(time_column) >= F.timestamp_seconds(F.lit(seconds))
-
-    def train_and_test_on(day: date) -> None:
-        model = fit_binned_tree(dated.where(~from_midnight(day)), roles, setting, seed=seed)
-        model.save(f"{output}/models/date={day}")
-        score = accuracy(model.score(dated.where(from_midnight(day) & ~from_midnight(day, 1))), roles.target).first()
-        n_train = sum(n_rows for earlier, n_rows in sizes.items() if earlier < day)
-        metrics = {"n_train": n_train, "n_test": score.n_scored, "accuracy": score.accuracy}
-        save_table(small_table(spark, [metrics], _METRICS), f"{output}/trace/date={day}")
-
+    usable = usable_rows(rows.where(column(time_column).isNotNull()), roles)
+    needed = usable.select(*map(column, roles.columns), utc_date(time_column).alias("_date")).hint("rebalance", "_date")
     make_folder(spark, f"{output}/trace")
-    pending = [day for day in sorted(sizes)[1:] if not exists(spark, f"{output}/trace/date={day}")]
-    in_parallel(spark, train_and_test_on, pending, fits_at_once(spark, sum(sizes.values())))
+    with scratch_scope(spark):
+        dated = save_table(needed, scratch_path(spark, "dated"), ["_date"])
+        sizes = dict(dated.groupBy("_date").count().collect())
+
+        def train_and_test_on(day: date) -> None:
+            model = fit_binned_tree(dated.where(F.col("_date") < day), roles, setting)
+            model.save(f"{output}/models/date={day}")
+            score = accuracy(model.score(dated.where(F.col("_date") == day)), roles.target).first()
+            n_train = sum(n_rows for earlier, n_rows in sizes.items() if earlier < day)
+            metrics = {"n_train": n_train, "n_test": score.n_scored, "accuracy": score.accuracy}
+            save_table(small_table(spark, [metrics], _METRICS), f"{output}/trace/date={day}")
+
+        pending = [day for day in sorted(sizes)[1:] if not exists(spark, f"{output}/trace/date={day}")]
+        in_parallel(spark, train_and_test_on, pending, fits_at_once(spark, sum(sizes.values())))
     trace = spark.read.schema(f"{_METRICS}, date date").parquet(f"{output}/trace")
     return trace.select("date", "n_train", "n_test", "accuracy")

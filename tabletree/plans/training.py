@@ -12,6 +12,7 @@ from tabletree.operators.dictionaries import fit_dictionary
 from tabletree.operators.roles import Roles
 from tabletree.operators.splits import split_in_order, split_randomly, train_and_test
 from tabletree.plans.preparation import quarantine_unusable
+from tabletree.sources.storage import scratch_scope
 from tabletree.sources.tables import save_table
 from tabletree.trees.binned import fit_binned_tree
 from tabletree.trees.exact import fit_exact_tree
@@ -21,22 +22,22 @@ from tabletree.trees.tuning import grid_search, tune_tree
 from tabletree.trees.unpruned import fill_features, fit_unpruned_tree
 
 
-def train_tree(
-    rows: DataFrame, output: str, roles: Roles, setting: TreeSetting = TreeSetting(), seed: int = DEFAULT_SEED
-) -> TreeModel:
+def train_tree(rows: DataFrame, output: str, roles: Roles, setting: TreeSetting = TreeSetting()) -> TreeModel:
     """Fit one binned tree on all usable rows, and save it with the dictionaries of its categorical features."""
     usable = quarantine_unusable(rows, roles, output)
-    model = fit_binned_tree(usable, roles, setting, seed=seed)
-    if roles.categorical:
-        model = replace(model, dictionary=fit_dictionary(usable, roles.coded))
-    return model.save(f"{output}/model")
+    with scratch_scope(rows.sparkSession):
+        model = fit_binned_tree(usable, roles, setting)
+        if roles.categorical:
+            model = replace(model, dictionary=fit_dictionary(usable, roles.coded))
+        return model.save(f"{output}/model")
 
 
 def train_exact_tree(
     rows: DataFrame, output: str, roles: Roles, setting: TreeSetting = TreeSetting(max_depth=5)
 ) -> TreeModel:
     """Grow a tree on exact thresholds. Each level is saved, and a restart continues after the last one."""
-    return fit_exact_tree(usable_rows(rows, roles), roles, setting, output).save(f"{output}/model")
+    with scratch_scope(rows.sparkSession):
+        return fit_exact_tree(usable_rows(rows, roles), roles, setting, output).save(f"{output}/model")
 
 
 def train_unpruned_tree(rows: DataFrame, output: str, roles: Roles, order_by: str) -> DataFrame:
@@ -46,7 +47,9 @@ def train_unpruned_tree(rows: DataFrame, output: str, roles: Roles, order_by: st
     """
     split = split_in_order(labelled_rows(rows, roles.checked(rows)), order_by)
     train, roles, medians = fill_features(train_and_test(split)[0], roles)
-    return replace(fit_unpruned_tree(train, roles), medians=medians).save(f"{output}/model").score(split)
+    with scratch_scope(rows.sparkSession):
+        model = replace(fit_unpruned_tree(train, roles), medians=medians).save(f"{output}/model")
+    return model.score(split)
 
 
 def search_settings(
@@ -78,15 +81,10 @@ def tune_and_predict(
 
 
 def train_and_predict_rest(
-    rows: DataFrame,
-    output: str,
-    roles: Roles,
-    order_by: str,
-    setting: TreeSetting = TreeSetting(),
-    seed: int = DEFAULT_SEED,
+    rows: DataFrame, output: str, roles: Roles, order_by: str, setting: TreeSetting = TreeSetting()
 ) -> DataFrame:
     """Fit a tree on the first 80% of any table's usable rows, and predict the rest in the target's own type."""
     train, test = train_and_test(split_in_order(usable_rows(rows, roles.checked(rows)), order_by))
-    model = fit_binned_tree(train, roles, setting, seed=seed).save(f"{output}/model")
+    model = fit_binned_tree(train, roles, setting).save(f"{output}/model")
     predicted = F.col("predicted").cast(rows.schema[roles.target].dataType)
     return model.score(test).select(*map(column, (*roles.key, roles.target)), predicted)

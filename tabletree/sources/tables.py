@@ -33,18 +33,22 @@ def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return _read_back(rows, path)
 
 
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write `rows` as a Parquet table at a new `path` that nobody else reads, and read it back."""
+    rows.write.parquet(path)
+    return _read_back(rows, path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute a large intermediate result once, as a columnar table in the shared folder."""
-    return materialize_result(rows.sparkSession, lambda: rows)
+    return write_table(rows, scratch_path(rows.sparkSession, "rows"))
 
 
 def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """`materialize` what `compute` returns, and remove the intermediate data that it needed on the way."""
     path = scratch_path(spark, "rows")
     with scratch_scope(spark):
-        rows = compute()
-        rows.write.parquet(path)
-    return _read_back(rows, path)
+        return write_table(compute(), path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -1,49 +1,62 @@
 """Depth-limited trees on binned features, grown by MLlib.
 
 Rows that fall into the same bins are merged into one weighted row first. The tree is the same, but MLlib's
-many passes then cost in proportion to the distinct rows rather than to all of them.
+many passes then cost in proportion to the distinct rows rather than to all of them. Nothing is sampled and all
+sums are of whole numbers, so a tree does not depend on partitioning.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabletree.functions.draws import DEFAULT_SEED
+from tabletree.concurrency import in_parallel
 from tabletree.operators.cleaning import refuse_unusable, usable_rows
+from tabletree.operators.dictionaries import category_cells
 from tabletree.operators.features import as_ml_label, as_ml_vector
+from tabletree.operators.grouping import union_all
+from tabletree.operators.joins import lookup
 from tabletree.operators.roles import Roles
 from tabletree.operators.sampling import replicate
-from tabletree.sources.storage import shared_folder, temporary_folder
-from tabletree.sources.tables import checkpoint, small_table
-from tabletree.trees.binning import OTHER_BIN, Binning
+from tabletree.sources.storage import scratch_path, shared_folder, temporary_folder
+from tabletree.sources.tables import materialize_result, small_table, write_table
+from tabletree.trees.binning import CLASS_NO, Binning, group_by_class
 from tabletree.trees.model import NODE_SCHEMA, TreeModel
+from tabletree.trees.saved_nodes import read_saved_trees
 from tabletree.trees.settings import BINS, TreeSetting
 
 MAX_FITS_AT_ONCE = 16
 # Each running fit caches its rows, at about 200 bytes a row for 20 features.
 MAX_PARTITION_ROWS = 3_000_000
 CACHED_ROWS_PER_CORE = 4_500_000
-_SMALL_TABLE_ROWS = 150_000
+# MLlib builds and shuffles a histogram per partition and node. Below this many rows that outweighs reading them.
+MIN_PARTITION_ROWS = 40_000
+# Beyond this many leaves, caching each row's node is cheaper than sending the whole tree with every task.
+_SHIPPED_LEAVES = 200_000
 
-# The fields that are needed of the node table in a saved MLlib tree.
-_SAVED_NODE_SCHEMA = (
-    "id int, prediction double, impurityStats array<double>, leftChild int, rightChild int,"
-    " split struct<featureIndex int, leftCategoriesOrThreshold array<double>, numCategories int>"
-)
+# MLlib samples the square of its `maxBins` rows to find thresholds. This is the most that it takes, two billion rows.
+_UNSAMPLED_BINS = 46_340
+# With that many bins it would try every subset of up to 15 categories, unless more are declared. Up to 6 that is fine.
+_MOST_FOR_SUBSETS, _LEAST_FOR_ORDERING = 6, 16
+_LEAST_HISTOGRAM_MB = 256
 
 
-def _partitions(n_rows: int) -> int:
-    """As few as memory allows, because MLlib builds and shuffles a histogram per partition and tree node.
+class Fit(NamedTuple):
+    """A tree that is to be grown with `setting` on some `parts` of a table."""
+
+    setting: TreeSetting
+    parts: Sequence[int]
 
-    On deep trees those cost more than reading the rows, so cores are better filled with further fits. The number
-    depends on the rows alone, which keeps MLlib's own sampling the same on any cluster.
-    """
-    return max(2 if n_rows < _SMALL_TABLE_ROWS else 4, math.ceil(n_rows / MAX_PARTITION_ROWS))
+
+def partitions_per_fit(spark: SparkSession, n_rows: int, n_fits: int = 1) -> int:
+    """Enough partitions for `n_fits` simultaneous fits to fill the cores, and for each partition to fit in memory."""
+    fair_share = math.ceil(spark.sparkContext.defaultParallelism / n_fits)
+    return max(1, min(fair_share, n_rows // MIN_PARTITION_ROWS), math.ceil(n_rows / MAX_PARTITION_ROWS))
 
 
 def fits_at_once(spark: SparkSession, n_rows: int) -> int:
@@ -56,51 +69,100 @@ def fits_at_once(spark: SparkSession, n_rows: int) -> int:
 class BinnedTable:
     """Training rows in numbered parts, such as folds, ready for a fit on any choice of parts.
 
-    `rows` has the bin numbers and `part_rows`, the number of original rows that each stands for in every
-    part. `vectors` is the same in MLlib's form, cached. Per part, `part_sizes` counts the original rows and
-    `merged_sizes` the merged ones.
+    Each of the `n_merged` `rows` has the encoded features and `part_rows`, the number of original rows that it stands
+    for in every part. Per part, `part_sizes` counts the original rows and `merged_sizes` the merged ones.
     """
 
     binning: Binning
     rows: DataFrame
-    vectors: DataFrame
+    n_merged: int
     part_sizes: Sequence[int]
     merged_sizes: Sequence[int]
-    fits_at_once: int
-    seed: int
-
-    def fit(self, setting: TreeSetting, parts: Iterable[int] | None = None) -> list[dict]:
-        """The nodes, in terms of bin numbers, of a tree grown on some parts or on all. No rows give no nodes."""
-        parts = range(len(self.part_sizes)) if parts is None else list(parts)
-        n_rows = sum(self.part_sizes[part] for part in parts)
-        if not n_rows:
-            return []
+
+    @property
+    def fits_at_once(self) -> int:
+        """How many fits on this table run side by side."""
+        return fits_at_once(self.rows.sparkSession, self.n_merged)
+
+    def fit_forest(self, fits: Sequence[Fit]) -> DataFrame:
+        """The nodes of several trees, each with its place in `fits` as `tree`. A fit on no rows gives no nodes."""
+        spark, folder = self.rows.sparkSession, scratch_path(self.rows.sparkSession, "trees")
+        trees = [tree for tree, fit in enumerate(fits) if any(self.part_sizes[part] for part in fit.parts)]
+        if not trees:
+            return small_table(spark, [], f"tree int, {NODE_SCHEMA}")
+        at_once = min(len(trees), self.fits_at_once)
+        rows = self.rows.repartition(partitions_per_fit(spark, self.n_merged, at_once))
+        rows = (rows if self.binning.wide else self._vectors(rows)).persist()
+
+        def grow(tree: int) -> DataFrame | None:
+            setting, parts = fits[tree]
+            weighted, groups = self._weighted(rows, parts), None
+            if self.binning.wide:
+                groups = self._group_wide(weighted, setting).withColumn("tree", F.lit(tree))
+                weighted = self._vectors(weighted, groups)
+            self._learner(fits[tree]).fit(weighted).write().session(spark).save(f"{folder}/{tree}")
+            return groups
+
+        try:
+            rows.count()
+            groups = in_parallel(spark, grow, trees, at_once)
+        finally:
+            rows.unpersist()
+        return read_saved_trees(spark, folder, self.binning, union_all(groups) if self.binning.wide else None)
+
+    def fit_model(self, setting: TreeSetting) -> TreeModel:
+        """One tree on all the parts."""
+        fit = Fit(setting, range(len(self.part_sizes)))
+        nodes = materialize_result(self.rows.sparkSession, lambda: self.fit_forest([fit]).drop("tree"))
+        return TreeModel(nodes, self.binning.roles)
+
+    def _learner(self, fit: Fit) -> DecisionTreeClassifier:
+        setting, binning, n_rows = fit.setting, self.binning, sum(self.part_sizes[part] for part in fit.parts)
         can_split = n_rows >= 2 * setting.min_rows
-        learner = DecisionTreeClassifier(
+        node_megabytes = 8 * len(binning.slots) * (binning.bins + 1) * len(binning.classes) / 2**20
+        return DecisionTreeClassifier(
             impurity=setting.impurity,
             maxDepth=setting.max_depth if can_split else 0,
             minWeightFractionPerNode=(setting.min_rows - 0.5) / n_rows if can_split else 0.0,
             minInfoGain=setting.min_gain,
-            # MLlib may reserve a bin for the value zero, which no numeric bin number is.
-            maxBins=self.binning.bins + 1,
+            maxBins=_UNSAMPLED_BINS,
+            maxMemoryInMB=max(_histogram_megabytes(self.rows.sparkSession), math.ceil(2 * node_megabytes)),
+            cacheNodeIds=min(2**setting.max_depth, n_rows // setting.min_rows) > _SHIPPED_LEAVES,
             weightCol="weight",
-            seed=self.seed,
         )
-        model = learner.fit(self._weighted(parts))
-        return _numbered_nodes(_saved_nodes(self.rows.sparkSession, model), self.binning.binned_roles)
 
-    def fit_model(self, setting: TreeSetting, parts: Iterable[int] | None = None) -> TreeModel:
-        """`fit`, as a model in terms of the original values."""
-        nodes = map(self.binning.decode, self.fit(setting, parts))
-        return TreeModel(small_table(self.rows.sparkSession, nodes, NODE_SCHEMA), self.binning.roles)
-
-    def _weighted(self, parts: Sequence[int]) -> DataFrame:
+    def _weighted(self, rows: DataFrame, parts: Sequence[int]) -> DataFrame:
         weight = F.expr(" + ".join(f"part_rows[{part}]" for part in parts))
-        weighted = self.vectors.withColumn("weight", weight).where("weight > 0")
-        if max(self.merged_sizes[part] for part in parts) > self.binning.bins:
+        weighted = rows.withColumn("weight", weight).where("weight > 0")
+        enough = max(self.binning.bins + 1, 2**_MOST_FOR_SUBSETS)
+        if max(self.merged_sizes[part] for part in parts) >= enough:
             return weighted
         # MLlib refuses a table with fewer rows than categories, so a tiny one gets weightless copies.
-        return replicate(weighted, self.binning.bins + 1).withColumn("weight", F.expr("if(copy_no = 1, weight, 0)"))
+        return replicate(weighted, enough).withColumn("weight", F.expr("if(copy_no = 1, weight, 0)"))
+
+    def _group_wide(self, weighted: DataFrame, setting: TreeSetting) -> DataFrame:
+        names = {self.binning.slots[name]: name for name in self.binning.wide}
+        cells = category_cells(weighted, list(names), [CLASS_NO, "weight"]).withColumnRenamed("column_name", "feature")
+        return group_by_class(cells, self.binning.bins, setting.min_rows).replace(names, subset="feature")
+
+    def _vectors(self, rows: DataFrame, groups: DataFrame | None = None) -> DataFrame:
+        """The rows in MLlib's form. A wide feature becomes the number of its group."""
+        binning, slots = self.binning, list(self.binning.slots.values())
+        for name in binning.wide:
+            slot = binning.slots[name]
+            own = groups.where(F.col("feature") == name).select(F.col("category").alias(slot), "bin")
+            rows = lookup(rows, own, [slot]).withColumn(slot, F.coalesce("bin", F.lit(binning.bins))).drop("bin")
+        arities = {binning.slots[name]: len(values) + 1 for name, values in binning.categories.items()}
+        declared = {slot: n if n <= _MOST_FOR_SUBSETS else max(n, _LEAST_FOR_ORDERING) for slot, n in arities.items()}
+        converted = as_ml_vector(F.array(*slots), slots, declared), as_ml_label(F.col(CLASS_NO), len(binning.classes))
+        return rows.select("*", *converted).drop(CLASS_NO, *slots)
+
+
+def _histogram_megabytes(spark: SparkSession) -> int:
+    """The memory that a task may fill with histograms in one pass: a quarter of its share of an executor's heap."""
+    context = spark.sparkContext
+    cores = int(context.getConf().get("spark.executor.cores", str(context.defaultParallelism)))
+    return max(_LEAST_HISTOGRAM_MB, context._jsc.sc().executorMemory() // cores // 4)
 
 
 @contextmanager
@@ -108,84 +170,28 @@ def binned_table(
     rows: DataFrame,
     roles: Roles,
     bins: int = BINS,
-    seed: int = DEFAULT_SEED,
     part: Column | None = None,
     n_parts: int = 1,
     merge_copies: bool = True,
 ) -> Iterator[BinnedTable]:
-    """Bin usable rows, whose `part` is from 0 to `n_parts` - 1, and cache them for the duration of the block."""
-    binning = Binning.fit(usable_rows(rows, roles), roles, bins, seed)
-    binned = binning.binned_roles
+    """Bin usable rows, whose `part` is from 0 to `n_parts` - 1, and store them for the duration of the block."""
+    spark, binning = rows.sparkSession, Binning.fit(usable_rows(rows, roles), roles, bins)
     encoded = binning.encode(refuse_unusable(rows, roles), (F.lit(0) if part is None else part).alias("part"))
+    columns = [CLASS_NO, *binning.slots.values()]
     per_part = "count_if(part = {})" if merge_copies else "bigint(part = {})"
     part_rows = F.expr(f"array({', '.join(map(per_part.format, range(n_parts)))}) AS part_rows")
-    if merge_copies:
-        merged = checkpoint(encoded.groupBy(*binned.columns).agg(part_rows))
-    else:
-        merged = checkpoint(encoded.select(*binned.columns, part_rows))
-    n_merged, part_sizes, merged_sizes = merged.agg(
-        F.count("*"),
-        F.array(*[F.expr(f"zeroifnull(sum(part_rows[{number}]))") for number in range(n_parts)]),
-        F.array(*[F.expr(f"count_if(part_rows[{number}] > 0)") for number in range(n_parts)]),
-    ).first()
-
-    # Merged rows are distinct and can be placed by content. Unmerged copies would crowd into one partition.
-    placed_by = merged.columns if merge_copies else []
-    laid_out = merged.repartition(_partitions(n_merged), *placed_by).sortWithinPartitions(*merged.columns)
-    n_categories = {slot: len(values) + 1 for slot, values in zip(binned.categorical, binning.categories.values())}
-    vectors = laid_out.select(
-        as_ml_vector(F.array(*binned.features), binned.features, n_categories),
-        as_ml_label(F.col(binned.target), len(binning.classes)),
-        "part_rows",
-    ).persist()
-    try:
-        vectors.count()
-        at_once = fits_at_once(rows.sparkSession, n_merged)
-        yield BinnedTable(binning, merged, vectors, part_sizes, merged_sizes, at_once, seed)
-    finally:
-        vectors.unpersist()
-
-
-def fit_binned_tree(
-    rows: DataFrame, roles: Roles, setting: TreeSetting = TreeSetting(), bins: int = BINS, seed: int = DEFAULT_SEED
-) -> TreeModel:
-    """Grow one tree on usable rows. Categorical features are unordered and may have any number of values."""
-    with binned_table(rows, roles, bins, seed) as table:
-        return table.fit_model(setting)
+    merged = encoded.groupBy(*columns).agg(part_rows) if merge_copies else encoded.select(*columns, part_rows)
+    with temporary_folder(spark, shared_folder(spark)) as folder:
+        stored = write_table(merged, f"{folder}/binned")
+        sizes = stored.agg(
+            F.count("*"),
+            F.array(*[F.expr(f"zeroifnull(sum(part_rows[{number}]))") for number in range(n_parts)]),
+            F.array(*[F.expr(f"count_if(part_rows[{number}] > 0)") for number in range(n_parts)]),
+        )
+        yield BinnedTable(binning, stored, *sizes.first())
 
 
-def _saved_nodes(spark: SparkSession, model: DecisionTreeClassificationModel) -> dict[int, dict]:
-    """A fitted tree's nodes by id. Saving is the only public way to them; the depth limit bounds them."""
-    with temporary_folder(spark, shared_folder(spark)) as folder:
-        model.write().session(spark).save(f"{folder}/tree")
-        saved = spark.read.schema(_SAVED_NODE_SCHEMA).parquet(f"{folder}/tree/data")
-        return {node["id"]: node for node in saved.toArrow().to_pylist()}
-
-
-def _numbered_nodes(saved: dict[int, dict], binned: Roles) -> list[dict]:
-    """MLlib's linked nodes in the form of `NODE_SCHEMA`."""
-    nodes, pending = [], [(1, saved[0])]
-    while pending:
-        node_no, source = pending.pop()
-        n_rows, n_correct = round(sum(source["impurityStats"])), round(max(source["impurityStats"]))
-        node = {
-            "node_no": node_no,
-            "prediction": str(int(source["prediction"])),
-            "confidence": n_correct / n_rows,
-            "n_rows": n_rows,
-            "n_correct": n_correct,
-        }
-        nodes.append(node)
-        if source["leftChild"] < 0:
-            continue
-        left, right, split = saved[source["leftChild"]], saved[source["rightChild"]], source["split"]
-        node["feature"], test = binned.features[split["featureIndex"]], split["leftCategoriesOrThreshold"]
-        if node["feature"] in binned.numeric:
-            node["threshold"] = test[0]
-        else:
-            # Rare and unseen values cannot be listed, so their bin has to be on the right.
-            if OTHER_BIN in test:
-                left, right, test = right, left, set(range(split["numCategories"])) - set(test)
-            node["left_values"] = [str(int(number)) for number in test]
-        pending += [(2 * node_no, left), (2 * node_no + 1, right)]
-    return nodes
+def fit_binned_tree(rows: DataFrame, roles: Roles, setting: TreeSetting = TreeSetting(), bins: int = BINS) -> TreeModel:
+    """Grow one tree on usable rows. Categorical features are unordered and may have any number of values."""
+    with binned_table(rows, roles, bins) as table:
+        return table.fit_model(setting)

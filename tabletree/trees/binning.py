@@ -12,55 +12,40 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabletree.functions.columns import COLUMNS_PER_STEP, as_text, column, computed_once, quoted, with_computed
-from tabletree.functions.constants import place_among
-from tabletree.functions.draws import quick_uniform
+from tabletree.concurrency import in_parallel
+from tabletree.functions.columns import COLUMNS_PER_STEP, as_text, commonest, computed_once, quoted, with_computed
+from tabletree.functions.constants import constant_array, place_among
 from tabletree.operators.dictionaries import count_categories
+from tabletree.operators.ordering import with_running_sums
 from tabletree.operators.roles import Roles
+from tabletree.operators.value_ranges import bin_edges
+from tabletree.sources.tables import checkpoint
 
-# MLlib keeps a count per class for every bin of every node, so an id-like target is refused.
-MAX_CLASSES = 500
-EDGE_SAMPLE_ROWS = 10_000
-OTHER_BIN = 0
+CLASS_NO = "class_no"
+# The class shares of fewer rows than this would tell a tree the labels of just those rows.
+RELIABLE_ROWS = 10
 
 
-def frequent_values(rows: DataFrame, columns: Sequence[str], limit: int) -> dict[str, dict[str, int]]:
-    """For each column its `limit` most frequent values, as text and in that order, with their row counts."""
+def _listed_values(rows: DataFrame, roles: Roles, limit: int) -> dict[str, list[str]]:
+    """All classes, and the first `limit` values of each categorical feature, in byte order."""
     # Spark applies a rank limit in each partition before the shuffle, so no task gets a whole dictionary.
-    order = Window.partitionBy("column_name").orderBy(F.desc("n_rows"), "category")
-    ranked = count_categories(rows, columns).withColumn("rank", F.row_number().over(order))
-    values = defaultdict(dict)
-    for entry in sorted(ranked.where(F.col("rank") <= limit).collect(), key=lambda entry: entry.rank):
-        values[entry.column_name][entry.category] = entry.n_rows
+    rank = F.row_number().over(Window.partitionBy("column_name").orderBy("category"))
+    listed = count_categories(rows, [roles.target])
+    if roles.categorical:
+        ranked = count_categories(rows, roles.categorical).withColumn("rank", rank)
+        listed = listed.union(ranked.where(F.col("rank") <= limit).drop("rank"))
+    values = defaultdict(list)
+    for name, category, _ in sorted(listed.collect()):
+        values[name].append(category)
     return values
 
 
-def bin_edges(values: np.ndarray, bins: int) -> list[float]:
-    """Midpoints between distinct values that cut them into at most `bins` about equally filled bins.
-
-    A frequent value cannot be divided, so it counts for one bin at most and leaves the others to the rest.
-    There is always at least one edge.
-    """
-    distinct, counts = np.unique(values, return_counts=True)
-    if len(distinct) < 2:
-        return [0.0]
-    cuts = np.arange(len(distinct) - 1)
-    if len(distinct) > bins:
-        heaviest = np.sort(counts)[::-1][:bins]
-        bin_rows = ((counts.sum() - heaviest.cumsum() + heaviest) / np.arange(bins, 0, -1)).min()
-        filled = np.minimum(counts / bin_rows, 1).cumsum().round(9)
-        cuts = np.intersect1d(cuts, filled.searchsorted(np.arange(1, bins)))
-    below, above = distinct[cuts], distinct[cuts + 1]
-    middle = below / 2 + above / 2
-    return np.where(middle < above, middle, below).tolist()
-
-
 @dataclass(frozen=True)
 class Binning:
-    """How a table's values map to bin numbers.
+    """How a table's values map to bin numbers, which count from 1.
 
-    Numeric bins count from 1, and bin b ends at `edges[b - 1]`. A categorical feature's most frequent values
-    have a bin each, from 1, and all other values share `OTHER_BIN`.
+    Numeric bin b ends at `edges[b - 1]`. The `categories` of a feature that has at most `bins` get a bin each. A
+    feature with more is *wide*. It keeps its texts, and each fit groups them by its own labels: `group_by_class`.
     """
 
     roles: Roles
@@ -70,57 +55,74 @@ class Binning:
     edges: Mapping[str, Sequence[float]]
 
     @classmethod
-    def fit(cls, rows: DataFrame, roles: Roles, bins: int, seed: int) -> Self:
-        """Count the categories of all the usable `rows`, and place the edges by a repeatable sample of fixed size."""
-        counts = frequent_values(rows, roles.coded, max(bins, MAX_CLASSES + 1))
-        if len(counts[roles.target]) > MAX_CLASSES:
-            raise ValueError(f"the target has more than {MAX_CLASSES} classes; only exact trees can take it")
-        categories = {name: list(counts[name])[: bins - 1] for name in roles.categorical}
-
-        edges = {}
-        if roles.numeric:
-            fraction = EDGE_SAMPLE_ROWS / max(sum(counts[roles.target].values()), 1)
-            sample = rows.where(quick_uniform([*map(column, roles.key)], "bins", seed) < fraction)
-            values = sample.selectExpr(*[f"double({quoted(name)})" for name in roles.numeric]).toArrow()
-            edges = {name: bin_edges(values[place].to_numpy(), bins) for place, name in enumerate(roles.numeric)}
-        return cls(roles, bins, sorted(counts[roles.target]), categories, edges)
+    def fit(cls, rows: DataFrame, roles: Roles, bins: int) -> Self:
+        """Learn the bins from all the usable `rows`, without regard to their labels."""
+        jobs = [lambda: _listed_values(rows, roles, bins + 1), lambda: bin_edges(rows, roles.numeric, bins)]
+        values, edges = in_parallel(rows.sparkSession, lambda job: job(), jobs, len(jobs))
+        categories = {name: values[name] for name in roles.categorical if len(values[name]) <= bins}
+        return cls(roles, bins, values[roles.target], categories, edges)
+
+    @cached_property
+    def slots(self) -> dict[str, str]:
+        """For each feature, the name of the column that `encode` makes of it."""
+        return {name: f"bin_{slot}" for slot, name in enumerate(self.roles.features)}
 
     @cached_property
-    def binned_roles(self) -> Roles:
-        """The roles of the columns that `encode` makes."""
-        slots = tuple(f"bin_{slot}" for slot in range(len(self.roles.features)))
-        n_categorical = len(self.roles.categorical)
-        return Roles("class_no", numeric=slots[n_categorical:], categorical=slots[:n_categorical])
+    def wide(self) -> list[str]:
+        """The categorical features with more values than bins."""
+        return [name for name in self.roles.categorical if name not in self.categories]
 
     def encode(self, rows: DataFrame, *keep: Column) -> DataFrame:
-        """Usable rows as `class_no` and one bin number per feature, plus the `keep` columns."""
-        roles, binned = self.roles, self.binned_roles
-        texts = [
-            place_among(as_text(name), self.categories[name]).alias(slot)
-            for name, slot in zip(roles.categorical, binned.categorical)
-        ]
-        numbers = dict(zip(binned.numeric, roles.numeric))
+        """Usable rows as `class_no` and their `slots`, plus the `keep` columns."""
+        roles, slots = self.roles, self.slots
+        texts = [as_text(name).alias(slots[name]) for name in self.wide]
+        texts += [place_among(as_text(name), values).alias(slots[name]) for name, values in self.categories.items()]
+        numbers = {slots[name]: name for name in roles.numeric}
         encoded = rows.select(
             *keep,
             *[F.expr(f"double({quoted(name)}) AS value_{slot}") for slot, name in numbers.items()],
-            computed_once((place_among(as_text(roles.target), self.classes) - 1).alias(binned.target), *texts),
+            computed_once((place_among(as_text(roles.target), self.classes) - 1).alias(CLASS_NO), *texts),
         )
-        for slots in batched(numbers, COLUMNS_PER_STEP):
+        for step in batched(numbers, COLUMNS_PER_STEP):
             # A Bucketizer's buckets include their start, whereas a bin includes its edge.
-            starts = [[-np.inf, *np.nextafter(self.edges[numbers[slot]], np.inf), np.inf] for slot in slots]
-            values, buckets = [f"value_{slot}" for slot in slots], [f"bucket_{slot}" for slot in slots]
+            starts = [[-np.inf, *np.nextafter(self.edges[numbers[slot]], np.inf), np.inf] for slot in step]
+            values, buckets = [f"value_{slot}" for slot in step], [f"bucket_{slot}" for slot in step]
             encoded = Bucketizer(splitsArray=starts, inputCols=values, outputCols=buckets).transform(encoded)
-            bin_numbers = [F.expr(f"int(bucket_{slot}) + 1 AS {slot}") for slot in slots]
+            bin_numbers = [F.expr(f"int(bucket_{slot}) + 1 AS {slot}") for slot in step]
             encoded = with_computed(encoded, *bin_numbers).drop(*values, *buckets)
         return encoded
 
-    def decode(self, node: dict) -> dict:
-        """A node that tests bin numbers as one that tests the original values."""
-        decoded = {**node, "prediction": self.classes[int(node["prediction"])]}
-        if "feature" in node:
-            name = decoded["feature"] = self.roles.features[self.binned_roles.features.index(node["feature"])]
-            if "threshold" in node:
-                decoded["threshold"] = self.edges[name][int(node["threshold"]) - 1]
-            else:
-                decoded["left_values"] = sorted(self.categories[name][int(b) - 1] for b in node["left_values"])
-        return decoded
+    def stand_ins(self) -> list[Column]:
+        """For an encoded row, the target and a value of each feature that any tree treats like the original one."""
+        values = {name: F.col(self.slots[name]) for name in self.wide}
+        for name, texts in self.categories.items():
+            values[name] = F.get(constant_array(texts), F.col(self.slots[name]) - 1)
+        for name, edges in self.edges.items():
+            ends = constant_array([*edges, np.nextafter(edges[-1], np.inf)], "double")
+            values[name] = F.get(ends, F.col(self.slots[name]) - 1)
+        values[self.roles.target] = F.get(constant_array(self.classes), CLASS_NO)
+        return [value.alias(name) for name, value in values.items()]
+
+
+def group_by_class(cells: DataFrame, bins: int, min_rows: int) -> DataFrame:
+    """A `bin` below `bins` for each `feature` and `category` of `cells`, which also have `class_no` and `weight`.
+
+    Categories are lined up by their commonest class and its share, and the line is cut into bins, so a threshold on
+    the bin separates categories that differ in class. Categories of a few rows get none, unless a leaf of `min_rows`
+    may be that small; the last bin is left for them and for unseen ones.
+    """
+    counts = cells.groupBy("feature", "category", CLASS_NO).agg(F.sum("weight").alias("n"))
+    categories = counts.groupBy("feature", "category").agg(
+        commonest(CLASS_NO, "n").alias(CLASS_NO), (F.max("n") / F.sum("n")).alias("share"), F.sum("n").alias("n")
+    )
+    # Each class's stretch starts as pure as the one before ends. For two classes that is the order of their ratio.
+    leaning = F.expr(f"if({CLASS_NO} % 2 = 0, -share, share)").alias("leaning")
+    reliable = checkpoint(categories.where(F.col("n") >= min(RELIABLE_ROWS, min_rows)).select("*", leaning))
+    in_class = with_running_sums(reliable, ["n"], ["feature", CLASS_NO], ["leaning", "category"])
+    # Every class gets the same number of bins, so that a rare class does not vanish in the bin of a common one.
+    places = "n_before / n_total AS place", "int(n_before = 0) AS opens"
+    in_class = in_class.selectExpr("feature", "category", CLASS_NO, *places)
+    ranked = with_running_sums(in_class, ["opens"], ["feature"], [CLASS_NO, "place"])
+    each = f"if(opens_total < {bins}, {bins - 1} DIV opens_total, {bins - 1} / opens_total)"
+    bin_no = f"int((opens_before + opens - 1 + place) * {each}) + 1 AS bin"
+    return checkpoint(ranked.selectExpr("feature", "category", bin_no))

@@ -15,10 +15,9 @@ from tabletree.functions.constants import constant_array
 from tabletree.functions.impurity import grouped_entropy
 from tabletree.operators.cleaning import labelled_rows
 from tabletree.operators.grouping import union_all
-from tabletree.operators.joins import lookup
 from tabletree.operators.roles import Roles
 from tabletree.sources.tables import checkpoint, small_table
-from tabletree.trees.model import TreeModel
+from tabletree.trees.model import TreeModel, collect_class_counts, from_class_counts, with_class_shares
 from tabletree.trees.scoring import ancestor, node_depth, walk
 
 MODELS_PER_PASS = 64
@@ -101,38 +100,21 @@ def leaf_probabilities(counts: DataFrame) -> DataFrame:
     )
 
 
+def _per_node(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("node_no").agg(collect_class_counts("actual", "n_rows"))
+
+
 def with_class_probabilities(scored: DataFrame, counts: DataFrame) -> DataFrame:
-    """Add the class distribution of the node where each scored row stopped, from `class_counts`.
-
-    `classes` lists the classes that occur there in byte order, and `class_rows` and `probabilities` give each
-    one's count and share. All are null at a node that no counted row reached.
-    """
-    ordered = F.sort_array(F.collect_list(F.struct("actual", "n_rows")))
-    per_node = counts.groupBy("node_no").agg(ordered.alias("entries"), F.sum("n_rows").alias("total"))
-    distributions = per_node.selectExpr(
-        "node_no",
-        "entries.actual AS classes",
-        "entries.n_rows AS class_rows",
-        "transform(entries.n_rows, n -> n / total) AS probabilities",
-    )
-    return lookup(scored, checkpoint(distributions), ["node_no"])
+    """`with_class_shares` by the `class_counts` of other rows, for a tree that was saved without its own."""
+    return with_class_shares(scored, checkpoint(_per_node(counts)))
 
 
 def refreshed_nodes(nodes: DataFrame, counts: DataFrame) -> DataFrame:
     """The same splits with the predictions of `class_counts`. A node that no row reached keeps its own."""
-    current = counts.groupBy("node_no").agg(
-        commonest("actual", "n_rows").alias("commonest"),
-        F.sum("n_rows").alias("n_rows"),
-        F.max("n_rows").alias("n_correct"),
-    )
-    return (
-        nodes.drop("n_rows", "n_correct")
-        .join(current, "node_no", "left")
-        .withColumn("prediction", F.coalesce("commonest", "prediction"))
-        .withColumn("confidence", F.coalesce(F.col("n_correct") / F.col("n_rows"), "confidence"))
-        .drop("commonest")
-        .fillna(0, ["n_rows", "n_correct"])
-    )
+    earlier = nodes.selectExpr("node_no", "feature", "threshold", "left_values", "(prediction, confidence) AS earlier")
+    current = earlier.join(_per_node(counts).select("node_no", *from_class_counts()), "node_no", "left")
+    kept = {name: F.coalesce(name, f"earlier.{name}") for name in ("prediction", "confidence")}
+    return current.withColumns(kept).drop("earlier").fillna(0, ["n_rows", "n_correct"])
 
 
 def feature_importance(model: TreeModel, rows: DataFrame) -> DataFrame:

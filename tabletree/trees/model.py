@@ -2,27 +2,61 @@
 
 The root is node 1. Node n sends a row to node 2n if its value of the node's `feature` is at most `threshold`
 (numeric) or among `left_values` (categorical), and otherwise to node 2n + 1. A leaf has no feature. Every
-node has a `prediction`, its commonest training class, and that class's share as `confidence`.
+node has a `prediction`, its commonest training class, and that class's share as `confidence`. A fitted node
+also has the `class_counts` of its training rows, in byte order of the classes.
 """
 
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabletree.operators.cleaning import fill_gaps
+from tabletree.operators.joins import lookup
 from tabletree.operators.roles import Roles
 from tabletree.sources.storage import exists, publishing, read_json, write_json
 from tabletree.trees.scoring import walk
 
+CLASS_COUNTS = "class_counts array<struct<class string, n_rows bigint>>"
 NODE_SCHEMA = (
     "node_no bigint, feature string, threshold double, left_values array<string>,"
-    " prediction string, confidence double, n_rows bigint, n_correct bigint"
+    f" prediction string, confidence double, n_rows bigint, n_correct bigint, {CLASS_COUNTS}"
 )
 
 
+def collect_class_counts(name: str, count: str) -> Column:
+    """Aggregate: `class_counts` from one row per class."""
+    entry = F.struct(F.col(name).alias("class"), F.col(count).alias("n_rows"))
+    return F.sort_array(F.collect_list(entry)).alias("class_counts")
+
+
+def from_class_counts() -> list[Column]:
+    """A node's columns from `prediction` on, out of its `class_counts`. Ties go to the first class."""
+    counts = F.col("class_counts.n_rows")
+    n_rows, n_correct = F.aggregate(counts, F.lit(0).cast("long"), lambda total, n: total + n), F.array_max(counts)
+    prediction = F.get("class_counts.class", F.array_position(counts, n_correct).cast("int") - 1)
+    figures = {"prediction": prediction, "confidence": F.try_divide(n_correct, n_rows), "n_rows": n_rows}
+    figures |= {"n_correct": n_correct, "class_counts": F.col("class_counts")}
+    return [value.alias(name) for name, value in figures.items()]
+
+
+def with_class_shares(scored: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Add the class distribution of the node where each scored row stopped, from the nodes' `class_counts`.
+
+    `classes` lists the classes that occur there in byte order, and `class_rows` and `probabilities` give each
+    one's count and share. All are null at a node without counts.
+    """
+    distributions = nodes.select("node_no", *from_class_counts()).selectExpr(
+        "node_no",
+        "class_counts.class AS classes",
+        "class_counts.n_rows AS class_rows",
+        "transform(class_counts.n_rows, n -> try_divide(n, n_rows)) AS probabilities",
+    )
+    return lookup(scored, distributions, ["node_no"])
+
+
 @dataclass(frozen=True)
 class TreeModel:
     """A tree with all that scoring needs.
@@ -41,6 +75,14 @@ class TreeModel:
         """One tree out of a table that holds the nodes of many, by `model_name`."""
         return cls(catalog.where(F.col("model_name") == model_name).drop("model_name", "dataset"), roles)
 
+    @classmethod
+    def from_counts(cls, nodes: DataFrame, roles: Roles) -> Self:
+        """A tree of numeric tests whose nodes only have `class_counts`: pairs of a class and its rows, in any order."""
+        pairs = F.col("class_counts").cast(CLASS_COUNTS.removeprefix("class_counts "))
+        counts = F.sort_array(F.filter(pairs, lambda pair: pair["class"].isNotNull() & (pair.n_rows > 0)))
+        tests = "node_no", "feature", "threshold", F.lit(None).cast("array<string>").alias("left_values")
+        return cls(nodes.withColumn("class_counts", counts).select(*tests, *from_class_counts()), roles)
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """The model that `save` stored at `path`."""
@@ -69,6 +111,10 @@ class TreeModel:
         filled = fill_gaps(rows, self.roles.numeric, self.medians) if self.medians else rows
         return walk(filled, self.nodes, self.roles)
 
+    def score_all_classes(self, rows: DataFrame) -> DataFrame:
+        """`score` `with_class_shares`. It needs no training data, since a fitted tree keeps its counts."""
+        return with_class_shares(self.score(rows), self.nodes)
+
     def absent_features(self, rows: DataFrame) -> DataFrame:
         """Each `feature` that the tree tests but `rows` cannot supply, with its `n_nodes`."""
         supplied = [name for name in self.roles.features if name in rows.columns]

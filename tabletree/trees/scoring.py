@@ -2,7 +2,7 @@
 
 The upper levels of a tree, which for most trees is all of it, travel inside the plan as constant arrays, so
 scoring is a plain projection that also works on a stream. Any further levels are joined one at a time, by
-broadcast or by shuffle as their measured size allows.
+broadcast or by shuffle as their measured size allows. Rows that have stopped are set aside before a shuffle.
 """
 
 from collections.abc import Sequence
@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from tabletree.functions.columns import as_text, finite, finite_array, floor_log2, with_computed
 from tabletree.functions.constants import constant_sql, place_among
-from tabletree.operators.joins import lookup, row_bytes
+from tabletree.operators.grouping import union_all
+from tabletree.operators.joins import is_broadcast_size, lookup, row_bytes
 from tabletree.operators.roles import Roles
+from tabletree.sources.tables import materialize
 
 RESULT_COLUMNS = ("node_no", "predicted", "confidence", "reached_leaf")
 INLINE_BYTES = 8 * 2**20
@@ -37,12 +39,12 @@ def ancestor(depth: Column) -> Column:
     return F.call_function("shiftright", F.col("node_no"), F.greatest(node_depth() - depth, F.lit(0)))
 
 
-def walk(rows: DataFrame, nodes: DataFrame, roles: Roles, by: str | None = None) -> DataFrame:
+def walk(rows: DataFrame, nodes: DataFrame, roles: Roles, by: str | None = None, keep_all: bool = False) -> DataFrame:
     """Add the `node_no` where each row stops, with its `predicted` class, `confidence` and `reached_leaf`.
 
     A row stops early where the tested value, the test or the child is missing. Without a root it gives no
-    result. If `nodes` holds several trees, column `by` of both tables says which tree a row takes. Only the
-    features that the trees test are read.
+    result, or a null one with `keep_all`. If `nodes` holds several trees, column `by` of both tables says which
+    tree a row takes. Only the features that the trees test are read.
     """
     tree = (as_text(by) if by else F.lit("")).alias("_tree")
     nodes = nodes.where("node_no >= 1").select(
@@ -62,11 +64,18 @@ def walk(rows: DataFrame, nodes: DataFrame, roles: Roles, by: str | None = None)
     n_inline = max(1, sum(n_bytes <= INLINE_BYTES for n_bytes in accumulate(level_bytes)))
     joined = range(n_inline, len(level_bytes))
     kept = (*RESULT_COLUMNS, *_TEST_FIELDS) if joined else RESULT_COLUMNS
-    walkers = _descend_inline(walkers, steps.where(_on_levels(0, n_inline - 1)), kept)
+    walkers = _descend_inline(walkers, steps.where(_on_levels(0, n_inline - 1)), kept, keep_all)
+    stopped = []
     for depth in joined:
+        side = _SIDE.format(**{name: f"_node.{name}" for name in _TEST_FIELDS})
+        walkers = with_computed(walkers, F.expr(f"shiftleft(_node.node_no, 1) + {side} AS _child"))
+        if not is_broadcast_size(level_bytes[depth]) and not rows.isStreaming:
+            walkers = materialize(walkers)
+            stopped.append(walkers.where("_child IS NULL").drop("_child"))
+            walkers = walkers.where("_child IS NOT NULL")
         walkers = _descend_by_join(walkers, steps.where(_on_levels(depth, depth)), level_bytes[depth])
     results = {name: F.col(f"_node.{name}") for name in RESULT_COLUMNS}
-    return walkers.withColumns(results).drop("_tree", "_numbers", "_texts", "_node")
+    return union_all([*stopped, walkers]).withColumns(results).drop("_tree", "_numbers", "_texts", "_node")
 
 
 def _on_levels(first: int, last: int) -> Column:
@@ -101,7 +110,7 @@ def _steps(nodes: DataFrame, numeric: Sequence[str], categorical: Sequence[str])
     )
 
 
-def _descend_inline(walkers: DataFrame, steps: DataFrame, kept: Sequence[str]) -> DataFrame:
+def _descend_inline(walkers: DataFrame, steps: DataFrame, kept: Sequence[str], keep_all: bool) -> DataFrame:
     """Add the struct `_node`, with the `kept` fields of the node among `steps` where each row stops."""
     types, nodes = dict(steps.dtypes), steps.toArrow().sort_by("node_no").to_pylist()
     places = {(node["_tree"], node["node_no"]): place for place, node in enumerate(nodes)}
@@ -112,7 +121,7 @@ def _descend_inline(walkers: DataFrame, steps: DataFrame, kept: Sequence[str]) -
         """SQL for a field of the row's node, null unless that is `among` the nodes that start at `first`."""
         return f"get({constant_sql((node[name] for node in among), types[name])}, _place - {first})"
 
-    walkers = walkers.withColumn("_place", place_among(F.col("_tree"), roots) - 1).where("_place >= 0")
+    walkers = walkers.withColumn("_place", place_among(F.col("_tree"), roots) - 1).where(f"{keep_all} OR _place >= 0")
     for level, first in zip(levels[:-1], accumulate(map(len, levels), initial=0)):
         children = (places.get((node["_tree"], 2 * node["node_no"] + side)) for node in level for side in (0, 1))
         side = _SIDE.format(**{name: field(name, level, first) for name in _TEST_FIELDS})
@@ -124,10 +133,8 @@ def _descend_inline(walkers: DataFrame, steps: DataFrame, kept: Sequence[str]) -
 
 
 def _descend_by_join(walkers: DataFrame, level: DataFrame, n_bytes: int) -> DataFrame:
-    """Move each row's `_node` to its child on `level`, if it has one there."""
-    side = _SIDE.format(**{name: f"_node.{name}" for name in _TEST_FIELDS})
-    asking = with_computed(walkers, F.expr(f"shiftleft(_node.node_no, 1) + {side} AS _child"))
+    """Move each row's `_node` to its `_child` on `level`, if it has one there."""
     fields = F.struct(*RESULT_COLUMNS, *_TEST_FIELDS)
     children = level.select("_tree", F.col("node_no").alias("_child"), fields.alias("_next"))
-    moved = lookup(asking, children, ["_tree", "_child"], n_bytes=n_bytes)
+    moved = lookup(walkers, children, ["_tree", "_child"], n_bytes=n_bytes)
     return moved.withColumn("_node", F.coalesce("_next", "_node")).drop("_child", "_next")

@@ -1,10 +1,13 @@
 """The Spark session and the folders of tables that the tests share."""
 
 import os
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tabletree.sources.storage import shared_folder
 from tests.odd_tables import write_odd_tables
 
 # The tests run thousands of tiny jobs. These settings cut the fixed cost of each and leave the plans as they are.
@@ -22,12 +25,13 @@ _TINY_JOBS = {
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config(map=_TINY_JOBS)
         # Results are defined in UTC, so an awkward session zone must not change them.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
@@ -56,6 +60,12 @@ def output(tmp_path):
     return str(tmp_path / "output")
 
 
+@pytest.fixture
+def scratch_files(spark):
+    """A function that lists the files of all intermediate data."""
+    return lambda: {path for path in Path(urlsplit(shared_folder(spark)).path).rglob("*") if path.is_file()}
+
+
 @pytest.fixture
 def as_if_huge(spark, monkeypatch):
     """Shrink every size limit, so that small rows take the code paths meant for huge tables."""

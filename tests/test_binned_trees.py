@@ -1,5 +1,7 @@
 """Binned trees and their tuning against plain MLlib and against recounting."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline
@@ -10,9 +12,10 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 
 from tabletree.operators.roles import Roles
 from tabletree.operators.splits import random_fold
+from tabletree.operators.value_ranges import bin_edges
 from tabletree.sources.tables import small_table
-from tabletree.trees.binned import fit_binned_tree
-from tabletree.trees.binning import bin_edges
+from tabletree.trees.binned import fit_binned_tree, partitions_per_fit
+from tabletree.trees.model import TreeModel
 from tabletree.trees.settings import Grid, TreeSetting
 from tabletree.trees.tuning import grid_search, tune_tree
 from tests import brute_force
@@ -20,18 +23,80 @@ from tests.comparing import tuples
 from tests.samples import POINT_ROLES, POINT_SCHEMA, SMALL_GRID, points
 
 
-def test_few_distinct_values_get_a_bin_each():
-    assert bin_edges(np.array([5.0, 1.0, 1.0, 2.0]), 70) == [1.5, 3.5]
+def edges_of(spark, bins, **columns):
+    schema = ", ".join(f"{name} double" for name in columns)
+    rows = small_table(spark, (dict(zip(columns, row)) for row in zip(*columns.values())), schema)
+    return bin_edges(rows, list(columns), bins)
 
 
-def test_frequent_value_leaves_the_other_bins_to_the_rest():
-    values = np.concatenate([np.zeros(10_000), np.arange(1.0, 91.0)])
-    assert np.bincount(np.searchsorted(bin_edges(values, 10), values)).tolist() == [10_000, *[10] * 9]
+def share_right(model, rows):
+    return model.score(rows).selectExpr(f"avg(int(predicted = string({model.roles.target})))").first()[0]
 
 
-def test_edge_separates_neighbouring_doubles():
+def test_few_distinct_values_get_a_bin_each_however_close_they_are(spark):
     low = np.nextafter(1.0, 2.0)
-    assert bin_edges(np.array([low, np.nextafter(low, 2.0)]), 70) == [low]
+    columns = {"x": [5.0, 1.0, 1.0, 2.0], "close": [low, low, np.nextafter(low, 2.0), None], "zeros": [0.0, -0.0] * 2}
+    assert edges_of(spark, 70, **columns) == {"x": [1.5, 3.5], "close": [low], "zeros": [0.0]}
+
+
+@pytest.mark.parametrize("offset", [0, 1e12])
+def test_frequent_value_leaves_the_other_bins_to_the_rest(spark, offset):
+    values = offset + np.concatenate([np.zeros(10_000), np.arange(1.0, 91.0)])
+    assert np.bincount(np.searchsorted(edges_of(spark, 10, x=values)["x"], values)).tolist() == [10_000, *[10] * 9]
+
+
+@pytest.mark.parametrize("n_classes", [2, 7])
+def test_two_hundred_categories_that_determine_the_label_are_all_learned(spark, n_classes):
+    rows = spark.range(60_000).selectExpr("string(id % 200) AS town", f"pmod(hash(id % 200), {n_classes}) AS kind")
+    assert share_right(fit_binned_tree(rows, Roles("kind", categorical=("town",))), rows) >= 0.99
+
+
+def test_categories_are_grouped_without_the_labels_of_the_held_out_fold(spark):
+    rows = spark.range(8_000).selectExpr("id", "string(id % 400) AS town", "pmod(hash(id), 2) AS kind")
+    scores = grid_search(rows, Roles("kind", categorical=("town",), key=("id",)), SMALL_GRID)
+    assert max(tuples(scores, "mean_accuracy")) < (0.53,)
+
+
+def test_rare_classes_are_split_off_among_three_million_rows(spark):
+    # Four classes of 120 rows. The other features make the rows distinct, so that merging leaves MLlib most of them.
+    rare = "if(id % 750000 < 120, id DIV 750000 + 1, 0)"
+    noise = [f"pmod(hash(id, {seed}), 60) AS {name}" for seed, name in enumerate("abc")]
+    rows = spark.range(3_000_000).selectExpr(f"{rare} AS x", f"{rare} AS kind", *noise)
+    model = fit_binned_tree(rows, Roles("kind", ("a", "b", "c", "x")), TreeSetting(max_depth=4))
+    leaves = tuples(model.nodes.where("feature IS NULL"), "prediction", "n_correct")
+    assert leaves == [("0", 2_999_520), ("1", 120), ("2", 120), ("3", 120), ("4", 120)]
+
+
+def test_six_hundred_classes_are_fitted(spark):
+    rows = spark.range(3_000).selectExpr("id % 30 AS x", "id % 600 DIV 30 AS y", "id % 600 AS kind")
+    assert share_right(fit_binned_tree(rows, Roles("kind", ("x", "y")), TreeSetting(12, min_rows=1)), rows) == 1
+
+
+def test_lone_fit_on_large_data_has_a_task_for_every_core(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert partitions_per_fit(spark, 1_000_000) == cores <= 3 * partitions_per_fit(spark, 1_000_000, n_fits=3)
+
+
+def test_tree_does_not_depend_on_the_number_of_partitions(spark, monkeypatch):
+    features = [f"pmod(hash(id, {seed}), 100000) AS {name}" for seed, name in enumerate("xyz")]
+    rows = spark.range(40_000).selectExpr("id", *features, "string((x + y + pmod(hash(id), 50000)) DIV 60000) AS kind")
+    expected = tuples(fit_binned_tree(rows, POINT_ROLES, TreeSetting(5)).nodes.drop("class_counts"))
+    monkeypatch.setattr("tabletree.trees.binned.MAX_PARTITION_ROWS", 6_000)
+    model = fit_binned_tree(rows.repartition(5), POINT_ROLES, TreeSetting(5))
+    assert tuples(model.nodes.drop("class_counts")) == expected
+
+
+def test_loaded_model_gives_the_probabilities_of_mllib_without_its_training_rows(spark, output):
+    rows, roles = small_table(spark, points(1_500, noise=0.3), POINT_SCHEMA), replace(POINT_ROLES, numeric=("x", "y"))
+    fit_binned_tree(rows, roles, TreeSetting(3, min_rows=15)).save(output)
+    scored = TreeModel.load(spark, output).score_all_classes(rows).orderBy("id").collect()
+
+    labels = StringIndexer(inputCol="kind", outputCol="label", stringOrderType="alphabetAsc")
+    tree = DecisionTreeClassifier(impurity="entropy", maxBins=70, maxDepth=3, minInstancesPerNode=15)
+    plain = Pipeline(stages=[labels, VectorAssembler(inputCols=["x", "y"], outputCol="features"), tree]).fit(rows)
+    for ours, theirs in zip(scored, plain.transform(rows).orderBy("id").collect(), strict=True):
+        expected = {name: share for name, share in zip(plain.stages[0].labels, theirs.probability) if share}
+        assert dict(zip(ours.classes, ours.probabilities)) == pytest.approx(expected)
 
 
 def test_tree_takes_more_categories_than_bins_and_awkward_names(spark):
@@ -41,7 +106,7 @@ def test_tree_takes_more_categories_than_bins_and_awkward_names(spark):
     ]
     roles, setting = Roles("label", ("hours-per-week",), ("home.town",), ("id",)), TreeSetting(4, min_rows=20)
     table = small_table(spark, rows, "id int, `home.town` string, `hours-per-week` int, label int")
-    nodes = fit_binned_tree(table, roles, setting, bins=10).nodes.toArrow().to_pylist()
+    nodes = fit_binned_tree(table, roles, setting, bins=10).nodes.toArrow().sort_by("node_no").to_pylist()
     brute_force.assert_describes(nodes, rows, "label", setting)
     assert nodes[0]["feature"] == "home.town"
 
