@@ -36,6 +36,7 @@ JOBS: dict[str, Callable[..., Any]] = {
     "validate": ingest.validate_files,
     "measure": measure_files,
     "ingest": ingest.ingest_files,
+    "ingest-unknown": ingest.ingest_unknown_files,
     "shuffle": subsets.shuffle_and_halve,
     "export": export_csv,
     # Checking and preparing tables
@@ -172,6 +173,11 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind: Any, default:
     parser.add_argument(f"--{name.replace('_', '-')}", required=required, default=default, help=text, **form)
 
 
+def _parameters(job: Callable[..., Any]) -> list[inspect.Parameter]:
+    """A job's options. Its keyword-only parameters take Python functions, and keep their defaults."""
+    return [one for one in inspect.signature(job).parameters.values() if one.kind is not one.KEYWORD_ONLY]
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser with one subcommand per job."""
     parser = argparse.ArgumentParser("tabletree", description="Decision-tree jobs for large tables on Apache Spark.")
@@ -180,7 +186,7 @@ def build_parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         signature = inspect.signature(job)
-        for parameter in signature.parameters.values():
+        for parameter in _parameters(job):
             if parameter.annotation in _SETTINGS:
                 for field in dataclasses.fields(parameter.annotation):
                     _add_option(command, field.name, field.type, getattr(parameter.default, field.name))
@@ -210,7 +216,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     spark.streams.resetTerminated()
     job = JOBS[options["job"]]
-    result = job(*[_argument(spark, parameter, options) for parameter in inspect.signature(job).parameters.values()])
+    result = job(*[_argument(spark, parameter, options) for parameter in _parameters(job)])
     match result:
         case StreamingQuery():
             spark.streams.awaitAnyTermination()

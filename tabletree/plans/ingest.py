@@ -6,27 +6,28 @@ three kinds as the `outcome` partitions of one table.
 
 import posixpath
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tabletree.datasets import Dataset
 from tabletree.functions.columns import column, quoted, with_computed
 from tabletree.operators.cleaning import unusable_reason
 from tabletree.operators.joins import lookup
-from tabletree.operators.roles import RESERVED_NAMES, Roles, roles_by_exclusion
+from tabletree.operators.roles import RESERVED_NAMES, Roles
 from tabletree.sources import csv_lines
-from tabletree.sources.csv_files import read_csv
 from tabletree.sources.csv_lines import RECORD, CsvLayout
 from tabletree.sources.storage import read_json, write_json
 from tabletree.sources.tables import checkpoint, save_table, spread
-from tabletree.sources.text_files import file_sizes, listed_files, read_lines, read_numbered_lines
+from tabletree.sources.text_files import file_sizes, listed_files, read_lines, read_ordered_lines, with_line_numbers
 from tabletree.sources.versions import Versions
 
 LOADED, SKIPPED, QUARANTINED = "loaded", "skipped", "quarantined"
 # Not a line, but the note that a file was part of a load.
 _LISTED = "listed"
+# A column is numeric if at least this percentage of its values are numbers.
+NUMERIC_PERCENT = 95
 
 
 def _is_line_table(source: str) -> bool:
@@ -34,10 +35,13 @@ def _is_line_table(source: str) -> bool:
 
 
 def open_lines(spark: SparkSession, source: str, layout: CsvLayout) -> DataFrame:
-    """The `line_id`, `file_name` and `line` of a folder of CSV files, or of a `.parquet` table of lines."""
+    """The `line_id`, `file_name` and `line` of a folder of CSV files, or of a `.parquet` table of lines.
+
+    The `line_id` orders the lines. For a folder it becomes a number only when `load_records` has stored them.
+    """
     if _is_line_table(source):
         return spark.read.parquet(source)
-    return read_numbered_lines(spark, source, layout.line_end)
+    return read_ordered_lines(spark, source, layout.line_end)
 
 
 def source_bytes(spark: SparkSession, source: str) -> int:
@@ -70,17 +74,18 @@ def load_records(
 ) -> DataFrame:
     """Write `sort_lines` to `<output>/lines` and return the `line_id` and `fields` of the loaded records."""
     saved = save_table(sort_lines(lines, layout, fields, required), f"{output}/lines", ["outcome"])
-    return saved.where(F.col("outcome") == LOADED).select("line_id", *map(column, fields))
+    return with_line_numbers(saved).where(F.col("outcome") == LOADED).select("line_id", *map(column, fields))
 
 
 def _model_schema(dataset: Dataset) -> str:
     return ", ".join(f"{quoted(name)} {dataset.layout.types[name]}" for name in dataset.model_fields)
 
 
-def read_loaded(spark: SparkSession, dataset: Dataset, output: str) -> DataFrame:
-    """The `line_id`, features and target that an earlier `load_records` wrote to `output`."""
-    lines = spark.read.schema(f"line_id bigint, {_model_schema(dataset)}, outcome string").parquet(f"{output}/lines")
-    return lines.where(F.col("outcome") == LOADED).drop("outcome")
+def read_loaded(lines: DataFrame, dataset: Dataset, output: str) -> DataFrame:
+    """The `line_id`, features and target that an earlier `load_records` of these `lines` wrote to `output`."""
+    schema = f"line_id {dict(lines.dtypes)['line_id']}, {_model_schema(dataset)}, outcome string"
+    saved = lines.sparkSession.read.schema(schema).parquet(f"{output}/lines")
+    return with_line_numbers(saved).where(F.col("outcome") == LOADED).drop("outcome")
 
 
 def ingest_files(spark: SparkSession, source: str, table: str, dataset: Dataset) -> DataFrame:
@@ -88,8 +93,8 @@ def ingest_files(spark: SparkSession, source: str, table: str, dataset: Dataset)
 
     A load is published whole or not at all. Loading a file of the same name again replaces its rows.
     """
-    scan = read_lines(spark, source, dataset.layout.line_end)
-    lines = sort_lines(scan, dataset.layout, dataset.model_fields)
+    scan = read_ordered_lines(spark, source, dataset.layout.line_end)
+    lines = sort_lines(scan, dataset.layout, dataset.model_fields).drop("line_id")
     files = listed_files(scan, source).withColumn("outcome", F.lit(_LISTED))
     with Versions(spark, table).adding() as draft:
         lines.unionByName(files, allowMissingColumns=True).write.parquet(draft, partitionBy="outcome")
@@ -127,10 +132,61 @@ def infer_schema(spark: SparkSession, source: str, output: str, dataset: Dataset
 
 
 def load_layout(spark: SparkSession, output: str) -> CsvLayout:
-    """The layout that `infer_schema` saved in `output`, for later loads."""
+    """The layout that `infer_schema` or `ingest_unknown_files` saved in `output`, for later loads."""
     return CsvLayout.from_dict(read_json(spark, f"{output}/layout.json"))
 
 
+def discover_layout(spark: SparkSession, source: str, separator: str = ",") -> tuple[CsvLayout, dict[str, Row]]:
+    """Work out the layout of dirty, perhaps quoted CSV files, and return it with each column's counts of values.
+
+    Each file names its columns in its first line. A column is numeric if `NUMERIC_PERCENT` of its values are
+    numbers, so that a few damaged cells cost their own records rather than the column its type. A name that the
+    jobs use themselves, or that differs from another only in case, gets the suffix `_field`.
+    """
+    first = None if _is_line_table(source) else read_lines(spark, source).first()
+    layout = CsvLayout({}, (), separator, "\r\n" if first and first.line.endswith("\r") else "\n", quoted=True)
+    lines = spread(open_lines(spark, source, layout))
+    headers = checkpoint(csv_lines.file_headers(lines, separator).select("header").distinct())
+    places = headers.select(F.posexplode("header").alias("place", "name")).groupBy("name").agg(F.min("place"))
+    header = tuple(name for _, name in sorted((place, name) for name, place in places.collect()))
+    if not header:
+        raise ValueError(f"no file in {source} starts with a header")
+
+    names = _column_names(header)
+    layout = replace(layout, types=dict.fromkeys(names, "string"), header=header, matched_by_name=headers.count() > 1)
+    counts = {names[field.field_no]: field for field in csv_lines.infer_field_types(lines, layout).collect()}
+    types = {name: _prevailing_type(field) for name, field in counts.items()}
+    return replace(layout, types={**layout.types, **types}), counts
+
+
+def _column_names(header: Sequence[str]) -> list[str]:
+    names, taken = [], set(RESERVED_NAMES)
+    for name in header:
+        while name.lower() in taken:
+            name += "_field"
+        names.append(name)
+        taken.add(name.lower())
+    return names
+
+
+def _prevailing_type(field: Row) -> str:
+    n_numbers = field.n_int + field.n_bigint + field.n_double
+    if not n_numbers or 100 * n_numbers < NUMERIC_PERCENT * (n_numbers + field.n_text):
+        return "string"
+    return "double" if field.n_double else "bigint"
+
+
+def ingest_unknown_files(spark: SparkSession, source: str, output: str, separator: str = ",") -> DataFrame:
+    """Load CSV files without a declared schema, and return `line_id`, `file_name` and one column per CSV column.
+
+    The layout that `discover_layout` finds is saved as `<output>/layout.json`. In `<output>/lines`, repeated headers
+    and blank lines are skipped, and other lines that give no record are quarantined unchanged with the reason.
+    """
+    layout, _ = discover_layout(spark, source, separator)
+    write_json(spark, f"{output}/layout.json", asdict(layout))
+    return load_records(open_lines(spark, source, layout), layout, output, ["file_name", *layout.types])
+
+
 def describe_csv(
     spark: SparkSession,
     source: str,
@@ -140,26 +196,22 @@ def describe_csv(
     categorical: Sequence[str] = (),
     separator: str = ",",
 ) -> Dataset:
-    """Work out a data set from unquoted CSV files with headers, so that every job can run on them.
+    """Work out a data set from CSV files with headers, by `discover_layout`, so that every job can run on them.
 
-    Names come from the header and types from Spark's pass over all values. Text columns and those named
-    `categorical` are unordered features, and every other column that is not dropped is a numeric one. A name
-    that the jobs use themselves gets the suffix `_field`. The result is saved as `<output>/dataset.json`.
+    Text columns and those named `categorical` are unordered features, and every other column is a numeric one,
+    unless it is dropped or empty in most records. The result is saved as `<output>/dataset.json`.
     """
+    layout, counts = discover_layout(spark, source, separator)
+    names = dict(zip(layout.header, layout.types))
+    if absent := [name for name in (target, *categorical) if name not in names]:
+        raise ValueError(f"the files have no columns named {absent}")
 
-    def safe(name: str) -> str:
-        return f"{name}_field" if name.lower() in RESERVED_NAMES else name
-
-    def plain(kind: str) -> str:
-        return kind if kind in ("int", "bigint", "double") else "double" if kind.startswith("decimal") else "string"
+    def is_filled(field: Row | None) -> bool:
+        return bool(field) and field.n_empty < field.n_int + field.n_bigint + field.n_double + field.n_text
 
-    headed = read_csv(spark, source, separator=separator)
-    rows = headed.toDF(*map(safe, headed.columns))
-    types, dropped = {name: plain(kind) for name, kind in rows.dtypes}, [safe(name) for name in drop]
-    texts = [name for name, kind in types.items() if kind == "string" and name not in (safe(target), *dropped)]
-    roles = roles_by_exclusion(rows, safe(target), list(dict.fromkeys([*map(safe, categorical), *texts])), dropped)
-    line_end = "\r\n" if read_lines(spark, source).first().line.endswith("\r") else "\n"
-    layout = CsvLayout(types, tuple(headed.columns), separator, line_end)
+    usable = [name for heading, name in names.items() if heading not in (target, *drop) and is_filled(counts.get(name))]
+    texts = tuple(dict.fromkeys([*map(names.get, categorical), *(n for n in usable if layout.types[n] == "string")]))
+    roles = Roles(names[target], tuple(name for name in usable if name not in texts), texts)
     dataset = Dataset(posixpath.basename(source.rstrip("/")), layout, roles)
     write_json(spark, f"{output}/dataset.json", asdict(dataset))
     return dataset

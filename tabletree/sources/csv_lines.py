@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from tabletree.functions.columns import quoted, with_computed
 from tabletree.functions.constants import constant_array
+from tabletree.operators.joins import lookup
+from tabletree.sources.tables import materialize
 
 LINE_SCHEMA = "line_id bigint, file_name string, line string"
 RECORD, HEADER, BLANK, WRONG_WIDTH, BAD_VALUE = "record", "header", "blank", "wrong_width", "bad_value"
@@ -22,16 +24,23 @@ RECORD, HEADER, BLANK, WRONG_WIDTH, BAD_VALUE = "record", "header", "blank", "wr
 # The texts that are valid numbers.
 INTEGER_PATTERN = r"[+-]?[0-9]+"
 DOUBLE_PATTERN = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|inf|-inf|NaN"
+_QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 
 
 @dataclass(frozen=True)
 class CsvLayout:
-    """An unquoted CSV format. `types` maps each column name to `string`, `int`, `bigint` or `double`."""
+    """A CSV format. `types` maps each column name to `string`, `int`, `bigint` or `double`.
+
+    If `quoted`, a field may stand in double quotes, with those inside it doubled. If `matched_by_name`, files differ
+    in their columns: each names its own in its first line, and those that it lacks are null.
+    """
 
     types: Mapping[str, str]
     header: tuple[str, ...]
     separator: str = ","
     line_end: str = "\n"
+    quoted: bool = False
+    matched_by_name: bool = False
 
     @classmethod
     def from_dict(cls, saved: Mapping[str, Any]) -> Self:
@@ -41,7 +50,8 @@ class CsvLayout:
     @property
     def header_line(self) -> str:
         """The header as it stands in a file."""
-        return self.separator.join(self.header)
+        names = ('"' + name.replace('"', '""') + '"' for name in self.header) if self.quoted else self.header
+        return self.separator.join(names)
 
 
 def _typed(text: str, data_type: str) -> str:
@@ -52,19 +62,53 @@ def _typed(text: str, data_type: str) -> str:
     return rf"CASE WHEN {text} RLIKE r'\A(?:{pattern})\z' THEN try_cast({text} AS {data_type}) END"
 
 
-def _with_fields(lines: DataFrame, layout: CsvLayout) -> DataFrame:
-    return with_computed(lines, F.split("line", re.escape(layout.separator)).alias("_fields"))
+def _split(line: Column, separator: str, is_quoted: bool) -> Column:
+    """The values of a line's fields. Null if quotes count and the line has a stray one."""
+    border = re.escape(separator)
+    if not is_quoted:
+        return F.split(line, border)
+    closed, one_field = F.concat(line, F.lit(separator)), f'({_QUOTED_FIELD}|(?:(?!{border})[^"])*+){border}'
+
+    def unquoted(text: Column) -> Column:
+        inside = F.replace(F.substring(text, F.lit(2), F.length(text) - 2), F.lit('""'), F.lit('"'))
+        return F.when(text.startswith('"'), inside).otherwise(text)
+
+    values = F.transform(F.regexp_extract_all(closed, F.lit(one_field)), unquoted)
+    return F.when(~line.contains('"'), F.split(line, border)).when(closed.rlike(rf"\A(?:{one_field})++\z"), values)
 
 
-def _is_header(layout: CsvLayout) -> Column:
-    return F.get("_fields", 0) == layout.header[0]
+def file_headers(lines: DataFrame, separator: str) -> DataFrame:
+    """Each `file_name` whose first line is a `header`: well-formed, and without an empty or a repeated name."""
+    firsts = lines.groupBy("file_name").agg(_split(F.min_by("line", "line_id"), separator, True).alias("header"))
+    return firsts.where("NOT array_contains(header, '') AND header = array_distinct(header)")
+
+
+def _with_fields(lines: DataFrame, layout: CsvLayout) -> DataFrame:
+    """Add the `_fields` in the layout's order, whether the line `_is_header`, and any `_flaw` in its shape."""
+    split = with_computed(lines, _split(F.col("line"), layout.separator, layout.quoted).alias("_fields"))
+    fields, width, header = F.col("_fields"), F.size("_fields"), constant_array(layout.header)
+    if layout.matched_by_name:
+        places = F.transform(header, lambda name: F.array_position("header", name).cast("int") - 1)
+        described = F.struct("header", places.alias("places")).alias("_file")
+        files = file_headers(lines, layout.separator).select("file_name", described)
+        split = lookup(split, materialize(files), ["file_name"])
+        fields, header = F.transform("_file.places", lambda place: F.get("_fields", place)), F.col("_file.header")
+    flaw = (
+        F.when(header.isNull(), "its file has no header")
+        .when(F.isnull("_fields"), "a stray quote")
+        .when(width != F.size(header), F.concat(width, F.lit(" fields instead of "), F.size(header)))
+    )
+    is_header = F.col("_fields") == header if layout.quoted else F.get("_fields", 0) == F.get(header, 0)
+    shaped = with_computed(split, fields.alias("_ordered"), is_header.alias("_is_header"), flaw.alias("_flaw"))
+    return shaped.drop("_fields", "_file").withColumnRenamed("_ordered", "_fields")
 
 
 def parse_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     """Add the typed fields of column `line`, its `status`, and for a malformed line the `reason`.
 
     The status is the first that applies of blank, header, wrong_width, bad_value and record. The typed
-    fields are meaningful for records only.
+    fields are meaningful for records only. Where columns are matched by name, `lines` needs a `line_id`, and
+    the `line` of a record is rewritten in the layout's order.
     """
     texts = {name: f"get(_fields, {place})" for place, name in enumerate(layout.types)}
     values = [F.expr(f"{_typed(texts[name], kind)} AS {quoted(name)}") for name, kind in layout.types.items()]
@@ -75,16 +119,20 @@ def parse_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     checked = with_computed(typed, F.expr(f"CASE {first_bad} END AS _bad_place"))
 
     status = (
-        F.when(F.trim("line") == "", BLANK)
-        .when(_is_header(layout), HEADER)
-        .when(F.size("_fields") != len(texts), WRONG_WIDTH)
+        F.when((F.trim("line") == "") & F.isnotnull("_flaw"), BLANK)
+        .when(F.col("_is_header"), HEADER)
+        .when(F.isnotnull("_flaw"), WRONG_WIDTH)
         .when(F.isnotnull("_bad_place"), BAD_VALUE)
         .otherwise(RECORD)
     )
-    width_problem = F.concat(F.size("_fields"), F.lit(f" fields instead of {len(texts)}"))
     value_problem = F.get(constant_array(f"invalid {name}" for name in texts), "_bad_place")
-    reason = F.when(F.col("status") == WRONG_WIDTH, width_problem).when(F.col("status") == BAD_VALUE, value_problem)
-    return with_computed(checked, status.alias("status")).withColumn("reason", reason).drop("_fields", "_bad_place")
+    reason = F.when(F.col("status") == WRONG_WIDTH, F.col("_flaw")).when(F.col("status") == BAD_VALUE, value_problem)
+    parsed = with_computed(checked, status.alias("status")).withColumn("reason", reason)
+    if layout.matched_by_name:
+        in_quotes = F.expr("""transform(_fields, text -> concat('"', replace(text, '"', '""'), '"'))""")
+        rewritten = F.when(F.col("status") == RECORD, F.array_join(in_quotes, layout.separator, ""))
+        parsed = parsed.withColumn("line", F.coalesce(rewritten, "line"))
+    return parsed.drop("_fields", "_is_header", "_flaw", "_bad_place")
 
 
 def parse_records(lines: DataFrame, layout: CsvLayout) -> DataFrame:
@@ -93,7 +141,7 @@ def parse_records(lines: DataFrame, layout: CsvLayout) -> DataFrame:
 
 
 def field(layout: CsvLayout, name: str) -> Column:
-    """One typed field of a `line` that is known to be a record."""
+    """One typed field of a `line` that is known to be an unquoted record."""
     text = F.split_part("line", F.lit(layout.separator), F.lit(list(layout.types).index(name) + 1))
     return F.nullif(text, F.lit("")).cast(layout.types[name]).alias(name)
 
@@ -119,7 +167,7 @@ def infer_field_types(lines: DataFrame, layout: CsvLayout) -> DataFrame:
 
     Only the layout's width, separator and header are used. Lines of another width are left out.
     """
-    full_lines = _with_fields(lines, layout).where((F.size("_fields") == len(layout.types)) & ~_is_header(layout))
+    full_lines = _with_fields(lines, layout).where("_flaw IS NULL AND NOT _is_header")
     widening = {"int": "n_int", "bigint": "n_bigint", "double": "n_double", "string": "n_text"}
     first_fit = " ".join(f"WHEN {_typed('text', kind)} IS NOT NULL THEN '{kind}'" for kind in widening)
     kinds = full_lines.select(F.posexplode("_fields").alias("field_no", "text")).select(
@@ -136,5 +184,5 @@ def infer_field_types(lines: DataFrame, layout: CsvLayout) -> DataFrame:
 def first_header(lines: DataFrame, layout: CsvLayout) -> list[str] | None:
     """The column names in the earliest header of the layout's width, if there is one."""
     candidates = _with_fields(lines.where(F.col("line").startswith(layout.header[0])), layout)
-    headers = candidates.where(_is_header(layout) & (F.size("_fields") == len(layout.types)))
+    headers = candidates.where("_flaw IS NULL AND _is_header")
     return headers.agg(F.min_by("_fields", "line_id")).first()[0]

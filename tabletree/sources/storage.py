@@ -63,10 +63,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def input_files(rows: DataFrame) -> list[str]:
-    """`rows.inputFiles()`, fetched from the JVM in one call instead of one call per file."""
-    mapper = rows.sparkSession._jvm.com.fasterxml.jackson.databind.ObjectMapper()
-    return json.loads(mapper.writeValueAsString(rows._jdf.inputFiles()))
+def input_files(rows: DataFrame) -> DataFrame:
+    """The `uri` of each file in Spark's own listing for `rows`. The names never leave the JVM."""
+    spark, jvm = rows.sparkSession, rows.sparkSession._jvm
+    mapper = jvm.com.fasterxml.jackson.databind.ObjectMapper()
+    listing = mapper.convertValue(rows._jdf.inputFiles(), jvm.java.util.ArrayList().getClass())
+    uris = spark._jsparkSession.createDataset(listing, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(uris.toDF(), spark).toDF("uri")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -148,18 +151,30 @@ def _rename(spark: SparkSession, source: str, target: str) -> None:
 
 @contextmanager
 def publishing(spark: SparkSession, path: str, replace: bool = True) -> Iterator[str]:
-    """Yield a draft path to write to, and move it to `path` if the block succeeds."""
+    """Yield a draft path to write to, and move it to `path` if the block succeeds.
+
+    Replacing takes more than one rename. If a job stopped between them, the next one first puts the old output back.
+    """
+    parent, name = posixpath.split(path.rstrip("/"))
+    set_aside = posixpath.join(parent, "_replaced", f"_pending-{name}")
+
+    def settle() -> None:
+        if exists(spark, set_aside):
+            retired = posixpath.join(parent, "_replaced", f"{name}-{uuid.uuid4().hex}")
+            _rename(spark, set_aside, retired if exists(spark, path) else path)
+
+    settle()
     if not replace and exists(spark, path):
         raise FileExistsError(path)
-    parent, name = posixpath.split(path.rstrip("/"))
     with temporary_folder(spark, parent) as folder:
         draft = f"{folder}/draft"
         yield draft
         if exists(spark, path):
             if not replace:
                 raise FileExistsError(path)
-            _rename(spark, path, posixpath.join(parent, "_replaced", f"{name}-{uuid.uuid4().hex}"))
+            _rename(spark, path, set_aside)
         _rename(spark, draft, path)
+    settle()
 
 
 def write_json(spark: SparkSession, path: str, document: Any, replace: bool = True) -> None:

@@ -8,13 +8,16 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tabletree.operators.joins import lookup
+from tabletree.operators.ordering import with_running_sums
 from tabletree.sources.storage import input_files, is_folder, publishing, qualified_uri
-from tabletree.sources.tables import materialize, small_table
+from tabletree.sources.tables import materialize
 
 _PARTS_FOLDER = r"^file_name=([^/]*)/[^/]*$"
 _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
+_SPLIT = ("file_name", "part", "split_start")
 
 
 def _reader(spark: SparkSession) -> DataFrameReader:
@@ -42,8 +45,7 @@ def _binary_files(spark: SparkSession, path: str) -> DataFrame:
 
 def listed_files(scan: DataFrame, path: str) -> DataFrame:
     """The `file_name` of every file that a scan of `path` has listed, including the empty ones that it skips."""
-    uris = small_table(scan.sparkSession, ({"uri": uri} for uri in input_files(scan)), "uri string")
-    return uris.select(name_below(scan.sparkSession, path, "uri")).distinct()
+    return input_files(scan).select(name_below(scan.sparkSession, path, "uri")).distinct()
 
 
 def file_sizes(spark: SparkSession, path: str) -> DataFrame:
@@ -70,30 +72,33 @@ def read_lines(spark: SparkSession, path: str, line_end: str = "\n") -> DataFram
     return _reader(spark).text(path, lineSep=line_end).select(name, F.col("value").alias("line"))
 
 
-def read_numbered_lines(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
-    """Like `read_lines`, plus a `line_id` that counts the lines from 0 with the files in name order.
+def read_ordered_lines(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
+    """Like `read_lines`, plus a `line_id` that orders the lines, with the files in name order.
 
-    Spark may split the files differently on each scan, so the lines are stored once with their place in
-    their split. The offsets come from one count per split, a list no longer than Spark's own list of splits.
+    It is a struct of the line's place in this scan. Once the lines are stored, parsed or not, `with_line_numbers`
+    turns it into a number that is the same however Spark split the files.
     """
-    name = name_below(spark, path, "uri")
     scan = _reader(spark).text(path, lineSep=line_end)
-    lines = materialize(
-        scan.select(
-            F.col("_metadata.file_path").alias("uri"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("scan_id"),
-            F.col("value").alias("line"),
-        )
+    lines = scan.select(
+        name_below(spark, path, "_metadata.file_path"),
+        F.col("_metadata.file_name").alias("part"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("scan_id"),
+        F.col("value").alias("line"),
     )
-    splits = lines.groupBy("uri", "split_start").agg(F.min("scan_id").alias("first"), F.count("*").alias("n"))
-    offsets, n_before = [], 0
-    for split in sorted(splits.select(name, "uri", "split_start", "first", "n").collect()):
-        offsets.append({**split.asDict(), "shift": n_before - split.first})
-        n_before += split.n
-    shifts = small_table(spark, offsets, "uri string, split_start long, file_name string, shift long")
-    numbered = lookup(lines, shifts, ["uri", "split_start"])
-    return numbered.select((F.col("scan_id") + F.col("shift")).alias("line_id"), "file_name", "line")
+    return lines.select(F.struct(*_SPLIT, "scan_id").alias("line_id"), "file_name", "line")
+
+
+def with_line_numbers(stored: DataFrame) -> DataFrame:
+    """All the stored lines of `read_ordered_lines` with a `line_id` that counts from 0. Numbers stay as they are."""
+    if not isinstance(stored.schema["line_id"].dataType, StructType):
+        return stored
+    placed = stored.withColumn("_split", F.col("line_id").dropFields("scan_id"))
+    splits = placed.groupBy("_split").agg(F.min("line_id.scan_id").alias("first"), F.count("*").alias("n"))
+    running = with_running_sums(materialize(splits).withColumn("all", F.lit(0)), ["n"], ["all"], ["_split"])
+    shifts = running.selectExpr("_split", "n_before - first AS _shift")
+    numbered = lookup(placed, shifts, ["_split"]).withColumn("line_id", F.expr("line_id.scan_id + _shift"))
+    return numbered.drop("_split", "_shift")
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:
@@ -105,7 +110,11 @@ def write_lines(lines: DataFrame, folder: str) -> None:
 
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """The `file_name` and UTF-8 `body` of every file under `path`. An empty file has a null body."""
+    """The `file_name` and UTF-8 `body` of every file under `path`. An empty file has a null body.
+
+    A scan skips empty files. They are found from the names alone, so no body is shuffled.
+    """
     name = name_below(spark, path, "_metadata.file_path")
     bodies = _binary_files(spark, path).select(name, F.col("content").cast("string").alias("body"))
-    return listed_files(bodies, path).join(bodies.hint("shuffle_hash"), "file_name", "left")
+    empty = listed_files(bodies, path).join(bodies.select("file_name"), "file_name", "left_anti")
+    return bodies.unionByName(empty, allowMissingColumns=True)

@@ -4,14 +4,16 @@ import csv
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tabletree.datasets import CENSUS
 from tabletree.plans import ingest
 from tabletree.plans.subsets import shuffle_and_halve
+from tabletree.sources import storage
 from tabletree.sources.csv_files import export_csv, read_csv
-from tabletree.sources.storage import publishing, read_json, write_json
-from tabletree.sources.tables import small_table
-from tabletree.sources.text_files import measure_files, read_numbered_lines
+from tabletree.sources.storage import publishing, read_json, scratch_scope, write_json
+from tabletree.sources.tables import checkpoint, materialize, small_table
+from tabletree.sources.text_files import measure_files, read_ordered_lines, with_line_numbers
 from tabletree.sources.versions import KeyedTable
 from tests.comparing import tuples
 from tests.samples import POINT_SCHEMA, POINTS, census_line, point_lines, points, write_file
@@ -34,7 +36,7 @@ def test_lines_are_numbered_in_file_order_however_the_files_are_split(spark, tmp
         write_file(tmp_path / name, lines)
     spark.conf.set("spark.sql.files.maxPartitionBytes", 200)
     try:
-        numbered = tuples(read_numbered_lines(spark, str(tmp_path)))
+        numbered = tuples(with_line_numbers(materialize(read_ordered_lines(spark, str(tmp_path)))))
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     in_order = [(name, line) for name, lines in files.items() for line in lines]
@@ -111,6 +113,43 @@ def test_stop_while_publishing_leaves_the_earlier_output(spark, tmp_path):
     assert not list(tmp_path.glob("_temporary*"))
 
 
+def test_stop_between_two_renames_is_mended_by_the_next_job(spark, tmp_path, monkeypatch):
+    path, rename = str(tmp_path / "metrics.json"), storage._rename
+
+    def stop_at_the_draft(spark, source, target):
+        if source.endswith("/draft"):
+            raise InterruptedError
+        rename(spark, source, target)
+
+    write_json(spark, path, {"accuracy": 0.5})
+    monkeypatch.setattr(storage, "_rename", stop_at_the_draft)
+    with pytest.raises(InterruptedError):
+        write_json(spark, path, {})
+    with pytest.raises(FileExistsError):
+        write_json(spark, path, {}, replace=False)
+    assert read_json(spark, path) == {"accuracy": 0.5}
+
+
+def test_scope_removes_its_own_intermediate_data_and_no_other(spark, scratch_files):
+    outside, before = materialize(spark.range(3)), scratch_files()
+    with scratch_scope(spark):
+        assert checkpoint(materialize(outside)).count() == 3 and scratch_files() > before
+    assert scratch_files() == before and outside.count() == 3
+
+
+def test_loading_numbered_records_takes_one_write_of_the_lines(spark, tmp_path, output, monkeypatch):
+    write, written = DataFrameWriter.parquet, []
+
+    def watched(writer, *arguments, **options):
+        written.append(writer._df.columns)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    lines = ingest.open_lines(spark, write_file(tmp_path / "in/a.csv", point_lines(points(3))), POINTS.layout)
+    assert tuples(ingest.load_records(lines, POINTS.layout, output, ["x"]), "line_id") == [(1,), (2,), (3,)]
+    assert sum("line" in columns for columns in written) == 1
+
+
 def test_keyed_table_keeps_the_newest_row_through_snapshots_and_failures(spark, output):
     table = KeyedTable(spark, output, key=["k"], newest=["at"], snapshot_every=2)
     for k, at, value in [(1, 5, "new"), (2, 1, "old"), (1, 4, "late"), (2, 2, None)]:
