@@ -68,7 +68,7 @@ def impute_from_training(rows: DataFrame, output: str, roles: Roles, order_by: s
 
 def save_dictionary(rows: DataFrame, store: str, roles: Roles) -> DataFrame:
     """Fit the dictionaries of the categorical features and the target, as a new version in `store`."""
-    no_files = small_table(rows.sparkSession, [], "file_name string")
+    no_files = small_table(rows.sparkSession, [], "file_name string, n_lines bigint, checksum decimal(38)")
     return _publish_dictionary(dictionaries.fit_dictionary(rows, roles.coded), no_files, store)
 
 
@@ -89,15 +89,17 @@ def load_dictionary(spark: SparkSession, store: str, version: int | None = None)
 def merge_dictionary(spark: SparkSession, source: str, store: str, dataset: Dataset) -> DataFrame:
     """Add the counts of new CSV files to the dictionaries in `store`, and report which indexes move.
 
-    The result is a new version. Files whose names were merged before are skipped.
+    The result is a new version. A file that was merged before, with the same name and the same lines, is skipped.
     """
     old = load_dictionary(spark, store)
     merged_files = spark.read.parquet(f"{Versions(spark, store).folders()[-1]}/merged_files")
     lines = open_lines(spark, source, dataset.layout)
-    new_files = checkpoint(lines.select("file_name").distinct().join(merged_files, "file_name", "left_anti"))
+    content = F.count("*").alias("n_lines"), F.sum(F.xxhash64("line").cast("decimal(38)")).alias("checksum")
+    new_files = checkpoint(lines.groupBy("file_name").agg(*content).join(merged_files, merged_files.columns, "anti"))
     if new_files.isEmpty():
         return dictionaries.index_moves(old, old)
-    records = parse_records(lookup(spread(lines), new_files, ["file_name"], "inner"), dataset.layout)
+    new_lines = lookup(spread(lines), new_files.select("file_name"), ["file_name"], "inner")
+    records = parse_records(new_lines, dataset.layout)
     merged = dictionaries.merge_counts(old, dictionaries.count_categories(records, dataset.roles.coded))
     return dictionaries.index_moves(old, _publish_dictionary(merged, merged_files.union(new_files), store))
 

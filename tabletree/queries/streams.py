@@ -88,11 +88,11 @@ def stream_run_progress(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def stream_model_refresh(spark: SparkSession, tables: str) -> DataFrame:
-    """Every flow's prediction and the model version that made it, as the flows arrive in three waves.
+    """Every flow's prediction and the model version that made it, as the flows arrive in six waves.
 
-    Version 0 is the saved tree; each later one was tuned on the waves before.
+    Version 0 is the saved tree; each later one was tuned on earlier waves while the next ones were being scored.
     """
     scorer = RefreshingScorer(spark, scratch_path(spark, "refresh"), FLOWS.roles)
     scorer.publish(flow_tree(spark, tables))
-    predictions = scorer.backfill(flows(spark, tables), order_by="flow_id", waves=3)
+    predictions = scorer.backfill(flows(spark, tables), order_by="flow_id", waves=6)
     return predictions.select("flow_id", "model_version", "predicted", "confidence", "attack")

@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tabletree.sources.storage import scratch_scope
 from tabletree.sources.versions import KeyedTable, Versions
 
 
@@ -30,7 +31,8 @@ def start_batches(
             # The batch still has to be computed, because that is what advances the stream's state.
             batch.write.format("noop").mode("append").save()
         else:
-            publish(batch, number)
+            with scratch_scope(versions.spark):
+                publish(batch, number)
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{versions.path}/_checkpoint")
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

@@ -37,10 +37,14 @@ def start_ingest(lines: DataFrame, table: str, dataset: Dataset, interval: str |
 def start_line_scoring(
     lines: DataFrame, table: str, dataset: Dataset, model: TreeModel, interval: str | None = None
 ) -> StreamingQuery:
-    """Fill each record's gaps with the model's medians, and append its prediction to `table`."""
+    """Fill each record's gaps with the model's medians, and append its prediction to `table`.
+
+    Malformed lines reach the quarantine whatever the model, even one without a root, which predicts nothing.
+    """
     parsed = sort_lines(lines, dataset.layout, dataset.model_fields)
     filled = fill_gaps(parsed, model.roles.numeric, model.medians)
-    return _start_appending(walk(filled, model.nodes, model.roles).drop(*model.roles.features), table, interval)
+    scored = walk(filled, model.nodes, model.roles, keep_all=True).drop(*model.roles.features)
+    return _start_appending(scored.where(F.isnotnull("node_no") | (F.col("outcome") != LOADED)), table, interval)
 
 
 def _read_lines(spark: SparkSession, table: str, outcome: str) -> DataFrame:

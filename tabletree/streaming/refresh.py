@@ -15,7 +15,7 @@ from tabletree.functions.columns import column
 from tabletree.functions.draws import DEFAULT_SEED
 from tabletree.operators.cleaning import usable_rows
 from tabletree.operators.roles import Roles
-from tabletree.sources.storage import make_folder, write_json
+from tabletree.sources.storage import make_folder, read_json, write_json
 from tabletree.sources.versions import Versions
 from tabletree.streaming.batches import start_batches
 from tabletree.streaming.sources import watch_table
@@ -23,6 +23,7 @@ from tabletree.trees.model import TreeModel
 from tabletree.trees.settings import Grid
 from tabletree.trees.tuning import tune_tree
 
+_POLL_SECONDS = 0.2
 _POLL_INTERVAL = "200 milliseconds"
 _ALL_FILES = 2**31 - 1
 
@@ -45,6 +46,17 @@ class RefreshingScorer:
         """One version per scored batch."""
         return Versions(self.spark, f"{self.output}/scored")
 
+    @property
+    def decisions(self) -> Versions:
+        """One version for each time that the tuner looked at the scored batches."""
+        return Versions(self.spark, f"{self.output}/decisions")
+
+    def backlog(self) -> int:
+        """How many scored batches the tuner has not finished with."""
+        numbers = self.decisions.numbers()
+        done = read_json(self.spark, f"{self.decisions.folder(numbers[-1])}/decision.json") if numbers else {}
+        return len(self.scored.numbers()) - done.get("n_batches", 0)
+
     def publish(self, model: TreeModel) -> None:
         """Make `model` the one that the next batch is scored with."""
         with self.models.adding() as draft:
@@ -73,26 +85,28 @@ class RefreshingScorer:
 
         Growing by a factor keeps the cost of all retunings within a constant multiple of the last one's.
         """
-        decisions = Versions(self.spark, f"{self.output}/decisions")
 
         def decide(_: DataFrame, number: int) -> None:
+            n_batches = len(self.scored.numbers())
             seen = usable_rows(self.predictions().select(*map(column, self.roles.columns)), self.roles)
             current = TreeModel.load(self.spark, self.models.folders()[-1])
             n_seen, n_trained = seen.count(), current.nodes.agg(F.max("n_rows")).first()[0] or 0
             due = n_seen > n_trained and n_seen >= max(growth * n_trained, 2 * max(grid.min_rows))
             if due:
                 self.publish(tune_tree(seen, self.roles, grid, seed).model)
-            with decisions.adding(number) as draft:
-                write_json(self.spark, f"{draft}/decision.json", {"n_rows": n_seen, "retuned": due})
+            with self.decisions.adding(number) as draft:
+                decision = {"n_batches": n_batches, "n_rows": n_seen, "retuned": due}
+                write_json(self.spark, f"{draft}/decision.json", decision)
 
         make_folder(self.spark, self.scored.path)
         arrivals = watch_table(self.spark, self.scored.path, "model_version int", _ALL_FILES)
-        return start_batches(arrivals, decisions, decide, interval)
+        return start_batches(arrivals, self.decisions, decide, interval)
 
-    def backfill(self, rows: DataFrame, order_by: str, waves: int, grid: Grid = Grid()) -> DataFrame:
+    def backfill(self, rows: DataFrame, order_by: str, waves: int, grid: Grid = Grid(), lead: int = 3) -> DataFrame:
         """Feed stored rows to both running queries in `waves` of about equal size, and return `predictions`.
 
-        The next wave is sent once both have caught up, as if they were faster than the live feed.
+        Waves are scored while the tuner works. Stored rows could all be through before its first model, so the feed
+        is paced to be at most `lead` waves ahead of it. It ends once the tuner has seen the last wave too.
         """
         inbox = Versions(self.spark, f"{self.output}/inbox")
         borders = sorted(set(rows.approxQuantile(order_by, [wave / waves for wave in range(1, waves)], 0.001)))
@@ -105,11 +119,11 @@ class RefreshingScorer:
             tuning = self.start_tuning(grid=grid, interval=_POLL_INTERVAL)
             running.callback(tuning.stop)
             for wave in range(len(borders) + 1):
-                tuning.processAllAvailable()
-                if wave == len(borders):
-                    tuning.stop()
+                while self.backlog() >= lead and not tuning.awaitTermination(_POLL_SECONDS):
+                    continue
                 if wave not in inbox:
                     with inbox.adding(wave) as draft:
                         rows.where(wave_of_row == wave).write.parquet(draft)
                 scoring.processAllAvailable()
+            tuning.processAllAvailable()
         return self.predictions()

@@ -15,11 +15,13 @@ from tabletree.sources.storage import input_files, scratch_path
 from tabletree.sources.text_files import name_below
 
 FILES_PER_BATCH = 1_000
+# Spark would skip a file that is a week older than the newest one, and a moved file keeps its old timestamp.
+_ANY_AGE = "3650000d"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
-    return spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    return spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
 
 
 def watch_table(
@@ -33,6 +35,8 @@ def watch_lines(
     spark: SparkSession, folder: str, layout: CsvLayout, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The `file_name` and `line` of every line in the CSV files that arrive below `folder`."""
+    if layout.matched_by_name:
+        raise ValueError("a stream needs files that all have the same columns in the same order")
     lines = _reader(spark, files_per_batch).text(folder, lineSep=layout.line_end)
     return lines.select(name_below(spark, folder, "_metadata.file_path"), F.col("value").alias("line"))
 
@@ -59,9 +63,10 @@ def replay_table(spark: SparkSession, path: str, schema: StructType | str, batch
     The stream reads the table's own files. Only a table with too few files is first copied into more.
     """
     table = spark.read.schema(schema).parquet(path)
-    n_files = len(input_files(table))
+    n_files = input_files(table).count()
     if n_files < batches:
         per_batch = max(spark.sparkContext.defaultParallelism // 2, table.rdd.getNumPartitions(), 1)
         n_files, path = batches * per_batch, scratch_path(spark, "replay")
         table.repartition(n_files).write.parquet(path)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", math.ceil(n_files / batches)).parquet(path)
+    options = {"maxFilesPerTrigger": math.ceil(n_files / batches), "maxFileAge": _ANY_AGE}
+    return spark.readStream.schema(schema).options(**options).parquet(path)

@@ -52,6 +52,13 @@ def test_merging_the_same_files_again_changes_nothing(spark, rows, tmp_path, out
     assert tuples(preparation.load_dictionary(spark, output, version=0)) == first
 
 
+def test_another_file_of_the_same_name_is_merged(spark, rows, tmp_path, output):
+    preparation.save_dictionary(rows, output, ROLES)
+    preparation.merge_dictionary(spark, write_file(tmp_path / "first/part-0.csv", ["1,a,y"]), output, FRUIT)
+    moves = preparation.merge_dictionary(spark, write_file(tmp_path / "second/part-0.csv", ["1,d,y"]), output, FRUIT)
+    assert tuples(moves.where("n_new > 0"), "category", "n_old", "n_new") == [("d", 0, 1), ("y", 4, 1)]
+
+
 def test_unseen_values_are_reported_and_fail_strict_encoding(spark, rows, tmp_path, output):
     store, folder = str(tmp_path / "store"), write_file(tmp_path / "wave/1.csv", ["1,a,", "1,d,y", "1,d,y"])
     preparation.save_dictionary(rows, store, ROLES)

@@ -2,27 +2,44 @@
 
 import json
 import os
+import threading
+from dataclasses import replace
 from datetime import UTC, date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tabletree.operators.roles import Roles
+from tabletree.plans.traces import append_to_history, read_history
 from tabletree.sources.tables import save_table, small_table
-from tabletree.sources.versions import KeyedTable
+from tabletree.sources.traces import SAVE_SCHEMA
+from tabletree.sources.versions import KeyedTable, Versions
 from tabletree.streaming import jobs, lines, monitoring
 from tabletree.streaming.batches import start_batches, start_upserts
 from tabletree.streaming.refresh import RefreshingScorer
 from tabletree.streaming.sources import watch_table
-from tabletree.streaming.traces import job_steps
+from tabletree.streaming.traces import job_steps, progress_table
 from tabletree.trees.model import NODE_SCHEMA, TreeModel
+from tabletree.trees.tuning import tune_tree
 from tests.comparing import tuples
 from tests.samples import POINT_ROLES, POINT_SCHEMA, POINTS, SMALL_GRID, points, write_file
 
 
-def test_restarted_ingest_takes_only_the_new_files(spark, tmp_path, output):
+def guess(spark, node_no=1):
+    nodes = [{"node_no": node_no, "prediction": "no idea", "confidence": 0.0}]
+    return TreeModel(small_table(spark, nodes, NODE_SCHEMA), POINT_ROLES)
+
+
+def saves(spark, *steps):
+    rows = ({"run_id": 7, "step": step, "saved_at": datetime(2025, 3, day, tzinfo=UTC)} for step, day in steps)
+    return small_table(spark, rows, SAVE_SCHEMA)
+
+
+def test_restarted_ingest_takes_only_the_new_files_however_old_their_timestamps(spark, tmp_path, output):
     folder = write_file(tmp_path / "in/a.csv", ["X,Y,Z,Kind", "1,1,1,low", "1,1,1,low"])
     jobs.ingest_arrivals(spark, folder, output, POINTS).awaitTermination()
     write_file(tmp_path / "in/b.csv", ["2,,1,low", "made-up damage"])
+    os.utime(tmp_path / "in/b.csv", (1_000, 1_000))
     jobs.ingest_arrivals(spark, folder, output, POINTS).awaitTermination()
     assert tuples(lines.read_results(spark, output), "file_name", "x") == [("a.csv", 1), ("a.csv", 1), ("b.csv", 2)]
     assert tuples(lines.read_quarantine(spark, output)) == [("b.csv", "made-up damage", "1 fields instead of 4")]
@@ -65,17 +82,78 @@ def test_late_older_snapshot_does_not_replace_a_newer_one(spark, tmp_path, outpu
     assert tuples(spark.read.parquet(f"{output}/unreadable"), "file_name") == [("7/unreadable.json",)]
 
 
-def test_scorer_switches_to_each_retuned_model(spark, output):
+def test_malformed_lines_are_quarantined_even_if_the_model_has_no_root(spark, tmp_path, output):
+    folder = write_file(tmp_path / "in/a.csv", ["1,1,1,low", "made-up damage"])
+    jobs.score_arrivals(spark, folder, output, POINTS, guess(spark, node_no=2)).awaitTermination()
+    assert tuples(lines.read_quarantine(spark, output), "line") == [("made-up damage",)]
+    assert lines.read_results(spark, output).isEmpty()
+
+
+def test_restarted_dictionary_keeps_its_counts(spark, tmp_path, output):
+    dataset = replace(POINTS, roles=Roles("kind", key=("id",)))
+    for wave, kinds in enumerate(["aab", "bbc"]):
+        rows = ({"id": 10 * wave + place, "kind": kind} for place, kind in enumerate(kinds))
+        save_table(small_table(spark, rows, POINT_SCHEMA), f"{tmp_path}/in/{wave}")
+        jobs.track_categories(spark, f"{tmp_path}/in", output, dataset).awaitTermination()
+    latest = spark.read.parquet(Versions(spark, output).folders()[-1])
+    assert tuples(latest, "category", "n_rows", "category_index") == [("a", 2, 1), ("b", 3, 0), ("c", 1, 2)]
+
+
+def test_restarted_progress_counts_a_redone_step_once(spark, tmp_path, output):
+    for wave, steps in enumerate([[(0, 1), (1, 2)], [(1, 3), (2, 4)]]):
+        save_table(saves(spark, *steps), f"{tmp_path}/in/{wave}")
+        jobs.track_runs(spark, f"{tmp_path}/in", output).awaitTermination()
+    assert tuples(progress_table(spark, output).read(), "run_id", "n_steps") == [(7, 3)]
+
+
+def test_history_takes_each_save_once_however_often_it_is_delivered(spark, output):
+    for steps in ([(0, 2), (0, 2)], [(0, 1), (0, 2), (1, 3)], [(1, 3)]):
+        append_to_history(saves(spark, *steps), output)
+    assert tuples(read_history(spark, output), "step", "save_no") == [(0, 1), (0, 2), (1, 1)]
+
+
+def test_batches_are_scored_while_the_tuner_is_busy_and_then_the_model_switches(spark, tmp_path, output, monkeypatch):
+    started, may_finish = threading.Event(), threading.Event()
+
+    def held_up(*arguments):
+        started.set()
+        assert may_finish.wait(120)
+        return tune_tree(*arguments)
+
+    def deliver(wave):
+        save_table(small_table(spark, points(100, first_id=1_000 * wave), POINT_SCHEMA), f"{tmp_path}/in/{wave}")
+
+    monkeypatch.setattr("tabletree.streaming.refresh.tune_tree", held_up)
+    deliver(0)
+    scoring = jobs.score_and_retune(spark, f"{tmp_path}/in", output, POINTS, guess(spark), SMALL_GRID, "0.2 seconds")
+    (tuning,) = (query for query in spark.streams.active if query.id != scoring.id)
+    try:
+        assert started.wait(120)
+        deliver(1)
+        scoring.processAllAvailable()
+        may_finish.set()
+        tuning.processAllAvailable()
+        tuning.stop()
+        deliver(2)
+        scoring.processAllAvailable()
+    finally:
+        may_finish.set()
+        scoring.stop()
+        tuning.stop()
+    scored = RefreshingScorer(spark, output, POINT_ROLES).predictions()
+    assert set(tuples(scored.selectExpr("id DIV 1000", "model_version > 0"))) == {(0, False), (1, False), (2, True)}
+
+
+def test_backfill_switches_to_each_retuned_model_and_tunes_on_the_last_wave_too(spark, output):
     rows = points(900)
     rows[-1]["x"] = rows[0]["kind"] = None
     scorer = RefreshingScorer(spark, output, POINT_ROLES)
-    guess = [{"node_no": 1, "prediction": "no idea", "confidence": 0.0}]
-    scorer.publish(TreeModel(small_table(spark, guess, NODE_SCHEMA), POINT_ROLES))
-    scored = scorer.backfill(small_table(spark, rows, POINT_SCHEMA), "id", waves=3, grid=SMALL_GRID)
+    scorer.publish(guess(spark))
+    scored = scorer.backfill(small_table(spark, rows, POINT_SCHEMA), "id", waves=3, grid=SMALL_GRID, lead=1)
 
     ids, versions = zip(*tuples(scored, "id", "model_version"))
     assert list(ids) == [row["id"] for row in rows]
     assert list(versions) == sorted(versions) and set(versions) == {0, 1, 2}
     assert scored.where("model_version > 0 AND predicted = kind").count() > 580
-    latest = TreeModel.load(spark, scorer.models.folder(2))
-    assert latest.nodes.where("node_no = 1").first().n_rows == versions.index(2) - 1
+    roots = [TreeModel.load(spark, scorer.models.folder(n)).nodes.where("node_no = 1").first() for n in (2, 3)]
+    assert [root.n_rows for root in roots] == [versions.index(2) - 1, 898]
