@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tabletree.concurrency import in_parallel
 from tabletree.datasets import CENSUS, FLOWS, Dataset
+from tabletree.functions.columns import column
 from tabletree.operators.grouping import union_all
 from tabletree.plans import ingest
 from tabletree.plans.subsets import shuffle_and_halve
@@ -14,6 +15,7 @@ from tabletree.queries.inputs import census, csv_folder, line_table
 from tabletree.sources.csv_files import export_csv
 from tabletree.sources.csv_lines import field
 from tabletree.sources.storage import scratch_path
+from tabletree.sources.tables import table_path
 from tabletree.sources.text_files import measure_files
 
 
@@ -36,6 +38,19 @@ def census_csv_ingest(spark: SparkSession, tables: str) -> DataFrame:
     return ingest.ingest_files(spark, csv_folder(spark, tables, CENSUS), scratch_path(spark, "census"), CENSUS)
 
 
+def capture_csv_ingest(spark: SparkSession, tables: str) -> DataFrame:
+    """The records of quoted, dirty files of unknown layout, with their values listed by type and column name."""
+    output = scratch_path(spark, "capture")
+    records = ingest.ingest_unknown_files(spark, table_path(tables, "capture_lines"), output)
+    layout = ingest.load_layout(spark, output)
+    names = [name for _, name in sorted(zip(layout.header, layout.types))]
+    lists = [
+        F.array(*(column(name) for name in names if layout.types[name] == kind)).cast(f"array<{kind}>").alias(label)
+        for label, kind in (("integers", "bigint"), ("doubles", "double"), ("texts", "string"))
+    ]
+    return records.select("line_id", "file_name", *lists)
+
+
 def csv_schema_inference(spark: SparkSession, tables: str) -> DataFrame:
     """Each CSV column's inferred type, with the number of values that force a wider one."""
 

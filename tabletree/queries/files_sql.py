@@ -7,6 +7,33 @@ FLOW_RECORDS = f"SELECT file_name, {each('$', FLOWS.model_fields)} FROM {records
 
 CENSUS_RECORDS = f"SELECT file_name, {each('$', CENSUS.model_fields)} FROM {records(CENSUS)}"
 
+_FIELD = '''("(?:[^"]|"")*"|[^,"]*),'''
+
+CAPTURE_RECORDS = f"""
+WITH split AS MATERIALIZED (
+    SELECT line_id, file_name, row_number() OVER (PARTITION BY file_name ORDER BY line_id) AS line_no,
+           CASE WHEN regexp_full_match(line || ',', '({_FIELD})+') THEN list_transform(
+               regexp_extract_all(line || ',', '{_FIELD}', 1),
+               lambda v: if(v[1] = '"', replace(v[2:-2], '""', '"'), v)) END AS f
+    FROM capture_lines),
+headers AS (
+    SELECT file_name, f AS names FROM split WHERE line_no = 1 AND NOT list_contains(f, '') AND list_unique(f) = len(f)),
+records AS (SELECT * FROM split JOIN headers USING (file_name) WHERE len(f) = len(names) AND f <> names),
+texts AS (
+    SELECT line_id, file_name, name, nullif(f[list_position(names, name)], '') AS v
+    FROM records, (SELECT DISTINCT unnest(names) AS name FROM headers)),
+cells AS MATERIALIZED (SELECT *, {typed("v", "bigint")} AS whole, {typed("v", "double")} AS number FROM texts),
+kinds AS (
+    SELECT name, CASE WHEN count(v) = 0 OR 100 * count(number) < 95 * count(v) THEN 'string'
+                      WHEN count(whole) = count(number) THEN 'bigint' ELSE 'double' END AS kind
+    FROM cells GROUP BY name)
+SELECT line_id, file_name, coalesce(list(whole ORDER BY name) FILTER (kind = 'bigint'), []) AS integers,
+       coalesce(list(number ORDER BY name) FILTER (kind = 'double'), []) AS doubles,
+       coalesce(list(v ORDER BY name) FILTER (kind = 'string'), []) AS texts
+FROM cells JOIN kinds USING (name) GROUP BY line_id, file_name
+HAVING NOT bool_or(kind <> 'string' AND v IS NOT NULL AND number IS NULL)
+"""
+
 INFERRED_TYPES = " UNION ALL ".join(
     f"""
     SELECT '{dataset.name}' AS dataset, field_no::INT AS field_no,

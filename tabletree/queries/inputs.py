@@ -35,8 +35,13 @@ def line_table(tables: str, dataset: Dataset) -> str:
 
 def csv_folder(spark: SparkSession, tables: str, dataset: Dataset) -> str:
     """Unpack a data set's lines, unchanged, into a folder of its CSV files."""
-    folder = scratch_path(spark, f"{dataset.name}-csv")
-    write_lines(spark.read.parquet(line_table(tables, dataset)), folder)
+    return unpack_lines(spark, tables, _LINE_TABLES[dataset.name])
+
+
+def unpack_lines(spark: SparkSession, tables: str, name: str) -> str:
+    """Unpack the table of lines called `name`, unchanged, into a folder of its files."""
+    folder = scratch_path(spark, name)
+    write_lines(read_table(spark, tables, name), folder)
     return folder
 
 

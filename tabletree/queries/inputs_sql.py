@@ -77,7 +77,7 @@ def dictionary(table: str, columns: Iterable[str]) -> str:
     WHERE category IS NOT NULL GROUP BY column_name, category)"""
 
 
-def visits(table: str, roles: Roles, roots: str) -> str:
+def visits(table: str, roles: Roles, roots: str, nodes: str = "tree_nodes") -> str:
     """Every node that each row visits in the trees whose root meets the condition `roots`.
 
     The columns are the node's, the row's key, the `moves` so far and whether the visit `is_last`.
@@ -88,11 +88,11 @@ def visits(table: str, roles: Roles, roots: str) -> str:
     return f"""(
     WITH RECURSIVE r AS MATERIALIZED (SELECT * FROM {table}),
     w AS (
-        SELECT r.{key}, 0 AS moves, n.* FROM r, (SELECT * FROM tree_nodes WHERE node_no = 1 AND {roots}) n
+        SELECT r.{key}, 0 AS moves, n.* FROM r, (SELECT * FROM {nodes} WHERE node_no = 1 AND {roots}) n
         UNION ALL
         SELECT w.{key}, w.moves + 1, n.*
         FROM w JOIN r ON r.{key} = w.{key}
-        JOIN tree_nodes n
+        JOIN {nodes} n
           ON n.model_name = w.model_name AND n.node_no = 2 * w.node_no + (NOT CASE w.feature {tests} END)::INT)
     SELECT *, moves = max(moves) OVER (PARTITION BY model_name, {key}) AS is_last FROM w)"""
 

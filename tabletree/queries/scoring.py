@@ -1,4 +1,4 @@
-"""The saved trees of the `tree_nodes` table, applied to current data."""
+"""The saved trees of the tables `tree_nodes` and `unpruned_nodes`, applied to current data."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +10,7 @@ from tabletree.queries.inputs import census, flow_tree, flows
 from tabletree.sources.storage import scratch_path
 from tabletree.sources.tables import read_table, table_path
 from tabletree.trees import evaluation
+from tabletree.trees.model import TreeModel
 
 
 def flow_batch_scoring(spark: SparkSession, tables: str) -> DataFrame:
@@ -52,6 +53,13 @@ def flow_class_probabilities(spark: SparkSession, tables: str) -> DataFrame:
     return scored.select("flow_id", "node_no", "classes", "class_rows", "probabilities")
 
 
+def flow_large_tree_scoring(spark: SparkSession, tables: str) -> DataFrame:
+    """Every flow's class probabilities under the large unpruned tree, from the counts saved in its nodes alone."""
+    model = TreeModel.from_counts(read_table(spark, tables, "unpruned_nodes"), FLOWS.roles)
+    scored = model.score_all_classes(flows(spark, tables))
+    return scored.select("flow_id", "node_no", "predicted", "classes", "probabilities")
+
+
 def flow_accuracy_by_depth(spark: SparkSession, tables: str) -> DataFrame:
     """The deep saved tree's accuracy when cut at each depth, to choose one without refitting."""
     return evaluation.accuracy_by_depth(flow_tree(spark, tables, "flows_deep"), flows(spark, tables), 20)

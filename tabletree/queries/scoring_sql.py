@@ -49,6 +49,21 @@ SELECT flow_id, node_no, classes, class_rows, probabilities
 FROM {SCORED_FLOWS} LEFT JOIN lists USING (node_no) WHERE {draw("split", "flow_id")} >= 0.7
 """
 
+_LARGE_TREE = "(SELECT '' AS model_name, node_no, feature, threshold FROM unpruned_nodes)"
+
+LARGE_TREE_PROBABILITIES = f"""
+WITH counts AS (
+    SELECT node_no, attack, n_rows, n_rows / sum(n_rows) OVER (PARTITION BY node_no) AS share
+    FROM (SELECT node_no, unnest(class_counts, recursive := true) FROM unpruned_nodes)
+    WHERE attack IS NOT NULL AND n_rows > 0),
+lists AS (
+    SELECT node_no, first(attack ORDER BY n_rows DESC, attack) AS predicted, list(attack ORDER BY attack) AS classes,
+           list(share ORDER BY attack) AS probabilities
+    FROM counts GROUP BY node_no)
+SELECT flow_id, node_no, predicted, classes, probabilities
+FROM {visits("net_flows", FLOWS.roles, "true", _LARGE_TREE)} LEFT JOIN lists USING (node_no) WHERE is_last
+"""
+
 ACCURACY_BY_DEPTH = f"""
 WITH stands AS (
     SELECT moves, prediction = attack AS hit, unnest(range(moves, if(is_last, 21, moves + 1))) AS max_depth

@@ -94,7 +94,7 @@ def write_odd_tables(source: str, folder: Path) -> None:
         "experiment_runs": _RUNS,
         "trace_files": [{"body": body, "job_id": 1} for body in _TRACE_BODIES],
     }
-    for name in [*keyed, "run_steps", "tree_nodes", "census_codes"]:
+    for name in [*keyed, "run_steps", "tree_nodes", "census_codes", "capture_lines", "unpruned_nodes"]:
         table = pq.read_table(f"{source}/{name}.parquet")
         rows, key = table.to_pylist(), table.column_names[0]
         rows += [rows[0] | change | {key: -number} for number, change in enumerate(keyed.get(name, []))]

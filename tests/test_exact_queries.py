@@ -26,6 +26,7 @@ SQL = {
     files.flow_shuffle_halve_job: files_sql.SHUFFLED_FLOWS,
     files.flow_csv_ingest: files_sql.FLOW_RECORDS,
     files.census_csv_ingest: files_sql.CENSUS_RECORDS,
+    files.capture_csv_ingest: files_sql.CAPTURE_RECORDS,
     files.csv_schema_inference: files_sql.INFERRED_TYPES,
     files.csv_validation_report: files_sql.LINES_BY_STATUS,
     files.dataset_size: files_sql.DATASET_SIZES,
@@ -63,6 +64,7 @@ SQL = {
     scoring.flow_confusion_matrix: scoring_sql.CONFUSION_MATRIX,
     scoring.flow_leaf_probabilities: scoring_sql.LEAF_PROBABILITIES,
     scoring.flow_class_probabilities: scoring_sql.CLASS_PROBABILITIES,
+    scoring.flow_large_tree_scoring: scoring_sql.LARGE_TREE_PROBABILITIES,
     scoring.flow_accuracy_by_depth: scoring_sql.ACCURACY_BY_DEPTH,
     scoring.flow_feature_importance: scoring_sql.FEATURE_IMPORTANCE,
     reports.trace_file_scan: reports_sql.TRACE_STEPS,

@@ -1,16 +1,19 @@
 """The timed experiments from CSV files to traces, on rows whose class follows a known rule."""
 
 import json
+from dataclasses import replace
 from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
 
 from tabletree.plans import baseline, experiments
 from tabletree.plans.retraining import retrain_daily
-from tabletree.plans.runs import run_sweep
+from tabletree.plans.runs import read_trace, run_sweep
 from tabletree.plans.traces import load_trace_files
 from tabletree.sources.tables import small_table
+from tabletree.trees.estimators import EstimatorTrainer
 from tabletree.trees.settings import TreeSetting
 from tabletree.trees.tuning import tune_tree
 from tests.comparing import tuples
@@ -100,6 +103,51 @@ def test_capacity_search_stops_at_the_first_size_that_takes_too_long(spark, sour
     assert tuples(report, "scale_factor", "status", "is_largest") == expected
 
 
+@pytest.mark.parametrize(
+    "sweep", [experiments.sweep_per_core, experiments.sweep_per_node, experiments.find_largest_size]
+)
+def test_timed_sweeps_give_the_learner_every_copy_and_leave_nothing_behind(
+    spark, source, output, monkeypatch, scratch_files, sweep
+):
+    def tune_briefly(train, roles, grid, seed):
+        return tune_tree(train, roles, replace(grid, max_depths=(1,), min_rows=(5,), folds=2), seed)
+
+    monkeypatch.setattr(experiments, "tune_tree", tune_briefly)
+    options, before = {} if sweep is experiments.find_largest_size else {"trainer": tune_briefly}, scratch_files()
+    (step,) = sweep(spark, source, output, POINTS, scales=[8], **options).collect()
+    assert step.n_fitted == step.n_train > 5 * 500
+    assert scratch_files() == before
+
+
+def test_capacity_search_takes_only_exhaustion_for_a_limit(spark, source, output, monkeypatch):
+    def search(message):
+        # The errors are made up for the test.
+        failing = spark.sql(f"SELECT raise_error('{message}')")
+        monkeypatch.setattr(experiments, "tune_tree", lambda *_: failing.collect())
+        return experiments.find_largest_size(spark, source, output, POINTS, scales=[1, 8], run_id="a")
+
+    assert tuples(search("java.lang.OutOfMemoryError"), "status") == [("failed",), ("not_tried",)]
+    with pytest.raises(Exception, match="a plain bug"):
+        search("a plain bug")
+
+
+def test_sweep_takes_the_callers_loader_and_trainer_and_keeps_its_steps_on_an_error(spark, source, output):
+    def load_some(*arguments):
+        return experiments.load_csv(*arguments).where("kind != 'cold'")
+
+    def train_if_small(train, *arguments):
+        if train.count() > 500:
+            raise ArithmeticError
+        return EstimatorTrainer(LogisticRegression(maxIter=20))(train, *arguments)
+
+    options = {"scales": [1, 4], "run_id": "a", "loader": load_some, "trainer": train_if_small}
+    with pytest.raises(ArithmeticError):
+        experiments.sweep_per_core(spark, source, output, POINTS, **options)
+    (step,) = read_trace(spark, f"{output}/a").collect()
+    assert step.n_rows == sum(row["kind"] != "cold" for row in points(500)) and step.accuracy > 0.9
+    assert step.max_depth is None and Path(output, "a/models/step=0/metadata").is_dir()
+
+
 def test_missing_input_and_bad_scales_are_errors(spark, source, output):
     with pytest.raises(FileNotFoundError):
         experiments.trial_run(spark, f"{source}-absent", output, POINTS)
