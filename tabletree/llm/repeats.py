@@ -5,7 +5,7 @@ that repeat are extended to twice their length and counted again, and so on unti
 length is reached. Only the first level sends a key for every word; later ones send keys for repeated text alone.
 
 The levels on the way compare short keys, which can admit a false candidate but never lose a true one. The deciding
-level compares fingerprints of over 96 bits.
+level compares fingerprints: of 64 bits within a block, and of over 96 bits between blocks.
 """
 
 from collections.abc import Iterator
