@@ -137,6 +137,14 @@ def test_scope_removes_its_own_intermediate_data_and_no_other(spark, scratch_fil
     assert scratch_files() == before and outside.count() == 3
 
 
+def test_intermediate_data_goes_below_the_warehouse_where_no_folder_is_set(spark, monkeypatch):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    monkeypatch.setattr(spark.conf, "get", {"spark.sql.warehouse.dir": warehouse}.get)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", lambda _: None)
+    assert storage.shared_folder(spark).startswith(f"{warehouse}/")
+
+
 def test_loading_numbered_records_takes_one_write_of_the_lines(spark, tmp_path, output, monkeypatch):
     write, written = DataFrameWriter.parquet, []
 
