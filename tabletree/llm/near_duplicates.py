@@ -96,10 +96,8 @@ def _groups(blocks: Blocks, shingle_words: int, similarity: float, count_links:
 
     degrees = forest.groupBy("node").agg(F.sum("n_links").alias("outer_links"))
     linked = classes.join(components, "node", "left").join(degrees, "node", "left")
-    linked = linked.withColumns(
-        {"component": F.coalesce("component", "node"), "n_links": F.expr("inner_links + coalesce(outer_links, 0)")}
-    )
-    linked = materialize(linked.where("n_links > 0"))
+    totals = {"component": F.coalesce("component", "node"), "n_links": F.expr("inner_links + zeroifnull(outer_links)")}
+    linked = materialize(linked.where("component IS NOT NULL OR inner_links > 0").withColumns(totals))
     leaders = linked.groupBy("component").agg(F.min("earliest").alias("leader"))
     verdicts = materialize(lookup(linked, leaders, ["component"]).select("class_key", "leader", "n_links"))
     rows = lookup(sets.select("row_no", "doc_id", "n_shingles", "class_key"), verdicts, ["class_key"])
