@@ -43,6 +43,8 @@ _FURNITURE_WORDS = {
     *"alert consent cookie cookies dialog modal newsletter notice popup signup subscribe".split(),
     *"comment comments replies".split(),
 }
+# Whole class names and ids that sites give the container of an article.
+_MAIN_NAMES = {"article", "article-body", "content", "entry", "main", "main-content", "post", "story"}
 
 _ATTRIBUTES = r"""(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+"""
 _MARKUP = re.compile(
@@ -108,13 +110,14 @@ def _zone_of(name: str, attributes: str, outer: Zone) -> Zone:
         return Zone.HIDDEN
     if name in ("html", "body") or outer == Zone.FURNITURE and name not in _BLOCKS:
         return outer
-    role, words = "", ()
+    role, names, words = "", (), ()
     if attributes:
         values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
         if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
             return Zone.HIDDEN
         role = values.get("role", "")
-        words = re.findall("[a-z]+", _STATE_NAME.sub("", f"{values.get('class', '')} {values.get('id', '')} {role}"))
+        names = f"{values.get('class', '')} {values.get('id', '')}".split()
+        words = re.findall("[a-z]+", _STATE_NAME.sub("", " ".join([*names, role])))
     if "main" in (name, role):
         return Zone.MAIN
     if name == "header" or "header" in words and name not in _HEADINGS:
@@ -124,4 +127,6 @@ def _zone_of(name: str, attributes: str, outer: Zone) -> Zone:
     if name == "article":
         # The standard gives an article inside an article to reader comments.
         return Zone.FURNITURE if outer == Zone.ARTICLE else Zone.ARTICLE
+    if outer == Zone.UNMARKED and name in _BLOCKS and not _MAIN_NAMES.isdisjoint(names):
+        return Zone.MAIN
     return Zone.ARTICLE if outer == Zone.ARTICLE_HEADER and name in _HEADINGS else outer

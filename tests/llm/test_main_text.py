@@ -21,6 +21,7 @@ MARKUP = {
     "</div><article><p>cut off in a <a href='/": "cut off in a",
     "<div>" * 5_000 + "deep": "deep",
     f"<p>{prose(1, 300_000)}": prose(1, 300_000),
+    '<div>x</div><div id=content><h1>head</h1>body</div><div class="post-date">today</div>': "head\nbody",
     "<nav>only a menu</nav>": "",
     "": "",
     None: "",
