@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 from tabletree.llm.arrays import from_binary, offsets_of, row_numbers, to_binary
 from tabletree.llm.packing_plan import Pattern, plan_sequences
-from tabletree.llm.texts import ids_and_texts, slices, text_slices
+from tabletree.llm.texts import ids_and_texts, text_slices
 from tabletree.operators.joins import lookup
 from tabletree.operators.ordering import with_position
 from tabletree.sources.storage import read_bytes
@@ -28,7 +28,7 @@ from tabletree.sources.tables import materialize, small_table
 SEQUENCE_TOKENS = 2048
 # Words repeat more within a large slice, and each distinct one is tokenized once.
 _SLICE_BYTES = 16 * 2**20
-_CALL_BYTES = 2**16
+_LINE_WORDS = 128
 _SPACE = ord(" ")
 
 
@@ -112,7 +112,9 @@ class _Encoder:
             found = [self._ids(text) for text in texts.to_pylist()]
             return np.fromiter(chain.from_iterable(found), np.uint32), offsets_of(np.array([*map(len, found)]))
         data, offsets = from_binary(texts, np.uint8)
-        borders = np.union1d(offsets, _word_borders(data))
+        is_border = _word_borders(data)
+        is_border[offsets] = True
+        borders = np.flatnonzero(is_border)
         words = to_binary(data, borders).dictionary_encode()
         ids, id_offsets = self._encode_words(words.dictionary)
         codes = words.indices.to_numpy()
@@ -121,13 +123,16 @@ class _Encoder:
         return ids, word_offsets[np.searchsorted(borders, offsets)]
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        offsets = from_binary(words, np.uint8)[1]
-        calls = (words[rows].cast(pa.string()).to_pylist() for rows in slices(np.diff(offsets), _CALL_BYTES))
-        ids = np.fromiter(chain.from_iterable(self._ids(call, is_pretokenized=True) for call in calls), np.uint32)
+        """Words are joined into lines for the tokenizer. One that began a text has no border, and begins a line."""
+        data, offsets = from_binary(words, np.uint8)
+        starts_line = ~_word_borders(data)[offsets] | (np.diff(offsets, append=0) < 2)
+        starts_line[::_LINE_WORDS] = True
+        lines = to_binary(data, offsets[starts_line]).cast(pa.string()).to_pylist()
+        ids = np.fromiter(chain.from_iterable(map(self._ids, lines)), np.uint32)
         return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
 
-    def _ids(self, text: str | list[str], **options: bool) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False, **options)[0].ids
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 def _splits_before_words(settings: dict) -> bool:
@@ -147,11 +152,12 @@ def _splits_before_words(settings: dict) -> bool:
 
 
 def _word_borders(data: np.ndarray) -> np.ndarray:
-    """The spaces that are followed by a character which is certainly not white space."""
+    """For each byte and for the end: whether it is a space before a character that is certainly not white space."""
     # The first bytes that control characters and all the kinds of white space have in UTF-8.
     may_be_blank = np.isin(np.arange(256), [*range(_SPACE + 1), 0xC2, 0xE1, 0xE2, 0xE3])
-    spaces = np.flatnonzero(data[:-1] == _SPACE)
-    return spaces[~may_be_blank[data[spaces + 1]]]
+    spaces, is_border = np.flatnonzero(data[:-1] == _SPACE), np.zeros(len(data) + 1, bool)
+    is_border[spaces] = ~may_be_blank[data[spaces + 1]]
+    return is_border
 
 
 def _cut(
