@@ -30,6 +30,11 @@ def in_parallel(
             pool.shutdown(cancel_futures=True)
 
 
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run a few different jobs at once, and return their results."""
+    return in_parallel(spark, lambda job: job(), jobs, len(jobs))
+
+
 @contextmanager
 def time_limit(spark: SparkSession, seconds: float) -> Iterator[None]:
     """Cancel the Spark jobs of the block and raise `TimeoutError` once it has run for `seconds`."""

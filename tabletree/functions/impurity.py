@@ -19,10 +19,11 @@ class Impurity:
 
     term: str
     total: str
+    has_whole_terms: bool = False
 
 
 ENTROPY = Impurity(term="({n}) * log2(greatest({n}, 1))", total="({n}) * log2(greatest({n}, 1)) - ({terms})")
-GINI = Impurity(term="double({n}) * ({n})", total="({n}) - ({terms}) / greatest({n}, 1)")
+GINI = Impurity(term="double({n}) * ({n})", total="({n}) - ({terms}) / greatest({n}, 1)", has_whole_terms=True)
 IMPURITIES = {"entropy": ENTROPY, "gini": GINI}
 
 

@@ -12,7 +12,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabletree.concurrency import in_parallel
+from tabletree.concurrency import side_by_side
 from tabletree.functions.columns import COLUMNS_PER_STEP, as_text, commonest, computed_once, quoted, with_computed
 from tabletree.functions.constants import constant_array, place_among
 from tabletree.operators.dictionaries import count_categories
@@ -58,7 +58,7 @@ class Binning:
     def fit(cls, rows: DataFrame, roles: Roles, bins: int) -> Self:
         """Learn the bins from all the usable `rows`, without regard to their labels."""
         jobs = [lambda: _listed_values(rows, roles, bins + 1), lambda: bin_edges(rows, roles.numeric, bins)]
-        values, edges = in_parallel(rows.sparkSession, lambda job: job(), jobs, len(jobs))
+        values, edges = side_by_side(rows.sparkSession, *jobs)
         categories = {name: values[name] for name in roles.categorical if len(values[name]) <= bins}
         return cls(roles, bins, values[roles.target], categories, edges)
 
