@@ -31,9 +31,9 @@ from tabletree.trees.saved_nodes import read_saved_trees
 from tabletree.trees.settings import BINS, TreeSetting
 
 MAX_FITS_AT_ONCE = 16
-# Each running fit caches its rows, at about 200 bytes a row for 20 features.
 MAX_PARTITION_ROWS = 3_000_000
-CACHED_ROWS_PER_CORE = 4_500_000
+# Each running fit caches its rows, at about 200 bytes a row for 20 features. The rest leaves room for shuffles.
+_BYTES_PER_CACHED_ROW = 300
 # MLlib builds and shuffles a histogram per partition and node. Below this many rows that outweighs reading them.
 MIN_PARTITION_ROWS = 40_000
 # Beyond this many leaves, caching each row's node is cheaper than sending the whole tree with every task.
@@ -60,8 +60,9 @@ def partitions_per_fit(spark: SparkSession, n_rows: int, n_fits: int = 1) -> int
 
 
 def fits_at_once(spark: SparkSession, n_rows: int) -> int:
-    """How many fits on this many rows the cluster has room for."""
-    room = CACHED_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
+    """How many fits on this many rows the cluster has memory for."""
+    executors = spark.sparkContext._jsc.sc().statusTracker().getExecutorInfos()
+    room = sum(executor.totalOnHeapStorageMemory() for executor in executors) // _BYTES_PER_CACHED_ROW
     return max(1, min(MAX_FITS_AT_ONCE, room // max(n_rows, 1)))
 
 
@@ -91,7 +92,9 @@ class BinnedTable:
         if not trees:
             return small_table(spark, [], f"tree int, {NODE_SCHEMA}")
         at_once = min(len(trees), self.fits_at_once)
-        rows = self.rows.repartition(partitions_per_fit(spark, self.n_merged, at_once))
+        # In sorted order, neighbouring rows mostly take the same path and fill the same histogram, which is faster.
+        dealt = self.rows.repartition(partitions_per_fit(spark, self.n_merged, at_once))
+        rows = dealt.sortWithinPartitions(CLASS_NO, *self.binning.slots.values())
         rows = (rows if self.binning.wide else self._vectors(rows)).persist()
 
         def grow(tree: int) -> DataFrame | None:
