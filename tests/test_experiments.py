@@ -6,8 +6,9 @@ from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pytest
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 
+from tabletree.operators.roles import Roles
 from tabletree.plans import baseline, experiments
 from tabletree.plans.retraining import retrain_daily
 from tabletree.plans.runs import read_trace, run_sweep
@@ -148,6 +149,16 @@ def test_sweep_takes_the_callers_loader_and_trainer_and_keeps_its_steps_on_an_er
     assert step.max_depth is None and Path(output, "a/models/step=0/metadata").is_dir()
 
 
+def test_forest_takes_more_categories_than_its_bins_and_scores_unseen_ones(spark):
+    def towns(count):
+        return spark.range(400).selectExpr(f"string(id % {count}) AS `home.town`", "id % 2 AS kind")
+
+    trainer = EstimatorTrainer(RandomForestClassifier(numTrees=2, maxBins=4))
+    model = trainer(towns(10), Roles("kind", categorical=("home.town",)), SMALL_GRID, 1).model
+    assert model.score(towns(10)).where("predicted != string(kind)").isEmpty()
+    assert model.score(towns(20)).where("predicted IS NULL").isEmpty()
+
+
 def test_missing_input_and_bad_scales_are_errors(spark, source, output):
     with pytest.raises(FileNotFoundError):
         experiments.trial_run(spark, f"{source}-absent", output, POINTS)
