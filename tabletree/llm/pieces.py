@@ -5,6 +5,7 @@ after a task fails. Here each decision is a hash of the seed, the document's id
 the same ids, and another seed gives another segmentation, such as one for each epoch.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,7 +19,7 @@ from sentencepiece import SentencePieceProcessor
 from tabletree.functions.draws import DEFAULT_SEED
 from tabletree.llm.arrays import from_binary, offsets_of, row_sums, to_binary, to_lists
 from tabletree.llm.merge_agenda import NO_SYMBOL, MergeTable, merge_runs
-from tabletree.llm.texts import ids_and_texts, sliced_udf
+from tabletree.llm.texts import ids_and_texts, sliced_udf, text_slices
 from tabletree.sources.storage import read_bytes
 
 DROPOUT = 0.1
@@ -73,7 +74,9 @@ def load_piece_model(spark: SparkSession, path: str) -> PieceModel:
 
 
 def encode_pieces(docs: DataFrame, model: PieceModel, dropout: float = DROPOUT, seed: int = DEFAULT_SEED) -> DataFrame:
-    """For each row `doc_id`, `text` and its `ids`, with a share `dropout` of the candidate merges skipped.
+    """For each row its `doc_id` and its `ids`, with a share `dropout` of the candidate merges skipped.
+
+    The task that encodes a text also decodes it again, and `lossless` says whether that gave the same bytes.
 
     Without dropout these are the ids of the SentencePiece library, except that a literal U+2581 is spelled in bytes
     so that it does not come back as a space. A null text is empty and has no ids. Rows with equal ids, or with null
@@ -81,8 +84,15 @@ def encode_pieces(docs: DataFrame, model: PieceModel, dropout: float = DROPOUT,
     """
     if not 0 <= dropout <= 1:
         raise ValueError("the dropout must be from 0 to 1")
-    encode = sliced_udf(partial(_encode, model, dropout), "array<int>", _SLICE_BYTES)
-    return ids_and_texts(docs).withColumn("ids", encode("text", F.xxhash64(F.lit(f"{seed}:dropout"), "doc_id")))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, _SLICE_BYTES):
+            ids = _encode(model, dropout, batch["text"], batch["key"])
+            lossless = pc.equal(_decode(model.surfaces, model.prefix, ids), batch["text"].cast(pa.binary()))
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, "lossless": lossless})
+
+    keyed = ids_and_texts(docs).withColumn("key", F.xxhash64(F.lit(f"{seed}:dropout"), "doc_id"))
+    return keyed.mapInArrow(encode, "doc_id long, ids array<int>, lossless boolean")
 
 
 def decode_pieces(ids: Column | str, model: PieceModel) -> Column:

@@ -11,7 +11,7 @@ from tabletree.llm.main_text import extract_main_text
 from tabletree.llm.near_duplicates import similarity_groups
 from tabletree.llm.neighbours import build_index, search_with_recall
 from tabletree.llm.packing import cut_into_pieces, pack_pieces
-from tabletree.llm.pieces import decode_pieces, encode_pieces, load_piece_model
+from tabletree.llm.pieces import encode_pieces, load_piece_model
 from tabletree.llm.repeats import find_repeats
 from tabletree.llm.secret_scan import SHAPES, find_secrets
 from tabletree.llm.toxicity import score_toxicity, train_toxicity
@@ -93,8 +93,7 @@ def dropout_pieces(spark: SparkSession, tables: str) -> DataFrame:
     """The ids of every document under merge dropout, and whether they decode to exactly its text."""
     model = load_piece_model(spark, tokenizer_file("piece_bpe_32k.model"))
     encoded = encode_pieces(read_table(spark, tables, "documents"), model)
-    lossless = (decode_pieces("ids", model) == F.col("text")).alias("lossless")
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", lossless)
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", "lossless")
 
 
 def secret_spans(spark: SparkSession, tables: str) -> DataFrame:

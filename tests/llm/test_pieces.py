@@ -36,9 +36,10 @@ def test_without_dropout_the_ids_are_those_of_the_library(spark, model, library)
 
 @pytest.mark.parametrize("dropout", [0.1, 1.0])
 def test_every_segmentation_decodes_to_its_text(spark, model, library, dropout):
-    encoded = encode_pieces(documents(spark, [*ROWS, (400, "▁a ▁ b▁")]), model, dropout)
+    texts = dict([*ROWS, (400, "▁a ▁ b▁")])
+    encoded = encode_pieces(documents(spark, texts.items()), model, dropout)
     for row in encoded.withColumn("decoded", decode_pieces("ids", model)).collect():
-        assert row.decoded == row.text == library.decode(row.ids)
+        assert row.lossless and row.decoded == (texts[row.doc_id] or "") == library.decode(row.ids)
 
 
 def test_segmentation_depends_on_seed_and_id_and_gets_finer_with_dropout(spark, model):
