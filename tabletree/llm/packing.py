@@ -6,12 +6,14 @@ values of little-endian unsigned 32-bit integers.
 """
 
 import json
+import os
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +28,8 @@ from tabletree.sources.storage import read_bytes
 from tabletree.sources.tables import materialize, small_table
 
 SEQUENCE_TOKENS = 2048
-# Words repeat more within a large slice, and each distinct one is tokenized once.
-_SLICE_BYTES = 16 * 2**20
+_SLICE_BYTES = 8 * 2**20
+_REMEMBERED_BYTES = 32 * 2**20
 _LINE_WORDS = 128
 _SPACE = ord(" ")
 
@@ -96,6 +98,9 @@ class _Encoder:
     """Gives the ids that the tokenizer gives, but where that is safe asks it for each distinct word only once."""
 
     def __init__(self, definition: bytes):
+        # A task has one core, so the tokenizer's own threads would only add overhead.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._known_words = self._known_ids = pa.array([], pa.binary())
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -116,12 +121,20 @@ class _Encoder:
         is_border[offsets] = True
         borders = np.flatnonzero(is_border)
         words = to_binary(data, borders).dictionary_encode()
-        ids, id_offsets = self._encode_words(words.dictionary)
-        codes = words.indices.to_numpy()
-        by_word = to_binary(ids, id_offsets).take(codes)
-        ids, word_offsets = from_binary(by_word, np.uint32)
+        ids, word_offsets = from_binary(self._recall_or_encode(words.dictionary).take(words.indices), np.uint32)
         return ids, word_offsets[np.searchsorted(borders, offsets)]
 
+    def _recall_or_encode(self, words: pa.Array) -> pa.Array:
+        """The ids of each of the distinct words. New ones are remembered for later slices while there is room."""
+        places = pc.index_in(words, self._known_words)
+        new_words = words.filter(places.is_null())
+        new_ids = to_binary(*self._encode_words(new_words))
+        ids = pc.replace_with_mask(self._known_ids.take(places), places.is_null(), new_ids)
+        if self._known_words.nbytes + self._known_ids.nbytes < _REMEMBERED_BYTES:
+            self._known_words = pa.concat_arrays([self._known_words, new_words])
+            self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        return ids
+
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Words are joined into lines for the tokenizer. One that began a text has no border, and begins a line."""
         data, offsets = from_binary(words, np.uint8)

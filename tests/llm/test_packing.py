@@ -33,7 +33,8 @@ def expected_pieces(name, capacity):
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_pieces_hold_exactly_the_ids_of_the_tokenizer(spark, name):
+def test_pieces_hold_exactly_the_ids_of_the_tokenizer(spark, monkeypatch, name):
+    monkeypatch.setattr("tabletree.llm.packing._SLICE_BYTES", 1_000)
     pieces = cut_into_pieces(documents(spark, ROWS), tokenizer_file(name), capacity=64)
     assert bag(pieces.collect()) == bag(expected_pieces(name, 64))
 
