@@ -7,8 +7,10 @@ Repetition alone misjudges in both directions: adverts and comments differ from
 other. So markup counts as well. What it declares to be furniture goes in any case, and inside a declared article only
 a passage that is on most of the host's pages goes.
 
-Pages are dealt into groups of bounded size. Small hosts share a group, and a large host is spread over many, whose
-page counts are added up so that one verdict holds for the whole host.
+Pages are dealt into groups of bounded size. Small hosts share a group, and a large host is spread over many. Each of
+those reports the passages that reach half the template's share among its own pages, which cannot miss one that reaches
+the full share on the whole host. These few candidates are then counted in every group, so the result does not depend
+on how a host is divided. All passes read one shuffle of the parsed pages.
 """
 
 from dataclasses import dataclass
@@ -69,20 +71,28 @@ def extract_main_text(pages: DataFrame, template: Template = Template()) -> Data
     size = (F.octet_length("html") + _PAGE_BYTES) / GROUP_BYTES
     hosts = materialize(rows.groupBy("host").agg(F.sum(size).alias("size"), F.count("*").alias("host_pages")))
     groups = int(hosts.agg(F.sum("size")).first()[0] or 0) + 1
-    large = hosts.where("size > 1").select("host", F.ceil("size").alias("parts"), "host_pages")
+    large = hosts.where("size > 1").selectExpr("host", "least(ceil(size), host_pages) AS parts", "host_pages")
 
     placed = spread(lookup(rows, large, ["host"])).fillna({"parts": 1, "host_pages": 0})
     parsed = placed.withColumn("parsed", sliced_udf(_parse, "text string, zones binary")("html"))
     grouped = _in_groups(parsed.withColumn("part", F.pmod(F.xxhash64("page_id", "url"), "parts")), groups)
     grouped = grouped.select("*", "parsed.*").drop("html", "parsed", "part").groupBy("group")
 
-    counts = grouped.applyInArrow(lambda group: _count_passages(template, group), _PASSAGES)
-    totals = counts.groupBy("host", "parts", "host_pages", "passage").agg(F.sum("n_pages").alias("n_pages"))
-    common = totals.where(f"n_pages >= greatest({template.pages}, {template.share}D * host_pages)")
-    verdicts = _in_groups(common.selectExpr("*", "explode(sequence(0L, parts - 1)) AS part"), groups)
+    reported = grouped.applyInArrow(lambda group: _frequent_passages(template, group), _PASSAGES)
+    candidates = _in_groups(_common(reported, template, unreported_share=template.share / 2), groups)
+    counts = grouped.cogroup(candidates.groupBy("group")).applyInArrow(partial(_count_pages, template), _PASSAGES)
+    verdicts = _in_groups(_common(counts, template), groups)
     return grouped.cogroup(verdicts.groupBy("group")).applyInArrow(partial(_keep_unique_runs, template), _RESULT)
 
 
+def _common(counts: DataFrame, template: Template, unreported_share: float = 0.0) -> DataFrame:
+    """For each `part` of a host, the passages that may be on enough pages if `counts` lack less than that share."""
+    totals = counts.groupBy("host", "parts", "host_pages", "passage").agg(F.sum("n_pages").alias("n_pages"))
+    unreported = f"greatest(ceil({unreported_share}D * host_pages) - 1, 0)"
+    common = totals.where(f"n_pages + {unreported} >= greatest({template.pages}, {template.share}D * host_pages)")
+    return common.selectExpr("*", "explode(sequence(0L, parts - 1)) AS part")
+
+
 def _in_groups(rows: DataFrame, groups: int) -> DataFrame:
     return rows.withColumn("group", F.expr(f"(pmod(host, {groups}) + part) % {groups}"))
 
@@ -100,29 +110,44 @@ def _passages(words: Words, group: pa.Table, length: int) -> np.ndarray:
     return chain(words.window_hashes(length), hosts).view(np.int64)
 
 
-def _count_passages(template: Template, group: pa.Table) -> pa.Table:
-    """The passages that distinct pages of one host share in this group, with the number of those pages."""
+def _frequent_passages(template: Template, group: pa.Table) -> pa.Table:
+    """The passages that are frequent among a host's pages in this group, with the number of those pages."""
     group = group.filter(group["has_host"])
     words = Words.of(whole(group["text"]))
     hosts, _ = pd.factorize(group["host"].to_numpy())
     # Each host has its own tokens, and each page ends with a separator of its own, so that no match crosses either.
     tokens = np.repeat(hosts, words.counts) * len(words.vocabulary) + words.codes
     stream = np.insert(tokens, words.offsets[1:], -1 - np.arange(len(group)))
-    starts, offsets = repeated_substrings(stream, template.words)
+    here = np.bincount(hosts)[hosts]
+    is_divided = group["parts"].to_numpy() > 1
+    needed = np.where(is_divided, template.share / 2 * here, np.maximum(template.share * here, template.pages))
+    starts, offsets = repeated_substrings(stream, template.words, needed.min(initial=np.inf))
 
     pages = np.searchsorted(words.offsets + np.arange(len(group) + 1), starts, "right") - 1
     n_pages = row_sums(~pd.Index(row_numbers(offsets).astype(np.int64) << 32 | pages).duplicated(), offsets)
-    start, page = starts[offsets[:-1]], pages[offsets[:-1]]
-    here = np.bincount(hosts)[hosts][page]
-    found = {
-        "host": group["host"].take(page),
-        "parts": group["parts"].take(page),
-        "host_pages": np.maximum(group["host_pages"].to_numpy()[page], here),
-        "passage": _passages(words, group, template.words)[start - page],
-        "n_pages": n_pages,
-    }
-    may_be_common = (found["parts"].to_numpy() > 1) | (n_pages >= template.share * here)
-    return pa.table(found).filter((n_pages > 1) & may_be_common)
+    word, page = (starts - pages)[offsets[:-1]], pages[offsets[:-1]]
+    is_frequent = (n_pages >= needed[page]) & (word + template.words <= words.offsets[page + 1])
+    word, page = word[is_frequent], page[is_frequent]
+    return pa.table(
+        {
+            "host": group["host"].take(page),
+            "parts": group["parts"].take(page),
+            "host_pages": np.maximum(group["host_pages"].to_numpy(), here)[page],
+            "passage": _passages(words, group, template.words)[word],
+            "n_pages": n_pages[is_frequent],
+        }
+    )
+
+
+def _count_pages(template: Template, group: pa.Table, candidates: pa.Table) -> pa.Table:
+    """The candidates, each with the exact number of this group's pages that have it."""
+    words = Words.of(whole(group["text"]))
+    codes, names = pd.factorize(candidates["passage"].to_numpy())
+    found = pd.Index(names).get_indexer(_passages(words, group, template.words))
+    starts = np.flatnonzero((found >= 0) & (words.remaining() >= template.words))
+    on_pages = pd.unique(found[starts] << 32 | row_numbers(words.offsets)[starts])
+    n_pages = pa.array(np.bincount(on_pages >> 32, minlength=len(names))[codes])
+    return candidates.select(["host", "parts", "host_pages", "passage"]).append_column("n_pages", n_pages)
 
 
 def _keep_unique_runs(template: Template, group: pa.Table, verdicts: pa.Table) -> pa.Table:

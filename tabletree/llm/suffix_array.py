@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from tabletree.llm.arrays import run_offsets
+from tabletree.llm.arrays import offsets_of, run_offsets
 
 
 def suffix_array(tokens: np.ndarray) -> np.ndarray:
@@ -23,8 +23,8 @@ def suffix_array(tokens: np.ndarray) -> np.ndarray:
     return order
 
 
-def repeated_substrings(tokens: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The starts of the substrings of `length` tokens that occur twice or more, and the offsets of each one's starts.
+def repeated_substrings(tokens: np.ndarray, length: int, least: float = 2) -> tuple[np.ndarray, np.ndarray]:
+    """The starts of the substrings of `length` tokens that occur `least` times or more, and each substring's offset.
 
     These are the intervals of the suffix array in which neighbours have a common prefix of at least `length`.
     """
@@ -35,5 +35,5 @@ def repeated_substrings(tokens: np.ndarray, length: int) -> tuple[np.ndarray, np
         agreeing = agreeing[tokens[order[agreeing] + step] == tokens[order[agreeing + 1] + step]]
     continues = np.zeros(len(order) + 1, bool)
     continues[agreeing + 1] = True
-    inside = continues[:-1] | continues[1:]
-    return order[inside], np.append(np.flatnonzero(~continues[:-1][inside]), inside.sum())
+    sizes = np.diff(np.flatnonzero(~continues))
+    return order[np.repeat(sizes >= least, sizes)], offsets_of(sizes[sizes >= least])

@@ -28,10 +28,13 @@ MARKUP = {
 }
 
 
-def extracted(spark, pages):
+def page_table(spark, pages):
     rows = (dict(zip(["page_id", "url", "html"], page), text="mine", host="mine") for page in pages)
-    table = small_table(spark, rows, "page_id long, url string, html string, text string, host string")
-    return bag(main_text.extract_main_text(table).select("page_id", "text").collect())
+    return small_table(spark, rows, "page_id long, url string, html string, text string, host string")
+
+
+def extracted(spark, pages):
+    return bag(main_text.extract_main_text(page_table(spark, pages)).select("page_id", "text").collect())
 
 
 def site(host, n_pages, layout):
@@ -60,6 +63,26 @@ def test_unmarked_template_goes_on_its_own_host_only(spark, monkeypatch, group_b
     assert_extracts(spark, cases)
 
 
+@pytest.mark.parametrize("group_bytes", [main_text.GROUP_BYTES, 9_000, 100])
+def test_template_does_not_depend_on_how_a_host_is_divided(spark, monkeypatch, group_bytes):
+    monkeypatch.setattr(main_text, "GROUP_BYTES", group_bytes)
+    remark = "This remark is on one page too few to belong to the template"
+    remarking = site("a.example", 11, f"<p>{{}}<p>{remark}")
+    cases = [
+        *((url, html, f"{text}\n{remark}") for url, html, text in remarking),
+        *site("a.example", 23, f"<p>{{}}<p>{NOTICE}")[11:],
+        *site("a.example", 60, "<p>{}")[23:],
+    ]
+    assert_extracts(spark, cases)
+
+
+def test_pages_are_parsed_and_shuffled_once(spark):
+    found = main_text.extract_main_text(page_table(spark, [(page, "a.example", f"<p>{NOTICE}") for page in range(3)]))
+    found.collect()
+    final_plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final_plan.count("ArrowEvalPython") == 1
+
+
 def test_quotations_and_copied_pages_keep_their_text(spark):
     quoting = site("a.example", 4, f"<article>{{}}<p>{NOTICE}")
     quoting = [(url, html, f"{text}\n{NOTICE}") for url, html, text in quoting]
@@ -81,6 +104,7 @@ def test_suffix_array_sorts_all_suffixes_and_groups_the_repeats(size, symbols):
     places = {}
     for start in range(size - 3):
         places.setdefault(tuple(tokens[start : start + 4]), []).append(start)
-    starts, offsets = repeated_substrings(tokens, 4)
-    found = [sorted(starts[first:last].tolist()) for first, last in zip(offsets, offsets[1:])]
-    assert sorted(found) == [group for group in places.values() if len(group) > 1]
+    for least in (1, 2, 3):
+        starts, offsets = repeated_substrings(tokens, 4, least)
+        found = [sorted(starts[first:last].tolist()) for first, last in zip(offsets, offsets[1:])]
+        assert sorted(found) == [group for group in places.values() if len(group) >= least]
