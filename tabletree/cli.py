@@ -3,17 +3,12 @@
 Each job is a library function. Its parameters are the job's options and its docstring is the job's help.
 """
 
-import argparse
-import dataclasses
-import inspect
-import logging
 from collections.abc import Callable, Sequence
-from types import NoneType, UnionType
-from typing import Any, get_args, get_origin
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
+from tabletree.commands import CommandLine
 from tabletree.datasets import DATASETS, Dataset
 from tabletree.operators import profiling, run_reports
 from tabletree.operators.ordering import with_row_ids
@@ -136,9 +131,6 @@ _HELP = {
     "interval": 'the time between batches, such as "1 minute"',
 }
 
-# Parameters of these types have one option per field.
-_SETTINGS = (Grid, TreeSetting)
-
 
 def _load_dataset(spark: SparkSession, name: str) -> Dataset:
     return DATASETS[name] if name in DATASETS else Dataset.from_dict(read_json(spark, name))
@@ -148,81 +140,22 @@ def _load_roles(spark: SparkSession, name: str) -> Roles:
     return DATASETS[name].roles if name in DATASETS else Roles.from_dict(read_json(spark, name))
 
 
-# Parameters of these types are given as a name or a path.
-_LOADERS: dict[type, Callable[[SparkSession, str], Any]] = {
-    DataFrame: lambda spark, path: spark.read.parquet(path),
-    TreeModel: TreeModel.load,
-    Dataset: _load_dataset,
-    Roles: _load_roles,
-}
-
-
-def _without_none(kind: Any) -> Any:
-    return next(one for one in get_args(kind) if one is not NoneType) if isinstance(kind, UnionType) else kind
-
-
-def _add_option(parser: argparse.ArgumentParser, name: str, kind: Any, default: Any) -> None:
-    kind, required = _without_none(kind), default is inspect.Parameter.empty
-    if kind is bool:
-        form = {"action": argparse.BooleanOptionalAction}
-    elif get_origin(kind) in (Sequence, tuple):
-        form = {"type": get_args(kind)[0], "nargs": "+"}
-    else:
-        form = {"type": str if kind in _LOADERS else kind}
-    text = _HELP.get(name, "") + ("" if required or default is None else " (default: %(default)s)")
-    parser.add_argument(f"--{name.replace('_', '-')}", required=required, default=default, help=text, **form)
-
-
-def _parameters(job: Callable[..., Any]) -> list[inspect.Parameter]:
-    """A job's options. Its keyword-only parameters take Python functions, and keep their defaults."""
-    return [one for one in inspect.signature(job).parameters.values() if one.kind is not one.KEYWORD_ONLY]
-
-
-def build_parser() -> argparse.ArgumentParser:
-    """The parser with one subcommand per job."""
-    parser = argparse.ArgumentParser("tabletree", description="Decision-tree jobs for large tables on Apache Spark.")
-    commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
-        about = inspect.getdoc(job)
-        command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
-        signature = inspect.signature(job)
-        for parameter in _parameters(job):
-            if parameter.annotation in _SETTINGS:
-                for field in dataclasses.fields(parameter.annotation):
-                    _add_option(command, field.name, field.type, getattr(parameter.default, field.name))
-            elif parameter.annotation is not SparkSession:
-                _add_option(command, parameter.name, parameter.annotation, parameter.default)
-        if signature.return_annotation is DataFrame:
-            command.add_argument("--result", help="write the resulting table here as Parquet instead of showing it")
-    return parser
-
-
-def _argument(spark: SparkSession, parameter: inspect.Parameter, options: dict[str, Any]) -> Any:
-    kind = _without_none(parameter.annotation)
-    if kind is SparkSession:
-        return spark
-    if kind in _SETTINGS:
-        return kind(**{field.name: options[field.name] for field in dataclasses.fields(kind)})
-    value = options[parameter.name]
-    return _LOADERS[kind](spark, value) if kind in _LOADERS and value is not None else value
+COMMANDS = CommandLine(
+    program="tabletree",
+    description="Decision-tree jobs for large tables on Apache Spark.",
+    jobs=JOBS,
+    helps=_HELP,
+    loaders={
+        DataFrame: lambda spark, path: spark.read.parquet(path),
+        TreeModel: TreeModel.load,
+        Dataset: _load_dataset,
+        Roles: _load_roles,
+    },
+    settings=(Grid, TreeSetting),
+)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job. The cluster and its settings come from `spark-submit`."""
-    options = vars(build_parser().parse_args(arguments))
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("tabletree").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"tabletree {options['job']}").getOrCreate()
-
-    spark.streams.resetTerminated()
-    job = JOBS[options["job"]]
-    result = job(*[_argument(spark, parameter, options) for parameter in _parameters(job)])
-    match result:
-        case StreamingQuery():
-            spark.streams.awaitAnyTermination()
-        case DataFrame() if options["result"]:
-            result.write.parquet(options["result"])
-        case DataFrame():
-            result.show(truncate=60)
-        case TreeModel():
-            result.nodes.orderBy("node_no").show(truncate=60)
+    if isinstance(result := COMMANDS.run(arguments), TreeModel):
+        result.nodes.orderBy("node_no").show(truncate=60)

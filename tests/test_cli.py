@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from tabletree.cli import JOBS, build_parser, main
+from tabletree.cli import COMMANDS, JOBS, main
 from tabletree.sources.tables import save_table, small_table
 from tabletree.streaming.lines import read_results
 from tests.comparing import tuples
@@ -18,7 +18,7 @@ def run(command):
 
 
 def test_every_job_explains_itself(capsys):
-    parser = build_parser()
+    parser = COMMANDS.parser()
     listing = parser.format_help()
     for job in JOBS:
         with pytest.raises(SystemExit) as ending:
