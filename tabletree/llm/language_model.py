@@ -3,9 +3,10 @@
 The tokens of a text are its words, with A-Z in lower case, and then one end token. Every n-gram of every training
 text is counted; none is pruned. The filter takes about 12 bits per distinct n-gram. It is broadcast while it is
 measured to be at most `BROADCAST_BYTES`. A larger one stays in shards and the probes travel to it, with equal results.
+The exact counts of the words take 16 bytes each, which soon outweighs the filter, so they always stay in their shards.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -34,15 +35,16 @@ DOUBT = 50
 # No word holds a space, so these stand for themselves alone.
 _END, _START = " end", " start"
 _NAME_SEED = 1
+_SHARDS = "shard long, n_bytes long, n_tokens long, n_distinct long, bits binary, name binary, count binary"
+_ANSWERS = "block long, shard long, is_words boolean, answer binary"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Stored shards of the n-gram `filters` and of the exact `vocabulary`, with the totals of the training texts."""
+    """Stored `counts` and the totals of the training texts. A row is a shard of the filter and of the exact words."""
 
-    filters: DataFrame
-    vocabulary: DataFrame
+    counts: DataFrame
     order: int
     shards: int
     n_tokens: int
@@ -55,13 +57,10 @@ def train_model(docs: DataFrame, order: int = ORDER) -> LanguageModel:
         raise ValueError("the order must be at least 1")
     texts = ids_and_texts(docs).select("text")
     shards = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_BYTES + 1
-    grams = texts.mapInArrow(partial(_count_grams, order, shards), parcel_schema("count"))
-    filters = materialize(in_shards(grams, _build_filter, "shard long, n_bytes long, bits binary"))
-    words = texts.mapInArrow(partial(_count_words, shards), parcel_schema("name", "count")).drop("key")
-    schema = "shard long, n_tokens long, n_distinct long, name binary, count binary"
-    vocabulary = materialize(in_shards(words, _build_vocabulary, schema))
-    totals = vocabulary.agg(F.sum("n_tokens"), F.sum("n_distinct")).first()
-    return LanguageModel(filters, vocabulary, order, shards, totals[0] or 0, totals[1] or 0)
+    parcels = texts.mapInArrow(partial(_count, order, shards), parcel_schema("count", "name"))
+    counts = materialize(in_shards(parcels, _build_shard, _SHARDS))
+    totals = counts.agg(F.sum("n_tokens"), F.sum("n_distinct")).first()
+    return LanguageModel(counts, order, shards, totals[0] or 0, totals[1] or 0)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -75,26 +74,55 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     trained on nothing, every token is the unknown one and has probability 1.
     """
     blocks, order, shards = Blocks.store(docs.select("doc_id", "text")), model.order, model.shards
-    asked = blocks.apply(partial(_ask_words, shards), parcel_schema("name")).drop("key")
-    replies = _answers(asked, model.vocabulary.select("shard", "name", "count"), _word_counts, "words")
     shared = _broadcast_if_small(model)
-    if shared is None:
-        asked = blocks.apply(partial(_ask_grams, order, shards), parcel_schema())
-        replies = replies.union(_answers(asked, model.filters, _gram_levels, "grams"))
+    asked = blocks.apply(partial(_ask, order, shards, shared is None), parcel_schema("name"))
+    stored = model.counts if shared is None else model.counts.withColumn("bits", F.lit(b""))
+    answers = asked.groupBy("shard").cogroup(stored.groupBy("shard")).applyInArrow(_answer, _ANSWERS)
     total = model.n_tokens + (model.n_distinct + 1) / 2
-    return blocks.apply(partial(_score_block, order, shards, total, shared), _SCORES, replies)
+    return blocks.apply(partial(_score_block, order, shards, total, shared), _SCORES, answers)
 
 
 def _broadcast_if_small(model: LanguageModel) -> Broadcast | None:
-    n_bytes = model.filters.agg(F.sum("n_bytes")).first()[0] or 0
+    n_bytes = model.counts.agg(F.sum("n_bytes")).first()[0] or 0
     if n_bytes + 8 * model.shards > BROADCAST_BYTES:
         return None
-    sizes = dict(model.filters.select("shard", "n_bytes").collect())
+    sizes = dict(model.counts.select("shard", "n_bytes").collect())
     offsets = offsets_of(np.array([sizes.get(shard, 0) for shard in range(model.shards)]))
     data = np.empty(n_bytes, np.uint8)
-    for shard, bits in model.filters.select("shard", "bits").toLocalIterator():
+    for shard, bits in model.counts.select("shard", "bits").toLocalIterator():
         data[offsets[shard] : offsets[shard + 1]] = np.frombuffer(bits, np.uint8)
-    return model.filters.sparkSession.sparkContext.broadcast((data, offsets))
+    return model.counts.sparkSession.sparkContext.broadcast((data, offsets))
+
+
+class _Grams:
+    """The n-grams of some texts. Single tokens are handled once per entry of the texts' vocabulary.
+
+    `singles` has the address of each entry. The *places* are the tokens and then one start per text, and `entries`
+    says which entry stands at each. `longer` has, for each order from 2, the address of the n-gram that ends there.
+    """
+
+    def __init__(self, texts: pa.Array, order: int, shards: int):
+        self.tokens = tokens = _tokens(texts)
+        self.entries = np.append(tokens.codes, np.full(len(tokens.counts), len(tokens.vocabulary) - 1))
+        self.before = _predecessors(tokens)
+        hashes = tokens.vocabulary_hashes()
+        self.singles, self.longer = addresses_of(hashes, shards), []
+        self.sending_order = np.argsort(self.singles, kind="stable")
+        grams = last = hashes[self.entries]
+        for _ in range(1, order):
+            grams = chain(grams[self.before], last)
+            self.longer.append(addresses_of(grams, shards))
+
+    @property
+    def addresses(self) -> np.ndarray:
+        """The `singles`, followed by the `longer` ones order after order."""
+        return np.concatenate([self.singles, *self.longer])
+
+    def word_parcels(self, block: int, **values: np.ndarray) -> pa.Table:
+        """Parcels with these values for each entry, and with a second, full hash as its `name`."""
+        values["name"] = self.tokens.vocabulary_hashes(_NAME_SEED)
+        contents = {name: column[self.sending_order] for name, column in values.items()}
+        return to_parcels(block, self.singles[self.sending_order], **contents)
 
 
 def _tokens(texts: pa.Array) -> Words:
@@ -105,44 +133,30 @@ def _tokens(texts: pa.Array) -> Words:
     return Words(vocabulary, codes, words.offsets + np.arange(len(words.offsets)))
 
 
-def _grams(tokens: Words, order: int, shards: int) -> list[np.ndarray]:
-    """For each order, the addresses of the n-grams that end at each token, and then once per text that of its start."""
-    entries = tokens.vocabulary_hashes()
-    last = np.append(entries[tokens.codes], np.full(len(tokens.counts), entries[-1]))
-    grams, before = [last], _predecessors(tokens)
-    while len(grams) < order:
-        grams.append(chain(grams[-1][before], last))
-    return [addresses_of(hashes, shards) for hashes in grams]
-
-
 def _predecessors(tokens: Words) -> np.ndarray:
-    """For each place in an array of `_grams`, the place that precedes it. A start precedes itself."""
+    """For each place of `_Grams`, the place that precedes it. A start follows a start."""
     size = len(tokens.codes)
     before = np.arange(-1, size + len(tokens.counts) - 1)
     before[tokens.offsets] = size
     return before
 
 
-def _word_addresses(tokens: Words, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The entries of the vocabulary in the order in which they are sent, and their addresses."""
-    addresses = addresses_of(tokens.vocabulary_hashes(), shards)
-    order = np.argsort(addresses, kind="stable")
-    return order, addresses[order]
+def _together(words: pa.Table, grams: pa.Table) -> pa.Table:
+    """Both kinds of parcels as one table, in which those of n-grams have no `name`."""
+    return pa.concat_tables([grams, words], promote_options="default")
 
 
-def _count_grams(order: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count(order: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, SHARD_BYTES):
-        addresses, counts = np.unique(np.concatenate(_grams(_tokens(batch["text"]), order, shards)), return_counts=True)
-        yield from to_parcels(0, addresses, count=counts.astype(np.uint32)).to_batches()
+        yield from _count_parcels(_Grams(batch["text"], order, shards)).to_batches()
 
 
-def _count_words(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, SHARD_BYTES):
-        tokens = _tokens(batch["text"])
-        order, addresses = _word_addresses(tokens, shards)
-        counts = np.bincount(tokens.codes, minlength=len(order)).astype(np.uint32)
-        names = tokens.vocabulary_hashes(_NAME_SEED)
-        yield from to_parcels(0, addresses, name=names[order], count=counts[order]).to_batches()
+def _count_parcels(grams: _Grams) -> pa.Table:
+    word_counts = np.bincount(grams.tokens.codes, minlength=len(grams.singles)).astype(np.uint32)
+    # A start is a context but not a token, so only the filter counts it.
+    starts = np.full(len(grams.tokens.counts), grams.singles[-1])
+    addresses, counts = np.unique(np.concatenate([starts, *grams.longer]), return_counts=True)
+    return _together(grams.word_parcels(0, count=word_counts), to_parcels(0, addresses, count=counts.astype(np.uint32)))
 
 
 def _totals(parcels: pa.Table, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -151,63 +165,49 @@ def _totals(parcels: pa.Table, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return distinct[counts > 0], counts[counts > 0]
 
 
-def _build_filter(parcels: pa.Table) -> pa.Table:
+def _build_shard(parcels: pa.Table) -> pa.Table:
     bits = build_shard(*_totals(parcels, unpack(parcels, "key", np.uint32)))
-    return pa.table({"shard": parcels["shard"][:1], "n_bytes": [len(bits)], "bits": [bits.tobytes()]})
-
-
-def _build_vocabulary(parcels: pa.Table) -> pa.Table:
-    names, counts = _totals(parcels, unpack(parcels, "name", np.uint64))
-    totals = {"n_tokens": [counts.sum()], "n_distinct": [len(names)]}
-    return pa.table({"shard": parcels["shard"][:1], **totals, "name": [names.tobytes()], "count": [counts.tobytes()]})
+    words = parcels.filter(pc.is_valid(parcels["name"]))
+    names, counts = _totals(words, unpack(words, "name", np.uint64))
+    sizes = {"n_bytes": [len(bits)], "n_tokens": [counts.sum()], "n_distinct": [len(names)]}
+    contents = {"bits": [bits.tobytes()], "name": [names.tobytes()], "count": [counts.tobytes()]}
+    return pa.table({"shard": parcels["shard"][:1], **sizes, **contents})
 
 
-def _ask_words(shards: int, block: pa.Table, _: pa.Table) -> pa.Table:
-    tokens = _tokens(block["text"])
-    order, addresses = _word_addresses(tokens, shards)
-    return to_parcels(number_of(block), addresses, name=tokens.vocabulary_hashes(_NAME_SEED)[order])
+def _ask(order: int, shards: int, with_probes: bool, block: pa.Table, _: pa.Table) -> pa.Table:
+    """Questions for the exact counts of a block's words and, `with_probes`, for the levels of its n-grams."""
+    grams, number = _Grams(block["text"], order if with_probes else 1, shards), number_of(block)
+    probes = np.sort(pd.unique(grams.addresses)) if with_probes else np.empty(0, np.uint64)
+    return _together(grams.word_parcels(number).drop_columns("key"), to_parcels(number, probes))
 
 
-def _ask_grams(order: int, shards: int, block: pa.Table, _: pa.Table) -> pa.Table:
-    addresses = np.concatenate(_grams(_tokens(block["text"]), order, shards))
-    return to_parcels(number_of(block), np.sort(pd.unique(addresses)))
-
-
-def _answers(asked: DataFrame, stored: DataFrame, look_up: Callable, topic: str) -> DataFrame:
-    """For each parcel of questions an `answer`, with a value for each question in the order asked."""
-
-    def answer(parcels: pa.Table, shard: pa.Table) -> pa.Table:
-        values, offsets = look_up(parcels, shard)
-        return parcels.select(["block", "shard"]).append_column("answer", to_binary(values, offsets))
-
-    delivered = asked.groupBy("shard").cogroup(stored.groupBy("shard"))
-    answers = delivered.applyInArrow(answer, "block long, shard long, answer binary")
-    return answers.withColumn("topic", F.lit(topic))
-
-
-def _word_counts(parcels: pa.Table, shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    names, offsets = from_binary(parcels["name"], np.uint64)
-    return values_at(names, unpack(shard, "name", np.uint64), unpack(shard, "count", np.int64)), offsets
-
-
-def _gram_levels(parcels: pa.Table, shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    (keys, offsets), bits = from_binary(parcels["key"], np.uint32), unpack(shard, "bits", np.uint8)
-    return CountFilter(bits, np.array([0, len(bits)])).levels(keys.astype(np.uint64)), offsets
+def _answer(parcels: pa.Table, shard: pa.Table) -> pa.Table:
+    """For each parcel an `answer` in the order asked: the exact counts of words, or the levels of n-grams."""
+    parcels = parcels.append_column("is_words", pc.is_valid(parcels["name"]))
+    words, grams = parcels.filter(parcels["is_words"]), parcels.filter(pc.invert(parcels["is_words"]))
+    names, word_offsets = from_binary(words["name"], np.uint64)
+    exact = values_at(names, unpack(shard, "name", np.uint64), unpack(shard, "count", np.int64))
+    (keys, offsets), bits = from_binary(grams["key"], np.uint32), unpack(shard, "bits", np.uint8)
+    levels = CountFilter(bits, np.array([0, len(bits)])).levels(keys.astype(np.uint64))
+    answers = pa.concat_arrays([to_binary(exact, word_offsets), to_binary(levels, offsets)])
+    return pa.concat_tables([words, grams]).select(["block", "shard", "is_words"]).append_column("answer", answers)
 
 
 def _score_block(
-    order: int, shards: int, total: float, shared: Broadcast | None, block: pa.Table, replies: pa.Table
+    order: int, shards: int, total: float, shared: Broadcast | None, block: pa.Table, answers: pa.Table
 ) -> pa.Table:
-    def answered(topic: str, dtype: type) -> np.ndarray:
-        return unpack(replies.filter(pc.equal(replies["topic"], topic)).sort_by("shard"), "answer", dtype)
-
-    tokens = _tokens(block["text"])
-    exact = np.empty(len(tokens.vocabulary), np.int64)
-    exact[_word_addresses(tokens, shards)[0]] = answered("words", np.int64)
-
-    codes, distinct = pd.factorize(np.concatenate(_grams(tokens, order, shards)), sort=True)
-    levels = answered("grams", np.uint8) if shared is None else CountFilter(*shared.value).levels(distinct)
-    probabilities = _interpolate(levels[codes].reshape(order, -1), _predecessors(tokens), total)
+    def answered(is_words: bool, dtype: type) -> np.ndarray:
+        return unpack(answers.filter(pc.equal(answers["is_words"], is_words)).sort_by("shard"), "answer", dtype)
+
+    grams = _Grams(block["text"], order, shards)
+    tokens, exact = grams.tokens, np.empty(len(grams.singles), np.int64)
+    exact[grams.sending_order] = answered(True, np.int64)
+
+    codes, distinct = pd.factorize(grams.addresses, sort=True)
+    levels = answered(False, np.uint8) if shared is None else CountFilter(*shared.value).levels(distinct)
+    singles, longer = np.split(levels[codes], [len(grams.singles)])
+    by_order = [singles[grams.entries], *longer.reshape(order - 1, len(grams.entries))]
+    probabilities = _interpolate(by_order, grams.before, total)
     return pa.table(
         {
             "doc_id": block["doc_id"],
@@ -219,7 +219,7 @@ def _score_block(
     )
 
 
-def _interpolate(levels: np.ndarray, before: np.ndarray, total: float) -> np.ndarray:
+def _interpolate(levels: Sequence[np.ndarray], before: np.ndarray, total: float) -> np.ndarray:
     """The probability of each token, from the `levels` of the n-grams of each order that end there."""
     shorter = levels[0]
     probabilities = np.minimum((LEVEL_COUNTS[shorter] + 0.5) / total, 1)

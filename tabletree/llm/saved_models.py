@@ -33,13 +33,13 @@ def load_toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
 def save_language_model(spark: SparkSession, model: LanguageModel, folder: str) -> None:
     """Store the shards of the filter and of the vocabulary."""
     figures = {name: getattr(model, name) for name in ("order", "shards", "n_tokens", "n_distinct")}
-    _save(spark, folder, LanguageModel, figures, filters=model.filters, vocabulary=model.vocabulary)
+    _save(spark, folder, LanguageModel, figures, counts=model.counts)
 
 
 def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
     """The model that `save_language_model` stored. Its shards stay in the folder until they are used."""
     figures = _figures(spark, folder, LanguageModel)
-    return LanguageModel(spark.read.parquet(f"{folder}/filters"), spark.read.parquet(f"{folder}/vocabulary"), **figures)
+    return LanguageModel(spark.read.parquet(f"{folder}/counts"), **figures)
 
 
 def save_index(spark: SparkSession, index: VectorIndex, folder: str) -> None:

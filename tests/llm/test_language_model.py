@@ -41,7 +41,7 @@ def exact_score(text, order):
     return score
 
 
-@pytest.mark.parametrize("order", [2, 3])
+@pytest.mark.parametrize("order", [1, 2, 3])
 def test_scores_follow_exact_counts_whether_or_not_the_filter_is_broadcast(spark, monkeypatch, tiny_blocks, order):
     monkeypatch.setattr(language_model, "SHARD_BYTES", 5_000)
     model = train_model(documents(spark, TRAINING), order)
@@ -55,13 +55,15 @@ def test_scores_follow_exact_counts_whether_or_not_the_filter_is_broadcast(spark
         assert by_id[doc_id][1:3] == (len(tokens_of(text)), sum(token in counts for token in tokens_of(text)))
         assert by_id[doc_id].base_score == pytest.approx(exact_score(text, 1))
         assert by_id[doc_id].score == pytest.approx(exact_score(text, order), rel=0.05, abs=0.3)
-    assert by_id[100].score > by_id[100].base_score > by_id[101].score
+    assert order == 1 or by_id[100].score > by_id[100].base_score > by_id[101].score
 
     monkeypatch.setattr(language_model, "BROADCAST_BYTES", 0)
     assert bag(score_texts(documents(spark, SCORED), model).collect()) == bag(found)
 
 
-def test_empty_tables_give_a_model_of_nothing_and_no_scores(spark):
+@pytest.mark.parametrize("broadcast_bytes", [language_model.BROADCAST_BYTES, 0])
+def test_empty_tables_give_a_model_of_nothing_and_no_scores(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(language_model, "BROADCAST_BYTES", broadcast_bytes)
     model = train_model(documents(spark, []))
     assert bag(score_texts(documents(spark, [(1, "some words")]), model).collect()) == [(1, 3, 0, 0.0, 0.0)]
     assert score_texts(documents(spark, []), model).isEmpty()
