@@ -23,7 +23,7 @@ def shaped_spans(text):
     assignment = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     shapes = [("assign", f"(?ai){assignment}", 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in shapes
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -44,6 +44,11 @@ def test_well_known_shapes_are_found_at_their_code_points(spark):
     assert bag(shaped) == bag((doc_id, shaped_spans(text)) for doc_id, text in rows)
 
 
+def test_assignment_spans_its_name_too_but_only_its_value_counts_for_the_length(spark):
+    found = find_secrets(documents(spark, [(1, f'😀 Token = "{"0a" * 8}" password=elevenchars')])).first()
+    assert [tuple(span) for span in found.spans] == [("assign", 2, 27), ("hex", 11, 27)]
+
+
 def test_random_tokens_are_told_from_identifiers_with_few_false_discoveries(spark):
     alphabets = [BASE62, BASE62 + "+/", BASE62 + "-_", string.ascii_uppercase + "234567", "0123456789ABCDEF"]
     keys = {drawn(seed, alphabets[seed % 5], 24 + seed % 40) for seed in range(400)}
