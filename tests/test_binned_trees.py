@@ -14,12 +14,13 @@ from tabletree.operators.roles import Roles
 from tabletree.operators.splits import random_fold
 from tabletree.operators.value_ranges import bin_edges
 from tabletree.sources.tables import small_table
-from tabletree.trees.binned import fit_binned_tree, partitions_per_fit
+from tabletree.trees.binned import Fit, binned_table, fit_binned_tree, partitions_per_fit
 from tabletree.trees.model import TreeModel
 from tabletree.trees.settings import Grid, TreeSetting
 from tabletree.trees.tuning import grid_search, tune_tree
 from tests import brute_force
 from tests.comparing import tuples
+from tests.measuring import count_jobs
 from tests.samples import POINT_ROLES, POINT_SCHEMA, SMALL_GRID, points
 
 
@@ -163,6 +164,28 @@ def test_tuning_depends_neither_on_partitioning_nor_on_how_many_fits_run_at_once
     assert tuples(grid_search(rows.repartition(7, "y"), POINT_ROLES, SMALL_GRID)) == expected
 
 
+def test_more_leaf_sizes_and_folds_take_no_more_passes(spark):
+    rows = small_table(spark, points(600, noise=0.3), POINT_SCHEMA)
+    few = count_jobs(spark, lambda: grid_search(rows, POINT_ROLES, Grid((6,), (5,), folds=2)))
+    many = count_jobs(spark, lambda: grid_search(rows, POINT_ROLES, Grid((6,), (5, 10, 20), folds=5)))
+    assert many < 1.25 * few
+
+
+@pytest.mark.parametrize("n_classes", [2, 4])
+def test_shared_trees_are_those_of_single_fits_wherever_tasks_take_over(spark, monkeypatch, n_classes):
+    features = [f"pmod(hash(id, {n}), {n}) AS {name}" for name, n in {"x": 200, "few": 4, "many": 12}.items()]
+    kind = f"(x DIV 70 + few % 2 + many DIV 5 + int(id % 7 = 0)) % {n_classes} AS kind"
+    rows, roles = spark.range(2_000).selectExpr(*features, kind), Roles("kind", ("x",), ("few", "many"))
+    fits = [Fit(TreeSetting(5, min_rows), [0]) for min_rows in (5, 300)]
+    with binned_table(rows, roles) as table:
+        alone = [table.fit_model(fit.setting).nodes.toArrow().sort_by("node_no").to_pylist() for fit in fits]
+        monkeypatch.setattr("tabletree.trees.binned.TASK_ROWS", 250)
+        together = table.fit_forest(fits).toArrow().sort_by("node_no").to_pylist()
+    for tree, nodes in enumerate(alone):
+        brute_force.assert_describes(nodes, rows.toArrow().to_pylist(), "kind", fits[tree].setting)
+        assert [node for node in together if node["tree"] == tree] == [{"tree": tree, **node} for node in nodes]
+
+
 @pytest.mark.parametrize("fields", [{"max_depth": 31}, {"min_rows": 0}, {"impurity": "variance"}])
 def test_impossible_settings_are_refused(fields):
     with pytest.raises(ValueError):
