@@ -190,3 +190,35 @@ def test_shared_trees_are_those_of_single_fits_wherever_tasks_take_over(spark, m
 def test_impossible_settings_are_refused(fields):
     with pytest.raises(ValueError):
         TreeSetting(**fields)
+
+
+@pytest.mark.parametrize("merge_copies", [True, False])
+def test_tuning_reads_its_rows_once_and_leaves_only_the_model(spark, scratch_files, merge_copies):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    rows, before = points(600, noise=0.3), scratch_files()
+    table = small_table(spark, rows, POINT_SCHEMA).mapInArrow(counted, POINT_SCHEMA)
+    grid = replace(SMALL_GRID, merge_copies=merge_copies)
+    tuned = tune_tree(table, Roles("kind", ("x", "y"), ("z",), ("id",)), grid)
+    distinct = {(row["x"], row["y"], row["z"], row["kind"]) for row in rows}
+    assert (n_read.value, tuned.n_rows, tuned.n_fitted) == (600, 600, len(distinct) if merge_copies else 600)
+    assert len({path.parent for path in scratch_files() - before}) == 1
+
+
+@pytest.mark.parametrize("bins", [70, 10])
+def test_held_out_rows_score_a_growing_tree_like_the_finished_one(spark, monkeypatch, bins):
+    monkeypatch.setattr("tabletree.trees.binned.TASK_ROWS", 200)
+    rows, roles, setting = points(900, noise=0.5), Roles("kind", ("y", "z"), ("x",)), TreeSetting(7, min_rows=3)
+    frame = small_table(spark, rows, POINT_SCHEMA)
+    with binned_table(frame, roles, bins, frame.id % 2, n_parts=2) as table:
+        nodes = {node["node_no"]: node for node in table.fit_forest([Fit(setting, [0])]).toArrow().to_pylist()}
+        counts = table.count_correct([Fit(setting, [0], held_out=[1])], range(8))
+    paths = [(row["kind"], brute_force.path(row, nodes)) for row in rows if row["id"] % 2]
+    assert counts == {
+        (0, depth): sum(path[: depth + 1][-1]["prediction"] == kind for kind, path in paths) for depth in range(8)
+    }
