@@ -14,12 +14,13 @@ from tabletree.operators.cleaning import usable_rows
 from tabletree.operators.roles import Roles
 from tabletree.operators.sampling import DOUBLING_SCALES, check_scales
 from tabletree.operators.splits import split_randomly, train_and_test
-from tabletree.sources.storage import exists, make_folder, scratch_path, scratch_scope
+from tabletree.sources.storage import exists, make_folder, scratch_path, scratch_result, scratch_scope
 from tabletree.sources.tables import materialize, save_table, small_table
-from tabletree.trees.binned import Fit, binned_table, fit_binned_tree, fits_at_once
+from tabletree.trees.binned import Fit, bin_rows, binned_table, fits_at_once
+from tabletree.trees.binning import CodedRows
 from tabletree.trees.evaluation import accuracy
 from tabletree.trees.scoring import walk
-from tabletree.trees.settings import TreeSetting
+from tabletree.trees.settings import BINS, TreeSetting
 
 _METRICS = "n_train bigint, n_test bigint, accuracy double"
 
@@ -67,7 +68,7 @@ def retrain_daily(
 
     Each date adds a model to `<output>/models` and then a partition to the table `<output>/trace`, which is
     returned. Dates that the trace already has are skipped, so the job can run again as data accumulates. The
-    input is read once; the fits read a copy of the needed columns that is partitioned by date.
+    input is read once, into a copy partitioned by date. Each date is packed once, for all the fits that follow it.
     """
     spark = rows.sparkSession
     usable = usable_rows(rows.where(column(time_column).isNotNull()), roles)
@@ -76,16 +77,26 @@ def retrain_daily(
     with scratch_scope(spark):
         dated = save_table(needed, scratch_path(spark, "dated"), ["_date"])
         sizes = dict(dated.groupBy("_date").count().collect())
+        days = sorted(sizes)
+        pending = [day for day in days[1:] if not exists(spark, f"{output}/trace/date={day}")]
+        at_once = fits_at_once(spark, sum(sizes.values()))
+
+        def code(day: date) -> CodedRows:
+            return CodedRows.read(dated.where(F.col("_date") == day), roles, BINS)
+
+        fitted_days = days[: days.index(pending[-1])] if pending else []
+        coded = in_parallel(spark, code, fitted_days, fits_at_once(spark, max(sizes.values(), default=0)))
 
         def train_and_test_on(day: date) -> None:
-            model = fit_binned_tree(dated.where(F.col("_date") < day), roles, setting)
+            before = CodedRows.union(coded[: days.index(day)], dated.where(F.col("_date") < day))
+            with scratch_result(spark, lambda: bin_rows(before)) as table:
+                model = table.fit_model(setting)
             model.save(f"{output}/models/date={day}")
             score = accuracy(model.score(dated.where(F.col("_date") == day)), roles.target).first()
             n_train = sum(n_rows for earlier, n_rows in sizes.items() if earlier < day)
             metrics = {"n_train": n_train, "n_test": score.n_scored, "accuracy": score.accuracy}
             save_table(small_table(spark, [metrics], _METRICS), f"{output}/trace/date={day}")
 
-        pending = [day for day in sorted(sizes)[1:] if not exists(spark, f"{output}/trace/date={day}")]
-        in_parallel(spark, train_and_test_on, pending, fits_at_once(spark, sum(sizes.values())))
+        in_parallel(spark, train_and_test_on, pending, at_once)
     trace = spark.read.schema(f"{_METRICS}, date date").parquet(f"{output}/trace")
     return trace.select("date", "n_train", "n_test", "accuracy")

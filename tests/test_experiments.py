@@ -14,7 +14,10 @@ from tabletree.plans.retraining import retrain_daily
 from tabletree.plans.runs import read_trace, run_sweep
 from tabletree.plans.traces import load_trace_files
 from tabletree.sources.tables import small_table
+from tabletree.trees import binning
+from tabletree.trees.binned import fit_binned_tree
 from tabletree.trees.estimators import EstimatorTrainer
+from tabletree.trees.model import TreeModel
 from tabletree.trees.settings import TreeSetting
 from tabletree.trees.tuning import tune_tree
 from tests.comparing import tuples
@@ -192,3 +195,20 @@ def test_daily_retraining_uses_earlier_dates_only_and_skips_finished_ones(spark,
     later = retrain(day(1) + day(2) + day(5, kind="brand new"))
     assert later == [(date(2025, 3, 2), 300, 300, 1.0), (date(2025, 3, 5), 600, 300, 0.0)]
     assert sorted(path.name for path in Path(output, "models").iterdir()) == ["date=2025-03-02", "date=2025-03-05"]
+
+
+def test_daily_retraining_packs_each_date_once_and_bins_by_earlier_dates_alone(spark, output, monkeypatch):
+    table = small_table(spark, points(400, noise=0.2), POINT_SCHEMA).selectExpr(
+        "id", "x", "y * (1 + id DIV 300) AS y", "z", "kind", "timestamp_seconds(id DIV 300 * 86400) AS at"
+    )
+    setting, code_blocks, n_packed = TreeSetting(3, min_rows=5), binning.code_blocks, []
+    expected = tuples(fit_binned_tree(table.where("id < 600"), POINT_ROLES, setting).nodes.drop("class_counts"))
+
+    def counted(rows, *others):
+        n_packed.append(rows.count())
+        return code_blocks(rows, *others)
+
+    monkeypatch.setattr(binning, "code_blocks", counted)
+    assert tuples(retrain_daily(table, output, POINT_ROLES, "at", setting), "n_train") == [(100,), (200,), (300,)]
+    assert n_packed == [100] * 3
+    assert tuples(TreeModel.load(spark, f"{output}/models/date=1970-01-03").nodes.drop("class_counts")) == expected
