@@ -14,6 +14,7 @@ from tabletree.operators.roles import Roles
 from tabletree.operators.splits import random_fold
 from tabletree.operators.value_ranges import bin_edges
 from tabletree.sources.tables import small_table
+from tabletree.trees import binned
 from tabletree.trees.binned import Fit, binned_table, fit_binned_tree, partitions_per_fit
 from tabletree.trees.model import TreeModel
 from tabletree.trees.settings import Grid, TreeSetting
@@ -222,3 +223,18 @@ def test_held_out_rows_score_a_growing_tree_like_the_finished_one(spark, monkeyp
     assert counts == {
         (0, depth): sum(path[: depth + 1][-1]["prediction"] == kind for kind, path in paths) for depth in range(8)
     }
+
+
+def test_leaf_sizes_share_the_groups_of_a_wide_feature(spark, monkeypatch):
+    rows = spark.range(3_000).selectExpr("string(int(sqrt(id))) AS town", "pmod(hash(id DIV 25), 3) AS kind")
+    fits, group, groupings = [Fit(TreeSetting(3, n), [0]) for n in (2, 20, 400)], binned.group_by_class, []
+
+    def counted(*arguments):
+        groupings.append(arguments)
+        return group(*arguments)
+
+    with binned_table(rows, Roles("kind", categorical=("town",)), bins=10) as table:
+        alone = tuples(table.fit_model(fits[2].setting).nodes.drop("class_counts"))
+        monkeypatch.setattr(binned, "group_by_class", counted)
+        assert tuples(table.fit_forest(fits).where("tree = 2").drop("tree", "class_counts")) == alone
+    assert len(groupings) == 2
