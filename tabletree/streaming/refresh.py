@@ -4,6 +4,7 @@ Two independent queries share a folder. The scorer takes the newest published mo
 waits. The tuner follows the scorer's output, so a model never scores a row that it was trained on.
 """
 
+import math
 from contextlib import ExitStack
 from dataclasses import dataclass
 
@@ -15,7 +16,7 @@ from tabletree.functions.columns import column
 from tabletree.functions.draws import DEFAULT_SEED
 from tabletree.operators.cleaning import usable_rows
 from tabletree.operators.roles import Roles
-from tabletree.sources.storage import make_folder, read_json, write_json
+from tabletree.sources.storage import make_folder, read_json, staged_parts, write_json
 from tabletree.sources.versions import Versions
 from tabletree.streaming.batches import start_batches
 from tabletree.streaming.sources import watch_table
@@ -26,6 +27,7 @@ from tabletree.trees.tuning import tune_tree
 _POLL_SECONDS = 0.2
 _POLL_INTERVAL = "200 milliseconds"
 _ALL_FILES = 2**31 - 1
+_LEAST_FILE_ROWS = 10_000
 
 
 @dataclass(frozen=True)
@@ -53,9 +55,8 @@ class RefreshingScorer:
 
     def backlog(self) -> int:
         """How many scored batches the tuner has not finished with."""
-        numbers = self.decisions.numbers()
-        done = read_json(self.spark, f"{self.decisions.folder(numbers[-1])}/decision.json") if numbers else {}
-        return len(self.scored.numbers()) - done.get("n_batches", 0)
+        n_finished = self._last_decision()["n_batches"]
+        return len(self.scored.numbers()) - n_finished
 
     def publish(self, model: TreeModel) -> None:
         """Make `model` the one that the next batch is scored with."""
@@ -87,15 +88,16 @@ class RefreshingScorer:
         """
 
         def decide(_: DataFrame, number: int) -> None:
-            n_batches = len(self.scored.numbers())
-            seen = usable_rows(self.predictions().select(*map(column, self.roles.columns)), self.roles)
+            last, batches = self._last_decision(), self.scored.folders()
+            new = batches[last["n_batches"] :]
+            n_seen = last["n_rows"] + (self._usable(new).count() if new else 0)
             current = TreeModel.load(self.spark, self.models.folders()[-1])
-            n_seen, n_trained = seen.count(), current.nodes.agg(F.max("n_rows")).first()[0] or 0
+            n_trained = current.nodes.agg(F.max("n_rows")).first()[0] or 0
             due = n_seen > n_trained and n_seen >= max(growth * n_trained, 2 * max(grid.min_rows))
             if due:
-                self.publish(tune_tree(seen, self.roles, grid, seed).model)
+                self.publish(tune_tree(self._usable(batches), self.roles, grid, seed).model)
             with self.decisions.adding(number) as draft:
-                decision = {"n_batches": n_batches, "n_rows": n_seen, "retuned": due}
+                decision = {"n_batches": len(batches), "n_rows": n_seen, "retuned": due}
                 write_json(self.spark, f"{draft}/decision.json", decision)
 
         make_folder(self.spark, self.scored.path)
@@ -106,14 +108,20 @@ class RefreshingScorer:
         """Feed stored rows to both running queries in `waves` of about equal size, and return `predictions`.
 
         Waves are scored while the tuner works. Stored rows could all be through before its first model, so the feed
-        is paced to be at most `lead` waves ahead of it. It ends once the tuner has seen the last wave too.
+        is paced to be at most `lead` waves ahead of it. It ends once the tuner has seen the last wave too. All waves
+        are written in one pass, each as enough files for every core to score a share.
         """
         inbox = Versions(self.spark, f"{self.output}/inbox")
-        borders = sorted(set(rows.approxQuantile(order_by, [wave / waves for wave in range(1, waves)], 0.001)))
+        shares = [wave / waves for wave in range(1, waves)]
+        borders = sorted(set(rows.approxQuantile(order_by, shares, 0.001))) if shares else []
         wave_of_row = sum(((column(order_by) > border).cast("int") for border in borders), F.lit(0))
         make_folder(self.spark, inbox.path)
         stream = watch_table(self.spark, inbox.path, rows.schema, _ALL_FILES)
+        n_files = (len(borders) + 1) * self.spark.sparkContext.defaultParallelism
+        file_rows = max(math.ceil(rows.count() / n_files), _LEAST_FILE_ROWS)
+        unfed = rows.where(~wave_of_row.isin(inbox.numbers()))
         with ExitStack() as running:
+            deliver = running.enter_context(staged_parts(unfed, wave_of_row, self.output, file_rows))
             scoring = self.start_scoring(stream, _POLL_INTERVAL)
             running.callback(scoring.stop)
             tuning = self.start_tuning(grid=grid, interval=_POLL_INTERVAL)
@@ -123,7 +131,15 @@ class RefreshingScorer:
                     continue
                 if wave not in inbox:
                     with inbox.adding(wave) as draft:
-                        rows.where(wave_of_row == wave).write.parquet(draft)
+                        deliver(wave, draft)
                 scoring.processAllAvailable()
             tuning.processAllAvailable()
         return self.predictions()
+
+    def _last_decision(self) -> dict:
+        if not (numbers := self.decisions.numbers()):
+            return {"n_batches": 0, "n_rows": 0}
+        return read_json(self.spark, f"{self.decisions.folder(numbers[-1])}/decision.json")
+
+    def _usable(self, batches: list[str]) -> DataFrame:
+        return usable_rows(self.spark.read.parquet(*batches).select(*map(column, self.roles.columns)), self.roles)

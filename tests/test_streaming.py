@@ -5,6 +5,7 @@ import os
 import threading
 from dataclasses import replace
 from datetime import UTC, date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,7 +15,7 @@ from tabletree.plans.traces import append_to_history, read_history
 from tabletree.sources.tables import save_table, small_table
 from tabletree.sources.traces import SAVE_SCHEMA
 from tabletree.sources.versions import KeyedTable, Versions
-from tabletree.streaming import jobs, lines, monitoring
+from tabletree.streaming import jobs, lines, monitoring, refresh
 from tabletree.streaming.batches import start_batches, start_upserts
 from tabletree.streaming.refresh import RefreshingScorer
 from tabletree.streaming.sources import watch_table
@@ -157,3 +158,27 @@ def test_backfill_switches_to_each_retuned_model_and_tunes_on_the_last_wave_too(
     assert scored.where("model_version > 0 AND predicted = kind").count() > 580
     roots = [TreeModel.load(spark, scorer.models.folder(n)).nodes.where("node_no = 1").first() for n in (2, 3)]
     assert [root.n_rows for root in roots] == [versions.index(2) - 1, 898]
+
+
+def test_backfill_gives_each_core_a_file_and_counts_each_row_once(spark, output, monkeypatch):
+    usable_rows, n_read = refresh.usable_rows, []
+
+    def counted(rows, roles):
+        n_read.append(rows.count())
+        return usable_rows(rows, roles)
+
+    monkeypatch.setattr(refresh, "usable_rows", counted)
+    rows = spark.range(0, 100_000, 1, 1).selectExpr("id", "1 AS x", "1d AS y", "1 AS z", "'low' AS kind")
+    scorer = RefreshingScorer(spark, output, POINT_ROLES)
+    scorer.publish(guess(spark))
+    scored = scorer.backfill(rows, "id", waves=2, grid=replace(SMALL_GRID, min_rows=(10**6,)), lead=1)
+    assert scored.count() == sum(n_read) == 100_000
+    assert min(len(list(Path(wave).glob("*.parquet"))) for wave in Versions(spark, f"{output}/inbox").folders()) >= 4
+    assert json.loads(Path(scorer.decisions.folders()[-1], "decision.json").read_text())["n_rows"] == 100_000
+
+
+@pytest.mark.parametrize("waves", [1, 3])
+def test_backfill_takes_empty_waves_and_feeds_nothing_twice(spark, output, waves):
+    rows, scorer = small_table(spark, points(1), POINT_SCHEMA), RefreshingScorer(spark, output, POINT_ROLES)
+    scorer.publish(guess(spark))
+    assert [scorer.backfill(rows, "id", waves).count() for _ in range(2)] == [1, 1]
