@@ -17,7 +17,7 @@ from tabletree.operators.splits import split_in_order, train_and_test
 from tabletree.plans.ingest import load_records, open_lines
 from tabletree.plans.runs import timed_test, tune_and_test
 from tabletree.sources.storage import write_json
-from tabletree.sources.tables import materialize, small_table
+from tabletree.sources.tables import small_table
 from tabletree.trees.settings import Grid
 from tabletree.trees.unpruned import cross_validate_unpruned, fill_features, fit_unpruned_tree
 
@@ -33,7 +33,7 @@ def _labelled_records(spark: SparkSession, source: str, output: str, dataset: Da
 
 def _fill_and_split(records: DataFrame, dataset: Dataset) -> tuple[DataFrame, Roles]:
     filled, roles, _ = fill_features(records, dataset.line_roles)
-    return materialize(split_in_order(filled, "line_id")), roles
+    return split_in_order(filled, "line_id"), roles
 
 
 def _fit_and_test_unpruned(split: DataFrame, roles: Roles) -> dict:
