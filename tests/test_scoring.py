@@ -84,3 +84,14 @@ def test_refreshed_model_is_a_new_version_with_current_predictions(spark, output
     old, new = (TreeModel.load(spark, f"{output}/version={n}").nodes.where("node_no IN (4, 6)") for n in (0, 1))
     assert tuples(old, "node_no", "prediction") == [(4, "berry"), (6, "apple")]
     assert tuples(new, "node_no", "prediction") == [(4, "pea"), (6, "apple")]
+
+
+def test_levels_of_a_deep_tree_share_steps_and_carry_only_their_kind_of_test(spark, capsys):
+    chain = [{"node_no": 2 ** (depth + 1) - 1, "feature": "size", "threshold": depth + 0.5} for depth in range(20)]
+    leaves = [{"node_no": 2 * node["node_no"], "prediction": str(depth)} for depth, node in enumerate(chain)]
+    rows = spark.range(20).selectExpr("id", "double(id) AS size")
+    scored = model(spark, chain + leaves).score(rows).where("reached_leaf")
+    scored.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Generate explode") == 4 and "array_contains" not in plan
+    assert tuples(scored, "id", "predicted") == [(n, str(n)) for n in range(20)]
