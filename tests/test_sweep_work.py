@@ -1,10 +1,14 @@
 """How much work a sweep's steps take, and how it is shared among tasks."""
 
 import pytest
+from pyspark.ml.classification import NaiveBayes
+from pyspark.sql import functions as F
 
 from tabletree.operators.grouping import fingerprint
 from tabletree.operators.roles import Roles
 from tabletree.plans.runs import run_sweep
+from tabletree.trees.estimators import EstimatorTrainer
+from tests.samples import SMALL_GRID
 
 ROLES = Roles("kind", ("x",), key=("id",))
 
@@ -31,3 +35,16 @@ def test_base_is_shuffled_only_if_it_is_uneven(spark, output, is_even):
 def test_checksum_is_the_exact_sum_of_the_row_hashes(spark, n_rows):
     rows = numbered(spark, n_rows, 3)
     assert fingerprint(rows) == (n_rows, str(rows.selectExpr("sum(CAST(xxhash64(*) AS decimal(38)))").first()[0]))
+
+
+def test_learner_gets_all_rows_of_one_large_partition_in_even_shares(spark):
+    cores, sizes = spark.sparkContext.defaultParallelism, []
+
+    class Watched(NaiveBayes):
+        def fit(self, rows):
+            sizes.extend(n_rows for _, n_rows in rows.groupBy(F.spark_partition_id()).count().collect())
+            return super().fit(rows)
+
+    fitted = EstimatorTrainer(Watched())(numbered(spark, 60_000, 1), ROLES, SMALL_GRID, 1)
+    assert sum(sizes) == fitted.metrics["n_train"] == 60_000
+    assert sizes == pytest.approx([60_000 / cores] * cores, rel=0.01)
