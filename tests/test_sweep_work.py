@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from tabletree.operators.grouping import fingerprint
 from tabletree.operators.roles import Roles
 from tabletree.plans.runs import run_sweep
+from tabletree.trees import binning
+from tabletree.trees.binned import fit_binned_tree
 from tabletree.trees.estimators import EstimatorTrainer
 from tests.samples import SMALL_GRID
 
@@ -48,3 +50,25 @@ def test_learner_gets_all_rows_of_one_large_partition_in_even_shares(spark):
     fitted = EstimatorTrainer(Watched())(numbered(spark, 60_000, 1), ROLES, SMALL_GRID, 1)
     assert sum(sizes) == fitted.metrics["n_train"] == 60_000
     assert sizes == pytest.approx([60_000 / cores] * cores, rel=0.01)
+
+
+@pytest.mark.parametrize("own_limit", [None, "1048576"])
+def test_batches_are_not_measured_row_by_row_unless_the_session_asks(spark, monkeypatch, request, own_limit):
+    setting, checkpoint, seen = "spark.sql.execution.arrow.maxBytesPerBatch", binning.checkpoint, []
+
+    def watched(blocks):
+        seen.append(spark.conf.get(setting))
+        return checkpoint(blocks)
+
+    request.addfinalizer(lambda: spark.conf.unset(setting))
+    if own_limit:
+        spark.conf.set(setting, own_limit)
+    monkeypatch.setattr(binning, "checkpoint", watched)
+    assert binning.CodedRows.read(numbered(spark, 100, 1), ROLES, 10).part_sizes() == [100]
+    assert seen == [own_limit or str(2**31 - 1)] and spark.conf.get(setting, None) == own_limit
+
+
+def test_categories_keep_their_rows_when_each_batch_has_other_ones(spark):
+    rows = spark.range(0, 35_000, 1, 1).selectExpr("string(id DIV 7000) AS town", "id DIV 7000 % 2 AS kind")
+    model = fit_binned_tree(rows, Roles("kind", categorical=("town",)))
+    assert model.score(rows).where("predicted = string(kind)").count() == 35_000
